@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Keys = str | Sequence[str]
+
+
+def key_list(keys: Keys) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
 
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
@@ -19,11 +25,16 @@ def named(**columns: Column | str) -> list[Column]:
     return [as_column(column).alias(name) for name, column in columns.items()]
 
 
-def pick(rows: DataFrame, *kept: Column | str, **renamed: Column | str) -> DataFrame:
+def pick(rows: DataFrame, /, *kept: Column | str, **renamed: Column | str) -> DataFrame:
     """``select``, with keyword arguments for columns that get a new name."""
     return rows.select(*kept, *named(**renamed))
 
 
+def summarize(rows: DataFrame, /, *keys: Column | str, **aggregates: Column) -> DataFrame:
+    """``groupBy`` and ``agg``, with keyword arguments that name the aggregates."""
+    return rows.groupBy(*keys).agg(*named(**aggregates))
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds; 0 where it fails or is unknown."""
     return F.when(condition, 1).otherwise(0)
@@ -52,5 +63,10 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
+def clamp(value: Column, least: float, most: float) -> Column:
+    """The value, or the limit that it passes. Null stays null."""
+    return F.when(value < least, least).when(value > most, most).otherwise(value)
+
+
 def or_zero(column: Column | str) -> Column:
     return F.coalesce(column, F.lit(0))

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Lower-case Latin letters with an accent, each with the plain letter that Unicode builds it from.
+_PLAIN_LETTERS = {
+    letter: normalize("NFD", letter)[0]
+    for letter in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])
+    if letter.islower() and normalize("NFD", letter)[0].isascii()
+}
+
 
 def lower_case(text: Column | str) -> Column:
-    """Lower-case letter by letter, so that a word and its capitals always agree.
+    """Lower-case letter by letter, whatever stands next to it, as SQL databases do.
 
     Spark's ``lower`` alone turns a closing Greek Σ into ς rather than σ, and a Turkish İ into two characters.
     """
@@ -29,6 +38,12 @@ def alphanumeric_key(text: Column | str) -> Column:
     return null_if_empty(F.upper(F.regexp_replace(text, "[^A-Za-z0-9]", "")))
 
 
+def spelling_key(text: Column | str) -> Column:
+    """Only the letters and digits of any script, in lower case and without Latin accents; null if there are none."""
+    plain = F.translate(lower_case(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return null_if_empty(F.regexp_replace(plain, r"[^\p{L}\p{N}]", ""))
+
+
 def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import first_that_applies, named
+from crewledger.functions.columns import all_filled, first_that_applies, named
 from crewledger.operators.grain import grain_violations
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.ranking import sorted_by
-from crewledger.operators.skew import HotKeys
 from crewledger.plans.master import feature_rows, master_rows, with_features
 from crewledger.plans.reconciliation import reconciliation_rows
 from crewledger.plans.scope import DEFAULT_SCOPE, Scope
@@ -30,6 +29,10 @@ RECONCILIATION = "invoice_reconciliation"
 ENRICHED = "enriched_master"
 ENRICHED_QUARANTINE = "enriched_master_quarantine"
 
+# Notes in which a full refresh records its progress and, in the end, its row counts.
+UNFINISHED_REFRESH = "unfinished_refresh"
+LAST_REFRESH = "last_refresh"
+
 SORT_KEYS = {MASTER: "freelancer_id", FEATURES: "freelancer_id", RECONCILIATION: "portal_invoice_id"}
 
 
@@ -56,7 +59,7 @@ def _publish(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """Replace a table, in order of its key, and report how many keys break the grain of one row each."""
     key = SORT_KEYS[name]
     row_count = store.replace(name, sorted_by(rows, key))
-    repeated = grain_violations(store.read(name).dropna(subset=key), key).count()
+    repeated = grain_violations(store.read(name).where(all_filled(key)), key).count()
     store.notes[name] = {"row_count": row_count, "repeated_keys": repeated}
     store.commit()
     level = logging.WARNING if repeated else logging.INFO
@@ -75,13 +78,13 @@ def enriched_master(
     src, store = open_extract(spark, source), open_store(spark, output)
     master = materialize(master_rows(src, scope))
     repeats = grain_violations(master, "freelancer_id")
-    counted = lookup_join(master, repeats, "freelancer_id", hot=HotKeys(master, "freelancer_id"))
+    counted = lookup_join(master, repeats, "freelancer_id")
     reason = first_that_applies(
         {"no_freelancer": F.col("freelancer_id").isNull(), "repeated_freelancer": F.col("row_count").isNotNull()}
     )
     judged = counted.select(*master.columns, reason.alias("reason"))
     kept = store.replace(ENRICHED, with_features(src, judged.where(F.col("reason").isNull()).drop("reason")))
-    quarantined = store.replace(ENRICHED_QUARANTINE, judged.dropna(subset="reason"))
+    quarantined = store.replace(ENRICHED_QUARANTINE, judged.where(all_filled("reason")))
     store.notes[ENRICHED] = {"row_count": kept, "quarantined": quarantined}
     store.commit()
     log.info("%s: %d rows, %d quarantined", ENRICHED, kept, quarantined)
@@ -98,7 +101,7 @@ def full_refresh(
     """Build master, features and reconciliation from one delivery, and publish the three in one commit.
 
     Sources with missing columns or wrong types are refused before anything is written. Each finished table is
-    first committed under a pending name, so a restart with the same delivery and scope goes on where it stopped.
+    staged out of the readers' sight, so a restart with the same delivery and scope goes on where it stopped.
     A delivery is recognized by its files; name it in ``delivery`` if the tables do not come from files.
 
     Returns each published table's number of rows and of distinct freelancers.
@@ -106,37 +109,27 @@ def full_refresh(
     src = open_extract(spark, source)
     src.check(SCHEMAS)
     store = open_store(spark, output)
-    delivery = delivery or src.fingerprint(SCHEMAS)
-    run = None if delivery is None else f"{delivery} {asdict(scope)}"
+    run_id = f"{delivery or src.fingerprint(SCHEMAS) or uuid4().hex} {scope}"
     builders = {
         MASTER: lambda: master_rows(src, scope),
         FEATURES: lambda: feature_rows(src, scope),
         RECONCILIATION: lambda: reconciliation_rows(src),
     }
-
-    def is_done(name: str) -> bool:
-        return run is not None and store.notes.get(name, {}).get("run") == run
-
-    if not all(is_done(name) for name in builders):
-        for name, build in builders.items():
-            if is_done(_pending(name)):
-                log.info("%s: finished by an earlier attempt", name)
-                continue
-            row_count = store.replace(_pending(name), sorted_by(build(), SORT_KEYS[name]))
-            store.notes[_pending(name)] = {"run": run, "row_count": row_count}
+    if store.notes.get(UNFINISHED_REFRESH, {}).get("run_id") != run_id:
+        store.notes[UNFINISHED_REFRESH] = {"run_id": run_id, "row_counts": {}}
+    row_counts = store.notes[UNFINISHED_REFRESH]["row_counts"]
+    for name, build in builders.items():
+        if name not in row_counts:
+            row_counts[name] = store.stage(name, sorted_by(build(), SORT_KEYS[name]))
             store.commit()
-            log.info("%s: %d rows", name, row_count)
-        for name in builders:
-            store.rename(_pending(name), name)
-            store.notes[name] = store.notes.pop(_pending(name))
-        store.commit()
+        log.info("%s: %d rows staged", name, row_counts[name])
+    store.publish_staged()
+    store.notes.update({name: {"row_count": count} for name, count in row_counts.items()})
+    store.notes[LAST_REFRESH] = store.notes.pop(UNFINISHED_REFRESH)
+    store.commit()
     return _describe(store, list(builders))
 
 
-def _pending(name: str) -> str:
-    return f"pending_{name}"
-
-
 def _describe(store: Store, names: list[str]) -> DataFrame:
     counts = named(row_count=F.count("*"), freelancer_count=F.count_distinct("freelancer_id"))
     rows = [store.read(name).agg(F.lit(name).alias("output_name"), *counts) for name in names]

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, pick
+from crewledger.functions.columns import Keys, all_filled, key_list, pick
 from crewledger.operators.joins import lookup_join
-from crewledger.operators.skew import HotKeys, Keys, key_list, shared
+from crewledger.operators.sizing import shared
 from crewledger.storage.scratch import materialize, materialize_measured
 
 
@@ -20,7 +20,7 @@ def star_links(memberships: DataFrame, keys: Keys, node: str) -> DataFrame:
     members = shared(memberships.where(all_filled(node, *keys)))
     anchors = members.groupBy(*keys).agg(F.min(node).alias("anchor"), F.max(node).alias("_last"))
     anchors = anchors.where(F.col("anchor") < F.col("_last")).drop("_last")
-    linked = lookup_join(members, anchors, keys, "inner", HotKeys(members, keys))
+    linked = lookup_join(members, anchors, keys, "inner")
     return linked.where(F.col(node) != F.col("anchor"))
 
 
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         if step["moved"] == 0:
             break
     sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
-    members = lookup_join(edges, sizes, "low", "inner", HotKeys(edges, "low"))
+    members = lookup_join(edges, sizes, "low", "inner")
     return pick(members, node="high", group_id="low", group_size="group_size").union(
         pick(sizes, node="low", group_id="low", group_size="group_size")
     )
@@ -47,7 +47,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Reconnect the greater neighbours of each node to its smallest neighbour."""
     smallest = pick(edges.groupBy("high").agg(F.min("low").alias("smallest")), "smallest", low="high")
-    joined = lookup_join(edges, smallest, "low", hot=HotKeys(edges, "low"))
+    joined = lookup_join(edges, smallest, "low")
     return pick(joined, "high", low=F.coalesce("smallest", "low"), moved=F.col("smallest").isNotNull())
 
 
@@ -55,7 +55,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Reconnect each node and its lesser neighbours to the smallest of them."""
     edges = shared(edges)
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    joined = lookup_join(edges, smallest, "high", "inner", HotKeys(edges, "high"))
+    joined = lookup_join(edges, smallest, "high", "inner")
     stays = F.col("low") == F.col("smallest")
     high = F.when(stays, F.col("high")).otherwise(F.col("low"))
     rewired = pick(joined, high=high, low="smallest", moved=F.col("moved") | ~stays)

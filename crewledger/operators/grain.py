@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import first_that_applies
-from crewledger.operators.skew import Keys, key_list
+from crewledger.functions.columns import Keys, first_that_applies, key_list
 
 
 def grain_violations(rows: DataFrame, keys: Keys) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import or_zero, pick
+from crewledger.functions.columns import all_filled, or_zero, pick
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.skew import HotKeys
 from crewledger.storage.scratch import materialize_measured
@@ -23,7 +23,7 @@ def find_loops(edges: DataFrame) -> DataFrame:
 
     Each step drops the nodes that nobody points to and those whose chain has ended, until only loops remain.
     """
-    paths = pick(edges.dropna(subset="parent"), "node", ahead="parent", loop_id="node")
+    paths = pick(edges.where(all_filled("parent")), "node", ahead="parent", loop_id="node")
     remaining = None
     while True:
         reached = paths.join(pick(paths, node="ahead").distinct(), "node", "left_semi")
@@ -60,7 +60,7 @@ def _step_up(nodes: DataFrame, known: DataFrame) -> DataFrame:
     """Move each node's pointer on to where its target points."""
     above = pick(known, parent="node", next_parent="parent", next_root="root", next_depth="depth")
     return pick(
-        lookup_join(nodes, above, "parent", hot=HotKeys(nodes, "parent")),
+        lookup_join(nodes, above, "parent"),
         "node",
         parent="next_parent",
         root=F.coalesce("root", "next_root"),
@@ -76,7 +76,7 @@ def subtree_totals(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
     """
     state = forest.select("node", "parent", *weights)
     while True:
-        handed_up = state.dropna(subset="parent").groupBy(F.col("parent").alias("node"))
+        handed_up = state.where(all_filled("parent")).groupBy(F.col("parent").alias("node"))
         below = handed_up.agg(*[F.sum(weight).alias(f"below_{weight}") for weight in weights])
         onward = pick(state, parent="node", next_parent="parent")
         joined = lookup_join(state.join(below, "node", "left"), onward, "parent", hot=HotKeys(state, "parent"))

@@ -2,6 +2,7 @@
 
 Spark's adaptive skew handling is not enough by itself. It leaves a join alone when one side comes straight from
 an aggregation on the join key, which is the usual shape here, and it never splits the right side of a left join.
+Nothing here forces a broadcast of either side: Spark chooses one only after its own check of the size.
 """
 
 from __future__ import annotations
@@ -11,11 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled
-from crewledger.operators.skew import HotKeys, Keys, fits_broadcast, is_large, key_list, shuffle_partitions
+from crewledger.functions.columns import Keys, all_filled, key_list
+from crewledger.operators.sizing import fits_broadcast, is_large
+from crewledger.operators.skew import HotKeys
 
-_HOT = "_hot"
-_SALT = "_salt"
+_ROW_SALT = "_row_salt"
+_MATCH_SALT = "_match_salt"
+_MATCHED = "_matched"
 
 
 def lookup_join(
@@ -23,33 +26,12 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a lookup that has few rows per key. ``how`` is inner, left, left_semi or left_anti.
 
-    A lookup is broadcast only if its estimated size passes the session's limit. Beyond that, rows with a key in
-    ``hot`` or a null key are salted over all partitions, and the lookup rows of hot keys are repeated per salt.
-    Without ``hot``, the salt column still gives both sides a shuffle of their own, which is what the adaptive
-    planner needs to split a heavy partition at run time.
+    If the join needs a shuffle, the rows of hot keys are salted and only their lookup rows are repeated.
+    The hot keys are measured on ``rows`` unless ``hot`` knows them from a table that is cheaper to read.
     """
     keys = key_list(on)
-    if not is_large(rows):
-        return rows.join(lookup, keys, how)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    if hot is not None and not hot:
-        return rows.join(lookup, keys, how)
-
-    # The input partition is the salt: it spreads exact copies too, and a retried task gives the same salts.
-    salts = shuffle_partitions(rows)
-    own_salt = F.spark_partition_id() % salts
-    can_match = all_filled(*keys)
-    lookup = lookup.where(can_match)
-    if hot:
-        row_salt = F.when(F.col(_HOT) | ~can_match, own_salt).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col(_HOT), salts - 1).otherwise(0)))
-        rows = hot.mark(rows, keys, _HOT).withColumn(_SALT, row_salt).drop(_HOT)
-        lookup = hot.mark(lookup, keys, _HOT).withColumn(_SALT, every_salt).drop(_HOT)
-    else:
-        salt = F.when(can_match, 0).otherwise(own_salt)
-        rows, lookup = rows.withColumn(_SALT, salt), lookup.withColumn(_SALT, salt)
-    return rows.join(lookup, [*keys, _SALT], how).drop(_SALT)
+    rows, lookup, salts = _salt_rows(rows, lookup.where(all_filled(*keys)), keys, hot)
+    return rows.join(lookup, [*keys, *salts], how).drop(_ROW_SALT)
 
 
 def fanout_join(
@@ -60,20 +42,36 @@ def fanout_join(
     hot: HotKeys | None = None,
     crowded: HotKeys | None = None,
 ) -> DataFrame:
-    """An inner or left join in which every match gives a row, and one key may have very many matches.
+    """An inner or left join in which every match gives a row, and a key may be heavy on either side or on both.
 
-    For such crowded keys the sides change roles, so that the matches are spread. They certainly have a match,
-    so an inner join serves them in both cases. ``crowded`` may be measured on a cheaper subset of ``matches``.
+    ``hot`` is as in ``lookup_join``. The ``crowded`` keys are those with very many matches; they may be measured
+    on a part of ``matches``, but on nothing else.
     """
     keys = key_list(on)
     matches = matches.where(all_filled(*keys))
     crowded = HotKeys(matches, keys) if crowded is None else crowded
     if not crowded:
         return lookup_join(rows, matches, keys, how, hot)
-    crowded_rows, other_rows = crowded.split(rows, keys)
-    crowded_matches, other_matches = crowded.split(matches, keys)
-    spread = lookup_join(crowded_matches, crowded_rows, keys, "inner", crowded)
-    return lookup_join(other_rows, other_matches, keys, how, hot).unionByName(spread)
+    rows, matches, salts = _salt_rows(rows, matches, keys, hot)
+    spread = crowded.scatter(matches, keys, _MATCH_SALT).withColumn(_MATCHED, F.lit(True))
+    joined = crowded.replicate(rows, keys, _MATCH_SALT).join(spread, [*keys, *salts, _MATCH_SALT], how)
+    # A crowded key certainly has matches, so a row that meets an empty piece of it is not unmatched.
+    return joined.where(F.col(_MATCHED) | (F.col(_MATCH_SALT) == 0)).drop(_ROW_SALT, _MATCH_SALT, _MATCHED)
+
+
+def _salt_rows(
+    rows: DataFrame, other: DataFrame, keys: list[str], hot: HotKeys | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    hot = HotKeys(rows, keys) if hot is None else hot
+    if not is_large(rows) or fits_broadcast(other) or not hot:
+        return rows, other, []
+    return hot.scatter(rows, keys, _ROW_SALT), hot.replicate(other, keys, _ROW_SALT), [_ROW_SALT]
+
+
+def with_match_flag(rows: DataFrame, other: DataFrame, on: Keys, name: str, hot: HotKeys | None = None) -> DataFrame:
+    """Add the boolean column ``name``, which tells whether any row of ``other`` has the row's key."""
+    known = other.select(*key_list(on)).distinct().withColumn(name, F.lit(True))
+    return lookup_join(rows, known, on, hot=hot).withColumn(name, F.col(name).isNotNull())
 
 
 class Lookup(NamedTuple):

@@ -13,8 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_of, as_column, or_zero
-from crewledger.operators.skew import HotKeys, Keys, key_list, shared, shuffle_partitions
+from crewledger.functions.columns import Keys, all_of, key_list, or_zero, summarize
+from crewledger.operators.sizing import shared, shuffle_partitions
+from crewledger.operators.skew import HotKeys
 from crewledger.storage.scratch import materialize
 
 _SLICE = "_slice"
@@ -26,10 +27,14 @@ _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function in four parts, so that it can be computed slice by slice."""
+    """A window function in four parts, so that it can be computed slice by slice.
+
+    ``within`` is the plain window function. ``summary`` aggregates a slice, given the order of its rows.
+    ``carry`` derives from the summaries what a slice needs of the others, and ``combine`` adds that to ``within``.
+    """
 
     within: Callable[[WindowSpec], Column]
-    summarize: Callable[[Column], Column]
+    summary: Callable[[Column], Column]
     carry: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
@@ -39,7 +44,7 @@ def previous(*columns: Column | str) -> Scan:
     row = F.struct(*columns)
     return Scan(
         within=lambda window: F.lag(row).over(window),
-        summarize=lambda order: F.max_by(row, order),
+        summary=lambda order: F.max_by(row, order),
         carry=lambda summary, slices: F.lag(summary).over(slices),
         combine=F.coalesce,
     )
@@ -50,7 +55,7 @@ def following(*columns: Column | str) -> Scan:
     row = F.struct(*columns)
     return Scan(
         within=lambda window: F.lead(row).over(window),
-        summarize=lambda order: F.min_by(row, order),
+        summary=lambda order: F.min_by(row, order),
         carry=lambda summary, slices: F.lead(summary).over(slices),
         combine=F.coalesce,
     )
@@ -60,7 +65,7 @@ def running_sum(value: Column | str) -> Scan:
     """The sum of a non-null value up to and including the row."""
     return Scan(
         within=lambda window: F.sum(value).over(window.rowsBetween(*_SO_FAR)),
-        summarize=lambda order: F.sum(value),
+        summary=lambda order: F.sum(value),
         carry=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*_EARLIER)),
         combine=lambda within, carried: within + or_zero(carried),
     )
@@ -75,7 +80,7 @@ def group_sum(value: Column | str) -> Scan:
     """The sum over the whole group."""
     return Scan(
         within=lambda window: F.sum(value).over(window.rowsBetween(*_ALL)),
-        summarize=lambda order: F.sum(value),
+        summary=lambda order: F.sum(value),
         carry=lambda summary, slices: F.sum(summary).over(slices.rowsBetween(*_ALL)),
         combine=lambda within, carried: carried,
     )
@@ -85,7 +90,7 @@ def greatest_before(value: Column | str) -> Scan:
     """The greatest value in the rows before this one; null if they hold none."""
     return Scan(
         within=lambda window: F.max(value).over(window.rowsBetween(*_EARLIER)),
-        summarize=lambda order: F.max(value),
+        summary=lambda order: F.max(value),
         carry=lambda summary, slices: F.max(summary).over(slices.rowsBetween(*_EARLIER)),
         combine=F.greatest,
     )
@@ -118,7 +123,7 @@ class OrderedGroups:
         slice_key = [*self.keys, _SLICE]
         order = F.struct(*self.order)
         summaries = self.sliced.groupBy(*slice_key).agg(
-            *[scan.summarize(order).alias(name) for name, scan in scans.items()]
+            *[scan.summary(order).alias(name) for name, scan in scans.items()]
         )
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = summaries.select(
@@ -151,18 +156,26 @@ def ordered_groups(rows: DataFrame, keys: Keys, order: Keys, hot: HotKeys | None
     return OrderedGroups(keys, order, ordinary, materialize(sliced.withColumn(_SLICE, F.spark_partition_id())))
 
 
-def middle_values(rows: DataFrame, keys: Keys, value: Column | str) -> DataFrame:
-    """Per key, the number of non-null ``values`` and the two in the middle, ``low`` and ``high``.
+def describe_values(rows: DataFrame, keys: Keys, value: str, **counted: Column) -> DataFrame:
+    """Exact statistics of a numeric column per key, from a histogram instead of a list of the group's values.
 
-    Their mean is the exact median. Unlike Spark's ``median``, this never holds a group's values in one task.
+    ``rows`` counts all rows, ``values`` those with a value, and each of ``counted`` those that meet its
+    condition. ``mean``, ``median`` and ``greatest`` ignore nulls. ``low`` and ``high`` are the two middle values
+    in the column's own type, for comparisons that must not round.
     """
-    keys = key_list(keys)
-    values = rows.select(*keys, as_column(value).alias("_value")).where(F.col("_value").isNotNull())
-    histogram = values.groupBy(*keys, "_value").agg(F.count("*").alias("_count"))
-    ranked = ordered_groups(histogram, keys, "_value").scan(_upto=running_sum("_count"), values=group_sum("_count"))
-    reaches_middle = 2 * F.col("_upto") >= F.col("values")
-    starts_by_middle = 2 * (F.col("_upto") - F.col("_count")) <= F.col("values")
-    middle = ranked.rows().where(reaches_middle & starts_by_middle)
-    return middle.groupBy(*keys).agg(
-        F.max("values").alias("values"), F.min("_value").alias("low"), F.max("_value").alias("high")
+    keys, number = key_list(keys), F.col(value)
+    counts = {"rows": F.count("*"), "values": F.count(value)} | {name: F.count_if(c) for name, c in counted.items()}
+    histogram = ordered_groups(summarize(rows, *keys, value, **counts), keys, value)
+    ranked = histogram.scan(_upto=running_sum("values"), _all=group_sum("values")).rows()
+    is_middle = (2 * F.col("_upto") >= F.col("_all")) & (2 * (F.col("_upto") - F.col("values")) <= F.col("_all"))
+    low, high = F.min(F.when(is_middle, number)), F.max(F.when(is_middle, number))
+    return summarize(
+        ranked,
+        *keys,
+        **{name: F.sum(name) for name in counts},
+        mean=F.try_divide(F.sum(number.cast("double") * F.col("values")), F.sum("values")),
+        median=(low + high).cast("double") / 2,
+        greatest=F.max(number),
+        low=low,
+        high=high,
     )

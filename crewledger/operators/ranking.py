@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.operators.skew import Keys, key_list
+from crewledger.functions.columns import Keys, key_list
 
 
 def top_per_key(rows: DataFrame, keys: Keys, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:

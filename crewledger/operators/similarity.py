@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import flag, or_zero, pick
+from crewledger.functions.columns import all_filled, flag, or_zero, pick
 from crewledger.functions.text import without_character
-from crewledger.operators.joins import lookup_join
 
 # A signature is a variant of a text in a slot. Slot i above 0 holds the text without its i-th character, so that
 # a substitution there goes unseen. The other two slots serve a candidate as it is, and one shortened by a character.
@@ -31,7 +30,8 @@ def within_one_edit(probes: DataFrame, candidates: DataFrame, block: str, text:
     )
     second_slot = F.when(position == 0, _SHORTENED).when(starts_run, _WHOLE)
     asked = _signatures(probes.select(block, text).distinct(), text, second_slot)
-    found = lookup_join(asked, offers, [block, "_slot", "_variant"], "inner")
+    # Only texts that differ in one character share a signature, so no key of this join can be heavy.
+    found = asked.join(offers, [block, "_slot", "_variant"])
 
     is_equal = (position == 0) & (F.col("_slot") == _WHOLE)
     totals = found.groupBy(block, text).agg(
@@ -50,9 +50,9 @@ def within_one_edit(probes: DataFrame, candidates: DataFrame, block: str, text:
 
 
 def _signatures(rows: DataFrame, text: str, second_slot: Column) -> DataFrame:
-    positions = rows.dropna(subset=text).withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text))))
+    positions = rows.where(all_filled(text)).withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text))))
     variants = positions.withColumn("_variant", without_character(text, F.col("_position")))
-    return variants.withColumn("_slot", F.explode(F.array("_position", second_slot))).dropna(subset="_slot")
+    return variants.withColumn("_slot", F.explode(F.array("_position", second_slot))).where(all_filled("_slot"))
 
 
 def _starts_run(text: str) -> Column:

@@ -1,107 +1,87 @@
-"""Finding out whether data is large, and which keys are too heavy for one task.
-
-The answers only choose between plans that give the same rows.
-"""
+"""Finding the keys that are too heavy for one task, and salting them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from functools import cached_property
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_of
-from crewledger.storage.scratch import materialize
-
-LARGE_INPUT_SETTING = "spark.crewledger.largeInputBytes"
-DEFAULT_LARGE_INPUT_BYTES = 32 * 2**20
-
-MAX_HOT_KEYS = 1000
-SAMPLE_BYTES = 256 * 2**20
-
-# Spark reports the greatest long as the size of a source that it knows nothing about.
-_UNKNOWN_BYTES = 2**63 - 1
-
-Keys = str | Sequence[str]
-
-
-def key_list(keys: Keys) -> list[str]:
-    return [keys] if isinstance(keys, str) else list(keys)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
+from crewledger.functions.columns import Keys, all_of, key_list, or_zero
+from crewledger.operators.sizing import UNKNOWN_BYTES, broadcast_limit, input_bytes, is_large, shuffle_partitions
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that ``rows`` is computed from. It is known without running a job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+SAMPLE_BYTES = 128 * 2**20
 
+# Salted pieces land in partitions at random, so they are cut small enough to even out.
+PIECES_PER_PARTITION = 8
 
-def is_large(rows: DataFrame) -> bool:
-    """Whether the input is more than one task should take. Below that size, no key needs special care."""
-    limit = rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(DEFAULT_LARGE_INPUT_BYTES))
-    return input_bytes(rows) > int(limit)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def shared(rows: DataFrame) -> DataFrame:
-    """For rows that several later steps read: computed once if that is costly, else left to be recomputed."""
-    return materialize(rows) if is_large(rows) else rows
+_PIECES = "_pieces"
 
 
 class HotKeys:
-    """The keys that would each fill half a shuffle partition or more, found on first use from a sample.
+    """The keys of ``rows`` that would each fill half a shuffle partition or more. Null counts as a key.
+
+    They are found from a sample on first use, and never looked for in small data. There can be at most two per
+    shuffle partition, which bounds what is collected and broadcast here. The object is true if there is any.
 
-    Give it a stored table, not the result of joins, so that finding them reads only the key columns. A hot key
-    holds at least a thousandth of the sample, which bounds the list, and so its broadcast, to ``MAX_HOT_KEYS``.
-    The object is true if there is any hot key. Null counts as a key.
+    Measure a stored table where possible, which reads only its key columns. If the key comes from a join, give
+    that join as ``through``, and it is run on the sample alone.
     """
 
-    def __init__(self, rows: DataFrame, keys: Keys):
+    def __init__(self, rows: DataFrame, keys: Keys, through: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self._rows = rows
         self._keys = key_list(keys)
+        self._through = through
+        self._names = [f"_hot_key_{i}" for i in range(len(self._keys))]
 
     def __bool__(self) -> bool:
         return self._found is not None
 
-    def mark(self, rows: DataFrame, keys: Keys, name: str) -> DataFrame:
-        """Add the boolean column ``name``, which tells whether the row has a hot key."""
-        hot = F.broadcast(self._found.withColumn(name, F.lit(True)))
-        marked = rows.join(hot, self._matches(keys), "left").drop(*self._found.columns)
-        return marked.withColumn(name, F.col(name).isNotNull())
+    def scatter(self, rows: DataFrame, keys: Keys, salt: str) -> DataFrame:
+        """Add column ``salt``: 0 for ordinary keys, and for a hot key the piece that the row falls into.
+
+        The piece follows from the row's ids and its input partition. That spreads exact copies too, and a task
+        that is run again after the loss of an executor sends every row where it went before.
+        """
+        ids = [name for name, data_type in rows.dtypes if data_type == "bigint"]
+        piece = F.pmod(F.hash(F.spark_partition_id(), *ids), F.col(_PIECES)) + 1
+        return self._join(rows, keys, "left").select(*rows.columns, or_zero(piece).alias(salt))
+
+    def replicate(self, rows: DataFrame, keys: Keys, salt: str) -> DataFrame:
+        """The counterpart of ``scatter`` for the other side of a join: a hot key's rows once for every piece."""
+        pieces = F.coalesce(F.sequence(F.lit(1), _PIECES), F.array(F.lit(0)))
+        return self._join(rows, keys, "left").select(*rows.columns, F.explode(pieces).alias(salt))
 
     def split(self, rows: DataFrame, keys: Keys) -> tuple[DataFrame, DataFrame]:
         """The rows with a hot key, and the others."""
-        hot, matches = F.broadcast(self._found), self._matches(keys)
-        return rows.join(hot, matches, "left_semi"), rows.join(hot, matches, "left_anti")
+        return self._join(rows, keys, "left_semi"), self._join(rows, keys, "left_anti")
 
-    def _matches(self, keys: Keys) -> Column:
-        pairs = zip(key_list(keys), self._found.columns, strict=True)
-        return all_of(F.col(key).eqNullSafe(F.col(hot)) for key, hot in pairs)
+    def _join(self, rows: DataFrame, keys: Keys, how: str) -> DataFrame:
+        pairs = zip(key_list(keys), self._names, strict=True)
+        return rows.join(F.broadcast(self._found), all_of(F.col(key).eqNullSafe(F.col(hot)) for key, hot in pairs), how)
 
     @cached_property
     def _found(self) -> DataFrame | None:
         if not is_large(self._rows):
             return None
-        size = input_bytes(self._rows)
-        fraction = SAMPLE_BYTES / size if SAMPLE_BYTES < size < _UNKNOWN_BYTES else 1.0
-        names = [f"_hot_key_{i}" for i in range(len(self._keys))]
-        sample, sampled = self._rows.select(*self._keys).toDF(*names).sample(fraction, seed=0), Observation()
-        counts = sample.observe(sampled, F.count(F.lit(1)).alias("rows")).groupBy(*names).count()
-        heaviest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
-        if heaviest.num_rows == 0:
-            return None
-        share = max(1 / MAX_HOT_KEYS, 0.5 / shuffle_partitions(self._rows))
-        least = max(2, share * sampled.get["rows"])
-        hot = sum(count >= least for count in heaviest["count"].to_pylist())
-        if hot == 0:
+        size, partitions = max(input_bytes(self._rows), 1), shuffle_partitions(self._rows)
+        heaviest = self._heaviest(SAMPLE_BYTES / size if SAMPLE_BYTES < size < UNKNOWN_BYTES else 1.0, 2 * partitions)
+        total, *counts = heaviest["count"].to_pylist() or [0]
+        least = max(2, total * 0.5 / partitions, total * broadcast_limit(self._rows) / size)
+        pieces = [min(n, ceil(n / total * partitions * PIECES_PER_PARTITION)) for n in counts if n >= least]
+        if not pieces:
             return None
-        return self._rows.sparkSession.createDataFrame(heaviest.slice(0, hot).select(names), sample.schema)
+        hot = heaviest.slice(1, len(pieces)).select(self._names).append_column(_PIECES, pa.array(pieces, pa.int32()))
+        return self._rows.sparkSession.createDataFrame(hot, self._sample_keys(1.0).schema[:].add(_PIECES, "integer"))
+
+    def _heaviest(self, fraction: float, limit: int) -> pa.Table:
+        """A row that counts the whole sample, followed by its most frequent keys."""
+        counts = self._sample_keys(fraction).groupingSets([self._names, []], *self._names)
+        counts = counts.agg(F.count("*").alias("count"), F.grouping_id().alias("is_total"))
+        return counts.orderBy(F.desc("is_total"), F.desc("count")).limit(limit + 1).toArrow()
+
+    def _sample_keys(self, fraction: float) -> DataFrame:
+        return self._through(self._rows.sample(fraction, seed=0)).select(*self._keys).toDF(*self._names)

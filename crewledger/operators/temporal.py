@@ -91,7 +91,7 @@ def _search_tree(rows: DataFrame, periods: DataFrame, key: str, time: str, end:
     first, stop = F.expr("shiftright(_from - 1, _level) + 1"), F.expr("shiftright(_to, _level)")
     edges = F.array(F.when(first % 2 == 1, first), F.when(stop % 2 == 1, stop - 1))
     tiles = spans.where(first < stop).select(key, "_level", "_period", F.explode(edges).alias("_cell"))
-    cells = tiles.dropna(subset="_cell").groupBy(key, "_level", "_cell").agg(F.max("_period").alias("_period"))
+    cells = tiles.where(all_filled("_cell")).groupBy(key, "_level", "_cell").agg(F.max("_period").alias("_period"))
 
     instants = rows.select(key, time).dropna().distinct().select(key, time, _microseconds(time).alias("_at"), level)
     probes = instants.withColumn("_cell", F.expr("shiftright(_at, _level)"))

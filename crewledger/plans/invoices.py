@@ -9,16 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, pick
+from crewledger.functions.columns import all_filled, pick, summarize
 from crewledger.operators.joins import lookup_join
+from crewledger.operators.ordered import OrderedGroups, ordered_groups
 from crewledger.operators.ranking import latest_per_key
+from crewledger.operators.sizing import shared
 from crewledger.operators.skew import HotKeys
 from crewledger.plans.lookups import INVOICE_STATUSES, codes
 from crewledger.plans.portal import supplier_mapping
-from crewledger.sources.extract import Extract
+from crewledger.sources.extract import Extract, once_per_extract
 
 MATCH_KEY = ["mapped_supplier_id", "erp_invoice_number"]
 
+# The order of an ERP invoice's versions in time. Load order decides between versions of the same instant.
+VERSION_ORDER = ["valid_from", "history_key"]
+
 # Labels of the ERP statuses after which an invoice is not owed at all, and after which nothing more is paid.
 VOID_STATUSES = ("Rejected", "Cancelled")
 CLOSED_STATUSES = ("Paid", *VOID_STATUSES)
@@ -40,19 +45,37 @@ def distinct_invoices(src: Extract, *columns: str, submitted_only: bool = False)
     return invoices.select("portal_invoice_id", "freelancer_id", *columns).distinct()
 
 
+def invoices_sent(src: Extract) -> DataFrame:
+    """Each freelancer who has submitted invoices, with their number."""
+    submitted = distinct_invoices(src, submitted_only=True).where(all_filled("freelancer_id"))
+    return summarize(submitted, "freelancer_id", invoices_sent=F.count("*"))
+
+
 def hot_senders(src: Extract) -> HotKeys:
     """Freelancers, such as agencies, who send a large share of all portal invoices."""
-    return HotKeys(src["portal_invoices"], "freelancer_id")
+    return src.hot_keys("portal_invoices", "freelancer_id")
+
+
+@once_per_extract
+def hot_portal_keys(src: Extract) -> HotKeys:
+    """Match keys that a large share of the portal invoices carry, such as an agency's placeholder number."""
+    return HotKeys(src["portal_invoices"], MATCH_KEY, through=lambda sample: with_mapped_supplier(src, sample))
+
+
+def hot_erp_keys(src: Extract) -> HotKeys:
+    return src.hot_keys("erp_invoices", "supplier_id", "supplier_invoice_number")
 
 
+@once_per_extract
 def mapped_suppliers(src: Extract) -> DataFrame:
-    return pick(
-        supplier_mapping(src.spark, src).dropna(subset="freelancer_id"),
+    mapping = pick(
+        supplier_mapping(src.spark, src).where(all_filled("freelancer_id")),
         "freelancer_id",
         mapped_supplier_id="supplier_id",
         supplier_sync_date="erp_created_date",
         supplier_last_update="erp_updated_date",
     )
+    return shared(mapping)
 
 
 def with_mapped_supplier(src: Extract, invoices: DataFrame) -> DataFrame:
@@ -66,6 +89,12 @@ def mapped_invoices(src: Extract, *columns: str, submitted_only: bool = False) -
     return with_mapped_supplier(src, invoices).select(*invoices.columns, "mapped_supplier_id")
 
 
+def matchable_portal_rows(src: Extract) -> DataFrame:
+    """The portal rows that can pair at all, copies included, with their match key."""
+    numbered = src["portal_invoices"].where(all_filled("freelancer_id", "erp_invoice_number"))
+    return with_mapped_supplier(src, numbered).where(all_filled("mapped_supplier_id"))
+
+
 def with_match_key(erp: DataFrame) -> DataFrame:
     """Add the match key to ERP rows, under the names that it has on the portal side."""
     return erp.withColumns(
@@ -78,22 +107,36 @@ def matchable(erp: DataFrame) -> DataFrame:
     return with_match_key(erp).where(all_filled(*MATCH_KEY))
 
 
-def active_match_keys(src: Extract) -> DataFrame:
-    """Each match key that has an active ERP row, with ``in_erp`` true."""
-    active = matchable(src["erp_invoices"].where(F.col("active") == 1))
-    return active.select(*MATCH_KEY).distinct().withColumn("in_erp", F.lit(True))
+def active_erp_rows(src: Extract) -> DataFrame:
+    return src["erp_invoices"].where(F.col("active") == 1)
 
 
-def current_invoices(src: Extract) -> DataFrame:
-    """One row per ERP invoice: its active version or, if it has several, the one that was loaded last."""
-    active = src["erp_invoices"].where((F.col("active") == 1) & F.col("invoice_id").isNotNull())
-    return latest_per_key(active, "invoice_id", "history_key")
+def current_invoices(src: Extract, **derived: Column) -> DataFrame:
+    """One row per ERP invoice: its active version or, if it has several, the one that was loaded last.
+
+    ``derived`` columns are computed before the shuffle, so that long text need not pass through it.
+    """
+    active = active_erp_rows(src).where(all_filled("invoice_id"))
+    return latest_per_key(active.withColumns(derived), "invoice_id", "history_key")
 
 
 def paid_invoices(src: Extract) -> DataFrame:
-    return current_invoices(src).dropna(subset="payment_date")
+    return current_invoices(src).where(all_filled("payment_date"))
+
+
+def invoice_timelines(src: Extract, *columns: str) -> OrderedGroups:
+    """Each ERP invoice's versions in order of time, with the given columns."""
+    versions = src["erp_invoices"].where(all_filled("invoice_id")).select("invoice_id", *VERSION_ORDER, *columns)
+    return ordered_groups(versions, "invoice_id", VERSION_ORDER, HotKeys(versions, "invoice_id"))
+
+
+def unpaired_invoices(src: Extract) -> DataFrame:
+    """The ``current_invoices`` that pair with no portal invoice, with their match key."""
+    in_portal = matchable_portal_rows(src).select(*MATCH_KEY).distinct()
+    return lookup_join(with_match_key(current_invoices(src)), in_portal, MATCH_KEY, "left_anti", hot_erp_keys(src))
 
 
 def without_statuses(src: Extract, erp: DataFrame, labels: tuple[str, ...]) -> DataFrame:
     """Drop the ERP rows whose status has one of the labels. Null and unlisted statuses stay."""
-    return lookup_join(erp, codes(src, INVOICE_STATUSES, "status_code", *labels), "status_code", "left_anti")
+    listed = codes(src, INVOICE_STATUSES, "status_code", *labels)
+    return lookup_join(erp, listed, "status_code", "left_anti", src.hot_keys("erp_invoices", "status_code"))

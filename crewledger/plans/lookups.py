@@ -26,7 +26,7 @@ def code_list(src: Extract, list_name: str) -> DataFrame:
 def codes(src: Extract, list_name: str, column: str, *labels: str) -> DataFrame:
     """For semi and anti joins on ``column``: the listed codes or, given ``labels``, those with one of them."""
     rows = code_list(src, list_name)
-    return pick(rows.where(F.col("label").isin(*labels)) if labels else rows, **{column: "code"})
+    return (rows.where(F.col("label").isin(*labels)) if labels else rows).select(F.col("code").alias(column))
 
 
 def code_labels(src: Extract, list_name: str, code: str, label: str) -> DataFrame:

@@ -8,6 +8,7 @@ from crewledger.functions.columns import pick
 from crewledger.functions.text import full_name
 from crewledger.operators.flags import attach_flags
 from crewledger.operators.joins import Lookup, fanout_join, lookup_chain, lookup_join
+from crewledger.operators.sizing import shared
 from crewledger.operators.skew import HotKeys
 from crewledger.plans.portal import (
     COMPLIANCE_FLAGS,
@@ -17,7 +18,7 @@ from crewledger.plans.portal import (
     presence_rules,
 )
 from crewledger.plans.records import latest_bank_account, latest_billing_address
-from crewledger.plans.scope import DEFAULT_SCOPE, Scope, live_entities, profiles_in_scope
+from crewledger.plans.scope import DEFAULT_SCOPE, Scope, hot_people, hot_units, live_entities, profiles_in_scope
 from crewledger.sources.extract import Extract
 
 MASTER_COLUMNS = (
@@ -71,8 +72,6 @@ def master_rows(src: Extract, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     The approver's name and mailbox follow HR's approver, which may differ from the profile's ``approver_id``.
     Repeated HR, applicant or business unit rows multiply a freelancer; ``master_grain_violations`` explains which.
     """
-    hot_people = HotKeys(src["worker_profiles"], "freelancer_id")
-    hr = hr_links(src)
     candidates = pick(
         src["applicants"],
         "personal_email",
@@ -88,15 +87,16 @@ def master_rows(src: Extract, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     )
     # The joins on the freelancer come first, so that they share one shuffle of the profiles.
     flags = presence_of(src["portal_log"])
-    rows = attach_flags(profiles_in_scope(src, scope), flags, "freelancer_id", presence_rules(), hot_people)
-    rows = fanout_join(rows, hr, "freelancer_id", hot=hot_people)
-    rows = fanout_join(rows, candidates, "hr_profile_id")
-    rows = fanout_join(rows, approvers, "hr_approver_id", hot=HotKeys(hr, "hr_approver_id"))
-    return lookup_join(rows, live_entities(src), "business_unit", "inner").select(*MASTER_COLUMNS)
+    people = attach_flags(profiles_in_scope(src, scope), flags, "freelancer_id", presence_rules(), hot_people(src))
+    people = shared(fanout_join(people, hr_links(src), "freelancer_id", hot=hot_people(src)))
+    rows = fanout_join(people, candidates, "hr_profile_id")
+    rows = fanout_join(rows, approvers, "hr_approver_id", hot=HotKeys(people, "hr_approver_id"))
+    return lookup_join(rows, live_entities(src), "business_unit", "inner", hot_units(src)).select(*MASTER_COLUMNS)
 
 
-def with_features(src: Extract, people: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Add the bank account, billing address and compliance flags to rows with a ``freelancer_id``, one for one."""
+def with_features(src: Extract, people: DataFrame) -> DataFrame:
+    """Add the bank account, billing address and compliance flags to profile rows, one for one."""
+    hot = hot_people(src)
     rows = lookup_chain(
         people,
         Lookup(latest_bank_account(src.spark, src), "freelancer_id", hot=hot),
@@ -108,5 +108,4 @@ def with_features(src: Extract, people: DataFrame, hot: HotKeys | None = None) -
 
 def feature_rows(src: Extract, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """One row of features per in-scope profile row."""
-    people = profiles_in_scope(src, scope).select("freelancer_id")
-    return with_features(src, people, HotKeys(src["worker_profiles"], "freelancer_id"))
+    return with_features(src, profiles_in_scope(src, scope).select("freelancer_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import named
+from crewledger.functions.columns import summarize
 from crewledger.operators.flags import pivot_flags, presence_flags
 from crewledger.operators.joins import lookup_join
 from crewledger.plans.lookups import DOCUMENT_CATEGORIES, code_list
@@ -78,13 +78,12 @@ def supplier_mapping(spark: SparkSession, source: Source) -> DataFrame:
     The supplier is the one with the greatest id, which need not be the most recent, and the three values may
     come from different log rows.
     """
-    syncs = log_rows(open_extract(spark, source), "erp_supplier")
-    return syncs.groupBy("freelancer_id").agg(
-        *named(
-            supplier_id=F.max("erp_supplier_id"),
-            erp_created_date=F.max("created_date"),
-            erp_updated_date=F.max("updated_date"),
-        )
+    return summarize(
+        log_rows(open_extract(spark, source), "erp_supplier"),
+        "freelancer_id",
+        supplier_id=F.max("erp_supplier_id"),
+        erp_created_date=F.max("created_date"),
+        erp_updated_date=F.max("updated_date"),
     )
 
 

@@ -8,14 +8,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, named, pick
+from crewledger.functions.columns import all_filled, named, pick, summarize
 from crewledger.functions.dates import moment
 from crewledger.functions.text import collation_key
 from crewledger.operators.joins import active_or_unmatched, fanout_join, lookup_join
 from crewledger.operators.ranking import latest_per_key
-from crewledger.operators.skew import HotKeys, shared
+from crewledger.operators.sizing import shared
+from crewledger.operators.skew import HotKeys
 from crewledger.plans.invoices import (
     MATCH_KEY,
+    VERSION_ORDER,
+    hot_portal_keys,
     is_reconcilable,
     mapped_invoices,
     matchable,
@@ -26,6 +29,9 @@ from crewledger.sources.extract import Extract, Source, open_extract
 
 DEFAULT_PERIOD_CLOSE = "2025-07-01"
 
+# The tables that grow over time, each with the column that dates its rows.
+ROW_TIMES = {"portal_invoices": "created_date", "portal_log": "created_date", "erp_invoices": "valid_from"}
+
 RECONCILIATION_COLUMNS = (
     "erp_invoice_number",
     "portal_invoice_id",
@@ -52,6 +58,25 @@ RECONCILIATION_COLUMNS = (
     "is_erp_record_active",
 )
 
+# Source columns that the reconciliation shows under another name, to tell the two systems apart.
+_PORTAL_NAMES = {
+    "status_code": "portal_status_id",
+    "invoice_date": "portal_invoice_date",
+    "created_date": "portal_created_date",
+}
+_ERP_NAMES = {
+    "supplier_id": "erp_actual_supplier_id",
+    "invoice_code": "erp_invoice_code",
+    "status_code": "erp_status_code",
+    "total_amount_excl_tax": "amount_net",
+    "total_amount_incl_tax": "amount_gross",
+    "currency_id": "currency",
+    "received_date": "erp_received_date",
+    "due_date": "erp_due_date",
+    "payment_date": "erp_payment_date",
+    "active": "is_erp_record_active",
+}
+
 
 def reconciliation_rows(src: Extract, number_key: Callable[[str], Column] = F.col) -> DataFrame:
     """Every portal row with each of its active ERP records, or with null ERP columns if the ERP has none.
@@ -60,67 +85,46 @@ def reconciliation_rows(src: Extract, number_key: Callable[[str], Column] = F.co
     ``number_key`` gives the form in which the invoice numbers are compared.
     """
     key = ["mapped_supplier_id", "number_key"]
-    portal = pick(
-        with_mapped_supplier(src, src["portal_invoices"]),
-        "erp_invoice_number",
-        "portal_invoice_id",
-        "erp_technical_invoice_id",
-        "freelancer_id",
-        "mapped_supplier_id",
-        "supplier_sync_date",
-        "supplier_last_update",
-        "is_draft",
-        number_key=number_key("erp_invoice_number"),
-        portal_status_id="status_code",
-        portal_invoice_date="invoice_date",
-        portal_created_date="created_date",
-    )
+    portal = src["portal_invoices"].withColumn("number_key", number_key("erp_invoice_number"))
+    portal = portal.withColumnsRenamed(_PORTAL_NAMES)
     erp = src["erp_invoices"].where(all_filled("supplier_id", "supplier_invoice_number"))
     erp_key = named(mapped_supplier_id="supplier_id", number_key=number_key("supplier_invoice_number"))
-    shown = pick(
-        erp.where(is_reconcilable()),
-        *erp_key,
-        "invoice_id",
-        "rejection_reason",
-        erp_actual_supplier_id="supplier_id",
-        erp_invoice_code="invoice_code",
-        erp_status_code="status_code",
-        amount_net="total_amount_excl_tax",
-        amount_gross="total_amount_incl_tax",
-        currency="currency_id",
-        erp_received_date="received_date",
-        erp_due_date="due_date",
-        erp_payment_date="payment_date",
-        is_erp_record_active="active",
-    )
+    shown = erp.where(is_reconcilable()).select(*erp_key, "invoice_id", "rejection_reason", *_ERP_NAMES)
     # Most of the history is superseded and only tells that a key is known, so one narrow row stands for it.
-    superseded = erp.where(~is_reconcilable()).groupBy(*erp_key).agg(F.min("invoice_id").alias("invoice_id"))
-    records = shown.unionByName(superseded, allowMissingColumns=True)
-    pairs = fanout_join(portal, records, key, crowded=HotKeys(shown, key))
+    superseded = summarize(erp.where(~is_reconcilable()), *erp_key, invoice_id=F.min("invoice_id"))
+    pairs = fanout_join(
+        with_mapped_supplier(src, portal),
+        shown.withColumnsRenamed(_ERP_NAMES).unionByName(superseded, allowMissingColumns=True),
+        key,
+        hot=HotKeys(portal, key, through=lambda sample: with_mapped_supplier(src, sample)),
+        crowded=HotKeys(shown, key),
+    )
     kept = active_or_unmatched(pairs, "is_erp_record_active", "invoice_id")
     return lookup_join(kept, status_dictionary(src), "erp_status_code").select(*RECONCILIATION_COLUMNS)
 
 
 def invoice_reconciliation_collated(spark: SparkSession, source: Source) -> DataFrame:
-    """The reconciliation as a case-insensitive database computes it: case and trailing spaces of numbers are ignored."""
+    """The reconciliation as a case-insensitive database computes it, blind to case and trailing spaces in numbers."""
     return reconciliation_rows(open_extract(spark, source), collation_key)
 
 
+def extract_before(src: Extract, close: str | date) -> Extract:
+    """The extract with only those portal and ERP rows that are dated before ``close``."""
+    return src.with_tables(**{name: src[name].where(F.col(time) < moment(close)) for name, time in ROW_TIMES.items()})
+
+
+def latest_versions(src: Extract) -> DataFrame:
+    """Each ERP invoice's latest version by time. Unlike the active flag, this also holds for an earlier extract."""
+    return latest_per_key(src["erp_invoices"].where(all_filled("invoice_id")), "invoice_id", VERSION_ORDER)
+
+
 def invoice_reconciliation_as_of(
     spark: SparkSession, source: Source, close: str | date = DEFAULT_PERIOD_CLOSE
 ) -> DataFrame:
-    """The reconciliation as it stood at a period close, rebuilt from the rows dated before it.
-
-    The ERP's active flag describes today, so the version then in force is found from ``valid_from`` instead.
-    """
-    src = open_extract(spark, source)
-    entered = F.col("created_date") < moment(close)
-    then = src.with_tables(
-        portal_invoices=src["portal_invoices"].where(entered), portal_log=src["portal_log"].where(entered)
-    )
-    versions = src["erp_invoices"].where((F.col("valid_from") < moment(close)) & F.col("invoice_id").isNotNull())
+    """The reconciliation as it stood at a period close, rebuilt from the rows dated before it."""
+    then = extract_before(open_extract(spark, source), close)
     in_force = pick(
-        matchable(latest_per_key(versions, "invoice_id", ["valid_from", "history_key"])),
+        matchable(latest_versions(then)),
         *MATCH_KEY,
         "invoice_id",
         "payment_date",
@@ -128,7 +132,7 @@ def invoice_reconciliation_as_of(
         amount_gross="total_amount_incl_tax",
         currency="currency_id",
     )
-    return fanout_join(mapped_invoices(then), shared(in_force), MATCH_KEY).select(
+    return fanout_join(mapped_invoices(then), shared(in_force), MATCH_KEY, hot=hot_portal_keys(then)).select(
         "portal_invoice_id",
         "invoice_id",
         "freelancer_id",

@@ -1,7 +1,4 @@
-"""Bank accounts and addresses, which people reach through their HR files and a link table.
-
-Only ids travel along the chain. The text of an account or address is fetched at the end, for the chosen one.
-"""
+"""Bank accounts and addresses, which people reach through their HR files and a link table."""
 
 from __future__ import annotations
 
@@ -10,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_filled, pick
 from crewledger.operators.joins import Lookup, lookup_chain, lookup_join
+from crewledger.operators.ranking import latest_per_key
 from crewledger.operators.skew import HotKeys
 from crewledger.plans import lookups
 from crewledger.sources.extract import Extract, Source, open_extract
@@ -37,27 +35,23 @@ def enabled_accounts(src: Extract) -> DataFrame:
 def held_by_freelancers(src: Extract, links: DataFrame, targets: DataFrame, target_id: str) -> DataFrame:
     """The rows of ``targets`` that ``links`` lead to, each with a ``freelancer_id`` whose HR file links to it.
 
-    Someone who reaches a target along several links has a row for each of them.
+    Copies of files and targets are dropped first, so there is at most one row per link.
     """
-    all_links = src["record_links"].dropna(subset=target_id)
-    files = src["internal_records"].dropna(subset="freelancer_id").distinct()
+    is_complete = all_filled("internal_record_id", target_id)
+    all_links = src["record_links"].where(is_complete)
+    files = src["internal_records"].where(all_filled("freelancer_id")).distinct()
     return lookup_chain(
-        links.select("internal_record_id", target_id).where(all_filled("internal_record_id", target_id)),
-        Lookup(targets.distinct(), target_id, "inner", HotKeys(all_links, target_id)),
+        links.where(is_complete).select("internal_record_id", target_id),
         Lookup(files, "internal_record_id", "inner", HotKeys(all_links, "internal_record_id")),
-    ).drop("internal_record_id")
+        Lookup(targets.distinct(), target_id, "inner", HotKeys(all_links, target_id)),
+    ).select("freelancer_id", *targets.columns)
 
 
 def known_to_hr(src: Extract, people: DataFrame) -> DataFrame:
     """Of one row per freelancer, keep those on HR's own list."""
-    return people.join(src["hr_workers"].select("freelancer_id").distinct(), "freelancer_id", "left_semi")
-
-
-def _newest(src: Extract, links: DataFrame, usable: DataFrame, target_id: str) -> DataFrame:
-    held = held_by_freelancers(src, links, usable.select(target_id), target_id)
-    newest = known_to_hr(src, held.groupBy("freelancer_id").agg(F.max(target_id).alias(target_id)))
-    hot = HotKeys(src["record_links"].dropna(subset=target_id), target_id)
-    return lookup_join(newest, usable.distinct(), target_id, "inner", hot).select("freelancer_id", *usable.columns)
+    listed = src["hr_workers"].select("freelancer_id").distinct()
+    # An inner join, because Spark would push a semi join below the step that made the freelancers unique.
+    return people.join(listed, "freelancer_id")
 
 
 def latest_bank_account(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,10 +69,17 @@ def latest_billing_address(spark: SparkSession, source: Source) -> DataFrame:
     An incomplete address is passed over, so an older one may win; ``billing_address_fallbacks`` lists those cases.
     """
     src = open_extract(spark, source)
+    cities = lookups.code_labels(src, lookups.CITIES, "city_code", "city")
+    countries = lookups.code_labels(src, lookups.COUNTRIES, "country_code", "country")
     complete = lookup_chain(
         src["addresses"],
-        Lookup(lookups.code_labels(src, lookups.CITIES, "city_code", "city"), "city_code", "inner"),
-        Lookup(lookups.code_labels(src, lookups.COUNTRIES, "country_code", "country"), "country_code", "inner"),
+        Lookup(cities, "city_code", "inner", src.hot_keys("addresses", "city_code")),
+        Lookup(countries, "country_code", "inner", src.hot_keys("addresses", "country_code")),
     )
     addresses = pick(complete, "address_id", F.col("street_line").alias("address_line"), "zip_code", "city", "country")
     return _newest(src, invoicing_address_links(src), addresses, "address_id")
+
+
+def _newest(src: Extract, links: DataFrame, usable: DataFrame, target_id: str) -> DataFrame:
+    held = held_by_freelancers(src, links, usable, target_id)
+    return known_to_hr(src, latest_per_key(held, "freelancer_id", target_id))

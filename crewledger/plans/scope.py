@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_of, flag, pick
-from crewledger.operators.joins import Lookup, lookup_chain
+from crewledger.functions.columns import all_filled, all_of, flag, pick
+from crewledger.operators.joins import lookup_join, with_match_flag
+from crewledger.operators.ordered import OrderedGroups, ordered_groups
 from crewledger.operators.ranking import latest_per_key
 from crewledger.operators.skew import HotKeys
 from crewledger.sources.extract import Extract, Source, open_extract
@@ -22,6 +23,10 @@ AUTHORIZED_UNITS = (
 
 UNDEFINED_AGREEMENT = "Undefined"
 
+# The order of a person's profile versions in time, and the attributes whose change starts a new period.
+PROFILE_ORDER = ["active_start_time", "system_key"]
+TRACKED_ATTRIBUTES = ("business_unit", "worker_type", "engagement_status", "agreement_type", "employed_by")
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -75,15 +80,27 @@ def live_entities(src: Extract) -> DataFrame:
     return pick(live, "country_code", "country_name", "region", business_unit="business_unit_code")
 
 
+def hot_people(src: Extract) -> HotKeys:
+    """People who hold a large share of all profile versions."""
+    return src.hot_keys("worker_profiles", "freelancer_id")
+
+
+def hot_units(src: Extract) -> HotKeys:
+    return src.hot_keys("worker_profiles", "business_unit")
+
+
+def profile_timelines(src: Extract, *columns: str) -> OrderedGroups:
+    """Each person's profile versions in order of time, with the given columns."""
+    known = src["worker_profiles"].where(all_filled("freelancer_id"))
+    versions = known.select("freelancer_id", *PROFILE_ORDER, *columns)
+    return ordered_groups(versions, "freelancer_id", PROFILE_ORDER, HotKeys(versions, "freelancer_id"))
+
+
 def with_scope_facts(src: Extract, profiles: DataFrame) -> DataFrame:
     """Add what the scope rules need from outside the profile row, without multiplying rows."""
-    entities = live_entities(src).select("business_unit").distinct().withColumn("has_live_entity", F.lit(True))
     agreements = pick(latest_valid_agreement(src.spark, src), "freelancer_id", latest_agreement="agreement_type")
-    return lookup_chain(
-        profiles,
-        Lookup(entities, "business_unit"),
-        Lookup(agreements, "freelancer_id", hot=HotKeys(src["worker_profiles"], "freelancer_id")),
-    )
+    rows = with_match_flag(profiles, live_entities(src), "business_unit", "has_live_entity", hot_units(src))
+    return lookup_join(rows, agreements, "freelancer_id", hot=hot_people(src))
 
 
 def profiles_in_scope(src: Extract, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -94,6 +111,12 @@ def profiles_in_scope(src: Extract, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     return with_scope_facts(src, candidates).where(all_of(after_joins)).select(*candidates.columns)
 
 
+def people_in_scope(src: Extract, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each audited freelancer once, by the in-scope profile row that was loaded last."""
+    profiles = profiles_in_scope(src, scope).where(all_filled("freelancer_id"))
+    return latest_per_key(profiles, "freelancer_id", "system_key")
+
+
 def master_scope(spark: SparkSession, source: Source, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The audited profile rows. ``via_fallback`` marks those admitted only by an earlier defined agreement."""
     return pick(

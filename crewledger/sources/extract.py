@@ -2,21 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import wraps
+from typing import Any, TypeVar
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, ByteType, DataType, DecimalType, ShortType, StructType
 
+from crewledger.operators.skew import HotKeys
 from crewledger.sources.schemas import CODE, ID, MONEY, SCHEMAS
 from crewledger.storage.files import SharedPath
 
+# The day on which the extract was taken, unless a job is told another.
+EXTRACT_DAY = "2026-01-01"
+
+T = TypeVar("T")
+
 
 class SchemaError(ValueError):
     """A source table is missing, lacks a column or holds one of the wrong type."""
 
 
+def once_per_extract(build: Callable[..., T]) -> Callable[..., T]:
+    """Keep what a function derives from an ``Extract``, so that all jobs on that extract share the work."""
+
+    @wraps(build)
+    def remembered(src: Extract, *arguments: Any) -> T:
+        key = (build, *arguments)
+        if key not in src._derived:
+            src._derived[key] = build(src, *arguments)
+        return src._derived[key]
+
+    return remembered
+
+
 class Extract:
     """The source tables by name: ``extract["portal_invoices"]`` is a DataFrame with the declared schema.
 
@@ -28,27 +49,31 @@ class Extract:
         self.spark = spark
         self.folder = None if folder is None else str(folder).rstrip("/")
         self._given = {name: conform(rows, name) for name, rows in tables.items()}
-        self._opened: dict[str, DataFrame] = {}
+        self._derived: dict[tuple, Any] = {}
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str]) -> Extract:
         """Read each table from the catalog table it is mapped to, such as ``staging.hr.workers``."""
         return cls(spark, **{name: spark.table(qualified) for name, qualified in names.items()})
 
+    @once_per_extract
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
-        if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        return self._opened[name]
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    @once_per_extract
+    def hot_keys(self, name: str, *columns: str) -> HotKeys:
+        """The heavy values of a table's columns, for the joins and windows on them."""
+        return HotKeys(self[name], columns)
 
     def with_tables(self, **tables: DataFrame) -> Extract:
         """The same extract with some tables replaced, so that any job can run on a part of the data."""
         return Extract(self.spark, self.folder, **{**self._given, **tables})
 
-    def stream(self, name: str, limits: Mapping[str, str]) -> DataFrame:
-        """Follow a table as new files land in it. ``limits`` are file source options that bound a batch."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**limits)
+    def stream(self, name: str, max_files: int) -> DataFrame:
+        """Follow a table as new files land in it, in batches of at most ``max_files``."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
         if SharedPath(self.spark, self._path(name)).is_file():
             # A file stream follows folders or patterns, so a lone file is named by a pattern with one match.
             return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -1,16 +1,15 @@
 """Parquet tables that are published together and never seen half-written.
 
 Spark's own overwrite deletes a table before it writes the new one, and it cannot merge. Here each write goes to
-a new folder, and a small numbered JSON file names the folders that make up each table. Creating that file is
-the commit: a job that stops earlier leaves the previous tables as they were.
+a new folder, ``<table>/_write=<number>-<id>``, and a small numbered JSON file in ``_commits`` names the folders
+that make up each table. Creating that file is the commit, so a job that stops earlier leaves every table as it
+was. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
@@ -18,13 +17,25 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crewledger.functions.columns import Keys, all_of, key_list
 from crewledger.storage.files import SharedPath
 from crewledger.storage.scratch import scratch_folder
 
-MAX_SEGMENTS = 8
+MAX_WRITES = 16
 
+_WRITE = "_write"
 _REMOVED = "_removed"
-_SEGMENT = "_segment"
+
+
+@dataclass
+class _Table:
+    name: str
+    schema: dict
+    partition_by: list[str] = field(default_factory=list)
+    # With keys, a later write supersedes the earlier rows of the same key. Without, it adds to them.
+    keys: list[str] = field(default_factory=list)
+    # The number of rows in each folder, oldest first.
+    writes: dict[str, int] = field(default_factory=dict)
 
 
 class Store:
@@ -42,116 +53,129 @@ class Store:
         state = json.loads((self._commits / commits[-1]).read_text()) if commits else {}
         self.version: int = state.get("version", 0)
         self.notes: dict[str, Any] = state.get("notes", {})
-        self._tables: dict[str, dict] = state.get("tables", {})
-        self._attachments: dict[str, str] = state.get("attachments", {})
+        self._write_count: int = state.get("write_count", 0)
+        self._tables = {table["name"]: _Table(**table) for table in state.get("tables", [])}
+        self._staged = {table["name"]: _Table(**table) for table in state.get("staged", [])}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
     def read(self, name: str) -> DataFrame:
         table = self._tables[name]
-        return self._combine(table, table["segments"]).where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+        rows = self._current(table, list(table.writes))
+        return (rows.where(F.col(_REMOVED).isNull()) if table.keys else rows).drop(_REMOVED)
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        """The stored table or, before its first write, no rows with the columns of ``like``."""
-        return self.read(name) if name in self else like.limit(0)
+        """The table's columns that ``like`` has or, before its first write, no rows with those columns."""
+        return self.read(name).select(*like.columns) if name in self else like.limit(0)
 
-    def replace(self, name: str, rows: DataFrame) -> int:
+    def replace(self, name: str, rows: DataFrame, partition_by: Keys = ()) -> int:
         """Make ``rows`` the whole content of a table. Returns their number."""
-        segment = self._write(rows, supersedes=False)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "keys": [], "segments": [segment]}
-        return segment["rows"]
+        return self._create(self._tables, name, rows, partition_by)
+
+    def stage(self, name: str, rows: DataFrame) -> int:
+        """Like ``replace``, but readers keep the old table, also after a commit, until ``publish_staged``."""
+        return self._create(self._staged, name, rows, ())
+
+    def publish_staged(self) -> None:
+        self._tables.update(self._staged)
+        self._staged = {}
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows to a table. Returns their number."""
+    def append(self, name: str, rows: DataFrame, partition_by: Keys = ()) -> DataFrame:
+        """Add rows to a table, and return them as read back, so that later steps need not compute them again."""
         if name not in self:
-            return self.replace(name, rows)
-        return self._add(name, self._write(rows, supersedes=False))
+            self.replace(name, rows, partition_by)
+            return self.read(name)
+        table = self._tables[name]
+        if table.keys:
+            raise ValueError(f"{name} is maintained by upserts and cannot be appended to")
+        return self._current(table, [self._extend(table, rows)]).drop(_REMOVED)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None) -> int:
-        """Put ``rows`` in the place of all stored rows with the same keys, and drop the keys in ``removed``.
+    def upsert(self, name: str, rows: DataFrame, keys: Keys, removed: DataFrame | None = None) -> None:
+        """Put ``rows`` in the place of all stored rows with the same keys, and drop the other keys in ``removed``.
 
         Only the change is written, so the cost follows the batch and not the table, and repeating an upsert
-        leaves the same table. Keys must not be null. Returns the number of rows and removals written.
+        leaves the same table. Keys must not be null.
         """
         if name not in self:
-            return self.replace(name, rows)
-        self._tables[name]["keys"] = list(keys)
+            self.replace(name, rows)
+            return
+        table, keys = self._tables[name], key_list(keys)
+        if len(table.writes) > 1 and table.keys != keys:
+            raise ValueError(f"{name} is not maintained by upserts on {keys}")
+        table.keys = keys
         if removed is not None:
             rows = rows.unionByName(removed.select(*keys, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
-        return self._add(name, self._write(rows, supersedes=True))
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Give a table another name, in the place of any table that had it. No data moves."""
-        self._tables[new_name] = self._tables.pop(name)
-
-    def attach(self, name: str) -> str:
-        """A new folder for files that are published with the tables, such as a trained model."""
-        self._attachments[name] = uuid4().hex
-        return self.attachment(name)
-
-    def attachment(self, name: str) -> str:
-        return self._data_path(self._attachments[name])
+        self._extend(table, rows)
 
     def commit(self) -> None:
         """Publish all changes at once. Fails if another writer has committed since this store was opened."""
-        version = self.version + 1
-        state = {"version": version, "notes": self.notes, "tables": self._tables, "attachments": self._attachments}
-        self._commits.create_text(f"{version:012d}.json", json.dumps(state, indent=1))
-        self.version = version
+        state = {
+            "version": self.version + 1,
+            "notes": self.notes,
+            "write_count": self._write_count,
+            "tables": [asdict(table) for table in self._tables.values()],
+            "staged": [asdict(table) for table in self._staged.values()],
+        }
+        self._commits.create_text(f"{self.version + 1:012d}.json", json.dumps(state, indent=1))
+        self.version += 1
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders behind a table. After ``replace`` there is one, which any Parquet reader can use."""
-        return [self._data_path(segment["folder"]) for segment in self._tables[name]["segments"]]
-
-    def unused_folders(self) -> list[str]:
-        """Folders left by earlier commits and failed runs, for a retention job to clear once no job is running."""
-        used = {segment["folder"] for table in self._tables.values() for segment in table["segments"]}
-        used.update(self._attachments.values())
-        return [self._data_path(folder) for folder in (self.root / "data").names() if folder not in used]
-
-    def _data_path(self, folder: str) -> str:
-        return f"{self.root}/data/{folder}"
-
-    def _write(self, rows: DataFrame, supersedes: bool) -> dict:
-        folder, written = uuid4().hex, Observation()
-        rows.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(self._data_path(folder))
-        return {"folder": folder, "rows": written.get["rows"], "supersedes": supersedes}
-
-    def _add(self, name: str, segment: dict) -> int:
-        table = self._tables[name]
-        if segment["rows"]:
-            table["segments"].append(segment)
-            if len(table["segments"]) > MAX_SEGMENTS:
-                self._compact(table)
-        return segment["rows"]
-
-    def _compact(self, table: dict) -> None:
-        """Fold the newest segments into one. A large segment joins in only once the newer ones match its size."""
-        segments = table["segments"]
-        sizes = [segment["rows"] for segment in segments]
-        first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
-        first = min(first, len(sizes) - 2)
-        if len({segment["supersedes"] for segment in segments[first:]}) > 1:
-            first = 0
-        rows = self._combine(table, segments[first:])
-        if first == 0:
-            rows = rows.where(F.col(_REMOVED).isNull())
-        segments[first:] = [self._write(rows, supersedes=first > 0 and segments[first]["supersedes"])]
-
-    def _combine(self, table: dict, segments: list[dict]) -> DataFrame:
-        """The rows and removal marks of consecutive segments that no later one of them supersedes."""
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]).add(_REMOVED, "boolean"))
-        paths = [self._data_path(segment["folder"]) for segment in segments]
-        superseding = [i for i, segment in enumerate(segments) if i > 0 and segment["supersedes"]]
-        if not superseding:
-            return reader.parquet(*paths)
-        parts = [reader.parquet(path).withColumn(_SEGMENT, F.lit(i)) for i, path in enumerate(paths)]
-        later = reduce(DataFrame.union, [parts[i] for i in superseding]).select(*table["keys"], _SEGMENT)
-        later = later.distinct().toDF(*[f"_later{column}" for column in later.columns])
-        same_key = reduce(and_, [F.col(key) == F.col(f"_later{key}") for key in table["keys"]])
-        superseded = same_key & (F.col(_SEGMENT) < F.col(f"_later{_SEGMENT}"))
-        return reduce(DataFrame.union, parts).join(later, superseded, "left_anti").drop(_SEGMENT)
+        return [f"{self.root}/{name}/{folder}" for folder in self._tables[name].writes]
+
+    def unused_folders(self, name: str) -> list[str]:
+        """A table's folders from earlier commits and failed runs, for a retention job to clear between runs."""
+        used = {*self._tables[name].writes, *(self._staged[name].writes if name in self._staged else ())}
+        return [f"{self.root}/{name}/{folder}" for folder in (self.root / name).names() if folder not in used]
+
+    def _create(self, tables: dict[str, _Table], name: str, rows: DataFrame, partition_by: Keys) -> int:
+        table = _Table(name, rows.schema.jsonValue(), key_list(partition_by))
+        folder, count = self._write(table, rows)
+        table.writes[folder] = count
+        tables[name] = table
+        return count
+
+    def _extend(self, table: _Table, rows: DataFrame) -> str:
+        folder, count = self._write(table, rows)
+        if count:
+            table.writes[folder] = count
+        if len(table.writes) > MAX_WRITES:
+            self._consolidate(table)
+        return folder
+
+    def _consolidate(self, table: _Table) -> None:
+        """Merge the later writes into one. The first is rewritten with them only once they have outgrown it."""
+        first, *later = table.writes
+        if sum(table.writes[folder] for folder in later) >= table.writes[first]:
+            self.replace(table.name, self.read(table.name), table.partition_by)
+        else:
+            folder, count = self._write(table, self._current(table, later))
+            table.writes = {first: table.writes[first], folder: count}
+
+    def _write(self, table: _Table, rows: DataFrame) -> tuple[str, int]:
+        self._write_count += 1
+        folder, written = f"{_WRITE}={self._write_count:012d}-{uuid4().hex[:12]}", Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(table.partition_by)
+        writer.parquet(f"{self.root}/{table.name}/{folder}")
+        return folder, written.get["rows"]
+
+    def _current(self, table: _Table, folders: list[str]) -> DataFrame:
+        """The rows and removal marks of consecutive writes that no later one of them supersedes."""
+        rows = self._scan(table, folders)
+        if table.keys and len(folders) > 1:
+            # Not grouped by the key alone, so both sides get a shuffle in which Spark can split a heavy key.
+            later = self._scan(table, folders[1:]).select(*table.keys, _WRITE).distinct().alias("later")
+            same_key = all_of(F.col(f"stored.{key}") == F.col(f"later.{key}") for key in table.keys)
+            superseded = same_key & (F.col(f"stored.{_WRITE}") < F.col(f"later.{_WRITE}"))
+            rows = rows.alias("stored").join(later, superseded, "left_anti")
+        return rows.drop(_WRITE)
+
+    def _scan(self, table: _Table, folders: list[str]) -> DataFrame:
+        home = f"{self.root}/{table.name}"
+        schema = StructType.fromJson(table.schema).toNullable().add(_REMOVED, "boolean").add(_WRITE, "string")
+        reader = self.spark.read.schema(schema).option("basePath", home)
+        return reader.parquet(*[f"{home}/{folder}" for folder in folders]).select(*schema.names)
 
 
 def open_store(spark: SparkSession, output: str | None) -> Store:
