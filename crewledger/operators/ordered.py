@@ -161,7 +161,7 @@ def describe_values(rows: DataFrame, keys: Keys, value: str, **counted: Column)
 
     ``rows`` counts all rows, ``values`` those with a value, and each of ``counted`` those that meet its
     condition. ``mean``, ``median`` and ``greatest`` ignore nulls. ``low`` and ``high`` are the two middle values
-    in the column's own type, for comparisons that must not round.
+    in the column's own type, for exact comparisons.
     """
     keys, number = key_list(keys), F.col(value)
     counts = {"rows": F.count("*"), "values": F.count(value)} | {name: F.count_if(c) for name, c in counted.items()}

@@ -53,7 +53,7 @@ def read_delimited(
 
 
 def _parse(field: StructField) -> Column:
-    """The field's value, or null if there is none. A bare cast would round amounts and drop time zones."""
+    """The field's value, or null if there is none. A bare cast would drop extra decimals and time zones."""
     text = F.col(field.name)
     if isinstance(field.dataType, DecimalType):
         text = F.when(text.rlike(rf"\A[+-]?\d*(\.\d{{0,{field.dataType.scale}}}0*)?\z"), text)

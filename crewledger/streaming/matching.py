@@ -89,7 +89,7 @@ def stream_unreceived_invoice_alerts(
 
 
 def _update_alerts(src: Extract, store: Store, batch: DataFrame) -> None:
-    """Judge only the invoices that are new, whose deadline has just passed, or that have a new receipt."""
+    """Look only at the invoices that are new, whose deadline has just passed, or that have a new receipt."""
     portal, deadline = part_of(batch, "portal"), F.col("deadline")
     before = moment(store.notes.get(CLOCK, "0001-01-01"))
     store.notes[CLOCK] = portal.agg(F.greatest(F.max("created_date"), before).cast("string")).first()[0]
