@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_filled, first_that_applies, or_zero, pick, summarize
 from crewledger.operators.ordered import greatest_before
+from crewledger.plans import lookups
 from crewledger.plans.invoices import VERSION_ORDER
 from crewledger.plans.scope import profile_timelines
 from crewledger.sources.extract import Extract, Source, open_extract
@@ -28,6 +29,17 @@ LINKS = {
     "erp_invoices.supplier_id": "portal_log.erp_supplier_id",
 }
 
+# Each code list that the jobs use, with the column that holds its codes.
+CODED_COLUMNS = {
+    lookups.INVOICE_STATUSES: "erp_invoices.status_code",
+    lookups.BANK_TYPES: "record_links.bank_type_code",
+    lookups.ADDRESS_TYPES: "record_links.address_type_code",
+    lookups.BANKING_SYSTEMS: "bank_details.system_code",
+    lookups.DOCUMENT_CATEGORIES: "portal_log.category_code",
+    lookups.CITIES: "addresses.city_code",
+    lookups.COUNTRIES: "addresses.country_code",
+}
+
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """For each of the ``LINKS``, how many rows and distinct values point at nothing.
@@ -70,6 +82,30 @@ def _link_end(src: Extract, link: int, qualified_column: str, is_target: bool) -
     )
 
 
+def code_list_defects(spark: SparkSession, source: Source) -> DataFrame:
+    """Codes in use that their list does not explain exactly once, with the number of source rows that carry them.
+
+    An ``unlisted`` code loses its rows in an inner join and an ``unlabelled`` one shows a blank. One that is
+    ``ambiguous``, with several labels, or merely ``repeated`` multiplies the rows that are joined to it.
+    """
+    src = open_extract(spark, source)
+    uses = []
+    for list_name, qualified_column in CODED_COLUMNS.items():
+        table, column = qualified_column.split(".")
+        uses.append(pick(src[table].where(all_filled(column)), list_name=F.lit(list_name), code=column))
+    key = ["list_name", "code"]
+    used = summarize(reduce(DataFrame.union, uses), *key, source_rows=F.count("*"))
+    listed = summarize(src["lookups"], *key, listings=F.count("*"), labels=F.count_distinct("label"))
+    defects = {
+        "unlisted": F.col("listings").isNull(),
+        "unlabelled": F.col("labels") == 0,
+        "ambiguous": F.col("labels") > 1,
+        "repeated": F.col("listings") > 1,
+    }
+    codes = pick(used.join(listed, key, "left"), *used.columns, defect=first_that_applies(defects))
+    return codes.where(all_filled("defect"))
+
+
 def erp_history_integrity(spark: SparkSession, source: Source) -> DataFrame:
     """ERP invoices with no active version, with several, or with one that a later version should have closed."""
     is_active = F.col("active").eqNullSafe(1)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_filled, first_that_applies, flag, pick, summarize
-from crewledger.functions.dates import days_between
+from crewledger.functions.dates import days_between, month_start
 from crewledger.functions.text import alphanumeric_key, is_blank
 from crewledger.operators.joins import fanout_join, lookup_join, with_match_flag
 from crewledger.operators.ranking import latest_per_key
@@ -26,39 +26,45 @@ from crewledger.plans.invoices import (
 from crewledger.sources.extract import Extract, Source, open_extract
 
 
-def with_outcomes(src: Extract, *columns: str) -> DataFrame:
-    """``mapped_invoices`` with the ``outcome`` that ``invoice_match_outcomes`` describes."""
-    erp = src["erp_invoices"]
+def invoice_match_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+    """Every portal invoice with the first outcome that applies, so that each unmatched one has a reason.
+
+    It is ``matched``, or known as ``inactive_only`` history, or a ``draft``, or has ``no_number`` or
+    ``no_supplier``, or its number is booked under an ``other_supplier``, or else it is ``not_in_erp``.
+    """
+    outcomes = _with_outcomes(open_extract(spark, source))
+    return outcomes.select("portal_invoice_id", "freelancer_id", "mapped_supplier_id", "outcome")
+
+
+def reconciliation_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+    """The ``invoice_match_outcomes`` per month of entry, to show whether matching is getting better or worse."""
+    counts = summarize(
+        _with_outcomes(open_extract(spark, source), "created_date"),
+        month_start("created_date").alias("month_start"),
+        "outcome",
+        invoices=F.count("*"),
+        freelancers=F.count_distinct("freelancer_id"),
+    )
+    in_month = F.sum("invoices").over(Window.partitionBy("month_start"))
+    return counts.withColumn("invoice_share", ratio("invoices", in_month))
+
+
+def _with_outcomes(src: Extract, *columns: str) -> DataFrame:
+    erp, number = src["erp_invoices"], "erp_invoice_number"
     pairs = summarize(matchable(erp), *MATCH_KEY, is_shown=F.bool_or(is_reconcilable()))
     rows = lookup_join(mapped_invoices(src, "is_draft", *columns), pairs, MATCH_KEY, hot=hot_portal_keys(src))
-    rows = with_match_flag(
-        rows,
-        pick(erp, erp_invoice_number="supplier_invoice_number"),
-        "erp_invoice_number",
-        "number_is_known",
-        src.hot_keys("portal_invoices", "erp_invoice_number"),
-    )
+    rows = with_match_flag(rows, with_match_key(erp), number, "is_known", src.hot_keys("portal_invoices", number))
     outcomes = {
         "matched": F.col("is_shown"),
         "inactive_only": ~F.col("is_shown"),
         "draft": ~is_submitted(),
-        "no_number": is_blank("erp_invoice_number"),
+        "no_number": is_blank(number),
         "no_supplier": F.col("mapped_supplier_id").isNull(),
-        "other_supplier": F.col("number_is_known"),
+        "other_supplier": F.col("is_known"),
     }
     return rows.withColumn("outcome", first_that_applies(outcomes, "not_in_erp"))
 
 
-def invoice_match_outcomes(spark: SparkSession, source: Source) -> DataFrame:
-    """Every portal invoice with the first outcome that applies, so that each unmatched one has a reason.
-
-    It is ``matched``, or known as ``inactive_only`` history, or a ``draft``, or has ``no_number`` or
-    ``no_supplier``, or its number is booked under an ``other_supplier``, or else it is ``not_in_erp``.
-    """
-    outcomes = with_outcomes(open_extract(spark, source))
-    return outcomes.select("portal_invoice_id", "freelancer_id", "mapped_supplier_id", "outcome")
-
-
 def erp_invoices_without_portal(spark: SparkSession, source: Source) -> DataFrame:
     """Current ERP invoices that no portal invoice accounts for: money that may leave without a submission.
 

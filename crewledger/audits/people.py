@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, first_that_applies, flag, or_zero, pick, summarize
+from crewledger.functions.columns import all_filled, all_that_apply, first_that_applies, flag, or_zero, pick, summarize
 from crewledger.functions.text import is_blank
 from crewledger.operators.flags import attach_flags, presence_flags
 from crewledger.operators.joins import with_match_flag
@@ -52,7 +52,7 @@ def payment_readiness(spark: SparkSession, source: Source, scope: Scope = DEFAUL
     return pick(
         people.join(invoices_sent(src), "freelancer_id", "left"),
         "freelancer_id",
-        missing_items=F.concat_ws(",", *[F.when(is_lacking, item) for item, is_lacking in lacking.items()]),
+        missing_items=all_that_apply(lacking),
         missing_count=sum(flag(is_lacking) for is_lacking in lacking.values()),
         invoices_sent=or_zero("invoices_sent"),
     ).where(F.col("missing_count") > 0)

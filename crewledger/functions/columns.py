@@ -45,6 +45,11 @@ def first_that_applies(cases: Mapping[str, Column], otherwise: str | None = None
     return F.coalesce(*[F.when(condition, name) for name, condition in cases.items()], F.lit(otherwise))
 
 
+def all_that_apply(cases: Mapping[str, Column]) -> Column:
+    """The names of the conditions that hold, in order and joined by commas; empty if none does."""
+    return F.concat_ws(",", *[F.when(condition, name) for name, condition in cases.items()])
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 

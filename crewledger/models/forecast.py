@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import all_filled, or_zero, pick, ratio, summarize
 from crewledger.functions.dates import moment, month_from_number, month_number
 from crewledger.functions.money import as_total, total
-from crewledger.operators.joins import lookup_join, with_match_flag
+from crewledger.operators.joins import lookup_join
 from crewledger.operators.ranking import latest_per_key
-from crewledger.plans.invoices import MATCH_KEY, VOID_STATUSES, hot_erp_keys, matchable_portal_rows, with_match_key
-from crewledger.plans.lookups import INVOICE_STATUSES, codes
+from crewledger.plans.invoices import (
+    MATCH_KEY,
+    VOID_STATUSES,
+    hot_erp_keys,
+    matchable_portal_rows,
+    with_match_key,
+    with_status_flag,
+)
 from crewledger.plans.reconciliation import extract_before, latest_versions
 from crewledger.reports.activity import worked_months
 from crewledger.sources.extract import EXTRACT_DAY, Extract, Source, open_extract
@@ -63,8 +69,7 @@ def cash_outflow_forecast(
 def _invoices(src: Extract, now: Column) -> DataFrame:
     """Each ERP invoice with the months in which it was ``received`` and ``closed``, and the work that it bills."""
     latest = with_match_key(latest_versions(src)).where(all_filled("currency_id", "total_amount_incl_tax"))
-    void = codes(src, INVOICE_STATUSES, "status_code", *VOID_STATUSES)
-    latest = with_match_flag(latest, void, "status_code", "is_void", src.hot_keys("erp_invoices", "status_code"))
+    latest = with_status_flag(src, latest, VOID_STATUSES, "is_void")
     first_sent = F.min_by(F.struct("freelancer_id", "invoice_date"), "portal_invoice_id")
     sent = summarize(matchable_portal_rows(src), *MATCH_KEY, sent=first_sent)
     received = month_number(F.least("received_date", "valid_from")) - now

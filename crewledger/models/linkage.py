@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, or_zero, pick, summarize
+from crewledger.functions.columns import all_filled, all_that_apply, or_zero, pick, summarize
 from crewledger.functions.text import spelling_key, without_character
 from crewledger.networks.identities import personal_details
 from crewledger.operators.components import connected_components, star_links
@@ -99,6 +99,6 @@ def _evidence(links: DataFrame) -> DataFrame:
     return pick(
         summarize(ends, "freelancer_id", **{kind: weight_of(kind) for kind in kinds}),
         "freelancer_id",
-        evidence=F.concat_ws(",", *[F.when(all_filled(kind), kind) for kind in kinds]),
+        evidence=all_that_apply({kind: all_filled(kind) for kind in kinds}),
         score=sum(or_zero(kind) for kind in kinds),
     )

@@ -16,6 +16,9 @@ from crewledger.plans.portal import log_rows
 from crewledger.plans.records import held_by_freelancers
 from crewledger.sources.extract import Extract, Source, open_extract
 
+# The details that nobody shares by accident. An address is not among them, as it may be an office building.
+IDENTIFYING_DETAILS = ("bank_account", "mailbox", "supplier")
+
 
 def linked_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of freelancers who are connected, directly or through others, by a bank account, mailbox or supplier.
@@ -23,7 +26,7 @@ def linked_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     A group is named after its smallest id. It may be one person registered twice, a family, or a ring of false
     identities; ``duplicate_person_linkage`` picks out the first kind.
     """
-    details = personal_details(open_extract(spark, source), ["bank_account", "mailbox", "supplier"])
+    details = personal_details(open_extract(spark, source), IDENTIFYING_DETAILS)
     links = star_links(details, ["kind", "value"], "freelancer_id")
     return connected_components(links, "freelancer_id", "anchor").withColumnRenamed("node", "freelancer_id")
 

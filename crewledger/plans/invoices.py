@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_filled, pick, summarize
-from crewledger.operators.joins import lookup_join
+from crewledger.operators.joins import lookup_join, with_match_flag
 from crewledger.operators.ordered import OrderedGroups, ordered_groups
 from crewledger.operators.ranking import latest_per_key
 from crewledger.operators.sizing import shared
@@ -130,13 +130,25 @@ def invoice_timelines(src: Extract, *columns: str) -> OrderedGroups:
     return ordered_groups(versions, "invoice_id", VERSION_ORDER, HotKeys(versions, "invoice_id"))
 
 
+def claimed_invoices(src: Extract) -> DataFrame:
+    """The current ERP invoices that pair with the portal, each with the freelancer who submitted it first."""
+    first_sender = F.min_by("freelancer_id", "portal_invoice_id")
+    senders = summarize(matchable_portal_rows(src), *MATCH_KEY, freelancer_id=first_sender)
+    return lookup_join(matchable(current_invoices(src)), senders, MATCH_KEY, "inner", hot_erp_keys(src))
+
+
 def unpaired_invoices(src: Extract) -> DataFrame:
     """The ``current_invoices`` that pair with no portal invoice, with their match key."""
     in_portal = matchable_portal_rows(src).select(*MATCH_KEY).distinct()
     return lookup_join(with_match_key(current_invoices(src)), in_portal, MATCH_KEY, "left_anti", hot_erp_keys(src))
 
 
+def with_status_flag(src: Extract, erp: DataFrame, labels: tuple[str, ...], name: str) -> DataFrame:
+    """Add the boolean column ``name``, which tells whether an ERP row's status has one of the labels."""
+    listed = codes(src, INVOICE_STATUSES, "status_code", *labels)
+    return with_match_flag(erp, listed, "status_code", name, src.hot_keys("erp_invoices", "status_code"))
+
+
 def without_statuses(src: Extract, erp: DataFrame, labels: tuple[str, ...]) -> DataFrame:
     """Drop the ERP rows whose status has one of the labels. Null and unlisted statuses stay."""
-    listed = codes(src, INVOICE_STATUSES, "status_code", *labels)
-    return lookup_join(erp, listed, "status_code", "left_anti", src.hot_keys("erp_invoices", "status_code"))
+    return with_status_flag(src, erp, labels, "_listed").where(~F.col("_listed")).drop("_listed")

@@ -87,15 +87,26 @@ def supplier_mapping(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def compliance_document_flags(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each freelancer with valid documents has proof of incorporation, and of their bank account.
-
-    A document is valid if its category is listed and it is known to be enabled: a null ``is_disabled`` is not.
-    """
-    src = open_extract(spark, source)
-    categories = code_list(src, DOCUMENT_CATEGORIES).groupBy(F.col("code").alias("category_code"))
-    categories = categories.agg(F.bool_or(F.col("label") == INCORPORATION_LABEL).alias("is_incorporation"))
+def valid_documents(src: Extract) -> DataFrame:
+    """The compliance documents whose category is listed and that are known to be enabled: a null flag is not."""
+    categories = summarize(
+        code_list(src, DOCUMENT_CATEGORIES),
+        F.col("code").alias("category_code"),
+        is_incorporation=F.bool_or(F.col("label") == INCORPORATION_LABEL),
+    )
     enabled = log_rows(src, "compliance_docs").where(F.col("is_disabled") == 0)
-    documents = lookup_join(enabled, categories, "category_code", "inner")
-    conditions = (F.col("is_incorporation"), F.col("category_code") == BANK_VERIFICATION_CODE)
-    return pivot_flags(documents, "freelancer_id", dict(zip(COMPLIANCE_FLAGS, conditions, strict=True)))
+    return lookup_join(enabled, categories, "category_code", "inner")
+
+
+def compliance_rules() -> dict[str, Column]:
+    """What one of the ``valid_documents`` proves, in the order of the ``COMPLIANCE_FLAGS``."""
+    return {
+        "incorporation": F.col("is_incorporation"),
+        "bank_verification": F.col("category_code") == BANK_VERIFICATION_CODE,
+    }
+
+
+def compliance_document_flags(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each freelancer with valid documents has proof of incorporation, and of their bank account."""
+    flags = dict(zip(COMPLIANCE_FLAGS, compliance_rules().values(), strict=True))
+    return pivot_flags(valid_documents(open_extract(spark, source)), "freelancer_id", flags)

@@ -16,17 +16,15 @@ from crewledger.operators.ranking import latest_per_key, top_per_key
 from crewledger.operators.sizing import shared
 from crewledger.plans.invoices import (
     CLOSED_STATUSES,
-    MATCH_KEY,
     VOID_STATUSES,
+    claimed_invoices,
     current_invoices,
-    hot_erp_keys,
-    matchable,
-    matchable_portal_rows,
     paid_invoices,
+    with_status_flag,
     without_statuses,
 )
 from crewledger.plans.scope import active_profiles, hot_units
-from crewledger.sources.extract import EXTRACT_DAY, Extract, Source, open_extract
+from crewledger.sources.extract import EXTRACT_DAY, Source, open_extract
 
 # The most days overdue in each age band but the last.
 AGE_BANDS = {"not_due": 0, "1_30": 30, "31_60": 60, "61_90": 90}
@@ -69,13 +67,6 @@ def payment_punctuality(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def claimed_invoices(src: Extract) -> DataFrame:
-    """The current ERP invoices that pair with the portal, each with the freelancer who submitted it first."""
-    first_sender = F.min_by("freelancer_id", "portal_invoice_id")
-    senders = summarize(matchable_portal_rows(src), *MATCH_KEY, freelancer_id=first_sender)
-    return lookup_join(matchable(current_invoices(src)), senders, MATCH_KEY, "inner", hot_erp_keys(src))
-
-
 def spend_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Reconciled spend per currency and year of receipt, by business unit, by region and in total.
 
@@ -107,6 +98,29 @@ def spend_rollup(spark: SparkSession, source: Source) -> DataFrame:
     return rollup.select(*levels[:2], "rollup_level", *levels[2:], *measures)
 
 
+def freelancer_statement(spark: SparkSession, source: Source) -> DataFrame:
+    """What each freelancer has been paid and is still owed per currency, to answer their questions about it.
+
+    Each reconciled ERP invoice counts once: as paid if it has a payment date, as closed if its status says that
+    nothing more will be paid, and otherwise as open.
+    """
+    src = open_extract(spark, source)
+    amount, is_paid = F.col("total_amount_incl_tax"), all_filled("payment_date")
+    is_open = ~is_paid & ~F.col("is_closed")
+    return summarize(
+        with_status_flag(src, claimed_invoices(src), CLOSED_STATUSES, "is_closed"),
+        "freelancer_id",
+        "currency_id",
+        invoices=F.count("*"),
+        open_invoices=F.count_if(is_open),
+        amount_paid=total(F.when(is_paid, amount)),
+        amount_open=total(F.when(is_open, amount)),
+        amount_closed_unpaid=total(F.when(~is_paid & F.col("is_closed"), amount)),
+        last_payment_date=F.max("payment_date"),
+        next_due_date=F.min(F.when(is_open, F.col("due_date"))),
+    )
+
+
 def supplier_monthly_balance(spark: SparkSession, source: Source) -> DataFrame:
     """A statement per supplier and currency: the amounts received and paid in each month, and the balance owed."""
     src = open_extract(spark, source)

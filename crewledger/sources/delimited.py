@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
 
-from crewledger.functions.columns import pick
+from crewledger.functions.columns import all_that_apply, pick
+from crewledger.functions.text import null_if_empty
 
 # A date, optionally with a time of day down to the microsecond, and no zone.
 _TIME_PATTERN = r"\A\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6}0*)?)?)?\z"
@@ -45,10 +46,10 @@ def read_delimited(
     )
     typed = pick(records, original=F.struct(*as_text.names), **{field.name: _parse(field) for field in schema})
     original = F.col("original")
-    faults = [F.when(original[_UNPARSED].isNotNull(), "field_count")] + [
-        F.when(F.col(name).isNull() & (original[name].isNotNull() | (name in required)), name) for name in schema.names
-    ]
-    judged = typed.withColumn("problems", F.nullif(F.concat_ws(",", *faults), F.lit("")))
+    faults = {"field_count": original[_UNPARSED].isNotNull()} | {
+        name: F.col(name).isNull() & (original[name].isNotNull() | (name in required)) for name in schema.names
+    }
+    judged = typed.withColumn("problems", null_if_empty(all_that_apply(faults)))
     return pick(judged, *schema.names, "problems", original=F.when(F.col("problems").isNotNull(), original))
 
 
