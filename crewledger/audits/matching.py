@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, first_that_applies, flag, pick, summarize
+from crewledger.functions.columns import all_filled, first_that_applies, flag, pick, ratio, summarize
 from crewledger.functions.dates import days_between, month_start
 from crewledger.functions.text import alphanumeric_key, is_blank
 from crewledger.operators.joins import fanout_join, lookup_join, with_match_flag
@@ -22,6 +22,7 @@ from crewledger.plans.invoices import (
     matchable,
     matchable_portal_rows,
     unpaired_invoices,
+    with_match_key,
 )
 from crewledger.sources.extract import Extract, Source, open_extract
 
