@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, first_that_applies, pick, summarize
 from crewledger.functions.iban import IBAN_PATTERN, clean_iban, has_valid_check_digits, iban_digits
 from crewledger.functions.text import alphanumeric_key, is_blank
 from crewledger.plans.records import enabled_accounts, held_by_freelancers, invoicing_bank_links
@@ -15,25 +14,32 @@ from crewledger.sources.extract import Source, open_extract
 def shared_bank_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """IBANs on which several freelancers are set up to be paid, by any of their enabled invoicing accounts."""
     src = open_extract(spark, source)
-    accounts = pick(enabled_accounts(src), "bank_information_id", iban_key=alphanumeric_key("iban"))
-    held = held_by_freelancers(src, invoicing_bank_links(src), accounts, "bank_information_id")
-    return summarize(
-        held.where(all_filled("iban_key")),
-        "iban_key",
-        freelancers=F.count_distinct("freelancer_id"),
-        accounts=F.count_distinct("bank_information_id"),
-        first_freelancer_id=F.min("freelancer_id"),
-    ).where(F.col("freelancers") > 1)
+    accounts = enabled_accounts(src).select("bank_information_id", alphanumeric_key("iban").alias("iban_key"))
+    return (
+        held_by_freelancers(src, invoicing_bank_links(src), accounts, "bank_information_id")
+        .where(F.col("iban_key").isNotNull())
+        .groupBy("iban_key")
+        .agg(
+            F.count_distinct("freelancer_id").alias("freelancers"),
+            F.count_distinct("bank_information_id").alias("accounts"),
+            F.min("freelancer_id").alias("first_freelancer_id"),
+        )
+        .where(F.col("freelancers") > 1)
+    )
 
 
 def iban_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each stored IBAN is ``valid``, ``missing``, of a ``bad_format`` or has a ``bad_checksum``."""
-    stored = open_extract(spark, source)["bank_details"]
-    accounts = pick(stored, "bank_information_id", iban_clean=clean_iban("iban")).distinct()
-    faults = {
-        "missing": is_blank("iban_clean"),
-        "bad_format": ~F.col("iban_clean").rlike(IBAN_PATTERN),
-        "bad_checksum": ~has_valid_check_digits("digits"),
-    }
-    with_digits = accounts.withColumn("digits", iban_digits("iban_clean"))
-    return pick(with_digits, *accounts.columns, verdict=first_that_applies(faults, "valid"))
+    verdict = (
+        F.when(is_blank("iban_clean"), "missing")
+        .when(~F.col("iban_clean").rlike(IBAN_PATTERN), "bad_format")
+        .when(~has_valid_check_digits("digits"), "bad_checksum")
+        .otherwise("valid")
+    )
+    return (
+        open_extract(spark, source)["bank_details"]
+        .select("bank_information_id", clean_iban("iban").alias("iban_clean"))
+        .distinct()
+        .withColumn("digits", iban_digits("iban_clean"))
+        .select("bank_information_id", "iban_clean", verdict.alias("verdict"))
+    )

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, differs, named, pick
+from crewledger.functions.columns import differs
 from crewledger.functions.text import folded
 from crewledger.operators.joins import fanout_join
 from crewledger.operators.ordered import previous
@@ -22,24 +20,46 @@ HR_FIELDS = ("approver_id", "internal_profile_id", "first_name", "last_name", "e
 
 def erp_amount_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """Every ERP version that changed the net amount, gross amount or due date, with all three before and after."""
-    watched = {"net": "total_amount_excl_tax", "gross": "total_amount_incl_tax", "due_date": "due_date"}
-    timelines = invoice_timelines(open_extract(spark, source), *watched.values())
-    versions = timelines.scan(before=previous(*watched.values())).rows()
-    revisions = versions.where(all_filled("before") & differs("before", F.struct(*watched.values())))
-    values = {}
-    for name, column in watched.items():
-        values |= {f"old_{name}": f"before.{column}", f"new_{name}": column}
-    return pick(revisions, "history_key", "invoice_id", "valid_from", **values)
+    watched = ("total_amount_excl_tax", "total_amount_incl_tax", "due_date")
+    return (
+        invoice_timelines(open_extract(spark, source), *watched)
+        .scan(before=previous(*watched))
+        .rows()
+        .where(F.col("before").isNotNull() & differs("before", F.struct(*watched)))
+        .select(
+            "history_key",
+            "invoice_id",
+            "valid_from",
+            F.col("before.total_amount_excl_tax").alias("old_net"),
+            F.col("total_amount_excl_tax").alias("new_net"),
+            F.col("before.total_amount_incl_tax").alias("old_gross"),
+            F.col("total_amount_incl_tax").alias("new_gross"),
+            F.col("before.due_date").alias("old_due_date"),
+            F.col("due_date").alias("new_due_date"),
+        )
+    )
 
 
 def profile_change_log(spark: SparkSession, source: Source) -> DataFrame:
     """One row for each of the ``LOGGED_FIELDS`` in which a profile version differs from the one before."""
-    timelines = profile_timelines(open_extract(spark, source), *LOGGED_FIELDS)
-    versions = timelines.scan(before=previous(*LOGGED_FIELDS)).rows().where(all_filled("before"))
-    fields = _field_rows({name: {"old_value": f"before.{name}", "new_value": name} for name in LOGGED_FIELDS})
-    changes = versions.select("*", fields).where(differs("old_value", "new_value"))
-    changed_at = F.col("active_start_time").alias("changed_at")
-    return changes.select("system_key", "field_name", "freelancer_id", changed_at, "old_value", "new_value")
+    fields = [
+        F.struct(
+            F.lit(name).alias("field_name"),
+            F.col("before")[name].cast("string").alias("old_value"),
+            F.col(name).cast("string").alias("new_value"),
+        )
+        for name in LOGGED_FIELDS
+    ]
+    return (
+        profile_timelines(open_extract(spark, source), *LOGGED_FIELDS)
+        .scan(before=previous(*LOGGED_FIELDS))
+        .rows()
+        .where(F.col("before").isNotNull())
+        .select("*", F.inline(F.array(*fields)))
+        .where(differs("old_value", "new_value"))
+        .withColumnRenamed("active_start_time", "changed_at")
+        .select("system_key", "field_name", "freelancer_id", "changed_at", "old_value", "new_value")
+    )
 
 
 def hr_warehouse_differences(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,23 +70,14 @@ def hr_warehouse_differences(spark: SparkSession, source: Source) -> DataFrame:
     many HR rows from multiplying more than the result does.
     """
     src = open_extract(spark, source)
-    profiles = active_profiles(src).where(all_filled("freelancer_id")).withColumnRenamed("primary_email", "email")
-    warehouse_fields = _field_rows({name: {"warehouse_value": name} for name in HR_FIELDS})
-    hr_fields = _field_rows({name: {"hr_value": name} for name in HR_FIELDS})
-    pairs = fanout_join(
-        profiles.select("system_key", "freelancer_id", warehouse_fields),
-        shared(src["hr_workers"].select("freelancer_id", hr_fields).distinct()),
-        ["freelancer_id", "field_name"],
-        "inner",
+    as_text = [F.col(name).cast("string").alias(name) for name in HR_FIELDS]
+    in_hr = shared(src["hr_workers"].unpivot("freelancer_id", as_text, "field_name", "hr_value").distinct())
+    return (
+        active_profiles(src)
+        .where(F.col("freelancer_id").isNotNull())
+        .withColumnRenamed("primary_email", "email")
+        .unpivot(["system_key", "freelancer_id"], as_text, "field_name", "warehouse_value")
+        .transform(fanout_join, in_hr, ["freelancer_id", "field_name"], "inner")
+        .where(differs("warehouse_value", "hr_value") & differs(folded("warehouse_value"), folded("hr_value")))
+        .select("system_key", "field_name", "hr_value", "freelancer_id", "warehouse_value")
     )
-    differences = pairs.where(differs(folded("warehouse_value"), folded("hr_value")))
-    return differences.select("system_key", "field_name", "hr_value", "freelancer_id", "warehouse_value")
-
-
-def _field_rows(fields: Mapping[str, Mapping[str, str]]) -> Column:
-    """Unpivot: one row per field, with its ``field_name`` and the columns given for it, as text."""
-    rows = [
-        F.struct(*named(field_name=F.lit(name), **{to: F.col(column).cast("string") for to, column in values.items()}))
-        for name, values in fields.items()
-    ]
-    return F.inline(F.array(*rows))

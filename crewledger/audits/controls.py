@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, all_that_apply, or_zero, pick, summarize
+from crewledger.functions.columns import all_filled, all_that_apply
 from crewledger.functions.dates import days_between
 from crewledger.networks.approvers import approvers
 from crewledger.networks.identities import IDENTIFYING_DETAILS, personal_details
+from crewledger.operators.flags import pivot_flags
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.ordered import ordered_groups, previous
 from crewledger.operators.sizing import shared
 from crewledger.plans.invoices import claimed_invoices, invoices_sent
 from crewledger.plans.portal import compliance_rules, presence_rules, valid_documents
+from crewledger.plans.scope import DEFAULT_SCOPE, Scope, people_in_scope
 from crewledger.sources.extract import Source, open_extract
 
 # An invoice number that ends in a counter of up to 18 digits. What stands before the counter names its series.
@@ -30,16 +32,41 @@ def approver_conflicts_of_interest(spark: SparkSession, source: Source) -> DataF
     people = approvers(src).toDF("freelancer_id", "approver_id")
     is_own_approver = F.col("freelancer_id") == F.col("approver_id")
     details = shared(personal_details(src, IDENTIFYING_DETAILS))
-    own_details = lookup_join(details, people.where(~is_own_approver), "freelancer_id", "inner")
-    their_details = details.withColumnRenamed("freelancer_id", "approver_id")
-    in_common = summarize(
-        lookup_join(own_details, their_details, their_details.columns, "inner"),
-        *people.columns,
-        conflicts=all_that_apply({kind: F.bool_or(F.col("kind") == kind) for kind in IDENTIFYING_DETAILS}),
+    approvers_details = details.withColumnRenamed("freelancer_id", "approver_id")
+    kinds = all_that_apply({kind: F.bool_or(F.col("kind") == kind) for kind in IDENTIFYING_DETAILS})
+    return (
+        lookup_join(details, people.where(~is_own_approver), "freelancer_id", "inner")
+        .transform(lookup_join, approvers_details, ["approver_id", "kind", "value"], "inner")
+        .groupBy("freelancer_id", "approver_id")
+        .agg(kinds.alias("conflicts"))
+        .union(people.where(is_own_approver).withColumn("conflicts", F.lit("self_approval")))
+        .join(invoices_sent(src), "freelancer_id", "left")
+        .fillna({"invoices_sent": 0})
+    )
+
+
+def approver_coverage_gaps(spark: SparkSession, source: Source, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Audited freelancers whose invoices nobody is there to approve, with the number that they have submitted.
+
+    The ``finding`` is ``no_approver`` if their profile names none, ``unknown_approver`` if the warehouse does not
+    know that person, and ``approver_not_engaged`` if none of that person's active profiles shows an engagement.
+    """
+    src = open_extract(spark, source)
+    is_engaged = (F.col("is_active") == 1) & scope.rules()["engagement"]
+    known = pivot_flags(src["worker_profiles"], "freelancer_id", {"is_engaged": is_engaged})
+    finding = (
+        F.when(F.col("approver_id").isNull(), "no_approver")
+        .when(F.col("is_engaged").isNull(), "unknown_approver")
+        .when(F.col("is_engaged") == 0, "approver_not_engaged")
+    )
+    return (
+        shared(people_in_scope(src, scope).select("freelancer_id", "business_unit", "approver_id"))
+        .transform(lookup_join, known.withColumnRenamed("freelancer_id", "approver_id"), "approver_id")
+        .select("freelancer_id", "business_unit", "approver_id", finding.alias("finding"))
+        .where(F.col("finding").isNotNull())
+        .join(invoices_sent(src), "freelancer_id", "left")
+        .fillna({"invoices_sent": 0})
     )
-    conflicts = in_common.union(people.where(is_own_approver).withColumn("conflicts", F.lit("self_approval")))
-    counted = conflicts.join(invoices_sent(src), "freelancer_id", "left")
-    return counted.withColumn("invoices_sent", or_zero("invoices_sent"))
 
 
 def payments_before_clearance(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,24 +76,26 @@ def payments_before_clearance(spark: SparkSession, source: Source) -> DataFrame:
     ``bank_verification``. A log entry without a time proves nothing about the day of payment.
     """
     src = open_extract(spark, source)
-    accepted = src["portal_log"].where(presence_rules()["is_tos_accepted"])
     checks = {"terms": presence_rules()["is_tos_accepted"], **compliance_rules()}
-    cleared = summarize(
-        valid_documents(src).unionByName(accepted.drop("category_code"), allowMissingColumns=True),
-        "freelancer_id",
-        **{item: F.min(F.when(passes, F.col("created_date"))) for item, passes in checks.items()},
+    acceptances = src["portal_log"].where(checks["terms"]).drop("category_code")
+    first_passed = (
+        valid_documents(src)
+        .unionByName(acceptances, allowMissingColumns=True)
+        .groupBy("freelancer_id")
+        .agg(*[F.min(F.when(passes, F.col("created_date"))).alias(item) for item, passes in checks.items()])
     )
-    paid = pick(
-        claimed_invoices(src).where(all_filled("payment_date")),
-        "invoice_id",
-        "freelancer_id",
-        "payment_date",
-        "currency_id",
-        amount_gross="total_amount_incl_tax",
+    paid = shared(
+        claimed_invoices(src)
+        .where(F.col("payment_date").isNotNull())
+        .withColumnRenamed("total_amount_incl_tax", "amount_gross")
+        .select("invoice_id", "freelancer_id", "payment_date", "currency_id", "amount_gross")
     )
     lacking = {item: F.col(item).isNull() | (days_between("payment_date", item) > 0) for item in checks}
-    checked = lookup_join(shared(paid), cleared, "freelancer_id")
-    return pick(checked, *paid.columns, missing_items=all_that_apply(lacking)).where(F.col("missing_items") != "")
+    return (
+        lookup_join(paid, first_passed, "freelancer_id")
+        .select(*paid.columns, all_that_apply(lacking).alias("missing_items"))
+        .where(F.col("missing_items") != "")
+    )
 
 
 def invoice_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,19 +104,27 @@ def invoice_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
     Numbers belong to one ``series`` if they are equal but for the counter at their end. Drafts count as present.
     """
     number = F.trim("erp_invoice_number")
-    counters = pick(
-        open_extract(spark, source)["portal_invoices"].where(all_filled("freelancer_id")),
-        "freelancer_id",
-        series=F.regexp_extract(number, _COUNTED_NUMBER, 1),
-        counter=F.regexp_extract(number, _COUNTED_NUMBER, 2).try_cast("long"),
+    counters = (
+        open_extract(spark, source)["portal_invoices"]
+        .select(
+            "freelancer_id",
+            F.regexp_extract(number, _COUNTED_NUMBER, 1).alias("series"),
+            F.regexp_extract(number, _COUNTED_NUMBER, 2).try_cast("long").alias("counter"),
+        )
+        .where(all_filled("freelancer_id", "counter"))
+        .distinct()
     )
-    in_order = ordered_groups(counters.where(all_filled("counter")).distinct(), ["freelancer_id", "series"], "counter")
     before, counter = F.col("before.counter"), F.col("counter")
-    return pick(
-        in_order.scan(before=previous("counter")).rows().where(counter - before > 1),
-        "freelancer_id",
-        "series",
-        first_missing=before + 1,
-        last_missing=counter - 1,
-        missing_invoices=counter - before - 1,
+    return (
+        ordered_groups(counters, ["freelancer_id", "series"], "counter")
+        .scan(before=previous("counter"))
+        .rows()
+        .where(counter - before > 1)
+        .select(
+            "freelancer_id",
+            "series",
+            (before + 1).alias("first_missing"),
+            (counter - 1).alias("last_missing"),
+            (counter - before - 1).alias("missing_invoices"),
+        )
     )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, pick, summarize
+from crewledger.functions.columns import all_filled
 from crewledger.functions.dates import days_between
 from crewledger.functions.money import as_total
-from crewledger.functions.text import alphanumeric_key, folded, null_if_empty
+from crewledger.functions.text import alphanumeric_key, folded, is_blank
 from crewledger.operators.joins import lookup_join
 from crewledger.plans.invoices import is_submitted, paid_invoices
 from crewledger.sources.extract import Source, open_extract
@@ -20,39 +20,47 @@ def duplicate_portal_invoices(spark: SparkSession, source: Source) -> DataFrame:
     Numbers are compared without regard to case and outer spaces. Exact copies of a row are not resubmissions.
     """
     key = ["freelancer_id", "number_key"]
-    submitted = pick(
-        open_extract(spark, source)["portal_invoices"].where(is_submitted()),
-        "portal_invoice_id",
-        "freelancer_id",
-        "created_date",
-        number_key=null_if_empty(folded("erp_invoice_number")),
-    ).where(all_filled(*key))
-    groups = summarize(
-        submitted,
-        *key,
-        original=F.min(F.struct(F.col("created_date").isNull(), "created_date", "portal_invoice_id")),
-        is_repeated=F.min("portal_invoice_id") < F.max("portal_invoice_id"),
+    submitted = (
+        open_extract(spark, source)["portal_invoices"]
+        .where(is_submitted() & F.col("freelancer_id").isNotNull() & ~is_blank("erp_invoice_number"))
+        .select("portal_invoice_id", "freelancer_id", "created_date", folded("erp_invoice_number").alias("number_key"))
+    )
+    order_of_entry = F.struct(F.col("created_date").isNull(), "created_date", "portal_invoice_id")
+    originals = (
+        submitted.groupBy(*key)
+        .agg(
+            F.min(order_of_entry).alias("original"),
+            (F.min("portal_invoice_id") < F.max("portal_invoice_id")).alias("is_repeated"),
+        )
+        .where("is_repeated")
+    )
+    return (
+        lookup_join(submitted, originals, key, "inner")
+        .where(F.col("portal_invoice_id") != F.col("original.portal_invoice_id"))
+        .select(
+            "portal_invoice_id",
+            F.col("original.portal_invoice_id").alias("original_invoice_id"),
+            *key,
+            days_between("original.created_date", "created_date").alias("days_after"),
+        )
+        .distinct()
     )
-    repeated = lookup_join(submitted, groups.where("is_repeated"), key, "inner")
-    return repeated.where(F.col("portal_invoice_id") != F.col("original.portal_invoice_id")).select(
-        "portal_invoice_id",
-        F.col("original.portal_invoice_id").alias("original_invoice_id"),
-        *key,
-        days_between("original.created_date", "created_date").alias("days_after"),
-    ).distinct()
 
 
 def duplicate_erp_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Amounts that one supplier was paid several times for the same number, however it was punctuated."""
     key = ["supplier_id", "number_key", "currency_id", "amount_gross"]
-    payments = paid_invoices(open_extract(spark, source)).withColumns(
-        {"number_key": alphanumeric_key("supplier_invoice_number"), "amount_gross": F.col("total_amount_incl_tax")}
+    return (
+        paid_invoices(open_extract(spark, source))
+        .withColumn("number_key", alphanumeric_key("supplier_invoice_number"))
+        .withColumnRenamed("total_amount_incl_tax", "amount_gross")
+        .where(all_filled(*key) & (F.col("amount_gross") > 0))
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("payments"),
+            F.min("invoice_id").alias("first_invoice_id"),
+            F.max("payment_date").alias("last_payment_date"),
+        )
+        .where(F.col("payments") > 1)
+        .withColumn("overpaid", as_total(F.col("amount_gross") * (F.col("payments") - 1)))
     )
-    repeated = summarize(
-        payments.where(all_filled(*key) & (F.col("amount_gross") > 0)),
-        *key,
-        payments=F.count("*"),
-        first_invoice_id=F.min("invoice_id"),
-        last_payment_date=F.max("payment_date"),
-    ).where(F.col("payments") > 1)
-    return repeated.withColumn("overpaid", as_total(F.col("amount_gross") * (F.col("payments") - 1)))

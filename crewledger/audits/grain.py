@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import first_that_applies, or_zero, pick, summarize
-from crewledger.operators.joins import Lookup, lookup_chain, lookup_join
+from crewledger.functions.columns import or_zero
+from crewledger.operators.joins import lookup_join
 from crewledger.plans.invoices import (
     MATCH_KEY,
     hot_portal_keys,
@@ -19,7 +19,7 @@ from crewledger.plans.invoices import (
     with_mapped_supplier,
 )
 from crewledger.plans.lookups import INVOICE_STATUSES, codes
-from crewledger.plans.scope import DEFAULT_SCOPE, Scope, hot_units, live_entities, profiles_in_scope
+from crewledger.plans.scope import DEFAULT_SCOPE, Scope, live_entities, profiles_in_scope
 from crewledger.sources.extract import Source, open_extract
 
 
@@ -31,28 +31,35 @@ def master_grain_violations(spark: SparkSession, source: Source, scope: Scope =
     """
     src = open_extract(spark, source)
     units = _row_counts(live_entities(src), "business_unit", "unit_rows")
-    profiles = lookup_join(profiles_in_scope(src, scope), units, "business_unit", "inner", hot_units(src))
-    in_warehouse = summarize(profiles, "freelancer_id", profile_rows=F.count("*"), with_units=F.sum("unit_rows"))
-
     applicants = _row_counts(src["applicants"], "internal_profile_id", "applicant_rows")
-    approvers = _row_counts(pick(src["hr_workers"], approver_id="freelancer_id"), "approver_id", "approver_rows")
-    workers = lookup_chain(
-        src["hr_workers"],
-        Lookup(applicants, "internal_profile_id"),
-        Lookup(approvers, "approver_id", hot=src.hot_keys("hr_workers", "approver_id")),
+    approvers = _row_counts(src["hr_workers"], F.col("freelancer_id").alias("approver_id"), "approver_rows")
+    in_warehouse = (
+        lookup_join(profiles_in_scope(src, scope), units, "business_unit", "inner")
+        .groupBy("freelancer_id")
+        .agg(F.count("*").alias("profile_rows"), F.sum("unit_rows").alias("warehouse_matches"))
+    )
+    in_hr = (
+        src["hr_workers"]
+        .transform(lookup_join, applicants, "internal_profile_id")
+        .transform(lookup_join, approvers, "approver_id", hot=src.hot_keys("hr_workers", "approver_id"))
+        .groupBy("freelancer_id")
+        .agg(
+            F.count("*").alias("hr_rows"),
+            F.sum(_factor("applicant_rows") * _factor("approver_rows")).alias("hr_matches"),
+        )
+    )
+    cause = F.when(F.col("profile_rows") > 1, "profiles").when(F.col("hr_rows") > 1, "hr_workers").otherwise("lookup")
+    return (
+        in_warehouse.join(in_hr, "freelancer_id", "left")
+        .select(
+            "freelancer_id",
+            (F.col("warehouse_matches") * _factor("hr_matches")).alias("master_rows"),
+            "profile_rows",
+            or_zero("hr_rows").alias("hr_rows"),
+            cause.alias("cause"),
+        )
+        .where(F.col("master_rows") > 1)
     )
-    matches = _factor("applicant_rows") * _factor("approver_rows")
-    in_hr = summarize(workers, "freelancer_id", hr_rows=F.count("*"), hr_matches=F.sum(matches))
-
-    causes = {"profiles": F.col("profile_rows") > 1, "hr_workers": F.col("hr_rows") > 1}
-    return pick(
-        in_warehouse.join(in_hr, "freelancer_id", "left"),
-        "freelancer_id",
-        master_rows=F.col("with_units") * _factor("hr_matches"),
-        profile_rows="profile_rows",
-        hr_rows=or_zero("hr_rows"),
-        cause=first_that_applies(causes, "lookup"),
-    ).where(F.col("master_rows") > 1)
 
 
 def inflated_invoices(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,42 +69,60 @@ def inflated_invoices(spark: SparkSession, source: Source) -> DataFrame:
     """
     src = open_extract(spark, source)
     labels = _row_counts(codes(src, INVOICE_STATUSES, "status_code"), "status_code", "label_rows")
-    in_erp = summarize(
-        lookup_join(matchable(src["erp_invoices"]), labels, "status_code"),
-        *MATCH_KEY,
-        erp_rows=F.count_if(is_reconcilable()),
-        rows_per_copy=F.sum(F.when(is_reconcilable(), _factor("label_rows")).otherwise(0)),
+    in_erp = (
+        lookup_join(matchable(src["erp_invoices"]), labels, "status_code")
+        .groupBy(*MATCH_KEY)
+        .agg(
+            F.count_if(is_reconcilable()).alias("erp_rows"),
+            F.sum(F.when(is_reconcilable(), _factor("label_rows")).otherwise(0)).alias("rows_per_copy"),
+        )
+    )
+    invoices = (
+        src["portal_invoices"]
+        .groupBy("portal_invoice_id", "freelancer_id", "erp_invoice_number")
+        .agg(F.count("*").alias("portal_copies"))
     )
-    invoices = summarize(
-        src["portal_invoices"], "portal_invoice_id", "freelancer_id", "erp_invoice_number", portal_copies=F.count("*")
+    return (
+        with_mapped_supplier(src, invoices)
+        .transform(lookup_join, in_erp, MATCH_KEY, hot=hot_portal_keys(src))
+        .select(
+            "portal_invoice_id",
+            (F.col("portal_copies") * _factor("rows_per_copy")).alias("result_rows"),
+            "portal_copies",
+            or_zero("erp_rows").alias("erp_rows"),
+        )
+        .where(F.col("result_rows") > 1)
     )
-    return pick(
-        lookup_join(with_mapped_supplier(src, invoices), in_erp, MATCH_KEY, hot=hot_portal_keys(src)),
-        "portal_invoice_id",
-        result_rows=F.col("portal_copies") * _factor("rows_per_copy"),
-        portal_copies="portal_copies",
-        erp_rows=or_zero("erp_rows"),
-    ).where(F.col("result_rows") > 1)
 
 
 def vanished_invoices(spark: SparkSession, source: Source) -> DataFrame:
     """Portal invoices that the reconciliation leaves out, because the ERP holds only superseded versions of them."""
     src = open_extract(spark, source)
-    histories = summarize(
-        matchable(src["erp_invoices"]),
-        *MATCH_KEY,
-        is_shown=F.bool_or(is_reconcilable()),
-        erp_rows=F.count("*"),
-        last_status_code=F.max_by("status_code", "history_key"),
+    superseded_only = (
+        matchable(src["erp_invoices"])
+        .groupBy(*MATCH_KEY)
+        .agg(
+            F.bool_or(is_reconcilable()).alias("is_shown"),
+            F.count("*").alias("erp_rows"),
+            F.max_by("status_code", "history_key").alias("last_status_code"),
+        )
+        .where(~F.col("is_shown"))
+    )
+    return (
+        lookup_join(matchable_portal_rows(src), superseded_only, MATCH_KEY, "inner", hot_portal_keys(src))
+        .select(
+            "portal_invoice_id",
+            "freelancer_id",
+            "erp_invoice_number",
+            "mapped_supplier_id",
+            "erp_rows",
+            "last_status_code",
+        )
+        .distinct()
     )
-    hidden = histories.where(~F.col("is_shown"))
-    vanished = lookup_join(matchable_portal_rows(src), hidden, MATCH_KEY, "inner", hot_portal_keys(src))
-    return vanished.select(
-        "portal_invoice_id", "freelancer_id", "erp_invoice_number", "mapped_supplier_id", "erp_rows", "last_status_code"
-    ).distinct()
 
 
-def _row_counts(rows: DataFrame, key: str, name: str) -> DataFrame:
+def _row_counts(rows: DataFrame, key: Column | str, name: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias(name))
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, first_that_applies, or_zero, pick, summarize
+from crewledger.functions.columns import sum_if
 from crewledger.operators.ordered import greatest_before
 from crewledger.plans import lookups
 from crewledger.plans.invoices import VERSION_ORDER
@@ -52,36 +52,40 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
         for link, columns in enumerate(LINKS.items())
         for column, is_target in zip(columns, (False, True), strict=True)
     ]
-    values = summarize(
-        reduce(DataFrame.union, ends),
-        "link",
-        "id",
-        "text",
-        rows=F.count_if(~F.col("is_target")),
-        is_orphan=~F.bool_or("is_target"),
-    )
-    every_link = pick(spark.range(len(LINKS), numPartitions=1), link=F.col("id").cast("int"), rows=F.lit(0))
-    return summarize(
-        values.unionByName(every_link, allowMissingColumns=True),
-        F.lit(list(LINKS))[F.col("link")].alias("link_name"),
-        filled_rows=F.sum("rows"),
-        orphan_rows=or_zero(F.sum(F.when(F.col("is_orphan"), F.col("rows")))),
-        orphan_values=F.count_if("is_orphan"),
+    every_link = spark.range(len(LINKS), numPartitions=1).select(F.col("id").cast("int").alias("link"))
+    return (
+        reduce(DataFrame.union, ends)
+        .groupBy("id", "text", "link")
+        .agg(F.count_if(~F.col("is_target")).alias("rows"), (~F.bool_or("is_target")).alias("is_orphan"))
+        .unionByName(every_link.withColumn("rows", F.lit(0)), allowMissingColumns=True)
+        .groupBy("link")
+        .agg(
+            F.lit(list(LINKS))[F.col("link")].alias("link_name"),
+            F.sum("rows").alias("filled_rows"),
+            sum_if(F.col("is_orphan"), "rows").alias("orphan_rows"),
+            F.count_if("is_orphan").alias("orphan_values"),
+        )
+        .drop("link")
     )
 
 
 def _link_end(src: Extract, link: int, qualified_column: str, is_target: bool) -> DataFrame:
-    table, column = qualified_column.split(".")
-    is_text = src[table].schema[column].dataType == TEXT
-    return pick(
-        src[table].where(all_filled(column)),
-        link=F.lit(link),
-        id=F.lit(None).cast(ID) if is_text else column,
-        text=column if is_text else F.lit(None).cast(TEXT),
-        is_target=F.lit(is_target),
+    """A column's values in ``id`` or in ``text``, as their type demands."""
+    values = _filled_values(src, qualified_column)
+    is_text = values.schema["value"].dataType == TEXT
+    return values.select(
+        F.lit(link).alias("link"),
+        (F.lit(None).cast(ID) if is_text else F.col("value")).alias("id"),
+        (F.col("value") if is_text else F.lit(None).cast(TEXT)).alias("text"),
+        F.lit(is_target).alias("is_target"),
     )
 
 
+def _filled_values(src: Extract, qualified_column: str) -> DataFrame:
+    table, column = qualified_column.split(".")
+    return src[table].where(F.col(column).isNotNull()).select(F.col(column).alias("value"))
+
+
 def code_list_defects(spark: SparkSession, source: Source) -> DataFrame:
     """Codes in use that their list does not explain exactly once, with the number of source rows that carry them.
 
@@ -89,41 +93,54 @@ def code_list_defects(spark: SparkSession, source: Source) -> DataFrame:
     ``ambiguous``, with several labels, or merely ``repeated`` multiplies the rows that are joined to it.
     """
     src = open_extract(spark, source)
-    uses = []
-    for list_name, qualified_column in CODED_COLUMNS.items():
-        table, column = qualified_column.split(".")
-        uses.append(pick(src[table].where(all_filled(column)), list_name=F.lit(list_name), code=column))
     key = ["list_name", "code"]
-    used = summarize(reduce(DataFrame.union, uses), *key, source_rows=F.count("*"))
-    listed = summarize(src["lookups"], *key, listings=F.count("*"), labels=F.count_distinct("label"))
-    defects = {
-        "unlisted": F.col("listings").isNull(),
-        "unlabelled": F.col("labels") == 0,
-        "ambiguous": F.col("labels") > 1,
-        "repeated": F.col("listings") > 1,
-    }
-    codes = pick(used.join(listed, key, "left"), *used.columns, defect=first_that_applies(defects))
-    return codes.where(all_filled("defect"))
+    uses = [
+        _filled_values(src, column).select(F.lit(list_name).alias("list_name"), F.col("value").alias("code"))
+        for list_name, column in CODED_COLUMNS.items()
+    ]
+    listed = src["lookups"].groupBy(*key).agg(F.count("*").alias("listings"), F.count_distinct("label").alias("labels"))
+    defect = (
+        F.when(F.col("listings").isNull(), "unlisted")
+        .when(F.col("labels") == 0, "unlabelled")
+        .when(F.col("labels") > 1, "ambiguous")
+        .when(F.col("listings") > 1, "repeated")
+    )
+    return (
+        reduce(DataFrame.union, uses)
+        .groupBy(*key)
+        .agg(F.count("*").alias("source_rows"))
+        .join(listed, key, "left")
+        .select(*key, "source_rows", defect.alias("defect"))
+        .where(F.col("defect").isNotNull())
+    )
 
 
 def erp_history_integrity(spark: SparkSession, source: Source) -> DataFrame:
     """ERP invoices with no active version, with several, or with one that a later version should have closed."""
     is_active = F.col("active").eqNullSafe(1)
-    invoices = summarize(
-        open_extract(spark, source)["erp_invoices"].where(all_filled("invoice_id")),
-        "invoice_id",
-        versions=F.count("*"),
-        active_rows=F.count_if(is_active),
-        latest=F.max(F.struct(*VERSION_ORDER, is_active.alias("is_active"))),
+    problem = (
+        F.when(F.col("active_rows") == 0, "none_active")
+        .when(F.col("active_rows") > 1, "several_active")
+        .when(~F.col("latest.is_active"), "stale_active")
+    )
+    return (
+        open_extract(spark, source)["erp_invoices"]
+        .where(F.col("invoice_id").isNotNull())
+        .groupBy("invoice_id")
+        .agg(
+            F.count("*").alias("versions"),
+            F.count_if(is_active).alias("active_rows"),
+            F.max(F.struct(*VERSION_ORDER, is_active.alias("is_active"))).alias("latest"),
+        )
+        .select(
+            "invoice_id",
+            problem.alias("problem"),
+            "versions",
+            "active_rows",
+            F.col("latest.history_key").alias("latest_history_key"),
+        )
+        .where(F.col("problem").isNotNull())
     )
-    problems = {
-        "none_active": F.col("active_rows") == 0,
-        "several_active": F.col("active_rows") > 1,
-        "stale_active": ~F.col("latest.is_active"),
-    }
-    problem = first_that_applies(problems).alias("problem")
-    judged = pick(invoices, "invoice_id", problem, "versions", "active_rows", latest_history_key="latest.history_key")
-    return judged.where(all_filled("problem"))
 
 
 def profile_version_integrity(spark: SparkSession, source: Source) -> DataFrame:
@@ -133,16 +150,17 @@ def profile_version_integrity(spark: SparkSession, source: Source) -> DataFrame:
     """
     start, end = F.col("active_start_time"), F.col("active_end_time")
     is_valid = start.isNotNull() & (end.isNull() | (end >= start))
-    timelines = profile_timelines(open_extract(spark, source), "active_end_time", "is_active").scan(
-        reach=greatest_before(F.when(is_valid, end)), is_open=greatest_before(F.when(is_valid, end.isNull()))
-    )
-    people = summarize(
-        timelines.rows(),
-        "freelancer_id",
-        versions=F.count("*"),
-        active_rows=F.count_if(F.col("is_active") == 1),
-        invalid_rows=F.count_if(~is_valid),
-        gap_rows=F.count_if(is_valid & ~F.col("is_open") & (start > F.col("reach"))),
-        overlap_rows=F.count_if(is_valid & (F.col("is_open") | (start < F.col("reach")))),
+    return (
+        profile_timelines(open_extract(spark, source), "active_end_time", "is_active")
+        .scan(reach=greatest_before(F.when(is_valid, end)), is_open=greatest_before(F.when(is_valid, end.isNull())))
+        .rows()
+        .groupBy("freelancer_id")
+        .agg(
+            F.count("*").alias("versions"),
+            F.count_if(F.col("is_active") == 1).alias("active_rows"),
+            F.count_if(~is_valid).alias("invalid_rows"),
+            F.count_if(is_valid & ~F.col("is_open") & (start > F.col("reach"))).alias("gap_rows"),
+            F.count_if(is_valid & (F.col("is_open") | (start < F.col("reach")))).alias("overlap_rows"),
+        )
+        .where((F.col("active_rows") > 1) | (F.greatest("invalid_rows", "gap_rows", "overlap_rows") > 0))
     )
-    return people.where((F.col("active_rows") > 1) | (F.greatest("invalid_rows", "gap_rows", "overlap_rows") > 0))

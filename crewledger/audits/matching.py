@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, first_that_applies, flag, pick, ratio, summarize
+from crewledger.functions.columns import flag, ratio
 from crewledger.functions.dates import days_between, month_start
 from crewledger.functions.text import alphanumeric_key, is_blank
 from crewledger.operators.joins import fanout_join, lookup_join, with_match_flag
@@ -39,31 +39,32 @@ def invoice_match_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 
 def reconciliation_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """The ``invoice_match_outcomes`` per month of entry, to show whether matching is getting better or worse."""
-    counts = summarize(
-        _with_outcomes(open_extract(spark, source), "created_date"),
-        month_start("created_date").alias("month_start"),
-        "outcome",
-        invoices=F.count("*"),
-        freelancers=F.count_distinct("freelancer_id"),
+    return (
+        _with_outcomes(open_extract(spark, source), "created_date")
+        .groupBy(month_start("created_date").alias("month_start"), "outcome")
+        .agg(F.count("*").alias("invoices"), F.count_distinct("freelancer_id").alias("freelancers"))
+        .withColumn("invoice_share", ratio("invoices", F.sum("invoices").over(Window.partitionBy("month_start"))))
     )
-    in_month = F.sum("invoices").over(Window.partitionBy("month_start"))
-    return counts.withColumn("invoice_share", ratio("invoices", in_month))
 
 
 def _with_outcomes(src: Extract, *columns: str) -> DataFrame:
     erp, number = src["erp_invoices"], "erp_invoice_number"
-    pairs = summarize(matchable(erp), *MATCH_KEY, is_shown=F.bool_or(is_reconcilable()))
-    rows = lookup_join(mapped_invoices(src, "is_draft", *columns), pairs, MATCH_KEY, hot=hot_portal_keys(src))
-    rows = with_match_flag(rows, with_match_key(erp), number, "is_known", src.hot_keys("portal_invoices", number))
-    outcomes = {
-        "matched": F.col("is_shown"),
-        "inactive_only": ~F.col("is_shown"),
-        "draft": ~is_submitted(),
-        "no_number": is_blank(number),
-        "no_supplier": F.col("mapped_supplier_id").isNull(),
-        "other_supplier": F.col("is_known"),
-    }
-    return rows.withColumn("outcome", first_that_applies(outcomes, "not_in_erp"))
+    pairs = matchable(erp).groupBy(*MATCH_KEY).agg(F.bool_or(is_reconcilable()).alias("is_shown"))
+    outcome = (
+        F.when(F.col("is_shown"), "matched")
+        .when(~F.col("is_shown"), "inactive_only")
+        .when(~is_submitted(), "draft")
+        .when(is_blank(number), "no_number")
+        .when(F.col("mapped_supplier_id").isNull(), "no_supplier")
+        .when(F.col("is_known"), "other_supplier")
+        .otherwise("not_in_erp")
+    )
+    return (
+        mapped_invoices(src, "is_draft", *columns)
+        .transform(lookup_join, pairs, MATCH_KEY, hot=hot_portal_keys(src))
+        .transform(with_match_flag, with_match_key(erp), number, "is_known", src.hot_keys("portal_invoices", number))
+        .withColumn("outcome", outcome)
+    )
 
 
 def erp_invoices_without_portal(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,47 +74,54 @@ def erp_invoices_without_portal(spark: SparkSession, source: Source) -> DataFram
     """
     src = open_extract(spark, source)
     hot_suppliers = src.hot_keys("erp_invoices", "supplier_id")
-    return pick(
-        with_match_flag(unpaired_invoices(src), mapped_suppliers(src), "mapped_supplier_id", "mapped", hot_suppliers),
-        "invoice_id",
-        "supplier_id",
-        "supplier_invoice_number",
-        F.col("total_amount_incl_tax").alias("amount_gross"),
-        "currency_id",
-        "payment_date",
-        supplier_is_mapped=flag(F.col("mapped")),
+    return (
+        unpaired_invoices(src)
+        .transform(with_match_flag, mapped_suppliers(src), "mapped_supplier_id", "is_mapped", hot_suppliers)
+        .select(
+            "invoice_id",
+            "supplier_id",
+            "supplier_invoice_number",
+            F.col("total_amount_incl_tax").alias("amount_gross"),
+            "currency_id",
+            "payment_date",
+            flag(F.col("is_mapped")).alias("supplier_is_mapped"),
+        )
     )
 
 
 def technical_id_crosscheck(spark: SparkSession, source: Source) -> DataFrame:
     """Check the ERP id that was reported back to each portal invoice against its number and mapped supplier."""
     src = open_extract(spark, source)
-    is_active = F.col("active").eqNullSafe(1)
-    versions = pick(
-        src["erp_invoices"].where(all_filled("invoice_id")),
-        "history_key",
-        erp_technical_invoice_id="invoice_id",
-        is_current=is_active,
-        erp_number=F.when(is_active, F.col("supplier_invoice_number")),
-        erp_supplier_id=F.when(is_active, F.col("supplier_id")),
-    )
-    checked = lookup_join(
-        mapped_invoices(src, "erp_technical_invoice_id").where(all_filled("erp_technical_invoice_id")),
-        latest_per_key(versions, "erp_technical_invoice_id", ["is_current", "history_key"]),
-        "erp_technical_invoice_id",
-        hot=src.hot_keys("portal_invoices", "erp_technical_invoice_id"),
+    erp_id, is_active = "erp_technical_invoice_id", F.col("active").eqNullSafe(1)
+    # Each invoice's current version or, if it has none, a row that only shows that the id is known.
+    in_erp = (
+        src["erp_invoices"]
+        .where(F.col("invoice_id").isNotNull())
+        .select(
+            "history_key",
+            F.col("invoice_id").alias(erp_id),
+            is_active.alias("is_current"),
+            F.when(is_active, F.col("supplier_invoice_number")).alias("erp_number"),
+            F.when(is_active, F.col("supplier_id")).alias("erp_supplier_id"),
+        )
+        .transform(latest_per_key, erp_id, ["is_current", "history_key"])
     )
     same_number = F.col("erp_number") == F.col("erp_invoice_number")
     same_supplier = F.col("erp_supplier_id") == F.col("mapped_supplier_id")
-    verdicts = {
-        "unknown_id": F.col("is_current").isNull(),
-        "no_active_row": ~F.col("is_current"),
-        "agrees": same_number & same_supplier,
-        "number_differs": same_supplier,
-        "supplier_differs": same_number,
-    }
-    verdict = first_that_applies(verdicts, "both_differ").alias("verdict")
-    return checked.select("portal_invoice_id", "erp_technical_invoice_id", verdict, "erp_number", "erp_supplier_id")
+    verdict = (
+        F.when(F.col("is_current").isNull(), "unknown_id")
+        .when(~F.col("is_current"), "no_active_row")
+        .when(same_number & same_supplier, "agrees")
+        .when(same_supplier, "number_differs")
+        .when(same_number, "supplier_differs")
+        .otherwise("both_differ")
+    )
+    return (
+        mapped_invoices(src, erp_id)
+        .where(F.col(erp_id).isNotNull())
+        .transform(lookup_join, in_erp, erp_id, hot=src.hot_keys("portal_invoices", erp_id))
+        .select("portal_invoice_id", erp_id, verdict.alias("verdict"), "erp_number", "erp_supplier_id")
+    )
 
 
 def near_number_matches(spark: SparkSession, source: Source) -> DataFrame:
@@ -124,12 +132,17 @@ def near_number_matches(spark: SparkSession, source: Source) -> DataFrame:
     """
     src = open_extract(spark, source)
     in_erp = matchable(src["erp_invoices"]).select(*MATCH_KEY).distinct()
-    submitted = matchable_portal_rows(src).where(is_submitted())
-    unmatched = lookup_join(submitted, in_erp, MATCH_KEY, "left_anti", hot_portal_keys(src))
     reduced = alphanumeric_key("erp_invoice_number").alias("reduced")
-    probes = shared(unmatched.select("portal_invoice_id", *MATCH_KEY, reduced).distinct())
-    choice = F.struct("invoice_id", "supplier_invoice_number")
-    near = within_one_edit(probes, unpaired_invoices(src).select("*", reduced), "mapped_supplier_id", "reduced", choice)
+    probes = shared(
+        matchable_portal_rows(src)
+        .where(is_submitted())
+        .transform(lookup_join, in_erp, MATCH_KEY, "left_anti", hot_portal_keys(src))
+        .select("portal_invoice_id", *MATCH_KEY, reduced)
+        .distinct()
+    )
+    candidates = unpaired_invoices(src).select("mapped_supplier_id", "invoice_id", "supplier_invoice_number", reduced)
+    oldest = F.struct("invoice_id", "supplier_invoice_number")
+    near = within_one_edit(probes, candidates, "mapped_supplier_id", "reduced", oldest)
     return lookup_join(probes, near, ["mapped_supplier_id", "reduced"], "inner").select(
         "portal_invoice_id",
         "best.invoice_id",
@@ -143,25 +156,22 @@ def near_number_matches(spark: SparkSession, source: Source) -> DataFrame:
 def invoice_timeline_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The calendar days between the steps of each matched invoice, and whether any step precedes the one before."""
     src = open_extract(spark, source)
-    shown = matchable(src["erp_invoices"]).where(is_reconcilable())
-    pairs = fanout_join(
-        mapped_invoices(src, "invoice_date", "created_date"),
-        shown.select(*MATCH_KEY, "history_key", "received_date", "due_date", "payment_date"),
-        MATCH_KEY,
-        "inner",
-        hot_portal_keys(src),
+    records = (
+        matchable(src["erp_invoices"])
+        .where(is_reconcilable())
+        .select(*MATCH_KEY, "history_key", "received_date", "due_date", "payment_date")
     )
-    steps = {
-        "days_to_entry": days_between("invoice_date", "created_date"),
-        "days_to_erp": days_between("created_date", "received_date"),
-        "days_to_payment": days_between("received_date", "payment_date"),
-    }
-    return pick(
-        pairs,
-        "portal_invoice_id",
-        "history_key",
-        "freelancer_id",
-        **steps,
-        days_past_due=days_between("due_date", "payment_date"),
-        out_of_order=flag(F.least(*steps.values()) < 0),
+    return (
+        mapped_invoices(src, "invoice_date", "created_date")
+        .transform(fanout_join, records, MATCH_KEY, "inner", hot_portal_keys(src))
+        .select(
+            "portal_invoice_id",
+            "history_key",
+            "freelancer_id",
+            days_between("invoice_date", "created_date").alias("days_to_entry"),
+            days_between("created_date", "received_date").alias("days_to_erp"),
+            days_between("received_date", "payment_date").alias("days_to_payment"),
+            days_between("due_date", "payment_date").alias("days_past_due"),
+        )
+        .withColumn("out_of_order", flag(F.least("days_to_entry", "days_to_erp", "days_to_payment") < 0))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, all_that_apply, first_that_applies, flag, or_zero, pick, summarize
+from crewledger.functions.columns import all_filled, all_that_apply, first_that_applies, flag, or_zero
 from crewledger.functions.text import is_blank
 from crewledger.operators.flags import attach_flags, presence_flags
 from crewledger.operators.joins import with_match_flag
@@ -23,14 +23,17 @@ def scope_exclusion_reasons(spark: SparkSession, source: Source, scope: Scope =
     """Every active profile that is not in the master, with the first scope rule it fails and how many it fails."""
     src = open_extract(spark, source)
     failures = {name: flag(rule) == 0 for name, rule in scope.rules().items()}
-    return pick(
-        with_scope_facts(src, active_profiles(src)),
-        "system_key",
-        "freelancer_id",
-        "business_unit",
-        reason=first_that_applies(failures),
-        failed_rules=sum(flag(failure) for failure in failures.values()),
-    ).where(all_filled("reason"))
+    return (
+        with_scope_facts(src, active_profiles(src))
+        .select(
+            "system_key",
+            "freelancer_id",
+            "business_unit",
+            first_that_applies(failures).alias("reason"),
+            sum(flag(failure) for failure in failures.values()).alias("failed_rules"),
+        )
+        .where(F.col("failed_rules") > 0)
+    )
 
 
 def payment_readiness(spark: SparkSession, source: Source, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -39,8 +42,6 @@ def payment_readiness(spark: SparkSession, source: Source, scope: Scope = DEFAUL
     rules = presence_rules()
     steps = {"terms": rules["is_tos_accepted"], "supplier": rules["is_erp_synced"] & all_filled("erp_supplier_id")}
     done = presence_flags(src["portal_log"].where(steps["terms"] | steps["supplier"]), "freelancer_id", steps)
-    people = with_features(src, people_in_scope(src, scope).select("freelancer_id"))
-    people = attach_flags(people, done, "freelancer_id", steps, hot_people(src))
     lacking = {
         "terms": F.col("terms") == 0,
         "supplier": F.col("supplier") == 0,
@@ -49,13 +50,18 @@ def payment_readiness(spark: SparkSession, source: Source, scope: Scope = DEFAUL
         "incorporation": F.col("has_incorporation_doc") == 0,
         "bank_verification": F.col("has_bank_verification_doc") == 0,
     }
-    return pick(
-        people.join(invoices_sent(src), "freelancer_id", "left"),
-        "freelancer_id",
-        missing_items=all_that_apply(lacking),
-        missing_count=sum(flag(is_lacking) for is_lacking in lacking.values()),
-        invoices_sent=or_zero("invoices_sent"),
-    ).where(F.col("missing_count") > 0)
+    return (
+        with_features(src, people_in_scope(src, scope).select("freelancer_id"))
+        .transform(attach_flags, done, "freelancer_id", steps, hot_people(src))
+        .join(invoices_sent(src), "freelancer_id", "left")
+        .select(
+            "freelancer_id",
+            all_that_apply(lacking).alias("missing_items"),
+            sum(flag(is_lacking) for is_lacking in lacking.values()).alias("missing_count"),
+            or_zero("invoices_sent").alias("invoices_sent"),
+        )
+        .where(F.col("missing_count") > 0)
+    )
 
 
 def profile_as_of_invoice(spark: SparkSession, source: Source, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -67,27 +73,35 @@ def profile_as_of_invoice(spark: SparkSession, source: Source, scope: Scope = DE
     shown = ["system_key", "business_unit", "engagement_status", "agreement_type"]
     validity = ["active_start_time", "active_end_time"]
     versions = src["worker_profiles"].select("freelancer_id", *validity, *shown)
-    invoices = distinct_invoices(src, "invoice_date")
-    rows = validity_join(invoices, versions, "freelancer_id", "invoice_date", *validity, hot=hot_senders(src))
-    findings = {"no_version": F.col("system_key").isNull(), "engaged": scope.rules()["engagement"]}
-    return pick(rows, "portal_invoice_id", "freelancer_id", *shown, finding=first_that_applies(findings, "not_engaged"))
+    is_engaged = scope.rules()["engagement"]
+    finding = F.when(F.col("system_key").isNull(), "no_version").when(is_engaged, "engaged").otherwise("not_engaged")
+    return (
+        distinct_invoices(src, "invoice_date")
+        .transform(validity_join, versions, "freelancer_id", "invoice_date", *validity, hot=hot_senders(src))
+        .select("portal_invoice_id", "freelancer_id", *shown, finding.alias("finding"))
+    )
 
 
 def billing_address_fallbacks(spark: SparkSession, source: Source) -> DataFrame:
     """Workers whose newest invoicing address lacks a listed city or country, and the older one used in its place."""
     src = open_extract(spark, source)
-    addresses = src["addresses"]
-    for list_name, code in ((lookups.CITIES, "city_code"), (lookups.COUNTRIES, "country_code")):
-        listed = lookups.codes(src, list_name, code)
-        addresses = with_match_flag(addresses, listed, code, f"has_{list_name}", src.hot_keys("addresses", code))
     no_city, no_country = ~F.col("has_city"), ~F.col("has_country")
-    missing = first_that_applies({"both": no_city & no_country, "city": no_city, "country": no_country})
-    judged = pick(addresses, "address_id", missing=missing)
-    people = summarize(
-        held_by_freelancers(src, invoicing_address_links(src), judged, "address_id"),
-        "freelancer_id",
-        newest_address_id=F.max("address_id"),
-        newest_missing=F.max_by("missing", "address_id"),
-        used_address_id=F.max(F.when(F.col("missing").isNull(), F.col("address_id"))),
-    ).withColumnRenamed("newest_missing", "missing")
-    return known_to_hr(src, people.where(all_filled("missing")))
+    missing = F.when(no_city & no_country, "both").when(no_city, "city").when(no_country, "country")
+    cities = lookups.codes(src, lookups.CITIES, "city_code")
+    countries = lookups.codes(src, lookups.COUNTRIES, "country_code")
+    addresses = (
+        src["addresses"]
+        .transform(with_match_flag, cities, "city_code", "has_city")
+        .transform(with_match_flag, countries, "country_code", "has_country")
+        .select("address_id", missing.alias("lacks"))
+    )
+    people = (
+        held_by_freelancers(src, invoicing_address_links(src), addresses, "address_id")
+        .groupBy("freelancer_id")
+        .agg(
+            F.max("address_id").alias("newest_address_id"),
+            F.max_by("lacks", "address_id").alias("missing"),
+            F.max(F.when(F.col("lacks").isNull(), F.col("address_id"))).alias("used_address_id"),
+        )
+    )
+    return known_to_hr(src, people.where(F.col("missing").isNotNull()))

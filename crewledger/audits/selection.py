@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, named, pick, ratio, summarize
+from crewledger.functions.columns import all_filled, ratio
 from crewledger.functions.dates import year_of
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.ordered import describe_values
@@ -21,13 +21,21 @@ def invoice_amount_outliers(spark: SparkSession, source: Source, factor: int = 3
     The median is used because the outliers themselves would pull a mean up. Credit notes take no part.
     """
     key = ["supplier_id", "currency_id"]
-    current = current_invoices(open_extract(spark, source))
-    invoices = pick(current, "invoice_id", *key, amount_net="total_amount_excl_tax")
-    invoices = shared(invoices.where(all_filled(*key) & (F.col("amount_net") > 0)))
-    usual = pick(describe_values(invoices, key, "amount_net"), *key, "low", "high", peers="values", median_net="median")
-    compared = lookup_join(invoices, usual.where(F.col("peers") >= min_peers), key, "inner")
-    outliers = compared.where(2 * F.col("amount_net") > factor * (F.col("low") + F.col("high")))
-    return pick(outliers, *invoices.columns, "peers", "median_net", ratio=ratio("amount_net", "median_net"))
+    invoices = shared(
+        current_invoices(open_extract(spark, source))
+        .select("invoice_id", *key, F.col("total_amount_excl_tax").alias("amount_net"))
+        .where(all_filled(*key) & (F.col("amount_net") > 0))
+    )
+    usual = (
+        describe_values(invoices, key, "amount_net")
+        .select(*key, "low", "high", F.col("values").alias("peers"), F.col("median").alias("median_net"))
+        .where(F.col("peers") >= min_peers)
+    )
+    return (
+        lookup_join(invoices, usual, key, "inner")
+        .where(2 * F.col("amount_net") > factor * (F.col("low") + F.col("high")))
+        .select(*invoices.columns, "peers", "median_net", ratio("amount_net", "median_net").alias("ratio"))
+    )
 
 
 def audit_sample(spark: SparkSession, source: Source, per_stratum: int = 25, seed: str = "audit") -> DataFrame:
@@ -35,22 +43,18 @@ def audit_sample(spark: SparkSession, source: Source, per_stratum: int = 25, see
 
     The invoices with the smallest SHA-256 of ``<seed>:<invoice_id>`` are drawn, so anyone can repeat the draw.
     """
-    paid = pick(
-        paid_invoices(open_extract(spark, source)),
-        "invoice_id",
-        amount_gross="total_amount_incl_tax",
-        # As part of a struct, a null currency joins like any other.
-        stratum=F.struct("currency_id", *named(payment_year=year_of("payment_date"))),
+    # As part of a struct, a null currency joins like any other.
+    stratum = F.struct("currency_id", year_of("payment_date").alias("payment_year"))
+    paid = shared(
+        paid_invoices(open_extract(spark, source)).select(
+            "invoice_id", F.col("total_amount_incl_tax").alias("amount_gross"), stratum.alias("stratum")
+        )
     )
-    paid = shared(paid)
-    ticket = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("invoice_id").cast("string")), 256)
-    drawn = top_per_key(paid, "stratum", [ticket], per_stratum, "draw_no")
-    return pick(
-        drawn.join(summarize(paid, "stratum", stratum_size=F.count("*")), "stratum"),
-        "invoice_id",
-        "stratum.*",
-        "draw_no",
-        "amount_gross",
-        "stratum_size",
-        weight=ratio("stratum_size", F.least("stratum_size", F.lit(per_stratum))),
+    sizes = paid.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
+    return (
+        paid.withColumn("ticket", F.sha2(F.concat(F.lit(f"{seed}:"), F.col("invoice_id").cast("string")), 256))
+        .transform(top_per_key, "stratum", ["ticket"], per_stratum, "draw_no")
+        .join(sizes, "stratum")
+        .select("invoice_id", "stratum.*", "draw_no", "amount_gross", "stratum_size")
+        .withColumn("weight", ratio("stratum_size", F.least("stratum_size", F.lit(per_stratum))))
     )

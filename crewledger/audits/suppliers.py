@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, flag, pick, summarize
+from crewledger.functions.columns import all_filled, flag
 from crewledger.operators.joins import lookup_join, with_match_flag
 from crewledger.operators.ranking import top_per_key
 from crewledger.operators.sizing import shared
+from crewledger.operators.skew import HotKeys
 from crewledger.operators.temporal import as_of_join
 from crewledger.plans.invoices import (
     MATCH_KEY,
@@ -31,42 +32,50 @@ def supplier_mismatch(spark: SparkSession, source: Source) -> DataFrame:
     """
     src = open_extract(spark, source)
     number, booked = "erp_invoice_number", _active_keys(src)
-    first_two = top_per_key(booked, number, ["mapped_supplier_id"], 2, "place")
-    smallest = summarize(first_two, number, first=F.min("mapped_supplier_id"), second=F.max("mapped_supplier_id"))
-    numbers = summarize(booked, number, suppliers=F.count("*")).join(smallest, number)
-
-    rows = lookup_join(matchable_portal_rows(src), numbers, number, "inner", src.hot_keys("portal_invoices", number))
+    numbers = (
+        top_per_key(booked, number, ["mapped_supplier_id"], 2, "place")
+        .groupBy(number)
+        .agg(F.min("mapped_supplier_id").alias("first"), F.max("mapped_supplier_id").alias("second"))
+        .join(booked.groupBy(number).agg(F.count("*").alias("suppliers")), number)
+    )
     other = F.when(F.col("first") == F.col("mapped_supplier_id"), F.col("second")).otherwise(F.col("first"))
-    doubtful = rows.where(other != F.col("mapped_supplier_id"))
-    return pick(
-        with_match_flag(doubtful, booked, MATCH_KEY, "own", hot_portal_keys(src)),
-        "portal_invoice_id",
-        "freelancer_id",
-        number,
-        "mapped_supplier_id",
-        other_suppliers=F.col("suppliers") - flag(F.col("own")),
-        other_supplier_id=other,
-        has_own_match=flag(F.col("own")),
-    ).distinct()
+    return (
+        matchable_portal_rows(src)
+        .transform(lookup_join, numbers, number, "inner", src.hot_keys("portal_invoices", number))
+        .where(other != F.col("mapped_supplier_id"))
+        .transform(with_match_flag, booked, MATCH_KEY, "is_booked", hot_portal_keys(src))
+        .select(
+            "portal_invoice_id",
+            "freelancer_id",
+            number,
+            "mapped_supplier_id",
+            (F.col("suppliers") - flag(F.col("is_booked"))).alias("other_suppliers"),
+            other.alias("other_supplier_id"),
+            flag(F.col("is_booked")).alias("has_own_match"),
+        )
+        .distinct()
+    )
 
 
 def supplier_mapping_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Freelancers whose mapped supplier is not their most recent one, or is also mapped to someone else."""
-    syncs = _supplier_syncs(open_extract(spark, source))
-    per_supplier = summarize(syncs, "freelancer_id", "erp_supplier_id", created_date=F.max("created_date"))
     mappings = shared(
-        summarize(
-            per_supplier,
-            "freelancer_id",
-            mapped_supplier_id=F.max("erp_supplier_id"),
-            recent_supplier_id=F.max(F.struct("created_date", "erp_supplier_id"))["erp_supplier_id"],
-            supplier_count=F.count("*"),
+        _supplier_syncs(open_extract(spark, source))
+        .groupBy("freelancer_id", "erp_supplier_id")
+        .agg(F.max("created_date").alias("created_date"))
+        .groupBy("freelancer_id")
+        .agg(
+            F.max("erp_supplier_id").alias("mapped_supplier_id"),
+            F.max(F.struct("created_date", "erp_supplier_id"))["erp_supplier_id"].alias("recent_supplier_id"),
+            F.count("*").alias("supplier_count"),
         )
     )
-    sharing = summarize(mappings, "mapped_supplier_id", freelancers_on_supplier=F.count("*"))
-    rows = lookup_join(mappings, sharing, "mapped_supplier_id").select(*mappings.columns, "freelancers_on_supplier")
-    is_outdated = F.col("mapped_supplier_id") != F.col("recent_supplier_id")
-    return rows.where(is_outdated | (F.col("freelancers_on_supplier") > 1))
+    sharing = mappings.groupBy("mapped_supplier_id").agg(F.count("*").alias("freelancers_on_supplier"))
+    return (
+        lookup_join(mappings, sharing, "mapped_supplier_id")
+        .select(*mappings.columns, "freelancers_on_supplier")
+        .where((F.col("mapped_supplier_id") != F.col("recent_supplier_id")) | (F.col("freelancers_on_supplier") > 1))
+    )
 
 
 def supplier_as_of_invoice(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,19 +84,26 @@ def supplier_as_of_invoice(spark: SparkSession, source: Source) -> DataFrame:
     Those that match only the second way were lost to the reconciliation when their freelancer's supplier changed.
     """
     src = open_extract(spark, source)
-    syncs = pick(_supplier_syncs(src), "freelancer_id", "created_date", as_of_supplier_id="erp_supplier_id")
-    invoices = distinct_invoices(src, "erp_invoice_number", "created_date")
-    rows = as_of_join(invoices, syncs, "freelancer_id", "created_date", "portal_invoice_id")
+    then = "as_of_supplier_id"
+    syncs = _supplier_syncs(src).select("freelancer_id", "created_date", F.col("erp_supplier_id").alias(then))
     booked = _active_keys(src)
-    booked_then = booked.withColumnRenamed("mapped_supplier_id", "as_of_supplier_id")
-    rows = with_match_flag(with_mapped_supplier(src, rows), booked_then, booked_then.columns, "then")
-    return pick(
-        with_match_flag(rows, booked, MATCH_KEY, "now", hot_portal_keys(src)),
-        "portal_invoice_id",
-        "mapped_supplier_id",
-        "as_of_supplier_id",
-        matches_mapped=flag(F.col("now")),
-        matches_as_of=flag(F.col("then")),
+    booked_then = booked.withColumnRenamed("mapped_supplier_id", then)
+    hot = HotKeys(src["portal_invoices"].unionByName(syncs, allowMissingColumns=True), "freelancer_id")
+    invoices = shared(
+        distinct_invoices(src, "erp_invoice_number", "created_date")
+        .transform(as_of_join, syncs, "freelancer_id", "created_date", "portal_invoice_id", hot)
+        .drop("created_date")
+    )
+    return (
+        with_mapped_supplier(src, with_match_flag(invoices, booked_then, booked_then.columns, "was_booked"))
+        .transform(with_match_flag, booked, MATCH_KEY, "is_booked", hot_portal_keys(src))
+        .select(
+            "portal_invoice_id",
+            "mapped_supplier_id",
+            "as_of_supplier_id",
+            flag(F.col("is_booked")).alias("matches_mapped"),
+            flag(F.col("was_booked")).alias("matches_as_of"),
+        )
     )
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from crewledger.audits import (
+    amounts,
     banking,
     changes,
     controls,
@@ -52,12 +53,15 @@ _JOBS: tuple[Job, ...] = (
     scope.latest_valid_agreement,
     scope.master_scope,
     # Audits
+    amounts.tax_rate_deviations,
+    amounts.credit_note_offsets,
     banking.shared_bank_accounts,
     banking.iban_validation,
     changes.erp_amount_revisions,
     changes.profile_change_log,
     changes.hr_warehouse_differences,
     controls.approver_conflicts_of_interest,
+    controls.approver_coverage_gaps,
     controls.payments_before_clearance,
     controls.invoice_number_gaps,
     duplicates.duplicate_portal_invoices,
@@ -87,6 +91,7 @@ _JOBS: tuple[Job, ...] = (
     # Reports
     activity.activity_invoice_months,
     activity.unbilled_activity_streaks,
+    activity.freelancer_retention,
     estimates.approx_active_freelancers,
     estimates.approx_payment_time_quantiles,
     estimates.approx_heavy_accounts,

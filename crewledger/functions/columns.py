@@ -1,4 +1,4 @@
-"""Selecting columns, and building flags, verdicts and ratios."""
+"""Flags, verdicts, ratios and null-aware comparisons."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
@@ -20,21 +20,6 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def named(**columns: Column | str) -> list[Column]:
-    """Columns under the given names, for ``select``, ``groupBy`` and ``agg``."""
-    return [as_column(column).alias(name) for name, column in columns.items()]
-
-
-def pick(rows: DataFrame, /, *kept: Column | str, **renamed: Column | str) -> DataFrame:
-    """``select``, with keyword arguments for columns that get a new name."""
-    return rows.select(*kept, *named(**renamed))
-
-
-def summarize(rows: DataFrame, /, *keys: Column | str, **aggregates: Column) -> DataFrame:
-    """``groupBy`` and ``agg``, with keyword arguments that name the aggregates."""
-    return rows.groupBy(*keys).agg(*named(**aggregates))
-
-
 def flag(condition: Column) -> Column:
     """1 where the condition holds; 0 where it fails or is unknown."""
     return F.when(condition, 1).otherwise(0)
@@ -55,6 +40,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def all_filled(*columns: Column | str) -> Column:
+    """None of the columns is null. Unlike ``dropna``, a filter on this is pushed down to the scan."""
     return all_of(as_column(column).isNotNull() for column in columns)
 
 
@@ -75,3 +61,8 @@ def clamp(value: Column, least: float, most: float) -> Column:
 
 def or_zero(column: Column | str) -> Column:
     return F.coalesce(column, F.lit(0))
+
+
+def sum_if(condition: Column, value: Column | str) -> Column:
+    """The sum of a value over the rows that meet a condition; 0 if there are none."""
+    return or_zero(F.sum(F.when(condition, as_column(value))))

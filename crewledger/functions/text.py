@@ -40,7 +40,9 @@ def alphanumeric_key(text: Column | str) -> Column:
 
 def spelling_key(text: Column | str) -> Column:
     """Only the letters and digits of any script, in lower case and without Latin accents; null if there are none."""
-    plain = F.translate(lower_case(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    unaccented = F.translate(lower_case(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    # Translating is slow, and most text is plain ASCII.
+    plain = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(unaccented)
     return null_if_empty(F.regexp_replace(plain, r"[^\p{L}\p{N}]", ""))
 
 

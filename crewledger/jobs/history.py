@@ -12,10 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, differs, flag, pick
+from crewledger.functions.columns import all_filled, differs, flag
 from crewledger.operators.incremental import append_unseen, stored_matches
 from crewledger.operators.ordered import following, group_sum, ordered_groups, position, previous
-from crewledger.operators.sizing import shared
 from crewledger.operators.skew import HotKeys
 from crewledger.plans.invoices import VERSION_ORDER
 from crewledger.plans.scope import PROFILE_ORDER, TRACKED_ATTRIBUTES
@@ -32,21 +31,37 @@ PROFILE_QUARANTINE = "worker_dimension_quarantine"
 
 DEFAULT_BATCHES = 3
 
+# What the merge returns of the ERP history. The stored table has all other columns of the versions too.
+ERP_TIMELINE = (
+    "history_key",
+    "invoice_id",
+    "version_no",
+    "status_code",
+    "total_amount_incl_tax",
+    "valid_from",
+    "valid_to",
+    "active",
+)
+
 
 def merge_erp_versions(store: Store, batch: DataFrame) -> None:
     """Merge ERP invoice versions into the history. Their own active flag is ignored: the last in time is active."""
     append_unseen(store, ERP_QUARANTINE, batch.where(F.col("invoice_id").isNull()), "history_key")
     arrived = batch.where(all_filled("invoice_id")).drop("active")
-    versions = _with_stored(store, ERP_HISTORY, arrived, "invoice_id", "history_key")
-    timeline = ordered_groups(versions, "invoice_id", VERSION_ORDER)
-    history = pick(
-        timeline.scan(position=position(), next=following("valid_from")).rows(),
-        *arrived.columns,
-        version_no=F.col("position").cast("int"),
-        valid_to="next.valid_from",
-        active=flag(F.col("next").isNull()),
+    stored = stored_matches(store, ERP_HISTORY, arrived, "invoice_id")
+    versions = arrived.unionByName(stored.join(arrived, "history_key", "left_anti"))
+    history = (
+        ordered_groups(versions, "invoice_id", VERSION_ORDER, HotKeys(arrived.unionByName(stored), "invoice_id"))
+        .scan(position=position(), next=following("valid_from"))
+        .rows()
+        .select(
+            *arrived.columns,
+            F.col("position").cast("int").alias("version_no"),
+            F.col("next.valid_from").alias("valid_to"),
+            flag(F.col("next").isNull()).alias("active"),
+        )
     )
-    store.upsert(ERP_HISTORY, history, "history_key")
+    store.upsert(ERP_HISTORY, history, "invoice_id", replaced=stored)
 
 
 def erp_history_merge(
@@ -55,16 +70,7 @@ def erp_history_merge(
     """Bring the historized ERP invoice table up to date: close superseded versions and slot in late ones."""
     store = open_store(spark, output)
     _catch_up(store, open_extract(spark, source)["erp_invoices"], "history_key", batches, merge_erp_versions)
-    return store.read(ERP_HISTORY).select(
-        "history_key",
-        "invoice_id",
-        "version_no",
-        "status_code",
-        "total_amount_incl_tax",
-        "valid_from",
-        "valid_to",
-        "active",
-    )
+    return store.read(ERP_HISTORY).select(*ERP_TIMELINE)
 
 
 def merge_profile_versions(store: Store, batch: DataFrame) -> None:
@@ -76,10 +82,9 @@ def merge_profile_versions(store: Store, batch: DataFrame) -> None:
     is_usable = all_filled("freelancer_id", "active_start_time")
     append_unseen(store, PROFILE_QUARANTINE, batch.where(~is_usable), "system_key")
     arrived = batch.where(is_usable).select("freelancer_id", *PROFILE_ORDER, *TRACKED_ATTRIBUTES)
-    versions = shared(_with_stored(store, PROFILE_VERSIONS, arrived, "freelancer_id", "system_key"))
-    # A period is named after its first version, so the versions' keys cover every period that is now obsolete.
-    store.upsert(WORKER_DIMENSION, _periods(versions), "system_key", removed=versions)
-    append_unseen(store, PROFILE_VERSIONS, arrived, "system_key")
+    stored = stored_matches(store, PROFILE_VERSIONS, arrived, "freelancer_id")
+    unseen = store.append(PROFILE_VERSIONS, arrived.join(stored, "system_key", "left_anti"))
+    store.upsert(WORKER_DIMENSION, _periods(stored.unionByName(unseen)), "freelancer_id", replaced=stored)
 
 
 def profile_history_merge(
@@ -93,27 +98,24 @@ def profile_history_merge(
 
 def _periods(versions: DataFrame) -> DataFrame:
     """One row per run of consecutive versions that agree in all tracked attributes."""
-    timeline = ordered_groups(versions, "freelancer_id", PROFILE_ORDER, HotKeys(versions, "freelancer_id"))
-    numbered = timeline.scan(position=position(), total=group_sum(F.lit(1)), before=previous(*TRACKED_ATTRIBUTES))
-    starts = numbered.where(differs("before", F.struct(*TRACKED_ATTRIBUTES)))
-    return pick(
-        starts.scan(next=following("active_start_time", "position")).rows(),
-        "system_key",
-        "freelancer_id",
-        *TRACKED_ATTRIBUTES,
-        valid_from="active_start_time",
-        valid_to="next.active_start_time",
-        versions=F.coalesce("next.position", F.col("total") + 1) - F.col("position"),
-        is_current=flag(F.col("next").isNull()),
+    return (
+        ordered_groups(versions, "freelancer_id", PROFILE_ORDER, HotKeys(versions, "freelancer_id"))
+        .scan(position=position(), total=group_sum(F.lit(1)), before=previous(*TRACKED_ATTRIBUTES))
+        .where(differs("before", F.struct(*TRACKED_ATTRIBUTES)))
+        .scan(next=following("active_start_time", "position"))
+        .rows()
+        .select(
+            "system_key",
+            "freelancer_id",
+            *TRACKED_ATTRIBUTES,
+            F.col("active_start_time").alias("valid_from"),
+            F.col("next.active_start_time").alias("valid_to"),
+            (F.coalesce("next.position", F.col("total") + 1) - F.col("position")).alias("versions"),
+            flag(F.col("next").isNull()).alias("is_current"),
+        )
     )
 
 
-def _with_stored(store: Store, name: str, arrived: DataFrame, owner: str, key: str) -> DataFrame:
-    """The arrived versions together with the other stored versions of the same owners."""
-    stored = stored_matches(store, name, arrived, owner)
-    return arrived.unionByName(stored.join(arrived.select(key), key, "left_anti"))
-
-
 def _catch_up(store: Store, rows: DataFrame, key: str, batches: int, merge: Callable[[Store, DataFrame], None]) -> None:
     """Merge the rows above the last merged ``key``, in batches of about equal size with a commit after each."""
     progress = f"last_merged_{key}"

@@ -11,7 +11,7 @@ from crewledger.functions.dates import moment
 from crewledger.jobs.publish import RECONCILIATION
 from crewledger.operators.grain import changed_keys
 from crewledger.operators.incremental import rows_matching
-from crewledger.operators.joins import with_match_flag
+from crewledger.operators.joins import lookup_join, with_match_flag
 from crewledger.plans.invoices import MATCH_KEY, hot_portal_keys, hot_senders, matchable, with_mapped_supplier
 from crewledger.plans.portal import log_rows
 from crewledger.plans.reconciliation import DEFAULT_PERIOD_CLOSE, ROW_TIMES, reconciliation_rows
@@ -40,8 +40,7 @@ def apply_arrivals(store: Store, src: Extract, arrivals: Extract) -> DataFrame:
     before = rows_matching(store.read(RECONCILIATION), affected, _KEY)
     store.replace(CHANGES, changed_keys(before, after, _KEY))
     changes = store.read(CHANGES)
-    deleted = changes.where(F.col("change_type") == "delete")
-    store.upsert(RECONCILIATION, rows_matching(after, changes, _KEY), _KEY, removed=deleted)
+    store.upsert(RECONCILIATION, lookup_join(after, changes, _KEY, "left_semi"), _KEY, replaced=changes)
     store.notes.pop(RECONCILIATION, None)
     store.commit()
     return changes
@@ -65,8 +64,11 @@ def reconciliation_incremental_refresh(
 
 def _affected_invoices(src: Extract, arrivals: Extract) -> DataFrame:
     """The portal rows that are new, or whose freelancer has a new supplier row, or that pair with a new ERP row."""
-    rows = with_mapped_supplier(src, src["portal_invoices"])
-    rows = with_match_flag(rows, log_rows(arrivals, "erp_supplier"), "freelancer_id", "remapped", hot_senders(src))
-    rows = with_match_flag(rows, matchable(arrivals["erp_invoices"]), MATCH_KEY, "revised", hot_portal_keys(src))
-    rows = with_match_flag(rows, arrivals["portal_invoices"], _KEY, "entered", src.hot_keys("portal_invoices", _KEY))
-    return rows.where(F.col("remapped") | F.col("revised") | F.col("entered"))
+    return (
+        with_mapped_supplier(src, src["portal_invoices"])
+        .transform(with_match_flag, log_rows(arrivals, "erp_supplier"), "freelancer_id", "remapped", hot_senders(src))
+        .transform(with_match_flag, matchable(arrivals["erp_invoices"]), MATCH_KEY, "revised", hot_portal_keys(src))
+        .transform(with_match_flag, arrivals["portal_invoices"], _KEY, "entered", src.hot_keys("portal_invoices", _KEY))
+        .where(F.col("remapped") | F.col("revised") | F.col("entered"))
+        .select(*src["portal_invoices"].columns, "mapped_supplier_id")
+    )

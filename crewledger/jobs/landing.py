@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import pick
+from crewledger.operators.grain import grain_violations
 from crewledger.operators.incremental import append_unseen, rows_matching
 from crewledger.sources.delimited import read_delimited
 from crewledger.sources.schemas import SCHEMAS
@@ -25,15 +25,17 @@ def load_erp_export(spark: SparkSession, source: str, output: str | None = None,
     schema, store = SCHEMAS["erp_invoices"], open_store(spark, output)
     # Parsing text is the costly part, and both outputs need it.
     records = materialize(read_delimited(spark, source, schema, ["history_key"], line_end))
-    faulty = pick(
-        records.where(F.col("problems").isNotNull()),
-        "history_key",
-        "problems",
-        "original",
-        digest=F.sha2(F.to_json("original"), 256),
+    valid = records.where(F.col("problems").isNull()).select(*schema.names)
+    # Looking for repeats shuffles one column, and spares the usual export a shuffle of all of them.
+    if not grain_violations(valid, "history_key").isEmpty():
+        valid = valid.dropDuplicates(["history_key"])
+    faulty = (
+        records.where(F.col("problems").isNotNull())
+        .select("history_key", "problems", "original", F.sha2(F.to_json("original"), 256).alias("digest"))
+        .distinct()
     )
-    append_unseen(store, LANDED, records.where(F.col("problems").isNull()).select(*schema.names), "history_key")
-    append_unseen(store, QUARANTINE, faulty.distinct(), "digest")
+    append_unseen(store, LANDED, valid, "history_key")
+    append_unseen(store, QUARANTINE, faulty, "digest")
     store.commit()
     return load_report(store)
 
@@ -42,6 +44,7 @@ def load_report(store: Store) -> DataFrame:
     """Every record seen so far with its ``load_status``. A quarantined one counts as loaded once it is corrected."""
     landed = store.read(LANDED)
     faulty = store.read(QUARANTINE).select("history_key").distinct()
-    waiting = faulty.join(rows_matching(landed.select("history_key"), faulty, "history_key"), "history_key", "anti")
-    loaded = landed.select("history_key", F.lit("loaded").alias("load_status"), *landed.columns[1:])
-    return loaded.unionByName(waiting.withColumn("load_status", F.lit("quarantined")), allowMissingColumns=True)
+    corrected = rows_matching(landed.select("history_key"), faulty, "history_key")
+    waiting = faulty.join(corrected, "history_key", "left_anti").withColumn("load_status", F.lit("quarantined"))
+    loaded = landed.select("history_key", F.lit("loaded").alias("load_status"), *landed.drop("history_key").columns)
+    return loaded.unionByName(waiting, allowMissingColumns=True)

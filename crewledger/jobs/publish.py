@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import logging
 from functools import reduce
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, first_that_applies, named
+from crewledger.functions.columns import all_filled, first_that_applies
 from crewledger.operators.grain import grain_violations
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.ranking import sorted_by
 from crewledger.plans.master import feature_rows, master_rows, with_features
 from crewledger.plans.reconciliation import reconciliation_rows
 from crewledger.plans.scope import DEFAULT_SCOPE, Scope
+from crewledger.session import side_by_side
 from crewledger.sources.extract import Source, open_extract
 from crewledger.sources.schemas import SCHEMAS
 from crewledger.storage.scratch import materialize
@@ -118,11 +120,16 @@ def full_refresh(
     if store.notes.get(UNFINISHED_REFRESH, {}).get("run_id") != run_id:
         store.notes[UNFINISHED_REFRESH] = {"run_id": run_id, "row_counts": {}}
     row_counts = store.notes[UNFINISHED_REFRESH]["row_counts"]
-    for name, build in builders.items():
-        if name not in row_counts:
-            row_counts[name] = store.stage(name, sorted_by(build(), SORT_KEYS[name]))
+    committing = Lock()
+
+    def stage(name: str) -> None:
+        row_count = store.stage(name, sorted_by(builders[name](), SORT_KEYS[name]))
+        with committing:
+            row_counts[name] = row_count
             store.commit()
-        log.info("%s: %d rows staged", name, row_counts[name])
+        log.info("%s: %d rows staged", name, row_count)
+
+    side_by_side(spark, stage, [name for name in builders if name not in row_counts])
     store.publish_staged()
     store.notes.update({name: {"row_count": count} for name, count in row_counts.items()})
     store.notes[LAST_REFRESH] = store.notes.pop(UNFINISHED_REFRESH)
@@ -131,6 +138,6 @@ def full_refresh(
 
 
 def _describe(store: Store, names: list[str]) -> DataFrame:
-    counts = named(row_count=F.count("*"), freelancer_count=F.count_distinct("freelancer_id"))
+    counts = [F.count("*").alias("row_count"), F.count_distinct("freelancer_id").alias("freelancer_count")]
     rows = [store.read(name).agg(F.lit(name).alias("output_name"), *counts) for name in names]
     return reduce(DataFrame.union, rows)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, first_that_applies, summarize
+from crewledger.functions.columns import all_filled, first_that_applies
 from crewledger.functions.text import is_blank
 from crewledger.operators.joins import with_match_flag
 from crewledger.operators.sizing import shared
@@ -26,7 +26,7 @@ OK = "ok"
 def judged_invoices(src: Extract) -> DataFrame:
     """Each portal invoice once, with all its columns, its number of ``copies`` and its ``verdict``."""
     raw = src["portal_invoices"]
-    invoices = summarize(raw, *raw.columns, copies=F.count("*"))
+    invoices = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
     checked = with_match_flag(invoices, src["worker_profiles"], "freelancer_id", "is_known", hot_senders(src))
     faults = {
         "no_freelancer": F.col("freelancer_id").isNull(),

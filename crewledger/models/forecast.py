@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, or_zero, pick, ratio, summarize
+from crewledger.functions.columns import all_filled, or_zero, ratio, sum_if
 from crewledger.functions.dates import moment, month_from_number, month_number
 from crewledger.functions.money import as_total, total
 from crewledger.operators.joins import lookup_join
@@ -38,13 +38,13 @@ OLDEST_INVOICE, OLDEST_WORK = 6, 3
 # A currency's payment behaviour is diluted with this many invoices that behave like the average of all.
 DILUTION = 30
 
-CLAIM_KINDS = ("from_open_invoices", "from_unbilled_work", "from_future_work")
+_PERSON_MONTH = ["freelancer_id", "month"]
 
 
 def cash_outflow_forecast(
     spark: SparkSession, source: Source, first_month: str | date = EXTRACT_DAY, months: int = 3
 ) -> DataFrame:
-    """The ``expected_payments`` per currency and month, tax included, and their split into the ``CLAIM_KINDS``.
+    """The ``expected_payments`` per currency and month, tax included, and their split by kind of claim.
 
     Only rows dated before ``first_month`` are used, so a past month gives a forecast to compare with what happened.
     """
@@ -52,80 +52,108 @@ def cash_outflow_forecast(
     src, now = extract_before(open_extract(spark, source), start), month_number(moment(start))
     invoices = materialize(_invoices(src, now))
     work = materialize(_work(src, invoices, now))
-    kinds = (_open_invoices(invoices), _unbilled_work(work), _future_work(invoices, work, months))
-    claims = reduce(
-        DataFrame.unionByName, [rows.withColumn("kind", F.lit(kind)) for kind, rows in zip(CLAIM_KINDS, kinds)]
+    kinds = {
+        "from_open_invoices": _open_invoices(invoices),
+        "from_unbilled_work": _unbilled_work(work),
+        "from_future_work": _future_work(invoices, work, months),
+    }
+    claims = reduce(DataFrame.unionByName, [rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()])
+    month = F.col("start") + F.col("wait")
+    return (
+        _spread(claims, invoices, months)
+        .where(month < months)
+        .groupBy("currency_id", month_from_number(now + month).alias("month_start"))
+        .agg(*[total(F.when(F.col("kind") == kind, as_total("payment"))).alias(kind) for kind in kinds])
+        .withColumn("expected_payments", as_total(sum(map(F.col, kinds))))
     )
-    payments = _spread(claims, invoices, months).withColumn("month", F.col("start") + F.col("wait"))
-    forecast = summarize(
-        payments.where(F.col("month") < months),
-        "currency_id",
-        month_from_number(now + F.col("month")).alias("month_start"),
-        **{kind: total(F.when(F.col("kind") == kind, as_total("payment"))) for kind in CLAIM_KINDS},
-    )
-    return forecast.withColumn("expected_payments", as_total(sum(map(F.col, CLAIM_KINDS))))
 
 
 def _invoices(src: Extract, now: Column) -> DataFrame:
     """Each ERP invoice with the months in which it was ``received`` and ``closed``, and the work that it bills."""
     latest = with_match_key(latest_versions(src)).where(all_filled("currency_id", "total_amount_incl_tax"))
-    latest = with_status_flag(src, latest, VOID_STATUSES, "is_void")
-    first_sent = F.min_by(F.struct("freelancer_id", "invoice_date"), "portal_invoice_id")
-    sent = summarize(matchable_portal_rows(src), *MATCH_KEY, sent=first_sent)
+    billed_work = (
+        matchable_portal_rows(src)
+        .groupBy(*MATCH_KEY)
+        .agg(
+            F.min_by("freelancer_id", "portal_invoice_id").alias("freelancer_id"),
+            (month_number(F.min_by("invoice_date", "portal_invoice_id")) - now).alias("month"),
+        )
+    )
     received = month_number(F.least("received_date", "valid_from")) - now
     closed = month_number(F.coalesce("payment_date", F.when(F.col("is_void"), F.col("valid_from")))) - now
-    return pick(
-        lookup_join(latest, sent, MATCH_KEY, hot=hot_erp_keys(src)),
-        "currency_id",
-        "sent.freelancer_id",
-        month=month_number("sent.invoice_date") - now,
-        amount="total_amount_incl_tax",
-        received=received,
-        closed=F.when(closed < 0, F.greatest(closed, received)),
-        is_paid=all_filled("payment_date"),
+    return (
+        with_status_flag(src, latest, VOID_STATUSES, "is_void")
+        .transform(lookup_join, billed_work, MATCH_KEY, hot=hot_erp_keys(src))
+        .select(
+            "currency_id",
+            *_PERSON_MONTH,
+            F.col("total_amount_incl_tax").alias("amount"),
+            received.alias("received"),
+            F.when(closed < 0, F.greatest(closed, received)).alias("closed"),
+            F.col("payment_date").isNotNull().alias("is_paid"),
+        )
     )
 
 
 def _work(src: Extract, invoices: DataFrame, now: Column) -> DataFrame:
     """Each month of logged work, with when and for how much it was booked in the ERP, if it was."""
-    worked = pick(worked_months(src), "freelancer_id", month=month_number("month_start") - now)
-    booked = summarize(invoices, *worked.columns, "currency_id", received=F.min("received"), amount=F.sum("amount"))
-    return worked.where(F.col("month") >= -LOOKBACK).join(booked, worked.columns, "left")
+    booked = invoices.groupBy(*_PERSON_MONTH, "currency_id").agg(
+        F.min("received").alias("received"), F.sum("amount").alias("amount")
+    )
+    return (
+        worked_months(src)
+        .select("freelancer_id", (month_number("month_start") - now).alias("month"))
+        .where(F.col("month") >= -LOOKBACK)
+        .join(booked, _PERSON_MONTH, "left")
+    )
 
 
-def _claims(rows: DataFrame, amount: Column, start: Column, age: Column) -> DataFrame:
+def _claims(rows: DataFrame, amount: Column, start: Column | int = 0, age: Column | int = 0) -> DataFrame:
     """Amounts that will be ``age`` months old, counted from their receipt, in month ``start``."""
-    return summarize(rows, "currency_id", start.alias("start"), age.alias("age"), amount=total(as_total(amount)))
+    grouped = rows.withColumns({"start": F.lit(start), "age": F.lit(age)}).groupBy("currency_id", "start", "age")
+    return grouped.agg(total(as_total(amount)).alias("amount"))
 
 
 def _open_invoices(invoices: DataFrame) -> DataFrame:
     age = F.least(-F.col("received"), F.lit(OLDEST_INVOICE))
-    return _claims(invoices.where(F.col("closed").isNull()), F.col("amount"), F.lit(0), age)
+    return _claims(invoices.where(F.col("closed").isNull()), F.col("amount"), age=age)
 
 
 def _unbilled_work(work: DataFrame) -> DataFrame:
     """Recent work at the freelancer's usual monthly amount, times the chance that work so old is booked next."""
-    history = summarize(work, "month", "received", cases=F.count("*")).withColumn("idle", _each(1, OLDEST_WORK))
-    then = F.col("month") + F.col("idle")
-    waiting = history.where((then < 0) & (F.col("received").isNull() | (F.col("received") >= then)))
-    chances = summarize(waiting, "idle", chance=ratio(_cases_if(F.col("received") == then), F.sum("cases")))
-
-    booked = work.where(all_filled("amount"))
-    rates = summarize(booked, "freelancer_id", "currency_id", usual=F.avg("amount"), last=F.max("month"))
-    unbilled = pick(work.where(F.col("received").isNull()), "freelancer_id", idle=-F.col("month"))
-    valued = unbilled.join(latest_per_key(rates, "freelancer_id", ["last", "currency_id"]), "freelancer_id")
-    backlog = summarize(valued, "currency_id", "idle", usual=F.sum("usual")).where(F.col("idle") <= OLDEST_WORK)
-    return _claims(backlog.join(chances, "idle"), F.col("usual") * F.col("chance"), F.lit(0), F.lit(0))
+    received, then = F.col("received"), F.col("month") + F.col("idle")
+    chances = (
+        work.groupBy("month", "received")
+        .count()
+        .withColumn("idle", _each(1, OLDEST_WORK))
+        .where((then < 0) & (received.isNull() | (received >= then)))
+        .groupBy("idle")
+        .agg(ratio(sum_if(received == then, "count"), F.sum("count")).alias("chance"))
+    )
+    rates = (
+        work.where(F.col("amount").isNotNull())
+        .groupBy("freelancer_id", "currency_id")
+        .agg(F.avg("amount").alias("usual"), F.max("month").alias("last_month"))
+        .transform(latest_per_key, "freelancer_id", ["last_month", "currency_id"])
+    )
+    backlog = (
+        work.where(received.isNull() & (F.col("month") >= -OLDEST_WORK))
+        .select("freelancer_id", (-F.col("month")).alias("idle"))
+        .join(rates, "freelancer_id")
+        .groupBy("currency_id", "idle")
+        .agg(F.sum("usual").alias("usual"))
+    )
+    return _claims(backlog.join(chances, "idle"), F.col("usual") * F.col("chance"))
 
 
 def _future_work(invoices: DataFrame, work: DataFrame, months: int) -> DataFrame:
     """Invoices keep coming at their recent pace. In the first month, those for earlier work are already counted."""
     is_recent = F.col("received") >= -RECENT
-    pace = summarize(invoices.where(is_recent), "currency_id", amount=F.sum("amount"))
-    in_arrears = work.where(is_recent & (F.col("received") - F.col("month")).between(1, OLDEST_WORK))
-    counted = summarize(in_arrears, "currency_id", amount=-F.sum("amount"))
+    is_in_arrears = (F.col("received") - F.col("month")).between(1, OLDEST_WORK)
+    pace = invoices.where(is_recent).groupBy("currency_id").agg(F.sum("amount").alias("amount"))
+    counted = work.where(is_recent & is_in_arrears).groupBy("currency_id").agg((-F.sum("amount")).alias("amount"))
     receipts = pace.withColumn("month", _each(0, months - 1)).union(counted.withColumn("month", F.lit(0)))
-    return _claims(receipts, F.col("amount") / RECENT, F.col("month"), F.lit(0))
+    return _claims(receipts, F.col("amount") / RECENT, start=F.col("month"))
 
 
 def _spread(claims: DataFrame, invoices: DataFrame, months: int) -> DataFrame:
@@ -134,26 +162,24 @@ def _spread(claims: DataFrame, invoices: DataFrame, months: int) -> DataFrame:
     For every past month, the invoices then open show which share of an age was paid how much later. Waits that
     have not fully passed are left out, and invoices that were voided or got stuck lower the shares.
     """
-    history = summarize(invoices, "currency_id", "received", "closed", "is_paid", cases=F.count("*"))
-    history = history.withColumn("then", _each(-LOOKBACK, -1)).withColumn("wait", _each(0, months - 1))
     then, later, closed = F.col("then"), F.col("then") + F.col("wait"), F.col("closed")
-    per_currency = summarize(
-        history.where((F.col("received") <= then) & (closed.isNull() | (closed >= then)) & (later < 0)),
-        "currency_id",
-        F.least(then - F.col("received"), F.lit(OLDEST_INVOICE)).alias("age"),
-        "wait",
-        paid=_cases_if(F.col("is_paid") & (closed == later)),
-        seen=F.sum("cases"),
+    per_currency = (
+        invoices.groupBy("currency_id", "received", "closed", "is_paid")
+        .count()
+        .withColumn("then", _each(-LOOKBACK, -1))
+        .withColumn("wait", _each(0, months - 1))
+        .where((F.col("received") <= then) & (closed.isNull() | (closed >= then)) & (later < 0))
+        .groupBy("currency_id", F.least(then - F.col("received"), F.lit(OLDEST_INVOICE)).alias("age"), "wait")
+        .agg(sum_if(F.col("is_paid") & (closed == later), "count").alias("paid"), F.sum("count").alias("seen"))
     )
-    overall = summarize(per_currency, "age", "wait", overall_share=ratio(F.sum("paid"), F.sum("seen")))
+    overall = per_currency.groupBy("age", "wait").agg(ratio(F.sum("paid"), F.sum("seen")).alias("overall_share"))
     share = (or_zero("paid") + DILUTION * F.col("overall_share")) / (or_zero("seen") + DILUTION)
-    rated = claims.join(overall, "age").join(per_currency, ["currency_id", "age", "wait"], "left")
-    return rated.withColumn("payment", F.col("amount") * share)
+    return (
+        claims.join(overall, "age")
+        .join(per_currency, ["currency_id", "age", "wait"], "left")
+        .withColumn("payment", F.col("amount") * share)
+    )
 
 
 def _each(first: int, last: int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
-
-
-def _cases_if(condition: Column) -> Column:
-    return or_zero(F.sum(F.when(condition, F.col("cases"))))

@@ -15,11 +15,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, all_that_apply, or_zero, pick, summarize
+from crewledger.functions.columns import all_filled, all_that_apply, or_zero
 from crewledger.functions.text import spelling_key, without_character
 from crewledger.networks.identities import personal_details
 from crewledger.operators.components import connected_components, star_links
 from crewledger.operators.joins import lookup_join
+from crewledger.operators.ranking import latest_per_key
 from crewledger.operators.sizing import shared
 from crewledger.sources.extract import Extract, Source, open_extract
 from crewledger.storage.scratch import materialize
@@ -39,10 +40,13 @@ def duplicate_person_linkage(spark: SparkSession, source: Source, threshold: flo
     """
     src = open_extract(spark, source)
     details = materialize(_shared_details(src))
-    combinations = lookup_join(details, _traits(src, details), "freelancer_id", "inner").where(
-        (F.col("kind") != F.col("trait_kind")) & (F.col("weight") + F.col("trait_weight") >= threshold)
+    # A detail so common that not even the same name would lift it to the threshold need not meet any trait.
+    combinations = (
+        details.where(F.col("weight") + SAME_NAME_WEIGHT >= threshold)
+        .transform(lookup_join, _traits(src, details), "freelancer_id", "inner")
+        .where((F.col("kind") != F.col("trait_kind")) & (F.col("weight") + F.col("trait_weight") >= threshold))
     )
-    links = materialize(star_links(combinations, ["kind", "value", "trait", "trait_weight"], "freelancer_id"))
+    links = materialize(star_links(combinations, ["trait", "value", "kind", "trait_weight"], "freelancer_id"))
     people = connected_components(links, "freelancer_id", "anchor").toDF("freelancer_id", "person_id", "registrations")
     return people.join(_evidence(links), "freelancer_id")
 
@@ -50,41 +54,46 @@ def duplicate_person_linkage(spark: SparkSession, source: Source, threshold: flo
 def _shared_details(src: Extract) -> DataFrame:
     """The details that have several holders, with their ``weight``."""
     details = shared(personal_details(src, DETAIL_WEIGHTS))
-    holders = summarize(details, "kind", "value", others=F.count("*") - 1).where(F.col("others") > 0)
     weights = F.create_map(*[F.lit(item) for entry in DETAIL_WEIGHTS.items() for item in entry])
-    weight = weights[F.col("kind")] - F.log2("others")
-    return pick(lookup_join(details, holders, ["kind", "value"], "inner"), *details.columns, weight=weight)
+    weighed = (
+        details.groupBy("value", "kind")
+        .count()
+        .where(F.col("count") > 1)
+        .select("value", "kind", (weights[F.col("kind")] - F.log2(F.col("count") - 1)).alias("weight"))
+    )
+    return lookup_join(details, weighed, ["value", "kind"], "inner")
 
 
 def _traits(src: Extract, details: DataFrame) -> DataFrame:
     """The traits of those who share any detail. A person has few: one name per source, and one main mailbox."""
     rarest_mailbox = F.max(F.when(F.col("kind") == "mailbox", F.struct("weight", "value")))["value"]
-    people = summarize(details, "freelancer_id", mailbox=rarest_mailbox)
-    names = _current_names(src).join(people, "freelancer_id").where(all_filled("name"))
+    people = details.groupBy("freelancer_id").agg(rarest_mailbox.alias("mailbox"))
+    # Sorting the two parts makes a name alike whichever of them was entered first.
+    parts = F.sort_array(F.array(spelling_key("first_name"), spelling_key("last_name")))
+    names = materialize(_current_names(src).join(people, "freelancer_id").select("freelancer_id", parts.alias("parts")))
+    names = names.withColumn("name", F.concat(F.col("parts")[0], F.lit(" "), F.col("parts")[1]))
     # Two spellings are near if dropping at most one letter from each makes them equal.
     variants = names.withColumn("dropped", F.explode(F.sequence(F.lit(0), F.length("name"))))
     traits = [
         _trait(names, "name", F.col("name"), SAME_NAME_WEIGHT),
         _trait(variants, "name", without_character("name", F.col("dropped")), SIMILAR_NAME_WEIGHT),
-        _trait(people.where(all_filled("mailbox")), "mailbox", F.col("mailbox"), MAIN_MAILBOX_WEIGHT),
+        _trait(people, "mailbox", F.col("mailbox"), MAIN_MAILBOX_WEIGHT),
     ]
     return reduce(DataFrame.union, traits).distinct()
 
 
 def _trait(rows: DataFrame, kind: str, text: Column, weight: float) -> DataFrame:
-    return pick(rows, "freelancer_id", trait_kind=F.lit(kind), trait=F.xxhash64(text), trait_weight=F.lit(weight))
+    return rows.where(text.isNotNull()).select(
+        "freelancer_id", text.alias("trait"), F.lit(kind).alias("trait_kind"), F.lit(weight).alias("trait_weight")
+    )
 
 
 def _current_names(src: Extract) -> DataFrame:
-    """Each person's latest name in the warehouse and their name in HR, alike whichever part was entered first."""
-    first, last = spelling_key("first_name"), spelling_key("last_name")
-    name = F.when(first <= last, F.concat(first, F.lit(" "), last)).otherwise(F.concat(last, F.lit(" "), first))
-    is_whole = all_filled("first_name", "last_name")
-    chosen = [
-        summarize(rows.where(is_whole), "freelancer_id", chosen=F.max(F.struct(*order, "first_name", "last_name")))
-        for rows, order in ((src["worker_profiles"], ["system_key"]), (src["hr_workers"], []))
-    ]
-    return reduce(DataFrame.union, [pick(rows.select("*", "chosen.*"), "freelancer_id", name=name) for rows in chosen])
+    """Each person's latest whole name in the warehouse, and their whole name in HR."""
+    name = ["first_name", "last_name"]
+    in_warehouse = latest_per_key(src["worker_profiles"].where(all_filled(*name)), "freelancer_id", "system_key")
+    in_hr = latest_per_key(src["hr_workers"].where(all_filled(*name)), "freelancer_id", name)
+    return in_warehouse.select("freelancer_id", *name).union(in_hr.select("freelancer_id", *name))
 
 
 def _evidence(links: DataFrame) -> DataFrame:
@@ -96,9 +105,7 @@ def _evidence(links: DataFrame) -> DataFrame:
         as_detail = F.when(F.col("kind") == kind, F.col("weight"))
         return F.max(F.coalesce(as_detail, F.when(F.col("trait_kind") == kind, F.col("trait_weight"))))
 
-    return pick(
-        summarize(ends, "freelancer_id", **{kind: weight_of(kind) for kind in kinds}),
-        "freelancer_id",
-        evidence=all_that_apply({kind: all_filled(kind) for kind in kinds}),
-        score=sum(or_zero(kind) for kind in kinds),
+    return ends.groupBy("freelancer_id").agg(
+        all_that_apply({kind: weight_of(kind).isNotNull() for kind in kinds}).alias("evidence"),
+        sum(or_zero(weight_of(kind)) for kind in kinds).alias("score"),
     )

@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, or_zero, pick, ratio, summarize
+from crewledger.functions.columns import or_zero, ratio
 from crewledger.models.receipts import DEFAULT_CUTOFF, ReceiptModel, past_and_new_receipts
 from crewledger.operators.ordered import describe_values, ordered_groups, running_sum
 from crewledger.sources.extract import Source, open_extract
@@ -38,30 +38,24 @@ def invoice_rejection_risk(
     model = ReceiptModel(store, REJECTION_MODEL, LogisticRegressionModel)
     model.train(past, LogisticRegression(regParam=1e-3, tol=1e-5), "rejected")
     risk = vector_to_array(F.col("probability"))[1]
-    store.replace(REJECTION_RISKS, pick(model.apply(new), "invoice_id", risk=risk, rejected="rejected"))
+    store.replace(REJECTION_RISKS, model.apply(new).select("invoice_id", risk.alias("risk"), "rejected"))
     return _publish(store, REJECTION_RISKS, risk_quality(store.read(REJECTION_RISKS)))
 
 
 def risk_quality(scores: DataFrame) -> DataFrame:
     """One row with the calibration of the risks, and the area under their ROC curve to a resolution of 0.0001."""
     rejected = F.col("rejected") == 1
-    levels = summarize(
-        scores.withColumns({"all": F.lit(True), "level": F.round("risk", 4)}),
-        "all",
-        "level",
-        risks=F.sum("risk"),
-        rejections=F.count_if(rejected),
-        others=F.count_if(~rejected),
+    levels = scores.groupBy(F.lit(True).alias("all"), F.round("risk", 4).alias("level")).agg(
+        F.sum("risk").alias("risks"), F.count_if(rejected).alias("rejections"), F.count_if(~rejected).alias("others")
     )
     ranked = ordered_groups(levels, "all", "level").scan(others_so_far=running_sum("others")).rows()
     well_ordered_pairs = F.sum(F.col("rejections") * (F.col("others_so_far") - F.col("others") / 2))
     invoices = or_zero(F.sum("rejections") + F.sum("others"))
-    return summarize(
-        ranked,
-        invoices=invoices,
-        mean_risk=ratio(F.sum("risks"), invoices),
-        rejected_share=ratio(F.sum("rejections"), invoices),
-        area_under_roc=ratio(well_ordered_pairs, F.sum("rejections").cast("double") * F.sum("others")),
+    return ranked.agg(
+        invoices.alias("invoices"),
+        ratio(F.sum("risks"), invoices).alias("mean_risk"),
+        ratio(F.sum("rejections"), invoices).alias("rejected_share"),
+        ratio(well_ordered_pairs, F.sum("rejections").cast("double") * F.sum("others")).alias("area_under_roc"),
     )
 
 
@@ -78,17 +72,19 @@ def payment_time_prediction(
     model = ReceiptModel(store, PAYMENT_TIME_MODEL, LinearRegressionModel)
     model.train(past, LinearRegression(regParam=1e-3, solver="normal"), "delay")
     days = F.greatest(F.col("term") + F.col("prediction"), F.lit(0.0))
-    store.replace(PAYMENT_TIMES, pick(model.apply(new), "invoice_id", predicted_days=days, actual_days="actual_days"))
+    store.replace(PAYMENT_TIMES, model.apply(new).select("invoice_id", days.alias("predicted_days"), "actual_days"))
+    return _publish(store, PAYMENT_TIMES, prediction_quality(store.read(PAYMENT_TIMES), past))
 
+
+def prediction_quality(predictions: DataFrame, past: DataFrame) -> DataFrame:
+    """One row with the mean absolute error over the paid invoices, and that of always predicting the past median."""
     past_days = describe_values(past.withColumn("all", F.lit(True)), "all", "actual_days")
-    baseline = F.lit(past_days.agg(F.max("median")).first()[0]).cast("double")
-    quality = summarize(
-        store.read(PAYMENT_TIMES).where(all_filled("actual_days")),
-        paid_invoices=F.count("*"),
-        mean_error=F.avg(F.abs(F.col("predicted_days") - F.col("actual_days"))),
-        baseline_error=F.avg(F.abs(baseline - F.col("actual_days"))),
+    past_median = F.lit(past_days.agg(F.max("median")).first()[0]).cast("double")
+    return predictions.agg(
+        F.count("actual_days").alias("paid_invoices"),
+        F.avg(F.abs(F.col("predicted_days") - F.col("actual_days"))).alias("mean_error"),
+        F.avg(F.abs(past_median - F.col("actual_days"))).alias("baseline_error"),
     )
-    return _publish(store, PAYMENT_TIMES, quality)
 
 
 def _publish(store: Store, name: str, quality: DataFrame) -> DataFrame:

@@ -16,11 +16,12 @@ from pyspark.ml.util import MLReadable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, clamp, flag, or_zero, pick, summarize
+from crewledger.functions.columns import all_filled, clamp, flag, or_zero
 from crewledger.functions.dates import days_between, moment
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.skew import HotKeys
 from crewledger.plans.invoices import VERSION_ORDER
+from crewledger.session import side_by_side
 from crewledger.sources.extract import Extract
 from crewledger.storage.scratch import materialize
 from crewledger.storage.store import Store
@@ -42,29 +43,31 @@ def past_and_new_receipts(src: Extract, cutoff: str | date) -> tuple[DataFrame,
     """
     is_known, is_rejection = F.col("valid_from") < moment(cutoff), all_filled("rejection_reason")
     on_receipt = ("supplier_id", "currency_id", "total_amount_excl_tax", "received_date", "due_date")
-    invoices = summarize(
-        src["erp_invoices"].where(all_filled("invoice_id")),
-        "invoice_id",
-        first=F.min(F.when(all_filled("valid_from"), F.struct(*VERSION_ORDER, *on_receipt))),
-        rejected=F.max(flag(is_rejection)),
-        rejected_by_cutoff=F.max(flag(is_known & is_rejection)),
-        paid=F.min("payment_date"),
-        paid_by_cutoff=F.min(F.when(is_known, F.col("payment_date"))),
-    )
 
     def outcome(name: str) -> Column:
         return F.when(is_known, F.col(f"{name}_by_cutoff")).otherwise(F.col(name))
 
     receipts = materialize(
-        pick(
-            invoices.where(all_filled("first")).select("*", "first.*"),
+        src["erp_invoices"]
+        .where(F.col("invoice_id").isNotNull())
+        .groupBy("invoice_id")
+        .agg(
+            F.min(F.when(F.col("valid_from").isNotNull(), F.struct(*VERSION_ORDER, *on_receipt))).alias("first"),
+            F.max(flag(is_rejection)).alias("rejected"),
+            F.max(flag(is_known & is_rejection)).alias("rejected_by_cutoff"),
+            F.min("payment_date").alias("paid"),
+            F.min(F.when(is_known, F.col("payment_date"))).alias("paid_by_cutoff"),
+        )
+        .where(F.col("first").isNotNull())
+        .select("*", "first.*")
+        .select(
             "invoice_id",
             *TRACKED,
-            is_past=is_known,
-            log_amount=F.log(F.abs("total_amount_excl_tax").cast("double")),
-            term=days_between("received_date", "due_date"),
-            rejected=outcome("rejected"),
-            actual_days=days_between("received_date", outcome("paid")),
+            is_known.alias("is_past"),
+            F.log(F.abs("total_amount_excl_tax").cast("double")).alias("log_amount"),
+            days_between("received_date", "due_date").alias("term"),
+            outcome("rejected").alias("rejected"),
+            days_between("received_date", outcome("paid")).alias("actual_days"),
         )
     )
     return receipts.where("is_past"), receipts.where(~F.col("is_past"))
@@ -86,16 +89,14 @@ class ReceiptModel:
         """Learn ``label``, which is ``rejected`` or ``delay``, from past receipts, and save all that was learnt."""
         folder = f"{self.name}/{uuid4().hex}"
         self.store.notes[self.name] = {"folder": folder, "norms": _norms(past)}
-        for key in TRACKED:
-            sums = {f"{key}_{part}": F.sum(value) for part, value in self._contributions().items()}
-            level = {f"{key}_log_amount": F.avg("log_amount")}
-            self.store.replace(f"{self.name}_by_{key}", summarize(self._with_delay(past), key, **sums, **level))
+        side_by_side(self.store.spark, lambda key: self._save_track_records(past, key), TRACKED)
         rows, features = self._features(past, in_own_record=True)
-        examples = pick(rows.where(all_filled(label)), label=F.col(label).cast("double"), features=F.array(*features))
+        # MLlib plans its input anew for each pass that is not cached, which would repeat the joins.
+        examples = materialize(rows.where(F.col(label).isNotNull()).select(label, F.array(*features).alias("features")))
         # Two average invoices, one with each label, keep the fit defined when the history is empty or one-sided.
-        prior = pick(past.sparkSession.range(2, numPartitions=1), label="id", features=F.lit([0.0] * len(features)))
-        fitted = estimator.fit(examples.union(prior).withColumn("features", array_to_vector("features")))
-        fitted.save(f"{self.store.root}/{folder}")
+        prior = self.store.spark.range(2, numPartitions=1).withColumn("features", F.lit([0.0] * len(features)))
+        training = examples.union(prior).select(F.col(label).cast("double"), array_to_vector("features"))
+        estimator.fit(training.toDF("label", "features")).save(f"{self.store.root}/{folder}")
 
     def apply(self, receipts: DataFrame) -> DataFrame:
         """Load the saved model and add its output to receipts that it has not learnt from."""
@@ -103,6 +104,11 @@ class ReceiptModel:
         rows, features = self._features(receipts, in_own_record=False)
         return fitted.transform(rows.withColumn("features", array_to_vector(F.array(*features))))
 
+    def _save_track_records(self, past: DataFrame, key: str) -> None:
+        sums = [F.sum(value).alias(f"{key}_{part}") for part, value in self._contributions().items()]
+        records = self._with_delay(past).groupBy(key).agg(*sums, F.avg("log_amount").alias(f"{key}_log_amount"))
+        self.store.replace(f"{self.name}_by_{key}", records)
+
     def _with_delay(self, receipts: DataFrame) -> DataFrame:
         """Fill in a missing ``term``, and add the ``delay`` of the payment beyond it, with outliers pulled in."""
         rows = receipts.withColumn("term", F.coalesce("term", F.lit(self.norms["term"])))
@@ -141,13 +147,13 @@ class ReceiptModel:
 
 def _norms(past: DataFrame) -> dict[str, float]:
     """The share of rejections, the usual term and delay, and Tukey's fences around the delays."""
-    low, middle, high = (F.col("quartiles")[i] for i in range(3))
-    overall = summarize(
-        past,
-        rejected=F.avg("rejected"),
-        term=F.percentile_approx("term", 0.5),
-        quartiles=F.percentile_approx(F.col("actual_days") - F.col("term"), [0.25, 0.5, 0.75]),
-    )
-    fence = 1.5 * (high - low)
-    norms = pick(overall, "rejected", "term", delay=middle, least_delay=low - fence, most_delay=high + fence).first()
+    quartiles = F.percentile_approx(F.col("actual_days") - F.col("term"), [0.25, 0.5, 0.75])
+    low, middle, high = (quartiles[i] for i in range(3))
+    norms = past.agg(
+        F.avg("rejected").alias("rejected"),
+        F.percentile_approx("term", 0.5).alias("term"),
+        middle.alias("delay"),
+        (low - 1.5 * (high - low)).alias("least_delay"),
+        (high + 1.5 * (high - low)).alias("most_delay"),
+    ).first()
     return {name: float(value or 0) for name, value in norms.asDict().items()}

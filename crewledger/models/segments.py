@@ -9,7 +9,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, pick, summarize
 from crewledger.operators.joins import lookup_join
 from crewledger.plans.portal import in_log
 from crewledger.sources.extract import Source, open_extract
@@ -27,16 +26,24 @@ def freelancer_segments(spark: SparkSession, source: Source, segments: int = 5)
     The counts are compared on a logarithmic scale. Very many people share the same four counts, so k-means runs
     on the distinct points, weighted by their people, and its iterations cost next to nothing at any size.
     """
-    log = open_extract(spark, source)["portal_log"].where(all_filled("freelancer_id"))
-    # The other logs only tell that a freelancer exists, so their rows collapse before the shuffle.
-    counted = {name: F.when(F.col("log_name").isin(USAGE_LOGS), F.col(name)) for name in ("log_name", "log_id")}
-    entries = pick(log, "freelancer_id", **counted).distinct()
-    usage = materialize(summarize(entries, "freelancer_id", **{name: F.count_if(in_log(name)) for name in USAGE_LOGS}))
-    points = _cluster(summarize(usage, *USAGE_LOGS, people=F.count("*")), segments)
-    means = {f"centre_{name}": F.sum(F.log1p(name) * F.col("people")) / F.sum("people") for name in USAGE_LOGS}
-    centred = lookup_join(points, summarize(points, "segment", **means), "segment")
+    is_counted = F.col("log_name").isin(USAGE_LOGS)
+    usage = materialize(
+        open_extract(spark, source)["portal_log"]
+        .where(F.col("freelancer_id").isNotNull())
+        # The other logs only tell that a freelancer exists, so their rows collapse before the shuffle.
+        .select("freelancer_id", *[F.when(is_counted, F.col(name)).alias(name) for name in ("log_name", "log_id")])
+        .distinct()
+        .groupBy("freelancer_id")
+        .agg(*[F.count_if(in_log(name)).alias(name) for name in USAGE_LOGS])
+    )
+    points = _cluster(usage.groupBy(*USAGE_LOGS).agg(F.count("*").alias("people")), segments)
+    centres = points.groupBy("segment").agg(
+        *[(F.sum(F.log1p(name) * F.col("people")) / F.sum("people")).alias(f"centre_{name}") for name in USAGE_LOGS]
+    )
     distance = F.sqrt(sum((F.log1p(name) - F.col(f"centre_{name}")) ** 2 for name in USAGE_LOGS))
-    return pick(lookup_join(usage, centred, USAGE_LOGS), *usage.columns, "segment", distance=distance)
+    # There is one centre per segment, whatever the size of the data.
+    placed = points.join(F.broadcast(centres), "segment").select(*USAGE_LOGS, "segment", distance.alias("distance"))
+    return lookup_join(usage, placed, USAGE_LOGS).select(*usage.columns, "segment", "distance")
 
 
 def _cluster(points: DataFrame, segments: int) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, first_that_applies, named, or_zero, pick, summarize
+from crewledger.functions.columns import or_zero
 from crewledger.operators.hierarchy import climb_to_roots, find_loops, subtree_totals
 from crewledger.operators.joins import lookup_join, with_match_flag
+from crewledger.operators.sizing import shared
 from crewledger.plans.invoices import invoices_sent
 from crewledger.sources.extract import Extract, Source, open_extract
 from crewledger.storage.scratch import materialize
@@ -15,8 +16,12 @@ from crewledger.storage.scratch import materialize
 
 def approvers(src: Extract) -> DataFrame:
     """Each person as ``node``, with their approver as ``parent``: the smallest, if HR's rows name several."""
-    workers = src["hr_workers"].where(all_filled("freelancer_id"))
-    return summarize(workers, *named(node="freelancer_id"), parent=F.min("approver_id"))
+    return (
+        src["hr_workers"]
+        .where(F.col("freelancer_id").isNotNull())
+        .groupBy(F.col("freelancer_id").alias("node"))
+        .agg(F.min("approver_id").alias("parent"))
+    )
 
 
 def approver_chains(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,27 +32,28 @@ def approver_chains(spark: SparkSession, source: Source) -> DataFrame:
     """
     src = open_extract(spark, source)
     people = materialize(approvers(src))
-    hot = src.hot_keys("hr_workers", "approver_id")
-    marked = with_match_flag(people, pick(people, parent="node"), "parent", "parent_is_known", hot)
-    endings = {
-        "in_loop": all_filled("loop_id"),
-        "top": F.col("parent").isNull(),
-        "unknown_approver": ~F.col("parent_is_known"),
-    }
-    ending = first_that_applies(endings)
-    forest = pick(
-        marked.join(find_loops(people), "node", "left"),
-        "node",
-        parent=F.when(ending.isNull(), F.col("parent")),
-        root=F.when(ending.isNotNull(), F.struct(*named(ending=ending, end_id=F.coalesce("loop_id", "node")))),
+    known = people.select(F.col("node").alias("parent"))
+    ending = (
+        F.when(F.col("loop_id").isNotNull(), "in_loop")
+        .when(F.col("parent").isNull(), "top")
+        .when(~F.col("parent_is_known"), "unknown_approver")
+    )
+    end_of_chain = F.struct(ending.alias("ending"), F.coalesce("loop_id", "node").alias("end_id"))
+    forest = materialize(
+        with_match_flag(people, known, "parent", "parent_is_known")
+        .join(find_loops(people), "node", "left")
+        .select(
+            "node",
+            F.when(ending.isNull(), F.col("parent")).alias("parent"),
+            F.when(ending.isNotNull(), end_of_chain).alias("root"),
+        )
     )
     is_below_loop = (F.col("root.ending") == "in_loop") & (F.col("depth") > 0)
-    return pick(
-        climb_to_roots(materialize(forest)),
-        freelancer_id="node",
-        ending=F.when(is_below_loop, "below_loop").otherwise(F.col("root.ending")),
-        end_id="root.end_id",
-        depth="depth",
+    return climb_to_roots(forest).select(
+        F.col("node").alias("freelancer_id"),
+        F.when(is_below_loop, "below_loop").otherwise(F.col("root.ending")).alias("ending"),
+        "root.end_id",
+        "depth",
     )
 
 
@@ -59,20 +65,28 @@ def approver_team_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """
     src = open_extract(spark, source)
     sent = invoices_sent(src).withColumnRenamed("freelancer_id", "node")
-    people = approvers(src).join(sent, "node", "left")
-    people = materialize(pick(people, "node", parent=F.nullif("parent", "node"), own=or_zero("invoices_sent")))
+    people = shared(
+        approvers(src)
+        .join(sent, "node", "left")
+        .select("node", F.nullif("parent", "node").alias("parent"), or_zero("invoices_sent").alias("own_invoices"))
+    )
+    reports = people.groupBy(F.col("parent").alias("node")).agg(
+        F.count("*").alias("direct_reports"), F.sum("own_invoices").alias("direct_invoices")
+    )
     # Only approvers enter the iteration, each standing for their direct reports.
-    reports = summarize(people, *named(node="parent"), direct_reports=F.count("*"), invoices=F.sum("own"))
     heads = materialize(people.join(reports, "node"))
     heads = heads.join(find_loops(heads), "node", "left")
-    cut_at_loops = F.when(F.col("loop_id").isNull(), F.col("parent"))
-    forest = pick(heads, "node", "invoices", parent=cut_at_loops, size="direct_reports")
-    teams = heads.drop("invoices").join(subtree_totals(forest, ["size", "invoices"]), "node")
-    loops = summarize(teams, "loop_id", loop_size=F.sum("size"), loop_invoices=F.sum("invoices"))
-    return pick(
-        lookup_join(teams, loops, "loop_id"),
-        approver_id="node",
-        direct_reports="direct_reports",
-        team_size=F.coalesce(F.col("loop_size") - 1, "size"),
-        team_invoices=F.coalesce(F.col("loop_invoices") - F.col("own"), "invoices"),
+    cut_at_loops = heads.select(
+        "node",
+        F.when(F.col("loop_id").isNull(), F.col("parent")).alias("parent"),
+        F.col("direct_reports").alias("size"),
+        F.col("direct_invoices").alias("invoices"),
+    )
+    teams = heads.join(subtree_totals(cut_at_loops, ["size", "invoices"]), "node")
+    loops = teams.groupBy("loop_id").agg(F.sum("size").alias("loop_size"), F.sum("invoices").alias("loop_invoices"))
+    return lookup_join(teams, loops, "loop_id").select(
+        F.col("node").alias("approver_id"),
+        "direct_reports",
+        F.coalesce(F.col("loop_size") - 1, "size").alias("team_size"),
+        F.coalesce(F.col("loop_invoices") - F.col("own_invoices"), "invoices").alias("team_invoices"),
     )

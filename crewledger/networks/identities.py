@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, pick
+from crewledger.functions.columns import all_filled
 from crewledger.functions.text import alphanumeric_key, folded, null_if_empty, spelling_key
 from crewledger.operators.components import connected_components, star_links
 from crewledger.operators.joins import fanout_join
@@ -27,30 +27,31 @@ def linked_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     identities; ``duplicate_person_linkage`` picks out the first kind.
     """
     details = personal_details(open_extract(spark, source), IDENTIFYING_DETAILS)
-    links = star_links(details, ["kind", "value"], "freelancer_id")
+    links = star_links(details, ["value", "kind"], "freelancer_id")
     return connected_components(links, "freelancer_id", "anchor").withColumnRenamed("node", "freelancer_id")
 
 
 def personal_details(src: Extract, kinds: Iterable[str]) -> DataFrame:
     """Each freelancer's distinct details of the given kinds, as a ``kind`` and a ``value`` in normal form."""
-    parts = [pick(_DETAILS[kind](src), "freelancer_id", "value", kind=F.lit(kind)) for kind in kinds]
+    parts = [_DETAILS[kind](src).select("freelancer_id", "value", F.lit(kind).alias("kind")) for kind in kinds]
     return reduce(DataFrame.union, parts).where(all_filled("freelancer_id", "value")).distinct()
 
 
 def _bank_accounts(src: Extract) -> DataFrame:
-    accounts = pick(src["bank_details"], "bank_information_id", value=alphanumeric_key("iban"))
+    accounts = src["bank_details"].select("bank_information_id", alphanumeric_key("iban").alias("value"))
     return held_by_freelancers(src, src["record_links"], accounts, "bank_information_id")
 
 
 def _addresses(src: Extract) -> DataFrame:
     place = F.concat(spelling_key("street_line"), F.lit(" "), spelling_key("zip_code"))
-    addresses = pick(src["addresses"], "address_id", value=place)
+    addresses = src["addresses"].select("address_id", place.alias("value"))
     return held_by_freelancers(src, src["record_links"], addresses, "address_id")
 
 
 def _mailboxes(src: Extract) -> DataFrame:
     workers = src["hr_workers"].select("freelancer_id", "internal_profile_id").distinct()
-    mailboxes = pick(src["applicants"], "internal_profile_id", value=null_if_empty(folded("personal_email"))).distinct()
+    mailbox = null_if_empty(folded("personal_email"))
+    mailboxes = src["applicants"].select("internal_profile_id", mailbox.alias("value")).distinct()
     return fanout_join(workers, mailboxes, "internal_profile_id", "inner")
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import Keys, all_filled, key_list, pick
+from crewledger.functions.columns import Keys, all_filled, key_list
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.sizing import shared
+from crewledger.operators.skew import HotKeys
 from crewledger.storage.scratch import materialize, materialize_measured
 
 
@@ -18,45 +19,58 @@ def star_links(memberships: DataFrame, keys: Keys, node: str) -> DataFrame:
     """
     keys = key_list(keys)
     members = shared(memberships.where(all_filled(node, *keys)))
-    anchors = members.groupBy(*keys).agg(F.min(node).alias("anchor"), F.max(node).alias("_last"))
-    anchors = anchors.where(F.col("anchor") < F.col("_last")).drop("_last")
-    linked = lookup_join(members, anchors, keys, "inner")
-    return linked.where(F.col(node) != F.col("anchor"))
+    anchors = (
+        members.groupBy(*keys)
+        .agg(F.min(node).alias("anchor"), F.max(node).alias("_last"))
+        .where(F.col("anchor") < F.col("_last"))
+        .drop("_last")
+    )
+    return lookup_join(members, anchors, keys, "inner").where(F.col(node) != F.col("anchor"))
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """Each ``node`` that is linked to another, with the smallest node of its group and the group's size.
+    """Each ``node`` that is linked to another, with its group's smallest node as ``group_id``, and ``group_size``.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). They never add edges, need only a minimum per node, and turn even a long chain into a star in
     a logarithmic number of steps.
     """
-    pairs = links.where(F.col(left) != F.col(right))
-    edges = materialize(pick(pairs, high=F.greatest(left, right), low=F.least(left, right)).distinct())
+    edges = materialize(
+        links.where(F.col(left) != F.col(right))
+        .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+        .distinct()
+    )
     while True:
-        edges, step = materialize_measured(_small_star(_large_star(edges)), moved=F.count_if("moved"))
+        # The large-star step leaves the ``high`` ends as they are, so the stored edges show which are heavy.
+        rewired = _small_star(_large_star(edges), HotKeys(edges, "high"))
+        edges, step = materialize_measured(rewired, moved=F.count_if("moved"))
         if step["moved"] == 0:
             break
-    sizes = edges.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
-    members = lookup_join(edges, sizes, "low", "inner")
-    return pick(members, node="high", group_id="low", group_size="group_size").union(
-        pick(sizes, node="low", group_id="low", group_size="group_size")
-    )
+    members = edges.select(F.col("high").alias("node"), F.col("low").alias("group_id"))
+    groups = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    centres = groups.select(F.col("group_id").alias("node"), "group_id", "group_size")
+    return centres.unionByName(lookup_join(members, groups, "group_id", "inner"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Reconnect the greater neighbours of each node to its smallest neighbour."""
-    smallest = pick(edges.groupBy("high").agg(F.min("low").alias("smallest")), "smallest", low="high")
-    joined = lookup_join(edges, smallest, "low")
-    return pick(joined, "high", low=F.coalesce("smallest", "low"), moved=F.col("smallest").isNotNull())
+    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", "low")
+    return lookup_join(edges, smallest, "low").select(
+        "high", F.coalesce("smallest", "low").alias("low"), F.col("smallest").isNotNull().alias("moved")
+    )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """Reconnect each node and its lesser neighbours to the smallest of them."""
-    edges = shared(edges)
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    joined = lookup_join(edges, smallest, "high", "inner")
     stays = F.col("low") == F.col("smallest")
-    high = F.when(stays, F.col("high")).otherwise(F.col("low"))
-    rewired = pick(joined, high=high, low="smallest", moved=F.col("moved") | ~stays)
-    return rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    return (
+        lookup_join(edges, smallest, "high", "inner", hot)
+        .select(
+            F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
+            F.col("smallest").alias("low"),
+            (F.col("moved") | ~stays).alias("moved"),
+        )
+        .groupBy("high", "low")
+        .agg(F.bool_or("moved").alias("moved"))
+    )

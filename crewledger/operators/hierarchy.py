@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, or_zero, pick
+from crewledger.functions.columns import flag, or_zero
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.skew import HotKeys
 from crewledger.storage.scratch import materialize_measured
@@ -23,17 +23,14 @@ def find_loops(edges: DataFrame) -> DataFrame:
 
     Each step drops the nodes that nobody points to and those whose chain has ended, until only loops remain.
     """
-    paths = pick(edges.where(all_filled("parent")), "node", ahead="parent", loop_id="node")
+    paths = edges.where(F.col("parent").isNotNull()).select("node", "parent", F.col("node").alias("loop_id"))
     remaining = None
     while True:
-        reached = paths.join(pick(paths, node="ahead").distinct(), "node", "left_semi")
-        onward = pick(paths, ahead="node", next_ahead="ahead", next_id="loop_id")
-        doubled = pick(
-            lookup_join(reached, onward, "ahead", "inner", HotKeys(paths, "ahead")),
+        doubled = lookup_join(_parents(paths), _as_parents(paths), "parent", "inner", HotKeys(paths, "parent")).select(
             "node",
-            ahead="next_ahead",
-            loop_id=F.least("loop_id", "next_id"),
-            unsettled=F.col("loop_id") != F.col("next_id"),
+            F.col("parents_parent").alias("parent"),
+            F.least("loop_id", "parents_loop_id").alias("loop_id"),
+            (F.col("loop_id") != F.col("parents_loop_id")).alias("unsettled"),
         )
         paths, step = materialize_measured(doubled, nodes=F.count("node"), unsettled=F.count_if("unsettled"))
         if step["nodes"] in (0, remaining) and step["unsettled"] == 0:
@@ -47,27 +44,14 @@ def climb_to_roots(forest: DataFrame) -> DataFrame:
     ``forest`` has no loops and holds every parent as a node. Roots have a null parent and a non-null ``root``,
     and all other nodes the reverse. Only parents take part in the doubling; leaves are attached at the end.
     """
-    parents = forest.join(pick(forest, node="parent").distinct(), "node", "left_semi")
-    state = pick(parents, "node", "parent", "root", depth=F.col("parent").isNotNull().cast("int"))
+    everyone = forest.select("node", "parent", "root", flag(F.col("parent").isNotNull()).alias("depth"))
+    state = _parents(everyone)
     while True:
         state, step = materialize_measured(_step_up(state, state), climbing=F.count("parent"))
         if step["climbing"] == 0:
-            everyone = forest.withColumn("depth", F.col("parent").isNotNull().cast("int"))
             return _step_up(everyone, state).drop("parent")
 
 
-def _step_up(nodes: DataFrame, known: DataFrame) -> DataFrame:
-    """Move each node's pointer on to where its target points."""
-    above = pick(known, parent="node", next_parent="parent", next_root="root", next_depth="depth")
-    return pick(
-        lookup_join(nodes, above, "parent"),
-        "node",
-        parent="next_parent",
-        root=F.coalesce("root", "next_root"),
-        depth=F.col("depth") + or_zero("next_depth"),
-    )
-
-
 def subtree_totals(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Replace each node's ``weights`` by their sums over the node and everything below it.
 
@@ -76,12 +60,37 @@ def subtree_totals(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
     """
     state = forest.select("node", "parent", *weights)
     while True:
-        handed_up = state.where(all_filled("parent")).groupBy(F.col("parent").alias("node"))
-        below = handed_up.agg(*[F.sum(weight).alias(f"below_{weight}") for weight in weights])
-        onward = pick(state, parent="node", next_parent="parent")
-        joined = lookup_join(state.join(below, "node", "left"), onward, "parent", hot=HotKeys(state, "parent"))
-        totals = {weight: F.col(weight) + or_zero(f"below_{weight}") for weight in weights}
-        doubled = pick(joined, "node", parent="next_parent", **totals)
+        handed_up = (
+            state.where(F.col("parent").isNotNull())
+            .groupBy(F.col("parent").alias("node"))
+            .agg(*[F.sum(weight).alias(f"below_{weight}") for weight in weights])
+        )
+        totals = [(F.col(weight) + or_zero(f"below_{weight}")).alias(weight) for weight in weights]
+        doubled = (
+            state.join(handed_up, "node", "left")
+            .transform(lookup_join, _as_parents(state), "parent", hot=HotKeys(state, "parent"))
+            .select("node", F.col("parents_parent").alias("parent"), *totals)
+        )
         state, step = materialize_measured(doubled, climbing=F.count("parent"))
         if step["climbing"] == 0:
             return state.drop("parent")
+
+
+def _step_up(nodes: DataFrame, known: DataFrame) -> DataFrame:
+    """Move each node's pointer on to where its target points."""
+    return lookup_join(nodes, _as_parents(known), "parent").select(
+        "node",
+        F.col("parents_parent").alias("parent"),
+        F.coalesce("root", "parents_root").alias("root"),
+        (F.col("depth") + or_zero("parents_depth")).alias("depth"),
+    )
+
+
+def _parents(nodes: DataFrame) -> DataFrame:
+    """The nodes that some node points to."""
+    return nodes.join(nodes.select(F.col("parent").alias("node")).distinct(), "node", "left_semi")
+
+
+def _as_parents(nodes: DataFrame) -> DataFrame:
+    """The nodes as their children see them: as ``parent``, and with ``parents_`` before every other column."""
+    return nodes.toDF(*["parent" if column == "node" else f"parents_{column}" for column in nodes.columns])

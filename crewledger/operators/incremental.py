@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import Keys, key_list
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.sizing import is_large
-from crewledger.storage.scratch import materialize
+from crewledger.storage.scratch import materialize, materialize_measured
 from crewledger.storage.store import Store
 
 
 def rows_matching(table: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
-    """The rows of ``table`` that share their keys with a row of ``batch``.
+    """The rows of ``table`` that share their keys with a row of ``batch``. A large table is read just once for them.
 
-    For a large table the batch's keys are written first, so that Spark knows their size and can broadcast them.
-    Their range in the first key column reaches the scan and skips most files, as ids and days grow over time.
+    The batch's keys are written first, so that Spark knows their size and can broadcast them. Their range in the
+    first key column reaches the scan and skips most files, as ids and days grow over time.
     """
     keys = key_list(keys)
     wanted = batch.select(*keys).distinct()
-    if is_large(table):
-        wanted = materialize(wanted)
-        least, greatest = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
-        table = table.where(F.col(keys[0]).between(least, greatest))
-    return lookup_join(table, wanted, keys, "left_semi").select(*table.columns)
+    if not is_large(table):
+        return table.join(wanted, keys, "left_semi").select(*table.columns)
+    wanted, span = materialize_measured(wanted, least=F.min(keys[0]), greatest=F.max(keys[0]))
+    nearby = table.where(F.col(keys[0]).between(span["least"], span["greatest"]))
+    return materialize(lookup_join(nearby, wanted, keys, "left_semi").select(*table.columns))
 
 
 def stored_matches(store: Store, name: str, batch: DataFrame, keys: Keys) -> DataFrame:
@@ -34,11 +34,12 @@ def stored_matches(store: Store, name: str, batch: DataFrame, keys: Keys) -> Dat
 
 
 def append_unseen(store: Store, name: str, batch: DataFrame, keys: Keys, partition_by: Keys = ()) -> DataFrame:
-    """Append the rows whose keys the table does not hold yet, and return them. Repeating it adds nothing."""
+    """Append the rows whose keys the table does not hold yet, and return them. Repeating it adds nothing.
+
+    ``batch`` has one row per key.
+    """
     keys = key_list(keys)
-    seen = stored_matches(store, name, batch.select(*keys), keys)
-    unseen = batch.join(seen, keys, "left_anti").select(*batch.columns)
-    if partition_by:
-        # A rebalance gathers small partitions into few files and splits the ones that are too large for a task.
-        unseen = unseen.hint("rebalance", *key_list(partition_by))
-    return store.append(name, unseen, partition_by)
+    seen = store.read_or_empty(name, batch.select(*keys))
+    if is_large(seen):
+        seen = rows_matching(seen, batch, keys)
+    return store.append(name, batch.join(seen, keys, "left_anti").select(*batch.columns), partition_by)

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import Keys, all_of, key_list, or_zero, summarize
+from crewledger.functions.columns import Keys, all_of, key_list, or_zero
 from crewledger.operators.sizing import shared, shuffle_partitions
 from crewledger.operators.skew import HotKeys
 from crewledger.storage.scratch import materialize
@@ -151,9 +151,10 @@ def ordered_groups(rows: DataFrame, keys: Keys, order: Keys, hot: HotKeys | None
     if not hot:
         return OrderedGroups(keys, order, rows)
     heavy, ordinary = hot.split(rows, keys)
+    slices = shuffle_partitions(rows)
     # Range borders come from a sample. Writing the slices pins them for every later reader and retry.
-    sliced = heavy.repartitionByRange(shuffle_partitions(rows), *keys, *order)
-    return OrderedGroups(keys, order, ordinary, materialize(sliced.withColumn(_SLICE, F.spark_partition_id())))
+    sliced = materialize(heavy.repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    return OrderedGroups(keys, order, ordinary, sliced.repartitionById(slices, _SLICE))
 
 
 def describe_values(rows: DataFrame, keys: Keys, value: str, **counted: Column) -> DataFrame:
@@ -165,17 +166,20 @@ def describe_values(rows: DataFrame, keys: Keys, value: str, **counted: Column)
     """
     keys, number = key_list(keys), F.col(value)
     counts = {"rows": F.count("*"), "values": F.count(value)} | {name: F.count_if(c) for name, c in counted.items()}
-    histogram = ordered_groups(summarize(rows, *keys, value, **counts), keys, value)
-    ranked = histogram.scan(_upto=running_sum("values"), _all=group_sum("values")).rows()
+    histogram = rows.groupBy(*keys, value).agg(*[count.alias(name) for name, count in counts.items()])
     is_middle = (2 * F.col("_upto") >= F.col("_all")) & (2 * (F.col("_upto") - F.col("values")) <= F.col("_all"))
     low, high = F.min(F.when(is_middle, number)), F.max(F.when(is_middle, number))
-    return summarize(
-        ranked,
-        *keys,
-        **{name: F.sum(name) for name in counts},
-        mean=F.try_divide(F.sum(number.cast("double") * F.col("values")), F.sum("values")),
-        median=(low + high).cast("double") / 2,
-        greatest=F.max(number),
-        low=low,
-        high=high,
+    return (
+        ordered_groups(histogram, keys, value)
+        .scan(_upto=running_sum("values"), _all=group_sum("values"))
+        .rows()
+        .groupBy(*keys)
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            F.try_divide(F.sum(number.cast("double") * F.col("values")), F.sum("values")).alias("mean"),
+            ((low + high).cast("double") / 2).alias("median"),
+            F.max(number).alias("greatest"),
+            low.alias("low"),
+            high.alias("high"),
+        )
     )

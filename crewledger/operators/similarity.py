@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, flag, or_zero, pick
+from crewledger.functions.columns import flag, or_zero
 from crewledger.functions.text import without_character
 
 # A signature is a variant of a text in a slot. Slot i above 0 holds the text without its i-th character, so that
@@ -24,35 +24,39 @@ def within_one_edit(probes: DataFrame, candidates: DataFrame, block: str, text:
     equal one shares one more than it has characters.
     """
     position, starts_run = F.col("_position"), _starts_run(text)
-    offered = _signatures(pick(candidates, block, text, _choice=choice), text, F.when(starts_run, _SHORTENED))
-    offers = offered.groupBy(block, "_slot", "_variant").agg(
-        F.count("*").alias("_count"), F.min("_choice").alias("_choice")
+    signature = [block, "_slot", "_variant"]
+    offered = (
+        candidates.select(block, text, choice.alias("_choice"))
+        .transform(_signatures, text, F.when(starts_run, _SHORTENED))
+        .groupBy(*signature)
+        .agg(F.count("*").alias("_count"), F.min("_choice").alias("_choice"))
     )
-    second_slot = F.when(position == 0, _SHORTENED).when(starts_run, _WHOLE)
-    asked = _signatures(probes.select(block, text).distinct(), text, second_slot)
-    # Only texts that differ in one character share a signature, so no key of this join can be heavy.
-    found = asked.join(offers, [block, "_slot", "_variant"])
-
-    is_equal = (position == 0) & (F.col("_slot") == _WHOLE)
-    totals = found.groupBy(block, text).agg(
-        F.sum("_count").alias("_hits"),
-        F.max(F.when(is_equal, F.col("_count"))).alias("_equal"),
-        F.min(F.struct(flag(~is_equal).alias("distance"), "_choice")).alias("_nearest"),
+    asked = (
+        probes.select(block, text)
+        .distinct()
+        .transform(_signatures, text, F.when(position == 0, _SHORTENED).when(starts_run, _WHOLE))
     )
-    return pick(
-        totals,
-        block,
-        text,
-        candidates=F.col("_hits") - or_zero("_equal") * F.length(text),
-        distance="_nearest.distance",
-        best="_nearest._choice",
+    is_equal = (position == 0) & (F.col("_slot") == _WHOLE)
+    equal_candidates = or_zero(F.max(F.when(is_equal, F.col("_count"))))
+    # Only texts that differ in one character share a signature, so no key of this join can be heavy.
+    return (
+        asked.join(offered, signature)
+        .groupBy(block, text)
+        .agg(
+            (F.sum("_count") - equal_candidates * F.length(text)).alias("candidates"),
+            flag(equal_candidates == 0).alias("distance"),
+            F.coalesce(F.min(F.when(is_equal, F.col("_choice"))), F.min("_choice")).alias("best"),
+        )
     )
 
 
 def _signatures(rows: DataFrame, text: str, second_slot: Column) -> DataFrame:
-    positions = rows.where(all_filled(text)).withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text))))
-    variants = positions.withColumn("_variant", without_character(text, F.col("_position")))
-    return variants.withColumn("_slot", F.explode(F.array("_position", second_slot))).where(all_filled("_slot"))
+    return (
+        rows.withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumn("_variant", without_character(text, F.col("_position")))
+        .withColumn("_slot", F.explode(F.array("_position", second_slot)))
+        .where(F.col("_slot").isNotNull())
+    )
 
 
 def _starts_run(text: str) -> Column:

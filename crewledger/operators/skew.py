@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import Keys, all_of, key_list, or_zero
 from crewledger.operators.sizing import UNKNOWN_BYTES, broadcast_limit, input_bytes, is_large, shuffle_partitions
 
-SAMPLE_BYTES = 128 * 2**20
+# About a thousand stored rows, so a key that would fill half a partition is seen some hundred times.
+SAMPLE_BYTES_PER_PARTITION = 32 * 2**10
 
 # Salted pieces land in partitions at random, so they are cut small enough to even out.
 PIECES_PER_PARTITION = 8
@@ -26,6 +27,7 @@ class HotKeys:
 
     They are found from a sample on first use, and never looked for in small data. There can be at most two per
     shuffle partition, which bounds what is collected and broadcast here. The object is true if there is any.
+    The sample only decides how rows are spread over tasks, and never what a job returns.
 
     Measure a stored table where possible, which reads only its key columns. If the key comes from a join, give
     that join as ``through``, and it is run on the sample alone.
@@ -65,23 +67,29 @@ class HotKeys:
 
     @cached_property
     def _found(self) -> DataFrame | None:
+        """Each hot key with the number of pieces to cut it into."""
         if not is_large(self._rows):
             return None
         size, partitions = max(input_bytes(self._rows), 1), shuffle_partitions(self._rows)
-        heaviest = self._heaviest(SAMPLE_BYTES / size if SAMPLE_BYTES < size < UNKNOWN_BYTES else 1.0, 2 * partitions)
+        fraction = 1.0 if size == UNKNOWN_BYTES else min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / size)
+        sample = self._through(self._rows.sample(fraction, seed=0)).select(*self._keys).toDF(*self._names)
+        heaviest = _total_and_heaviest(sample, 2 * partitions)
         total, *counts = heaviest["count"].to_pylist() or [0]
-        least = max(2, total * 0.5 / partitions, total * broadcast_limit(self._rows) / size)
+        least = max(2, total * 0.5 / partitions)
         pieces = [min(n, ceil(n / total * partitions * PIECES_PER_PARTITION)) for n in counts if n >= least]
-        if not pieces:
+        # All the rows of a key that is small enough to broadcast do no harm in one task either.
+        if not pieces or counts[0] / total * size <= broadcast_limit(self._rows):
             return None
         hot = heaviest.slice(1, len(pieces)).select(self._names).append_column(_PIECES, pa.array(pieces, pa.int32()))
-        return self._rows.sparkSession.createDataFrame(hot, self._sample_keys(1.0).schema[:].add(_PIECES, "integer"))
-
-    def _heaviest(self, fraction: float, limit: int) -> pa.Table:
-        """A row that counts the whole sample, followed by its most frequent keys."""
-        counts = self._sample_keys(fraction).groupingSets([self._names, []], *self._names)
-        counts = counts.agg(F.count("*").alias("count"), F.grouping_id().alias("is_total"))
-        return counts.orderBy(F.desc("is_total"), F.desc("count")).limit(limit + 1).toArrow()
-
-    def _sample_keys(self, fraction: float) -> DataFrame:
-        return self._through(self._rows.sample(fraction, seed=0)).select(*self._keys).toDF(*self._names)
+        return self._rows.sparkSession.createDataFrame(hot, sample.schema.toNullable().add(_PIECES, "integer"))
+
+
+def _total_and_heaviest(keys: DataFrame, limit: int) -> pa.Table:
+    """A row with the ``count`` of all rows, followed by the most frequent keys with theirs."""
+    return (
+        keys.groupingSets([keys.columns, []], *keys.columns)
+        .agg(F.count("*").alias("count"), F.grouping_id().alias("is_total"))
+        .orderBy(F.desc("is_total"), F.desc("count"))
+        .limit(limit + 1)
+        .toArrow()
+    )

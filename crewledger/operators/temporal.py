@@ -9,6 +9,7 @@ from crewledger.functions.columns import all_filled
 from crewledger.functions.dates import moment, seconds_between
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.ordered import greatest_before, ordered_groups
+from crewledger.operators.sizing import shared
 from crewledger.operators.skew import HotKeys
 
 MAX_LISTED_PERIODS = 64
@@ -57,6 +58,7 @@ def validity_join(
     if long_keys.isEmpty():
         found = _search_lists(rows, periods, key, time, end, start, hot)
     else:
+        long_keys = shared(long_keys)
         short_periods = lookup_join(periods, long_keys, key, "left_anti")
         long_periods = lookup_join(periods, long_keys, key, "left_semi")
         short_rows = lookup_join(rows, long_keys, key, "left_anti", hot)
@@ -87,16 +89,31 @@ def _search_tree(rows: DataFrame, periods: DataFrame, key: str, time: str, end:
     level = F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS))).alias("_level")
     first_tick = _microseconds(F.col("_period")[start])
     end_tick = F.coalesce(_microseconds(F.col("_period")[end]), F.lit(2**_TIME_BITS))
-    spans = periods.select(key, "_period", first_tick.alias("_from"), end_tick.alias("_to"), level)
     first, stop = F.expr("shiftright(_from - 1, _level) + 1"), F.expr("shiftright(_to, _level)")
-    edges = F.array(F.when(first % 2 == 1, first), F.when(stop % 2 == 1, stop - 1))
-    tiles = spans.where(first < stop).select(key, "_level", "_period", F.explode(edges).alias("_cell"))
-    cells = tiles.where(all_filled("_cell")).groupBy(key, "_level", "_cell").agg(F.max("_period").alias("_period"))
-
-    instants = rows.select(key, time).dropna().distinct().select(key, time, _microseconds(time).alias("_at"), level)
-    probes = instants.withColumn("_cell", F.expr("shiftright(_at, _level)"))
-    covering = lookup_join(probes, cells, [key, "_level", "_cell"], "inner")
-    return lookup_join(rows, covering.groupBy(key, time).agg(F.max("_period").alias("_period")), [key, time])
+    outer_cells = F.array(F.when(first % 2 == 1, first), F.when(stop % 2 == 1, stop - 1))
+    cell = [key, "_cell", "_level"]
+    best_periods = (
+        periods.select(key, "_period", first_tick.alias("_from"), end_tick.alias("_to"))
+        .select("*", level)
+        .where(first < stop)
+        .withColumn("_cell", F.explode(outer_cells))
+        .where(F.col("_cell").isNotNull())
+        # Long histories have few keys, so the cell leads: Spark sorts fastest when the first column tells rows apart.
+        .groupBy("_cell", "_level", key)
+        .agg(F.max("_period").alias("_period"))
+    )
+    in_force = (
+        rows.where(all_filled(key, time))
+        .select(key, time)
+        .distinct()
+        .withColumn("_at", _microseconds(time))
+        .select("*", level)
+        .withColumn("_cell", F.expr("shiftright(_at, _level)"))
+        .transform(lookup_join, best_periods, cell, "inner")
+        .groupBy(time, key)
+        .agg(F.max("_period").alias("_period"))
+    )
+    return lookup_join(rows, in_force, [key, time])
 
 
 def _microseconds(time: Column | str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, pick, summarize
+from crewledger.functions.columns import all_filled
 from crewledger.operators.joins import lookup_join, with_match_flag
 from crewledger.operators.ordered import OrderedGroups, ordered_groups
 from crewledger.operators.ranking import latest_per_key
@@ -48,7 +48,7 @@ def distinct_invoices(src: Extract, *columns: str, submitted_only: bool = False)
 def invoices_sent(src: Extract) -> DataFrame:
     """Each freelancer who has submitted invoices, with their number."""
     submitted = distinct_invoices(src, submitted_only=True).where(all_filled("freelancer_id"))
-    return summarize(submitted, "freelancer_id", invoices_sent=F.count("*"))
+    return submitted.groupBy("freelancer_id").agg(F.count("*").alias("invoices_sent"))
 
 
 def hot_senders(src: Extract) -> HotKeys:
@@ -63,19 +63,23 @@ def hot_portal_keys(src: Extract) -> HotKeys:
 
 
 def hot_erp_keys(src: Extract) -> HotKeys:
+    """Match keys that a large share of the ERP rows carry."""
     return src.hot_keys("erp_invoices", "supplier_id", "supplier_invoice_number")
 
 
 @once_per_extract
 def mapped_suppliers(src: Extract) -> DataFrame:
-    mapping = pick(
-        supplier_mapping(src.spark, src).where(all_filled("freelancer_id")),
-        "freelancer_id",
-        mapped_supplier_id="supplier_id",
-        supplier_sync_date="erp_created_date",
-        supplier_last_update="erp_updated_date",
+    """The ``supplier_mapping`` of the known freelancers, under the names that it has beside an invoice."""
+    return shared(
+        supplier_mapping(src.spark, src)
+        .where(all_filled("freelancer_id"))
+        .select(
+            "freelancer_id",
+            F.col("supplier_id").alias("mapped_supplier_id"),
+            F.col("erp_created_date").alias("supplier_sync_date"),
+            F.col("erp_updated_date").alias("supplier_last_update"),
+        )
     )
-    return shared(mapping)
 
 
 def with_mapped_supplier(src: Extract, invoices: DataFrame) -> DataFrame:
@@ -132,8 +136,8 @@ def invoice_timelines(src: Extract, *columns: str) -> OrderedGroups:
 
 def claimed_invoices(src: Extract) -> DataFrame:
     """The current ERP invoices that pair with the portal, each with the freelancer who submitted it first."""
-    first_sender = F.min_by("freelancer_id", "portal_invoice_id")
-    senders = summarize(matchable_portal_rows(src), *MATCH_KEY, freelancer_id=first_sender)
+    first_sender = F.min_by("freelancer_id", "portal_invoice_id").alias("freelancer_id")
+    senders = matchable_portal_rows(src).groupBy(*MATCH_KEY).agg(first_sender)
     return lookup_join(matchable(current_invoices(src)), senders, MATCH_KEY, "inner", hot_erp_keys(src))
 
 
@@ -145,10 +149,9 @@ def unpaired_invoices(src: Extract) -> DataFrame:
 
 def with_status_flag(src: Extract, erp: DataFrame, labels: tuple[str, ...], name: str) -> DataFrame:
     """Add the boolean column ``name``, which tells whether an ERP row's status has one of the labels."""
-    listed = codes(src, INVOICE_STATUSES, "status_code", *labels)
-    return with_match_flag(erp, listed, "status_code", name, src.hot_keys("erp_invoices", "status_code"))
+    return with_match_flag(erp, codes(src, INVOICE_STATUSES, "status_code", *labels), "status_code", name)
 
 
 def without_statuses(src: Extract, erp: DataFrame, labels: tuple[str, ...]) -> DataFrame:
     """Drop the ERP rows whose status has one of the labels. Null and unlisted statuses stay."""
-    return with_status_flag(src, erp, labels, "_listed").where(~F.col("_listed")).drop("_listed")
+    return lookup_join(erp, codes(src, INVOICE_STATUSES, "status_code", *labels), "status_code", "left_anti")

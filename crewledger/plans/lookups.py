@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import pick
 from crewledger.sources.extract import Extract
 
 # Names of the lists in the lookups table.
@@ -36,4 +35,4 @@ def code_labels(src: Extract, list_name: str, code: str, label: str) -> DataFram
 
 def status_dictionary(src: Extract) -> DataFrame:
     """The labels of the ERP's invoice statuses as stored, so a repeated code multiplies the rows joined to it."""
-    return pick(code_list(src, INVOICE_STATUSES), erp_status_code="code", erp_status_label="label")
+    return code_list(src, INVOICE_STATUSES).withColumnsRenamed({"code": "erp_status_code", "label": "erp_status_label"})

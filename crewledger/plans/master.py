@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from crewledger.functions.columns import pick
 from crewledger.functions.text import full_name
 from crewledger.operators.flags import attach_flags
 from crewledger.operators.joins import Lookup, fanout_join, lookup_chain, lookup_join
@@ -18,7 +18,7 @@ from crewledger.plans.portal import (
     presence_rules,
 )
 from crewledger.plans.records import latest_bank_account, latest_billing_address
-from crewledger.plans.scope import DEFAULT_SCOPE, Scope, hot_people, hot_units, live_entities, profiles_in_scope
+from crewledger.plans.scope import DEFAULT_SCOPE, Scope, hot_people, live_entities, profiles_in_scope
 from crewledger.sources.extract import Extract
 
 MASTER_COLUMNS = (
@@ -61,37 +61,40 @@ FEATURE_COLUMNS = (
 )
 
 
-def hr_links(src: Extract) -> DataFrame:
-    """The keys by which HR's row for a freelancer leads to their recruiting record and to their approver."""
-    return pick(src["hr_workers"], "freelancer_id", hr_profile_id="internal_profile_id", hr_approver_id="approver_id")
-
-
 def master_rows(src: Extract, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """In-scope profiles with their portal flags, recruiting record, approver and geography.
 
     The approver's name and mailbox follow HR's approver, which may differ from the profile's ``approver_id``.
     Repeated HR, applicant or business unit rows multiply a freelancer; ``master_grain_violations`` explains which.
     """
-    candidates = pick(
-        src["applicants"],
+    hr_links = src["hr_workers"].select(
+        "freelancer_id",
+        F.col("internal_profile_id").alias("hr_profile_id"),
+        F.col("approver_id").alias("hr_approver_id"),
+    )
+    candidates = src["applicants"].select(
+        F.col("internal_profile_id").alias("hr_profile_id"),
+        F.col("first_name").alias("candidate_first_name"),
+        F.col("last_name").alias("candidate_last_name"),
         "personal_email",
-        hr_profile_id="internal_profile_id",
-        candidate_first_name="first_name",
-        candidate_last_name="last_name",
     )
-    approvers = pick(
-        src["hr_workers"],
-        hr_approver_id="freelancer_id",
-        approver_email="email",
-        approver_name=full_name("last_name", "first_name"),
+    approvers = src["hr_workers"].select(
+        F.col("freelancer_id").alias("hr_approver_id"),
+        F.col("email").alias("approver_email"),
+        full_name("last_name", "first_name").alias("approver_name"),
     )
     # The joins on the freelancer come first, so that they share one shuffle of the profiles.
-    flags = presence_of(src["portal_log"])
-    people = attach_flags(profiles_in_scope(src, scope), flags, "freelancer_id", presence_rules(), hot_people(src))
-    people = shared(fanout_join(people, hr_links(src), "freelancer_id", hot=hot_people(src)))
-    rows = fanout_join(people, candidates, "hr_profile_id")
-    rows = fanout_join(rows, approvers, "hr_approver_id", hot=HotKeys(people, "hr_approver_id"))
-    return lookup_join(rows, live_entities(src), "business_unit", "inner", hot_units(src)).select(*MASTER_COLUMNS)
+    people = shared(
+        profiles_in_scope(src, scope)
+        .transform(attach_flags, presence_of(src["portal_log"]), "freelancer_id", presence_rules(), hot_people(src))
+        .transform(fanout_join, hr_links, "freelancer_id", hot=hot_people(src))
+    )
+    return (
+        people.transform(fanout_join, candidates, "hr_profile_id")
+        .transform(fanout_join, approvers, "hr_approver_id", hot=HotKeys(people, "hr_approver_id"))
+        .transform(lookup_join, live_entities(src), "business_unit", "inner")
+        .select(*MASTER_COLUMNS)
+    )
 
 
 def with_features(src: Extract, people: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import summarize
 from crewledger.operators.flags import pivot_flags, presence_flags
 from crewledger.operators.joins import lookup_join
 from crewledger.plans.lookups import DOCUMENT_CATEGORIES, code_list
@@ -78,21 +77,23 @@ def supplier_mapping(spark: SparkSession, source: Source) -> DataFrame:
     The supplier is the one with the greatest id, which need not be the most recent, and the three values may
     come from different log rows.
     """
-    return summarize(
-        log_rows(open_extract(spark, source), "erp_supplier"),
-        "freelancer_id",
-        supplier_id=F.max("erp_supplier_id"),
-        erp_created_date=F.max("created_date"),
-        erp_updated_date=F.max("updated_date"),
+    return (
+        log_rows(open_extract(spark, source), "erp_supplier")
+        .groupBy("freelancer_id")
+        .agg(
+            F.max("erp_supplier_id").alias("supplier_id"),
+            F.max("created_date").alias("erp_created_date"),
+            F.max("updated_date").alias("erp_updated_date"),
+        )
     )
 
 
 def valid_documents(src: Extract) -> DataFrame:
     """The compliance documents whose category is listed and that are known to be enabled: a null flag is not."""
-    categories = summarize(
-        code_list(src, DOCUMENT_CATEGORIES),
-        F.col("code").alias("category_code"),
-        is_incorporation=F.bool_or(F.col("label") == INCORPORATION_LABEL),
+    categories = (
+        code_list(src, DOCUMENT_CATEGORIES)
+        .groupBy(F.col("code").alias("category_code"))
+        .agg(F.bool_or(F.col("label") == INCORPORATION_LABEL).alias("is_incorporation"))
     )
     enabled = log_rows(src, "compliance_docs").where(F.col("is_disabled") == 0)
     return lookup_join(enabled, categories, "category_code", "inner")

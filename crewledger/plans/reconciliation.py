@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, named, pick, summarize
+from crewledger.functions.columns import all_filled
 from crewledger.functions.dates import moment
 from crewledger.functions.text import collation_key
 from crewledger.operators.joins import active_or_unmatched, fanout_join, lookup_join
@@ -86,21 +86,19 @@ def reconciliation_rows(src: Extract, number_key: Callable[[str], Column] = F.co
     """
     key = ["mapped_supplier_id", "number_key"]
     portal = src["portal_invoices"].withColumn("number_key", number_key("erp_invoice_number"))
-    portal = portal.withColumnsRenamed(_PORTAL_NAMES)
-    erp = src["erp_invoices"].where(all_filled("supplier_id", "supplier_invoice_number"))
-    erp_key = named(mapped_supplier_id="supplier_id", number_key=number_key("supplier_invoice_number"))
-    shown = erp.where(is_reconcilable()).select(*erp_key, "invoice_id", "rejection_reason", *_ERP_NAMES)
+    hot = HotKeys(portal, key, through=lambda sample: with_mapped_supplier(src, sample))
+    erp = matchable(src["erp_invoices"]).withColumn("number_key", number_key("supplier_invoice_number"))
+    shown = erp.where(is_reconcilable()).select(*key, "invoice_id", "rejection_reason", *_ERP_NAMES)
     # Most of the history is superseded and only tells that a key is known, so one narrow row stands for it.
-    superseded = summarize(erp.where(~is_reconcilable()), *erp_key, invoice_id=F.min("invoice_id"))
-    pairs = fanout_join(
-        with_mapped_supplier(src, portal),
-        shown.withColumnsRenamed(_ERP_NAMES).unionByName(superseded, allowMissingColumns=True),
-        key,
-        hot=HotKeys(portal, key, through=lambda sample: with_mapped_supplier(src, sample)),
-        crowded=HotKeys(shown, key),
+    superseded = erp.where(~is_reconcilable()).groupBy(*key).agg(F.min("invoice_id").alias("invoice_id"))
+    history = shown.withColumnsRenamed(_ERP_NAMES).unionByName(superseded, allowMissingColumns=True)
+    return (
+        with_mapped_supplier(src, portal.withColumnsRenamed(_PORTAL_NAMES))
+        .transform(fanout_join, history, key, hot=hot, crowded=HotKeys(shown, key))
+        .transform(active_or_unmatched, "is_erp_record_active", "invoice_id")
+        .transform(lookup_join, status_dictionary(src), "erp_status_code")
+        .select(*RECONCILIATION_COLUMNS)
     )
-    kept = active_or_unmatched(pairs, "is_erp_record_active", "invoice_id")
-    return lookup_join(kept, status_dictionary(src), "erp_status_code").select(*RECONCILIATION_COLUMNS)
 
 
 def invoice_reconciliation_collated(spark: SparkSession, source: Source) -> DataFrame:
@@ -123,14 +121,13 @@ def invoice_reconciliation_as_of(
 ) -> DataFrame:
     """The reconciliation as it stood at a period close, rebuilt from the rows dated before it."""
     then = extract_before(open_extract(spark, source), close)
-    in_force = pick(
-        matchable(latest_versions(then)),
+    in_force = matchable(latest_versions(then)).select(
         *MATCH_KEY,
         "invoice_id",
+        F.col("status_code").alias("erp_status_code"),
+        F.col("total_amount_incl_tax").alias("amount_gross"),
+        F.col("currency_id").alias("currency"),
         "payment_date",
-        erp_status_code="status_code",
-        amount_gross="total_amount_incl_tax",
-        currency="currency_id",
     )
     return fanout_join(mapped_invoices(then), shared(in_force), MATCH_KEY, hot=hot_portal_keys(then)).select(
         "portal_invoice_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, pick
+from crewledger.functions.columns import all_filled
 from crewledger.operators.joins import Lookup, lookup_chain, lookup_join
 from crewledger.operators.ranking import latest_per_key
 from crewledger.operators.skew import HotKeys
@@ -72,11 +72,11 @@ def latest_billing_address(spark: SparkSession, source: Source) -> DataFrame:
     cities = lookups.code_labels(src, lookups.CITIES, "city_code", "city")
     countries = lookups.code_labels(src, lookups.COUNTRIES, "country_code", "country")
     complete = lookup_chain(
-        src["addresses"],
-        Lookup(cities, "city_code", "inner", src.hot_keys("addresses", "city_code")),
-        Lookup(countries, "country_code", "inner", src.hot_keys("addresses", "country_code")),
+        src["addresses"].withColumnRenamed("street_line", "address_line"),
+        Lookup(cities, "city_code", "inner"),
+        Lookup(countries, "country_code", "inner"),
     )
-    addresses = pick(complete, "address_id", F.col("street_line").alias("address_line"), "zip_code", "city", "country")
+    addresses = complete.select("address_id", "address_line", "zip_code", "city", "country")
     return _newest(src, invoicing_address_links(src), addresses, "address_id")
 
 

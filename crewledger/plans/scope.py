@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, all_of, flag, pick
+from crewledger.functions.columns import all_filled, all_of, flag
 from crewledger.operators.joins import lookup_join, with_match_flag
 from crewledger.operators.ordered import OrderedGroups, ordered_groups
 from crewledger.operators.ranking import latest_per_key
@@ -77,7 +77,7 @@ def active_profiles(src: Extract) -> DataFrame:
 def live_entities(src: Extract) -> DataFrame:
     """The geography of the legal entities that still operate. A business unit may have several rows."""
     live = src["business_units"].where(F.col("is_active_entity") == 1)
-    return pick(live, "country_code", "country_name", "region", business_unit="business_unit_code")
+    return live.select(F.col("business_unit_code").alias("business_unit"), "country_code", "country_name", "region")
 
 
 def hot_people(src: Extract) -> HotKeys:
@@ -85,10 +85,6 @@ def hot_people(src: Extract) -> HotKeys:
     return src.hot_keys("worker_profiles", "freelancer_id")
 
 
-def hot_units(src: Extract) -> HotKeys:
-    return src.hot_keys("worker_profiles", "business_unit")
-
-
 def profile_timelines(src: Extract, *columns: str) -> OrderedGroups:
     """Each person's profile versions in order of time, with the given columns."""
     known = src["worker_profiles"].where(all_filled("freelancer_id"))
@@ -98,8 +94,10 @@ def profile_timelines(src: Extract, *columns: str) -> OrderedGroups:
 
 def with_scope_facts(src: Extract, profiles: DataFrame) -> DataFrame:
     """Add what the scope rules need from outside the profile row, without multiplying rows."""
-    agreements = pick(latest_valid_agreement(src.spark, src), "freelancer_id", latest_agreement="agreement_type")
-    rows = with_match_flag(profiles, live_entities(src), "business_unit", "has_live_entity", hot_units(src))
+    agreements = latest_valid_agreement(src.spark, src).select(
+        "freelancer_id", F.col("agreement_type").alias("latest_agreement")
+    )
+    rows = with_match_flag(profiles, live_entities(src), "business_unit", "has_live_entity")
     return lookup_join(rows, agreements, "freelancer_id", hot=hot_people(src))
 
 
@@ -119,12 +117,11 @@ def people_in_scope(src: Extract, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
 
 def master_scope(spark: SparkSession, source: Source, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The audited profile rows. ``via_fallback`` marks those admitted only by an earlier defined agreement."""
-    return pick(
-        profiles_in_scope(open_extract(spark, source), scope),
+    return profiles_in_scope(open_extract(spark, source), scope).select(
         "system_key",
         "freelancer_id",
         "business_unit",
         "engagement_status",
         "agreement_type",
-        via_fallback=flag(F.col("agreement_type") == UNDEFINED_AGREEMENT),
+        flag(F.col("agreement_type") == UNDEFINED_AGREEMENT).alias("via_fallback"),
     )

@@ -1,11 +1,11 @@
-"""Logged work set against invoices, month by month."""
+"""Logged work month by month: set against invoices, and followed from each freelancer's first month on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, first_that_applies, pick, summarize
+from crewledger.functions.columns import all_filled, ratio
 from crewledger.functions.dates import month_number, month_start
 from crewledger.operators.joins import with_match_flag
 from crewledger.plans.invoices import (
@@ -25,7 +25,7 @@ PERSON_MONTH = ["freelancer_id", "month_start"]
 def worked_months(src: Extract) -> DataFrame:
     """The number of distinct ``timesheets`` in each month in which a freelancer logged any."""
     timesheets = _by_month(log_rows(src, "timesheets"), "created_date")
-    return summarize(timesheets, *PERSON_MONTH, timesheets=F.count_distinct("log_id"))
+    return timesheets.groupBy(*PERSON_MONTH).agg(F.count_distinct("log_id").alias("timesheets"))
 
 
 def activity_invoice_months(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,36 +35,63 @@ def activity_invoice_months(spark: SparkSession, source: Source) -> DataFrame:
     ``missing_in_erp`` if some invoice has not been booked, and else ``ok``.
     """
     src = open_extract(spark, source)
-    invoices = _by_month(mapped_invoices(src, "invoice_date", submitted_only=True), "invoice_date")
-    invoices = with_match_flag(invoices, matchable(active_erp_rows(src)), MATCH_KEY, "in_erp", hot_portal_keys(src))
-    billed = summarize(invoices, *PERSON_MONTH, invoices=F.count("*"), invoices_in_erp=F.count_if("in_erp"))
-    findings = {
-        "not_invoiced": F.col("invoices") == 0,
-        "no_activity": F.col("timesheets") == 0,
-        "missing_in_erp": F.col("invoices_in_erp") < F.col("invoices"),
-    }
-    months = worked_months(src).join(billed, PERSON_MONTH, "full").fillna(0)
-    return months.withColumn("finding", first_that_applies(findings, "ok"))
+    billed = (
+        _by_month(mapped_invoices(src, "invoice_date", submitted_only=True), "invoice_date")
+        .transform(with_match_flag, matchable(active_erp_rows(src)), MATCH_KEY, "in_erp", hot_portal_keys(src))
+        .groupBy(*PERSON_MONTH)
+        .agg(F.count("*").alias("invoices"), F.count_if("in_erp").alias("invoices_in_erp"))
+    )
+    finding = (
+        F.when(F.col("invoices") == 0, "not_invoiced")
+        .when(F.col("timesheets") == 0, "no_activity")
+        .when(F.col("invoices_in_erp") < F.col("invoices"), "missing_in_erp")
+        .otherwise("ok")
+    )
+    return worked_months(src).join(billed, PERSON_MONTH, "full").fillna(0).withColumn("finding", finding)
 
 
 def unbilled_activity_streaks(spark: SparkSession, source: Source, min_months: int = 2) -> DataFrame:
     """Runs of consecutive months in which a freelancer logged work but sent no invoice, as a basis for accruals."""
     src = open_extract(spark, source)
-    invoices = _by_month(src["portal_invoices"].where(is_submitted()), "invoice_date")
-    billed = summarize(invoices, *PERSON_MONTH, invoice_rows=F.count("*"))
-    unbilled = worked_months(src).join(billed, PERSON_MONTH, "left").where(F.col("invoice_rows").isNull())
+    billed = (
+        _by_month(src["portal_invoices"].where(is_submitted()), "invoice_date")
+        .groupBy(*PERSON_MONTH)
+        .agg(F.count("*").alias("invoice_rows"))
+    )
     # The window holds one row per month. Within a run, the month and the row number rise in step.
     run = month_number("month_start") - F.row_number().over(Window.partitionBy("freelancer_id").orderBy("month_start"))
-    streaks = summarize(
-        pick(unbilled, *PERSON_MONTH, "timesheets", run=run),
-        "freelancer_id",
-        "run",
-        first_month=F.min("month_start"),
-        last_month=F.max("month_start"),
-        month_count=F.count("*").cast("int"),
-        timesheets=F.sum("timesheets"),
+    return (
+        worked_months(src)
+        # Spark would push an anti join below the aggregation by month, where one freelancer can be heavy.
+        .join(billed, PERSON_MONTH, "left")
+        .where(F.col("invoice_rows").isNull())
+        .withColumn("run", run)
+        .groupBy("freelancer_id", "run")
+        .agg(
+            F.min("month_start").alias("first_month"),
+            F.max("month_start").alias("last_month"),
+            F.count("*").cast("int").alias("month_count"),
+            F.sum("timesheets").alias("timesheets"),
+        )
+        .where(F.col("month_count") >= min_months)
+        .drop("run")
+    )
+
+
+def freelancer_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Of the freelancers who first logged work in a month, how many logged work each number of months later."""
+    # The windows hold one row per month, first of a freelancer and then of a cohort.
+    first_month = F.min("month_start").over(Window.partitionBy("freelancer_id"))
+    cohort_size = F.max("freelancers").over(Window.partitionBy("first_month"))
+    return (
+        _by_month(log_rows(open_extract(spark, source), "timesheets"), "created_date")
+        .select(*PERSON_MONTH)
+        .distinct()
+        .withColumn("first_month", first_month)
+        .groupBy("first_month", (month_number("month_start") - month_number("first_month")).alias("months_later"))
+        .agg(F.count("*").alias("freelancers"))
+        .withColumn("cohort_share", ratio("freelancers", cohort_size))
     )
-    return streaks.where(F.col("month_count") >= min_months).drop("run")
 
 
 def _by_month(rows: DataFrame, time: str) -> DataFrame:

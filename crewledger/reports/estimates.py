@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, pick, summarize
+from crewledger.functions.columns import all_filled
 from crewledger.functions.dates import days_between, month_number, month_start, year_of
 from crewledger.plans.invoices import paid_invoices
 from crewledger.sources.extract import Source, open_extract
@@ -22,29 +22,30 @@ QUANTILE_ACCURACY = 2000
 
 def approx_active_freelancers(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct freelancers per log and month, and over the twelve months ending with it, to well within 5%."""
-    log = open_extract(spark, source)["portal_log"].where(all_filled("freelancer_id", "created_date"))
-    sketch = F.hll_sketch_agg("freelancer_id", HLL_BUCKET_BITS)
     last_year = Window.partitionBy("log_name").orderBy(month_number("month_start")).rangeBetween(-11, 0)
-    return pick(
-        summarize(log, "log_name", month_start("created_date").alias("month_start"), sketch=sketch),
-        "log_name",
-        "month_start",
-        freelancers=F.hll_sketch_estimate("sketch"),
-        freelancers_12m=F.hll_sketch_estimate(F.hll_union_agg("sketch").over(last_year)),
+    return (
+        open_extract(spark, source)["portal_log"]
+        .where(all_filled("freelancer_id", "created_date"))
+        .groupBy("log_name", month_start("created_date").alias("month_start"))
+        .agg(F.hll_sketch_agg("freelancer_id", HLL_BUCKET_BITS).alias("sketch"))
+        .select(
+            "log_name",
+            "month_start",
+            F.hll_sketch_estimate("sketch").alias("freelancers"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(last_year)).alias("freelancers_12m"),
+        )
     )
 
 
 def approx_payment_time_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and tail of the days from receipt to payment, per currency and year of payment."""
-    paid = paid_invoices(open_extract(spark, source)).where(all_filled("received_date"))
     days = days_between("received_date", "payment_date").cast("double")
     quantiles = F.percentile_approx(days, list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return summarize(
-        paid,
-        "currency_id",
-        year_of("payment_date").alias("payment_year"),
-        invoices=F.count("*"),
-        **{name: quantiles[i] for i, name in enumerate(QUANTILES)},
+    return (
+        paid_invoices(open_extract(spark, source))
+        .where(F.col("received_date").isNotNull())
+        .groupBy("currency_id", year_of("payment_date").alias("payment_year"))
+        .agg(F.count("*").alias("invoices"), *[quantiles[i].alias(name) for i, name in enumerate(QUANTILES)])
     )
 
 
@@ -56,7 +57,11 @@ def approx_heavy_accounts(spark: SparkSession, source: Source, share: float = 0.
     """
     most = ceil(1 / share)
     frequent = F.call_function("approx_top_k", F.col("freelancer_id"), F.lit(2 * most), F.lit(100 * most))
-    log = open_extract(spark, source)["portal_log"].where(all_filled("freelancer_id"))
-    logs = summarize(log, "log_name", log_rows=F.count("*"), frequent=frequent)
-    accounts = logs.select("log_name", F.inline("frequent").alias("freelancer_id", "estimated_rows"), "log_rows")
-    return accounts.where(F.col("estimated_rows") / F.col("log_rows") >= share)
+    return (
+        open_extract(spark, source)["portal_log"]
+        .where(F.col("freelancer_id").isNotNull())
+        .groupBy("log_name")
+        .agg(F.count("*").alias("log_rows"), frequent.alias("frequent"))
+        .select("log_name", F.inline("frequent").alias("freelancer_id", "estimated_rows"), "log_rows")
+        .where(F.col("estimated_rows") / F.col("log_rows") >= share)
+    )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, first_that_applies, named, pick, ratio, summarize
+from crewledger.functions.columns import all_filled, first_that_applies, ratio
 from crewledger.functions.dates import days_between, moment, month_start, year_of
 from crewledger.functions.money import as_total, total
 from crewledger.operators.joins import lookup_join
@@ -23,7 +23,7 @@ from crewledger.plans.invoices import (
     with_status_flag,
     without_statuses,
 )
-from crewledger.plans.scope import active_profiles, hot_units
+from crewledger.plans.scope import active_profiles
 from crewledger.sources.extract import EXTRACT_DAY, Source, open_extract
 
 # The most days overdue in each age band but the last.
@@ -36,34 +36,30 @@ def open_invoice_aging(spark: SparkSession, source: Source, today: str | date =
     unpaid = without_statuses(src, current_invoices(src).where(F.col("payment_date").isNull()), CLOSED_STATUSES)
     overdue = days_between("due_date", moment(today))
     bands = {"no_due_date": overdue.isNull()} | {band: overdue <= most for band, most in AGE_BANDS.items()}
-    return summarize(
-        unpaid,
-        "currency_id",
-        first_that_applies(bands, "over_90").alias("age_band"),
-        invoices=F.count("*"),
-        suppliers=F.count_distinct("supplier_id"),
-        amount_gross=total("total_amount_incl_tax"),
+    return unpaid.groupBy("currency_id", first_that_applies(bands, "over_90").alias("age_band")).agg(
+        F.count("*").alias("invoices"),
+        F.count_distinct("supplier_id").alias("suppliers"),
+        total("total_amount_incl_tax").alias("amount_gross"),
     )
 
 
 def payment_punctuality(spark: SparkSession, source: Source) -> DataFrame:
     """Per currency and month of payment: the share paid after the due day, and the days from receipt to payment."""
     key = ["currency_id", "month_start"]
-    payments = pick(
-        paid_invoices(open_extract(spark, source)),
-        "currency_id",
-        month_start=month_start("payment_date"),
-        days=days_between("received_date", "payment_date"),
-        is_late=days_between("due_date", "payment_date") > 0,
-    )
-    return pick(
-        describe_values(payments, key, "days", paid_late=F.col("is_late"), with_due_date=all_filled("is_late")),
-        *key,
-        paid="rows",
-        paid_late="paid_late",
-        late_share=ratio("paid_late", "with_due_date"),
-        mean_days="mean",
-        median_days="median",
+    is_late = days_between("due_date", "payment_date") > 0
+    return (
+        paid_invoices(open_extract(spark, source))
+        .withColumn("month_start", month_start("payment_date"))
+        .withColumn("days", days_between("received_date", "payment_date"))
+        .transform(describe_values, key, "days", paid_late=is_late, with_due_date=is_late.isNotNull())
+        .select(
+            *key,
+            F.col("rows").alias("paid"),
+            "paid_late",
+            ratio("paid_late", "with_due_date").alias("late_share"),
+            F.col("mean").alias("mean_days"),
+            F.col("median").alias("median_days"),
+        )
     )
 
 
@@ -73,29 +69,37 @@ def spend_rollup(spark: SparkSession, source: Source) -> DataFrame:
     Unlike a sum over the reconciliation, this counts each ERP invoice once, however often it was submitted.
     """
     src = open_extract(spark, source)
-    per_person = summarize(
-        claimed_invoices(src),
-        "freelancer_id",
-        "currency_id",
-        year_of("received_date").alias("received_year"),
-        invoices=F.count("*"),
-        net=F.sum("total_amount_excl_tax"),
-        gross=F.sum("total_amount_incl_tax"),
-    )
     units = latest_per_key(active_profiles(src), "freelancer_id", "system_key").select("freelancer_id", "business_unit")
-    regions = summarize(src["business_units"], *named(business_unit="business_unit_code"), region=F.min("region"))
-    placed = lookup_join(per_person.join(units, "freelancer_id", "left"), regions, "business_unit", hot=hot_units(src))
-    levels = ["currency_id", "received_year", "region", "business_unit"]
-    level = first_that_applies({"total": F.grouping("region") == 1, "region": F.grouping("business_unit") == 1}, "unit")
-    # A freelancer has one unit, so at every level a count of rows is a count of distinct freelancers.
-    measures = {
-        "invoices": F.sum("invoices"),
-        "freelancers": F.count("*"),
-        "amount_net": total("net"),
-        "amount_gross": total("gross"),
-    }
-    rollup = placed.groupingSets([levels, levels[:3], levels[:2]], *levels).agg(*named(rollup_level=level, **measures))
-    return rollup.select(*levels[:2], "rollup_level", *levels[2:], *measures)
+    regions = (
+        src["business_units"]
+        .groupBy(F.col("business_unit_code").alias("business_unit"))
+        .agg(F.min("region").alias("region"))
+    )
+    per_person = (
+        claimed_invoices(src)
+        .groupBy("freelancer_id", "currency_id", year_of("received_date").alias("received_year"))
+        .agg(
+            F.count("*").alias("invoices"),
+            F.sum("total_amount_excl_tax").alias("net"),
+            F.sum("total_amount_incl_tax").alias("gross"),
+        )
+    )
+    period, place = ["currency_id", "received_year"], ["region", "business_unit"]
+    level = F.when(F.grouping("region") == 1, "total").when(F.grouping("business_unit") == 1, "region")
+    return (
+        per_person.join(units, "freelancer_id", "left")
+        .transform(lookup_join, regions, "business_unit")
+        .groupingSets([[*period, *place], [*period, "region"], period], *period, *place)
+        .agg(
+            level.otherwise("unit").alias("rollup_level"),
+            F.sum("invoices").alias("invoices"),
+            # A freelancer has one unit, so at every level a count of rows is a count of distinct freelancers.
+            F.count("*").alias("freelancers"),
+            total("net").alias("amount_net"),
+            total("gross").alias("amount_gross"),
+        )
+        .select(*period, "rollup_level", *place, "invoices", "freelancers", "amount_net", "amount_gross")
+    )
 
 
 def freelancer_statement(spark: SparkSession, source: Source) -> DataFrame:
@@ -107,17 +111,18 @@ def freelancer_statement(spark: SparkSession, source: Source) -> DataFrame:
     src = open_extract(spark, source)
     amount, is_paid = F.col("total_amount_incl_tax"), all_filled("payment_date")
     is_open = ~is_paid & ~F.col("is_closed")
-    return summarize(
-        with_status_flag(src, claimed_invoices(src), CLOSED_STATUSES, "is_closed"),
-        "freelancer_id",
-        "currency_id",
-        invoices=F.count("*"),
-        open_invoices=F.count_if(is_open),
-        amount_paid=total(F.when(is_paid, amount)),
-        amount_open=total(F.when(is_open, amount)),
-        amount_closed_unpaid=total(F.when(~is_paid & F.col("is_closed"), amount)),
-        last_payment_date=F.max("payment_date"),
-        next_due_date=F.min(F.when(is_open, F.col("due_date"))),
+    return (
+        with_status_flag(src, claimed_invoices(src), CLOSED_STATUSES, "is_closed")
+        .groupBy("freelancer_id", "currency_id")
+        .agg(
+            F.count("*").alias("invoices"),
+            F.count_if(is_open).alias("open_invoices"),
+            total(F.when(is_paid, amount)).alias("amount_paid"),
+            total(F.when(is_open, amount)).alias("amount_open"),
+            total(F.when(~is_paid & F.col("is_closed"), amount)).alias("amount_closed_unpaid"),
+            F.max("payment_date").alias("last_payment_date"),
+            F.min(F.when(is_open, F.col("due_date"))).alias("next_due_date"),
+        )
     )
 
 
@@ -126,39 +131,32 @@ def supplier_monthly_balance(spark: SparkSession, source: Source) -> DataFrame:
     src = open_extract(spark, source)
     key, amount = ["supplier_id", "currency_id"], F.col("total_amount_incl_tax")
     owed = without_statuses(src, current_invoices(src).where(all_filled(*key, "received_date", amount)), VOID_STATUSES)
-    entries = owed.select(*key, amount, F.posexplode(F.array("received_date", "payment_date")).alias("side", "time"))
-    months = summarize(
-        entries.where(all_filled("time")),
-        *key,
-        month_start("time").alias("month_start"),
-        received=total(F.when(F.col("side") == 0, amount)),
-        paid=total(F.when(F.col("side") == 1, amount)),
-    )
     # The window holds one row per month, however many invoices a supplier has.
     so_far = Window.partitionBy(*key).orderBy("month_start")
-    return months.withColumn("balance", as_total(F.sum(F.col("received") - F.col("paid")).over(so_far)))
+    return (
+        owed.unpivot([*key, amount], ["received_date", "payment_date"], "event", "time")
+        .where(F.col("time").isNotNull())
+        .groupBy(*key, month_start("time").alias("month_start"))
+        .agg(
+            total(F.when(F.col("event") == "received_date", amount)).alias("received"),
+            total(F.when(F.col("event") == "payment_date", amount)).alias("paid"),
+        )
+        .withColumn("balance", as_total(F.sum(F.col("received") - F.col("paid")).over(so_far)))
+    )
 
 
 def top_suppliers_by_spend(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """The best-paid suppliers per currency and year of payment, with their share of all that was paid."""
     key = ["currency_id", "payment_year"]
-    paid = paid_invoices(open_extract(spark, source)).withColumn("payment_year", year_of("payment_date"))
     suppliers = shared(
-        summarize(
-            paid.where(all_filled("supplier_id", "currency_id", "total_amount_incl_tax")),
-            *key,
-            "supplier_id",
-            invoices=F.count("*"),
-            amount_gross=total("total_amount_incl_tax"),
-        )
+        paid_invoices(open_extract(spark, source))
+        .where(all_filled("supplier_id", "currency_id", "total_amount_incl_tax"))
+        .groupBy("currency_id", year_of("payment_date").alias("payment_year"), "supplier_id")
+        .agg(F.count("*").alias("invoices"), total("total_amount_incl_tax").alias("amount_gross"))
     )
-    best = top_per_key(suppliers, key, [F.desc("amount_gross"), "supplier_id"], places, "place")
-    return pick(
-        best.join(summarize(suppliers, *key, all_paid=F.sum("amount_gross")), key),
-        *key,
-        "place",
-        "supplier_id",
-        "invoices",
-        "amount_gross",
-        amount_share=ratio("amount_gross", "all_paid"),
+    return (
+        top_per_key(suppliers, key, [F.desc("amount_gross"), "supplier_id"], places, "place")
+        .join(suppliers.groupBy(*key).agg(F.sum("amount_gross").alias("all_paid")), key)
+        .withColumn("amount_share", ratio("amount_gross", "all_paid"))
+        .select(*key, "place", "supplier_id", "invoices", "amount_gross", "amount_share")
     )

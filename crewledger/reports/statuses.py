@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, differs, named, pick, ratio, summarize
+from crewledger.functions.columns import all_filled, differs, ratio
 from crewledger.functions.dates import SECONDS_PER_HOUR, seconds_between, year_of
 from crewledger.functions.text import folded, null_if_empty
 from crewledger.operators.joins import lookup_join
@@ -29,18 +29,21 @@ def status_crosswalk(spark: SparkSession, source: Source) -> DataFrame:
     ``invoice_share`` is the part of a portal status that falls on each ERP status, and reveals where it lags.
     """
     src = open_extract(spark, source)
-    shown = matchable(src["erp_invoices"]).where(is_reconcilable())
-    erp_statuses = pick(shown, *MATCH_KEY, erp_status_code="status_code").distinct()
-    pairs = lookup_join(mapped_invoices(src, "status_code"), erp_statuses, MATCH_KEY, "inner", hot_portal_keys(src))
-    cells = summarize(pairs, *named(portal_status_id="status_code"), "erp_status_code", invoices=F.count("*"))
-    labels = code_labels(src, INVOICE_STATUSES, "erp_status_code", "erp_status_label")
-    return pick(
-        cells.join(labels, "erp_status_code", "left"),
-        "portal_status_id",
-        "erp_status_code",
-        "erp_status_label",
-        "invoices",
-        invoice_share=ratio("invoices", F.sum("invoices").over(Window.partitionBy("portal_status_id"))),
+    erp_statuses = (
+        matchable(src["erp_invoices"])
+        .where(is_reconcilable())
+        .select(*MATCH_KEY, F.col("status_code").alias("erp_status_code"))
+        .distinct()
+    )
+    with_portal_status = F.sum("invoices").over(Window.partitionBy("portal_status_id"))
+    return (
+        mapped_invoices(src, "status_code")
+        .transform(lookup_join, erp_statuses, MATCH_KEY, "inner", hot_portal_keys(src))
+        .groupBy(F.col("status_code").alias("portal_status_id"), "erp_status_code")
+        .agg(F.count("*").alias("invoices"))
+        .join(code_labels(src, INVOICE_STATUSES, "erp_status_code", "erp_status_label"), "erp_status_code", "left")
+        .select("portal_status_id", "erp_status_code", "erp_status_label", "invoices")
+        .withColumn("invoice_share", ratio("invoices", with_portal_status))
     )
 
 
@@ -50,22 +53,24 @@ def rejection_reason_summary(spark: SparkSession, source: Source) -> DataFrame:
     A reason is the stock phrase before any colon and note, without regard to case. Ties share a rank.
     """
     reason = null_if_empty(folded(F.substring_index("rejection_reason", ":", 1)))
-    reasons = summarize(
-        current_invoices(open_extract(spark, source), reason=reason).where(all_filled("reason")),
-        year_of("received_date").alias("received_year"),
-        "reason",
-        invoices=F.count("*"),
-        suppliers=F.count_distinct("supplier_id"),
+    reasons = (
+        current_invoices(open_extract(spark, source), reason=reason)
+        .where(F.col("reason").isNotNull())
+        .groupBy(year_of("received_date").alias("received_year"), "reason")
+        .agg(F.count("*").alias("invoices"), F.count_distinct("supplier_id").alias("suppliers"))
     )
-    # Reasons are free text, so a year may have too many for a plain ranking window.
-    ranking = ordered_groups(reasons.withColumn("fewer", -F.col("invoices")), "received_year", ["fewer", "reason"])
-    ranking = ranking.scan(place=position(), above=previous("invoices"), in_year=group_sum("invoices"))
     new_rank = F.when(differs("above.invoices", "invoices"), F.col("place"))
-    return pick(
-        ranking.scan(shared_rank=greatest_before(new_rank)).rows(),
-        *reasons.columns,
-        invoice_share=ratio("invoices", "in_year"),
-        reason_rank=F.coalesce(new_rank, "shared_rank").cast("int"),
+    # Reasons are free text, so a year may have too many for a plain ranking window.
+    return (
+        ordered_groups(reasons.withColumn("fewer", -F.col("invoices")), "received_year", ["fewer", "reason"])
+        .scan(place=position(), above=previous("invoices"), in_year=group_sum("invoices"))
+        .scan(shared_rank=greatest_before(new_rank))
+        .rows()
+        .select(
+            *reasons.columns,
+            ratio("invoices", "in_year").alias("invoice_share"),
+            F.coalesce(new_rank, "shared_rank").cast("int").alias("reason_rank"),
+        )
     )
 
 
@@ -74,16 +79,20 @@ def erp_status_transitions(spark: SparkSession, source: Source) -> DataFrame:
 
     Consecutive versions with the same status count as one stay.
     """
-    versions = invoice_timelines(open_extract(spark, source), "status_code")
-    versions = versions.where(all_filled("valid_from", "status_code")).scan(before=previous("status_code"))
-    stays = versions.where(differs("before.status_code", "status_code"))
-    moves = stays.scan(left=previous("status_code", "valid_from")).rows().where(all_filled("left"))
     waited = seconds_between("left.valid_from", "valid_from")
-    return summarize(
-        moves,
-        *named(from_status="left.status_code", to_status="status_code"),
-        transitions=F.count("*"),
-        invoices=F.count_distinct("invoice_id"),
-        mean_hours=ratio(F.sum(waited), F.count("*") * SECONDS_PER_HOUR),
-        max_hours=F.max(waited).cast("double") / SECONDS_PER_HOUR,
+    return (
+        invoice_timelines(open_extract(spark, source), "status_code")
+        .where(all_filled("valid_from", "status_code"))
+        .scan(before=previous("status_code"))
+        .where(differs("before.status_code", "status_code"))
+        .scan(left=previous("status_code", "valid_from"))
+        .rows()
+        .where(F.col("left").isNotNull())
+        .groupBy(F.col("left.status_code").alias("from_status"), F.col("status_code").alias("to_status"))
+        .agg(
+            F.count("*").alias("transitions"),
+            F.count_distinct("invoice_id").alias("invoices"),
+            ratio(F.sum(waited), F.count("*") * SECONDS_PER_HOUR).alias("mean_hours"),
+            (F.max(waited).cast("double") / SECONDS_PER_HOUR).alias("max_hours"),
+        )
     )

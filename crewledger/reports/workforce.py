@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, flag, or_zero, pick, summarize
+from crewledger.functions.columns import all_filled, flag, sum_if
 from crewledger.functions.dates import (
     SECONDS_PER_DAY,
     moment,
@@ -20,6 +20,7 @@ from crewledger.functions.dates import (
 from crewledger.operators.flags import attach_flags
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.ordered import describe_values
+from crewledger.operators.sizing import shared
 from crewledger.plans.portal import in_log, presence_of
 from crewledger.plans.scope import DEFAULT_SCOPE, Scope, hot_people, people_in_scope
 from crewledger.sources.extract import EXTRACT_DAY, Source, open_extract
@@ -42,38 +43,44 @@ def onboarding_funnel(spark: SparkSession, source: Source, scope: Scope = DEFAUL
     """
     src = open_extract(spark, source)
     flags = list(FUNNEL_STEPS.values())
-    people = people_in_scope(src, scope).select("freelancer_id", "business_unit")
-    people = attach_flags(people, presence_of(src["portal_log"]), "freelancer_id", flags, hot_people(src))
     reached = dict(zip(FUNNEL_STEPS, accumulate(map(F.col, flags), F.least), strict=True))
-    return summarize(
-        people,
-        "business_unit",
-        freelancers=F.count("*"),
-        **{step: F.sum(has_reached) for step, has_reached in reached.items()},
-        invoiced_with_gaps=F.sum(F.col("is_invoiced") - reached["invoiced"]),
+    return (
+        people_in_scope(src, scope)
+        .select("freelancer_id", "business_unit")
+        .transform(attach_flags, presence_of(src["portal_log"]), "freelancer_id", flags, hot_people(src))
+        .groupBy("business_unit")
+        .agg(
+            F.count("*").alias("freelancers"),
+            *[F.sum(has_reached).alias(step) for step, has_reached in reached.items()],
+            F.sum(F.col("is_invoiced") - reached["invoiced"]).alias("invoiced_with_gaps"),
+        )
     )
 
 
 def supplier_sync_latency(spark: SparkSession, source: Source) -> DataFrame:
     """Per month of a freelancer's first supplier request: how long the ERP took to follow, and how many still wait."""
-    log = open_extract(spark, source)["portal_log"].where(all_filled("freelancer_id", "created_date"))
     is_request, is_sync = in_log("supplier_request"), in_log("erp_supplier")
-    requests = summarize(log.where(is_request), "freelancer_id", requested_at=F.min("created_date"))
-    entries = lookup_join(log.where(is_request | is_sync), requests, "freelancer_id", "inner")
-    answered_at = F.when(is_sync & (F.col("created_date") >= F.col("requested_at")), F.col("created_date"))
-    waits = pick(
-        summarize(entries, "freelancer_id", "requested_at", synced_at=F.min(answered_at)),
-        month_start=month_start("requested_at"),
-        seconds=seconds_between("requested_at", "synced_at"),
+    entries = shared(
+        open_extract(spark, source)["portal_log"]
+        .where((is_request | is_sync) & all_filled("freelancer_id", "created_date"))
+        .select("freelancer_id", "log_name", "created_date")
     )
-    return pick(
-        describe_values(waits, "month_start", "seconds"),
-        "month_start",
-        requested="rows",
-        synced="values",
-        waiting=F.col("rows") - F.col("values"),
-        median_days=F.col("median") / SECONDS_PER_DAY,
-        max_days=F.col("greatest").cast("double") / SECONDS_PER_DAY,
+    requests = entries.where(is_request).groupBy("freelancer_id").agg(F.min("created_date").alias("requested_at"))
+    synced_at = F.min(F.when(is_sync & (F.col("created_date") >= F.col("requested_at")), F.col("created_date")))
+    return (
+        lookup_join(entries, requests, "freelancer_id", "inner")
+        .groupBy("freelancer_id", "requested_at")
+        .agg(seconds_between("requested_at", synced_at).alias("seconds"))
+        .withColumn("month_start", month_start("requested_at"))
+        .transform(describe_values, "month_start", "seconds")
+        .select(
+            "month_start",
+            F.col("rows").alias("requested"),
+            F.col("values").alias("synced"),
+            (F.col("rows") - F.col("values")).alias("waiting"),
+            (F.col("median") / SECONDS_PER_DAY).alias("median_days"),
+            (F.col("greatest").cast("double") / SECONDS_PER_DAY).alias("max_days"),
+        )
     )
 
 
@@ -90,28 +97,31 @@ def monthly_headcount(
     a unit, and may count in two units.
     """
     is_engaged = scope.rules()["worker_type"] & scope.rules()["engagement"]
-    profiles = open_extract(spark, source)["worker_profiles"]
     first, last = month_number(moment(first_month)), month_number(moment(last_month))
-    spans = pick(
-        profiles.where(is_engaged & all_filled("freelancer_id", "active_start_time")),
-        "freelancer_id",
-        "business_unit",
-        start=F.greatest(_next_count("active_start_time"), first),
-        stop=F.least(_next_count("active_end_time"), last + 1),
-    ).where(F.col("start") < F.col("stop"))
-    cohorts = summarize(_merge_spans(spans), "business_unit", "start", "stop", people=F.count("*"))
-    month = F.col("month")
-
-    def people_if(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("people"))))
-
-    return summarize(
-        cohorts.withColumn("month", F.explode(F.sequence("start", F.least("stop", last)))),
-        month_from_number(month).alias("month_start"),
-        "business_unit",
-        headcount=people_if(month < F.col("stop")),
-        joined=people_if(month == F.col("start")),
-        departed=people_if(month == F.col("stop")),
+    month, start, stop = F.col("month"), F.col("start"), F.col("stop")
+    spans = (
+        open_extract(spark, source)["worker_profiles"]
+        .where(is_engaged & all_filled("freelancer_id", "active_start_time"))
+        .select(
+            "freelancer_id",
+            "business_unit",
+            F.greatest(_next_count("active_start_time"), first).alias("start"),
+            F.least(_next_count("active_end_time"), last + 1).alias("stop"),
+        )
+        .where(start < stop)
+    )
+    # Everyone with the same first and last month is counted before those months are spelt out.
+    return (
+        _merge_spans(spans)
+        .groupBy("business_unit", "start", "stop")
+        .agg(F.count("*").alias("people"))
+        .withColumn("month", F.explode(F.sequence(start, F.least(stop, last))))
+        .groupBy(month_from_number(month).alias("month_start"), "business_unit")
+        .agg(
+            sum_if(month < stop, "people").alias("headcount"),
+            sum_if(month == start, "people").alias("joined"),
+            sum_if(month == stop, "people").alias("departed"),
+        )
     )
 
 
@@ -125,6 +135,11 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     key = ["freelancer_id", "business_unit"]
     in_order = Window.partitionBy(*key).orderBy("start")
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    longest = summarize(spans, *key, "start", stop=F.max("stop")).withColumn("is_new", flag(F.col("start") > reach))
-    stints = longest.withColumn("stint", F.sum("is_new").over(in_order))
-    return summarize(stints, *key, "stint", start=F.min("start"), stop=F.max("stop"))
+    return (
+        spans.groupBy(*key, "start")
+        .agg(F.max("stop").alias("stop"))
+        .withColumn("is_new", flag(F.col("start") > reach))
+        .withColumn("stint", F.sum("is_new").over(in_order))
+        .groupBy(*key, "stint")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    )

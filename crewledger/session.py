@@ -1,11 +1,15 @@
-"""Spark session settings that suit the jobs. None of them changes a result."""
+"""Starting a Spark session that suits the jobs, and running independent actions on it together."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# None of these changes a result.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,10 +18,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark reports average block sizes, which would hide skew from the adaptive planner.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A join hashes instead of sorting once Spark has measured that every partition of one side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Streaming state grows with the number of freelancers, so it is kept off the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(
     app_name: str = "crewledger", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,3 +41,14 @@ def build_session(
     """
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run an action for each item at the same time, so that one's small stages do not leave the cluster idle.
+
+    All of them run to their end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        # Each thread needs its own copy of the caller's job group and scheduler pool.
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
 
-from crewledger.functions.columns import all_that_apply, pick
+from crewledger.functions.columns import all_that_apply
 from crewledger.functions.text import null_if_empty
 
 # A date, optionally with a time of day down to the microsecond, and no zone.
@@ -44,13 +44,15 @@ def read_delimited(
         # Spark reads quoted empty text as null too, unless its name for null is something that no field holds.
         nullValue=uuid4().hex,
     )
-    typed = pick(records, original=F.struct(*as_text.names), **{field.name: _parse(field) for field in schema})
     original = F.col("original")
     faults = {"field_count": original[_UNPARSED].isNotNull()} | {
         name: F.col(name).isNull() & (original[name].isNotNull() | (name in required)) for name in schema.names
     }
-    judged = typed.withColumn("problems", null_if_empty(all_that_apply(faults)))
-    return pick(judged, *schema.names, "problems", original=F.when(F.col("problems").isNotNull(), original))
+    return (
+        records.select(*[_parse(field).alias(field.name) for field in schema], F.struct("*").alias("original"))
+        .withColumn("problems", null_if_empty(all_that_apply(faults)))
+        .select(*schema.names, "problems", F.when(F.col("problems").isNotNull(), original).alias("original"))
+    )
 
 
 def _parse(field: StructField) -> Column:

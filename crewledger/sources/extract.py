@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import wraps
+from itertools import chain
 from typing import Any, TypeVar
 
 from pyspark.errors import PySparkException
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, ByteType, DataType, DecimalType, ShortType, StructType
 
 from crewledger.operators.skew import HotKeys
+from crewledger.session import side_by_side
 from crewledger.sources.schemas import CODE, ID, MONEY, SCHEMAS
 from crewledger.storage.files import SharedPath
 
@@ -84,16 +86,8 @@ class Extract:
 
         A plain read would not notice a missing column: it fills it with nulls.
         """
-        problems = []
-        for name in names:
-            if name in self._given:
-                continue
-            try:
-                stored = self.spark.read.option("mergeSchema", "true").parquet(self._path(name)).schema
-            except PySparkException as error:
-                problems.append(f"{name} cannot be read ({error.getCondition()})")
-            else:
-                problems += _schema_problems(stored, name, allow_widening=False)
+        from_files = [name for name in names if name not in self._given]
+        problems = list(chain.from_iterable(side_by_side(self.spark, self._stored_problems, from_files)))
         if problems:
             raise SchemaError("; ".join(problems))
 
@@ -107,6 +101,13 @@ class Extract:
         count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
         return f"{count}:{digest}"
 
+    def _stored_problems(self, name: str) -> list[str]:
+        try:
+            stored = self.spark.read.option("mergeSchema", "true").parquet(self._path(name)).schema
+        except PySparkException as error:
+            return [f"{name} cannot be read ({error.getCondition()})"]
+        return _schema_problems(stored, name, allow_widening=False)
+
     def _path(self, name: str) -> str:
         if self.folder is None:
             raise SchemaError(f"{name} was not given, and the extract has no folder to read it from")

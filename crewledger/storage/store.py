@@ -1,16 +1,19 @@
 """Parquet tables that are published together and never seen half-written.
 
-Spark's own overwrite deletes a table before it writes the new one, and it cannot merge. Here each write goes to
-a new folder, ``<table>/_write=<number>-<id>``, and a small numbered JSON file in ``_commits`` names the folders
-that make up each table. Creating that file is the commit, so a job that stops earlier leaves every table as it
-was. Nothing is ever deleted.
+Spark's own overwrite deletes a table before it writes the new one, and plain Parquet has no MERGE. So each write
+goes to a new folder, and a small numbered JSON file names the folders that make up each table. Creating that file
+is the commit: a job that stops earlier leaves every table as it was. No file is ever changed or deleted.
+
+    <table>/_write=<number>-<id>/             rows
+    _replaced/<table>/_write=<number>-<id>/   the keys whose earlier rows that write replaces
+    _commits/<version>.json
 """
 
 from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,21 +24,27 @@ from crewledger.functions.columns import Keys, all_of, key_list
 from crewledger.storage.files import SharedPath
 from crewledger.storage.scratch import scratch_folder
 
+# A table that has come to consist of more writes has its recent ones rewritten as one.
 MAX_WRITES = 16
 
 _WRITE = "_write"
-_REMOVED = "_removed"
+_REPLACED = "_replaced"
+
+
+class _Write(TypedDict):
+    folder: str
+    rows: int
+    replaced: int
 
 
 @dataclass
 class _Table:
     name: str
     schema: dict
-    partition_by: list[str] = field(default_factory=list)
-    # With keys, a later write supersedes the earlier rows of the same key. Without, it adds to them.
+    partition_by: list[str]
     keys: list[str] = field(default_factory=list)
-    # The number of rows in each folder, oldest first.
-    writes: dict[str, int] = field(default_factory=dict)
+    writes: list[_Write] = field(default_factory=list)
+    last_number: int = 0
 
 
 class Store:
@@ -53,7 +62,6 @@ class Store:
         state = json.loads((self._commits / commits[-1]).read_text()) if commits else {}
         self.version: int = state.get("version", 0)
         self.notes: dict[str, Any] = state.get("notes", {})
-        self._write_count: int = state.get("write_count", 0)
         self._tables = {table["name"]: _Table(**table) for table in state.get("tables", [])}
         self._staged = {table["name"]: _Table(**table) for table in state.get("staged", [])}
 
@@ -62,20 +70,21 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         table = self._tables[name]
-        rows = self._current(table, list(table.writes))
-        return (rows.where(F.col(_REMOVED).isNull()) if table.keys else rows).drop(_REMOVED)
+        return self._current_rows(table, table.writes)
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The table's columns that ``like`` has or, before its first write, no rows with those columns."""
-        return self.read(name).select(*like.columns) if name in self else like.limit(0)
+        return self.read(name).select(*like.columns) if name in self else empty_table(self.spark, like.schema)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Keys = ()) -> int:
         """Make ``rows`` the whole content of a table. Returns their number."""
-        return self._create(self._tables, name, rows, partition_by)
+        self._tables[name] = table = self._new_table(name, rows, partition_by)
+        return table.writes[0]["rows"]
 
     def stage(self, name: str, rows: DataFrame) -> int:
         """Like ``replace``, but readers keep the old table, also after a commit, until ``publish_staged``."""
-        return self._create(self._staged, name, rows, ())
+        self._staged[name] = table = self._new_table(name, rows, ())
+        return table.writes[0]["rows"]
 
     def publish_staged(self) -> None:
         self._tables.update(self._staged)
@@ -87,97 +96,115 @@ class Store:
             self.replace(name, rows, partition_by)
             return self.read(name)
         table = self._tables[name]
-        if table.keys:
-            raise ValueError(f"{name} is maintained by upserts and cannot be appended to")
-        return self._current(table, [self._extend(table, rows)]).drop(_REMOVED)
+        write = self._write(table, rows)
+        self._extend(table, write)
+        return self._current_rows(table, [write])
 
-    def upsert(self, name: str, rows: DataFrame, keys: Keys, removed: DataFrame | None = None) -> None:
-        """Put ``rows`` in the place of all stored rows with the same keys, and drop the other keys in ``removed``.
+    def upsert(self, name: str, rows: DataFrame, keys: Keys, replaced: DataFrame | None = None) -> None:
+        """Delete the stored rows that share their keys with a row of ``replaced``, and add ``rows``.
 
-        Only the change is written, so the cost follows the batch and not the table, and repeating an upsert
-        leaves the same table. Keys must not be null.
+        ``replaced`` defaults to ``rows``. A job that knows which keys are stored at all passes just those, which
+        keeps the table cheap to read. Only the change is written, so the cost follows the batch and not the table.
         """
         if name not in self:
             self.replace(name, rows)
             return
         table, keys = self._tables[name], key_list(keys)
-        if len(table.writes) > 1 and table.keys != keys:
-            raise ValueError(f"{name} is not maintained by upserts on {keys}")
+        if table.keys not in ([], keys):
+            raise ValueError(f"{name} is maintained by upserts on {table.keys}, not on {keys}")
         table.keys = keys
-        if removed is not None:
-            rows = rows.unionByName(removed.select(*keys, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
-        self._extend(table, rows)
+        write = self._write(table, rows)
+        self._write_replaced(table, write, self._current_rows(table, [write]) if replaced is None else replaced)
+        self._extend(table, write)
 
     def commit(self) -> None:
         """Publish all changes at once. Fails if another writer has committed since this store was opened."""
         state = {
             "version": self.version + 1,
             "notes": self.notes,
-            "write_count": self._write_count,
             "tables": [asdict(table) for table in self._tables.values()],
-            "staged": [asdict(table) for table in self._staged.values()],
+            # Another thread may finish staging a table meanwhile.
+            "staged": [asdict(table) for table in self._staged.copy().values()],
         }
         self._commits.create_text(f"{self.version + 1:012d}.json", json.dumps(state, indent=1))
         self.version += 1
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders behind a table. After ``replace`` there is one, which any Parquet reader can use."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._tables[name].writes]
+        """The folders with a table's rows. After ``replace`` there is one, which any Parquet reader can use."""
+        return [f"{self.root}/{name}/{write['folder']}" for write in self._tables[name].writes]
 
     def unused_folders(self, name: str) -> list[str]:
         """A table's folders from earlier commits and failed runs, for a retention job to clear between runs."""
-        used = {*self._tables[name].writes, *(self._staged[name].writes if name in self._staged else ())}
-        return [f"{self.root}/{name}/{folder}" for folder in (self.root / name).names() if folder not in used]
+        tables = [tables[name] for tables in (self._tables, self._staged) if name in tables]
+        used = {write["folder"] for table in tables for write in table.writes}
+        homes = (self.root / name, self.root / _REPLACED / name)
+        return [f"{home}/{folder}" for home in homes for folder in home.names() if folder not in used]
 
-    def _create(self, tables: dict[str, _Table], name: str, rows: DataFrame, partition_by: Keys) -> int:
+    def _new_table(self, name: str, rows: DataFrame, partition_by: Keys) -> _Table:
         table = _Table(name, rows.schema.jsonValue(), key_list(partition_by))
-        folder, count = self._write(table, rows)
-        table.writes[folder] = count
-        tables[name] = table
-        return count
-
-    def _extend(self, table: _Table, rows: DataFrame) -> str:
-        folder, count = self._write(table, rows)
-        if count:
-            table.writes[folder] = count
+        table.writes.append(self._write(table, rows))
+        return table
+
+    def _extend(self, table: _Table, write: _Write) -> None:
+        if write["rows"] or write["replaced"]:
+            table.writes.append(write)
         if len(table.writes) > MAX_WRITES:
-            self._consolidate(table)
-        return folder
-
-    def _consolidate(self, table: _Table) -> None:
-        """Merge the later writes into one. The first is rewritten with them only once they have outgrown it."""
-        first, *later = table.writes
-        if sum(table.writes[folder] for folder in later) >= table.writes[first]:
-            self.replace(table.name, self.read(table.name), table.partition_by)
-        else:
-            folder, count = self._write(table, self._current(table, later))
-            table.writes = {first: table.writes[first], folder: count}
-
-    def _write(self, table: _Table, rows: DataFrame) -> tuple[str, int]:
-        self._write_count += 1
-        folder, written = f"{_WRITE}={self._write_count:012d}-{uuid4().hex[:12]}", Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(table.partition_by)
-        writer.parquet(f"{self.root}/{table.name}/{folder}")
-        return folder, written.get["rows"]
-
-    def _current(self, table: _Table, folders: list[str]) -> DataFrame:
-        """The rows and removal marks of consecutive writes that no later one of them supersedes."""
-        rows = self._scan(table, folders)
-        if table.keys and len(folders) > 1:
-            # Not grouped by the key alone, so both sides get a shuffle in which Spark can split a heavy key.
-            later = self._scan(table, folders[1:]).select(*table.keys, _WRITE).distinct().alias("later")
-            same_key = all_of(F.col(f"stored.{key}") == F.col(f"later.{key}") for key in table.keys)
-            superseded = same_key & (F.col(f"stored.{_WRITE}") < F.col(f"later.{_WRITE}"))
-            rows = rows.alias("stored").join(later, superseded, "left_anti")
+            self._compact(table)
+
+    def _compact(self, table: _Table) -> None:
+        """Rewrite from the first write that the later ones have outgrown, so that a row is rarely written again."""
+        sizes = [write["rows"] + write["replaced"] for write in table.writes]
+        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
+        recent = table.writes[start:]
+        merged = self._write(table, self._current_rows(table, recent))
+        if start > 0 and any(write["replaced"] for write in recent):
+            self._write_replaced(table, merged, self._replaced_keys(table, recent))
+        table.writes[start:] = [merged]
+
+    def _write(self, table: _Table, rows: DataFrame) -> _Write:
+        table.last_number += 1
+        folder = f"{_WRITE}={table.last_number:012d}-{uuid4().hex[:12]}"
+        count = _write_counted(rows, f"{self.root}/{table.name}/{folder}", table.partition_by)
+        return _Write(folder=folder, rows=count, replaced=0)
+
+    def _write_replaced(self, table: _Table, write: _Write, replaced: DataFrame) -> None:
+        path = f"{self.root}/{_REPLACED}/{table.name}/{write['folder']}"
+        write["replaced"] = _write_counted(replaced.select(*table.keys).distinct(), path, [])
+
+    def _current_rows(self, table: _Table, writes: list[_Write]) -> DataFrame:
+        """The rows of consecutive writes that no later one of them replaces."""
+        rows = self._scan(table.name, StructType.fromJson(table.schema), writes)
+        if any(write["replaced"] for write in writes[1:]):
+            # Both sides are plain scans, so Spark broadcasts the keys if they are few and can split a heavy one if not.
+            keys = self._replaced_keys(table, writes[1:])
+            is_replaced = all_of(rows[key] == keys[key] for key in table.keys) & (rows[_WRITE] < keys[_WRITE])
+            rows = rows.join(keys, is_replaced, "left_anti")
         return rows.drop(_WRITE)
 
-    def _scan(self, table: _Table, folders: list[str]) -> DataFrame:
-        home = f"{self.root}/{table.name}"
-        schema = StructType.fromJson(table.schema).toNullable().add(_REMOVED, "boolean").add(_WRITE, "string")
-        reader = self.spark.read.schema(schema).option("basePath", home)
-        return reader.parquet(*[f"{home}/{folder}" for folder in folders]).select(*schema.names)
+    def _replaced_keys(self, table: _Table, writes: list[_Write]) -> DataFrame:
+        schema = StructType([StructType.fromJson(table.schema)[key] for key in table.keys])
+        return self._scan(f"{_REPLACED}/{table.name}", schema, [write for write in writes if write["replaced"]])
+
+    def _scan(self, home: str, schema: StructType, writes: list[_Write]) -> DataFrame:
+        schema = schema.toNullable().add(_WRITE, "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{home}")
+        return reader.parquet(*[f"{self.root}/{home}/{write['folder']}" for write in writes]).select(*schema.names)
 
 
 def open_store(spark: SparkSession, output: str | None) -> Store:
     """The store in folder ``output``. Without one, a job runs against a new store in scratch space."""
     return Store(spark, output or scratch_folder(spark, "output"))
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop every join and union that they take part in."""
+    return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)
+
+
+def _write_counted(rows: DataFrame, path: str, partition_by: list[str]) -> int:
+    if partition_by:
+        # A rebalance gathers small partitions into few files and splits the ones that are too large for a task.
+        rows = rows.hint("rebalance", *partition_by)
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.partitionBy(partition_by).parquet(path)
+    return written.get["rows"]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, pick, summarize
 from crewledger.operators.incremental import stored_matches
 from crewledger.plans.invoices import VERSION_ORDER
 from crewledger.sources.extract import Source, open_extract
@@ -40,11 +39,15 @@ def stream_erp_current_state(
 
 def _advance_invoices(store: Store, batch: DataFrame) -> None:
     store.append(SET_ASIDE, batch.where(F.col("invoice_id").isNull()))
-    arrived = pick(batch.where(all_filled("invoice_id")), "invoice_id", *STATE_COLUMNS, versions=F.lit(1).cast("long"))
-    states = summarize(
-        arrived.union(stored_matches(store, CURRENT_STATE, arrived, "invoice_id")),
-        "invoice_id",
-        latest=F.max_by(F.struct(*STATE_COLUMNS), F.struct(*VERSION_ORDER)),
-        versions=F.sum("versions"),
+    arrived = batch.where(F.col("invoice_id").isNotNull()).select(
+        "invoice_id", *STATE_COLUMNS, F.lit(1).cast("long").alias("versions")
     )
-    store.upsert(CURRENT_STATE, states.select("invoice_id", "latest.*", "versions"), "invoice_id")
+    stored = stored_matches(store, CURRENT_STATE, arrived, "invoice_id")
+    latest = F.max_by(F.struct(*STATE_COLUMNS), F.struct(*VERSION_ORDER))
+    states = (
+        arrived.unionByName(stored)
+        .groupBy("invoice_id")
+        .agg(latest.alias("latest"), F.sum("versions").alias("versions"))
+        .select("invoice_id", "latest.*", "versions")
+    )
+    store.upsert(CURRENT_STATE, states, "invoice_id", replaced=stored)

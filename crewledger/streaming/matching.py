@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, pick, summarize
+from crewledger.functions.columns import all_filled
 from crewledger.functions.dates import moment
 from crewledger.operators.incremental import append_unseen, rows_matching, stored_matches
 from crewledger.operators.joins import fanout_join, lookup_join
-from crewledger.operators.sizing import shared
 from crewledger.plans.invoices import MATCH_KEY, is_reconcilable, is_submitted, mapped_suppliers, matchable
 from crewledger.sources.extract import Extract, Source, open_extract
+from crewledger.storage.scratch import materialize
 from crewledger.storage.store import Store
 from crewledger.streaming.runner import UNTIL_CAUGHT_UP, Pace, follow, interleave, part_of
 
@@ -25,7 +25,7 @@ SEEN_INVOICES = "invoice_matches_portal_side"
 SEEN_RECORDS = "invoice_matches_erp_side"
 
 ALERTS = "unreceived_invoices"
-DEADLINES = "unreceived_invoices_deadlines"
+NOT_YET_DUE = "unreceived_invoices_not_yet_due"
 RECEIPTS = "unreceived_invoices_receipts"
 CLOCK = "unreceived_invoices_clock"
 
@@ -38,31 +38,38 @@ def stream_invoice_matching(
     """Record each match of a portal invoice and an active ERP row once, as soon as both have arrived."""
     src = open_extract(spark, source)
     portal = src.stream("portal_invoices", pace.max_files).select(_ID, "freelancer_id", "erp_invoice_number")
-    erp = pick(
-        matchable(src.stream("erp_invoices", pace.max_files)).where(is_reconcilable()),
-        "history_key",
-        *MATCH_KEY,
-        erp_status_code="status_code",
-        amount_gross="total_amount_incl_tax",
-        currency="currency_id",
+    erp = (
+        matchable(src.stream("erp_invoices", pace.max_files))
+        .where(is_reconcilable())
+        .select(
+            "history_key",
+            *MATCH_KEY,
+            F.col("status_code").alias("erp_status_code"),
+            F.col("total_amount_incl_tax").alias("amount_gross"),
+            F.col("currency_id").alias("currency"),
+        )
     )
     return follow(interleave(portal=portal, erp=erp), MATCHES, partial(_record_matches, src), output, pace)
 
 
 def _record_matches(src: Extract, store: Store, batch: DataFrame) -> None:
     """The new matches are those of new invoices with any record, and those of earlier invoices with new records."""
-    arrived = _with_supplier(src, part_of(batch, "portal")).where(all_filled(*MATCH_KEY))
-    earlier_invoices = store.read_or_empty(SEEN_INVOICES, arrived)
-    new_invoices = append_unseen(store, SEEN_INVOICES, arrived, _ID)
-    new_records = append_unseen(store, SEEN_RECORDS, part_of(batch, "erp"), "history_key")
-    their_records = shared(rows_matching(store.read(SEEN_RECORDS), new_invoices, MATCH_KEY))
-    their_invoices = shared(rows_matching(earlier_invoices, new_records, MATCH_KEY))
-    matches = fanout_join(new_invoices, their_records, MATCH_KEY, "inner").unionByName(
-        fanout_join(their_invoices, new_records, MATCH_KEY, "inner")
+    invoices = _with_supplier(src, part_of(batch, "portal")).where(all_filled(*MATCH_KEY)).distinct()
+    records = part_of(batch, "erp")
+    earlier_invoices = store.read_or_empty(SEEN_INVOICES, invoices)
+    earlier_records = store.read_or_empty(SEEN_RECORDS, records)
+    new_invoices = append_unseen(store, SEEN_INVOICES, invoices, _ID)
+    new_records = append_unseen(store, SEEN_RECORDS, records, "history_key")
+
+    any_records = new_records.unionByName(rows_matching(earlier_records, new_invoices, MATCH_KEY))
+    waiting_invoices = rows_matching(earlier_invoices, new_records, MATCH_KEY)
+    matches = (
+        fanout_join(new_invoices, any_records, MATCH_KEY, "inner")
+        .unionByName(fanout_join(waiting_invoices, new_records, MATCH_KEY, "inner"))
+        .withColumnRenamed("mapped_supplier_id", "supplier_id")
+        .select(_ID, "history_key", "freelancer_id", "supplier_id", "erp_status_code", "amount_gross", "currency")
     )
-    supplier = F.col("mapped_supplier_id").alias("supplier_id")
-    columns = [_ID, "history_key", "freelancer_id", supplier, "erp_status_code", "amount_gross", "currency"]
-    store.append(MATCHES, matches.select(*columns))
+    store.append(MATCHES, matches)
 
 
 def stream_unreceived_invoice_alerts(
@@ -74,44 +81,51 @@ def stream_unreceived_invoice_alerts(
     is noted on the alert, and a timely one that merely arrived late withdraws it.
     """
     src = open_extract(spark, source)
-    portal = pick(
-        src.stream("portal_invoices", pace.max_files).where(all_filled("created_date")),
-        _ID,
-        "freelancer_id",
-        "erp_invoice_number",
-        "created_date",
-        "is_draft",
-        deadline=F.col("created_date") + F.make_dt_interval(hours=F.lit(hours)),
+    portal = (
+        src.stream("portal_invoices", pace.max_files)
+        .where(F.col("created_date").isNotNull())
+        .select(_ID, "freelancer_id", "erp_invoice_number", "created_date", "is_draft")
+        .withColumn("deadline", F.col("created_date") + F.make_dt_interval(hours=F.lit(hours)))
     )
-    erp = matchable(src.stream("erp_invoices", pace.max_files)).where(all_filled("received_date"))
-    events = interleave(portal=portal, erp=erp.select(*MATCH_KEY, "received_date"))
-    return follow(events, ALERTS, partial(_update_alerts, src), output, pace)
+    erp = (
+        matchable(src.stream("erp_invoices", pace.max_files))
+        .where(F.col("received_date").isNotNull())
+        .select(*MATCH_KEY, F.col("received_date").alias("first_received"))
+    )
+    alerts = follow(interleave(portal=portal, erp=erp), ALERTS, partial(_update_alerts, src), output, pace)
+    return alerts.select(_ID, "freelancer_id", "deadline", "first_received")
 
 
 def _update_alerts(src: Extract, store: Store, batch: DataFrame) -> None:
-    """Look only at the invoices that are new, whose deadline has just passed, or that have a new receipt."""
-    portal, deadline = part_of(batch, "portal"), F.col("deadline")
-    before = moment(store.notes.get(CLOCK, "0001-01-01"))
-    store.notes[CLOCK] = portal.agg(F.greatest(F.max("created_date"), before).cast("string")).first()[0]
+    """Look only at the invoices that are new or were not due yet, and at the alerts that have a new receipt.
+
+    An invoice that was received in time can never turn into an alert, so it is forgotten.
+    """
+    portal, deadline, first_received = part_of(batch, "portal"), F.col("deadline"), F.col("first_received")
+    latest_entry = F.greatest(F.max("created_date"), moment(store.notes.get(CLOCK, "0001-01-01")))
+    store.notes[CLOCK] = portal.agg(latest_entry.cast("string")).first()[0]
+    is_due = deadline < moment(store.notes[CLOCK])
 
     arrived = _with_supplier(src, portal.where(is_submitted()).drop("is_draft", "created_date"))
-    earlier = store.read_or_empty(DEADLINES, arrived)
-    new_invoices = append_unseen(store, DEADLINES, arrived, _ID)
-    new_receipts = store.append(RECEIPTS, _first_receipts(part_of(batch, "erp")))
-    reopened = rows_matching(earlier.where(deadline < before), new_receipts, MATCH_KEY)
-    due = new_invoices.unionByName(earlier.where(deadline >= before)).unionByName(reopened)
-    due = shared(due.where(deadline < moment(store.notes[CLOCK])))
+    receipts = _first_receipts(part_of(batch, "erp"))
+    earlier_receipts = store.read_or_empty(RECEIPTS, receipts)
+    new_receipts = store.append(RECEIPTS, receipts)
+    watched = materialize(
+        arrived.unionByName(store.read_or_empty(NOT_YET_DUE, arrived))
+        .unionByName(rows_matching(store.read_or_empty(ALERTS, arrived), new_receipts, MATCH_KEY))
+        .distinct()
+    )
+    store.replace(NOT_YET_DUE, watched.where(~is_due))
 
-    receipts = _first_receipts(rows_matching(store.read(RECEIPTS), due, MATCH_KEY))
-    judged = pick(lookup_join(due, receipts, MATCH_KEY), _ID, "freelancer_id", deadline, first_received="received_date")
-    overdue = judged.where(F.col("first_received").isNull() | (F.col("first_received") > deadline))
-    store.upsert(ALERTS, overdue, _ID, removed=stored_matches(store, ALERTS, due.select(_ID), _ID))
+    due = watched.where(is_due)
+    known_receipts = _first_receipts(new_receipts.unionByName(rows_matching(earlier_receipts, due, MATCH_KEY)))
+    overdue = lookup_join(due, known_receipts, MATCH_KEY).where(first_received.isNull() | (first_received > deadline))
+    store.upsert(ALERTS, overdue, _ID, replaced=stored_matches(store, ALERTS, due.select(_ID), _ID))
 
 
 def _with_supplier(src: Extract, invoices: DataFrame) -> DataFrame:
-    mapping = mapped_suppliers(src).select("freelancer_id", "mapped_supplier_id")
-    return lookup_join(invoices, mapping, "freelancer_id").distinct()
+    return lookup_join(invoices, mapped_suppliers(src).select("freelancer_id", "mapped_supplier_id"), "freelancer_id")
 
 
 def _first_receipts(receipts: DataFrame) -> DataFrame:
-    return summarize(receipts, *MATCH_KEY, received_date=F.min("received_date"))
+    return receipts.groupBy(*MATCH_KEY).agg(F.min("first_received").alias("first_received"))

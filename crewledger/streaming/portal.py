@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, flag, or_zero, pick, summarize
+from crewledger.functions.columns import flag, or_zero
 from crewledger.functions.dates import calendar_date, month_start
 from crewledger.operators.incremental import append_unseen, stored_matches
 from crewledger.plans.portal import presence_of
@@ -50,23 +50,30 @@ def stream_daily_activity(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep exact daily counts of each log's entries and freelancers. A late row corrects its own day."""
-    log = open_extract(spark, source).stream("portal_log", pace.max_files).where(all_filled("created_date"))
-    entries = pick(log, "log_id", "log_name", "freelancer_id", log_day=calendar_date("created_date"))
+    entries = (
+        open_extract(spark, source)
+        .stream("portal_log", pace.max_files)
+        .where(F.col("created_date").isNotNull())
+        .select("log_id", "log_name", "freelancer_id", calendar_date("created_date").alias("log_day"))
+    )
     return follow(entries, DAILY_ACTIVITY, _count_new_entries, output, pace)
 
 
 def _count_new_entries(store: Store, batch: DataFrame) -> None:
     """Distinct counts cannot be added up, but counts of the entries and visitors not seen before can."""
+    is_anonymous = F.col("freelancer_id").isNull()
     entries = append_unseen(store, SEEN_ENTRIES, batch.distinct(), "log_id")
-    visits = entries.where(all_filled("freelancer_id")).select(*_DAY, "freelancer_id").distinct()
+    visits = entries.where(~is_anonymous).select(*_DAY, "freelancer_id").distinct()
     visitors = append_unseen(store, SEEN_VISITORS, visits, visits.columns)
-    anonymous = flag(F.col("freelancer_id").isNull())
-    news = pick(entries, *_DAY, entries=F.lit(1), entries_without_freelancer=anonymous)
-    increments = _add_up(news.unionByName(pick(visitors, *_DAY, freelancers=F.lit(1)), allowMissingColumns=True))
+    increments = (
+        entries.select(*_DAY, F.lit(1).alias("entries"), flag(is_anonymous).alias("entries_without_freelancer"))
+        .unionByName(visitors.select(*_DAY, F.lit(1).alias("freelancers")), allowMissingColumns=True)
+        .transform(_add_up)
+    )
     so_far = stored_matches(store, DAILY_ACTIVITY, increments, _DAY)
-    store.upsert(DAILY_ACTIVITY, _add_up(increments.union(so_far)), _DAY)
+    store.upsert(DAILY_ACTIVITY, _add_up(increments.unionByName(so_far)), _DAY)
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
     names = ("entries", "freelancers", "entries_without_freelancer")
-    return summarize(counts, *_DAY, **{name: or_zero(F.sum(name)) for name in names})
+    return counts.groupBy(*_DAY).agg(*[or_zero(F.sum(name)).alias(name) for name in names])

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.storage.store import Store, open_store
+from crewledger.storage.store import Store, empty_table, open_store
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ def follow(
         query.stop()
     store = Store(spark, folder)
     if table not in store:
-        apply(store, spark.createDataFrame([], stream.schema).limit(0))
+        apply(store, empty_table(spark, stream.schema))
         store.commit()
     return store.read(table)
 
