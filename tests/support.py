@@ -4,23 +4,29 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crewledger.definitions import sql_definition
 from crewledger.sources.schemas import MONEY, SCHEMAS, TIME
+from crewledger.storage.store import Store
 
-# With broadcasts off, every table counts as large, so the jobs take the paths that they take on a cluster.
-CLUSTER_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+class Interrupted(Exception):
+    """Stands in for a job that is killed."""
 
 
 def sample_tables(scale: str) -> str:
@@ -28,15 +34,24 @@ def sample_tables(scale: str) -> str:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
+def interrupted(method: str, when: Callable[..., bool]) -> Iterator[None]:
+    """Expect the enclosed job to be stopped by any call of a ``Store`` method whose arguments meet a condition."""
+    original = getattr(Store, method)
+
+    def stop_or_go_on(*arguments: object, **options: object) -> object:
+        if when(*arguments):
+            raise Interrupted("interrupted by the test")
+        return original(*arguments, **options)
+
+    # A stream reports the failure of a batch as an error of its own.
+    expected = pytest.raises((Interrupted, StreamingQueryException), match="interrupted by the test")
+    with mock.patch.object(Store, method, stop_or_go_on), expected:
         yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+
+
+def numbered(key: str, *rows: dict) -> list[dict]:
+    """The rows with ``key`` counting from 1."""
+    return [{key: number, **row} for number, row in enumerate(rows, start=1)]
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
@@ -81,7 +96,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=lambda row: [(value is not None, _rough(value)) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order. Floating-point numbers may differ in their last digits."""
     tables = [rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected)]
     found_types, wanted_types = ([(field.name, str(field.type)) for field in table.schema] for table in tables)
@@ -92,10 +107,16 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
 
 
-def assert_meets_definition(result: DataFrame, name: str, source: str | Path) -> None:
+def assert_meets_definition(result: DataFrame | pa.Table, name: str, source: str | Path) -> None:
     assert_same_rows(result, run_sql(sql_definition(name), str(source)))
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _rough(value: object) -> object:
     return float(f"{value:.6g}") if isinstance(value, float) else value
 
