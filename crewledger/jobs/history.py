@@ -19,6 +19,7 @@ from crewledger.operators.skew import HotKeys
 from crewledger.plans.invoices import VERSION_ORDER
 from crewledger.plans.scope import PROFILE_ORDER, TRACKED_ATTRIBUTES
 from crewledger.sources.extract import Source, open_extract
+from crewledger.storage.scratch import batch_scratch
 from crewledger.storage.store import Store, open_store
 
 log = logging.getLogger(__name__)
@@ -129,7 +130,8 @@ def _catch_up(store: Store, rows: DataFrame, key: str, batches: int, merge: Call
         return
     # An empty source still gives one batch, which creates the empty tables.
     for border in [*(starts or [])[1:], last]:
-        merge(store, pending().where(F.col(key) <= F.lit(border)))
+        with batch_scratch(store.spark):
+            merge(store, pending().where(F.col(key) <= F.lit(border)))
         store.notes[progress] = border
         store.commit()
         log.info("merged up to %s %s", key, border)

@@ -5,9 +5,6 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +32,9 @@ def invoice_rejection_risk(
     """
     store = open_store(spark, output)
     past, new = past_and_new_receipts(open_extract(spark, source), cutoff)
-    model = ReceiptModel(store, REJECTION_MODEL, LogisticRegressionModel)
-    model.train(past, LogisticRegression(regParam=1e-3, tol=1e-5), "rejected")
-    risk = vector_to_array(F.col("probability"))[1]
-    store.replace(REJECTION_RISKS, model.apply(new).select("invoice_id", risk.alias("risk"), "rejected"))
+    model = ReceiptModel(store, REJECTION_MODEL)
+    model.train(past, "rejected")
+    store.replace(REJECTION_RISKS, model.apply(new).select("invoice_id", F.col("prediction").alias("risk"), "rejected"))
     return _publish(store, REJECTION_RISKS, risk_quality(store.read(REJECTION_RISKS)))
 
 
@@ -69,8 +65,8 @@ def payment_time_prediction(
     """
     store = open_store(spark, output)
     past, new = past_and_new_receipts(open_extract(spark, source), cutoff)
-    model = ReceiptModel(store, PAYMENT_TIME_MODEL, LinearRegressionModel)
-    model.train(past, LinearRegression(regParam=1e-3, solver="normal"), "delay")
+    model = ReceiptModel(store, PAYMENT_TIME_MODEL)
+    model.train(past, "delay")
     days = F.greatest(F.col("term") + F.col("prediction"), F.lit(0.0))
     store.replace(PAYMENT_TIMES, model.apply(new).select("invoice_id", days.alias("predicted_days"), "actual_days"))
     return _publish(store, PAYMENT_TIMES, prediction_quality(store.read(PAYMENT_TIMES), past))

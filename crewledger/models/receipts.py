@@ -10,9 +10,8 @@ from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
-from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.util import MLReadable
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +27,9 @@ from crewledger.storage.store import Store
 
 DEFAULT_CUTOFF = "2025-01-01"
 
+# What can be learnt, each with the distribution that it is assumed to follow.
+FAMILIES = {"rejected": "binomial", "delay": "gaussian"}
+
 # Whose track records are kept, each with the number of average invoices that dilute it: a short one says little.
 TRACKED = {"supplier_id": 5, "currency_id": 20}
 
@@ -75,17 +77,16 @@ def past_and_new_receipts(src: Extract, cutoff: str | date) -> tuple[DataFrame,
 
 @dataclass(frozen=True)
 class ReceiptModel:
-    """A model under its ``name`` in a store. ``fitted_type`` is the MLlib class that can load it."""
+    """A generalized linear model over the receipts, kept under its ``name`` in a store."""
 
     store: Store
     name: str
-    fitted_type: type[MLReadable]
 
     @property
     def norms(self) -> dict[str, float]:
         return self.store.notes[self.name]["norms"]
 
-    def train(self, past: DataFrame, estimator: Estimator, label: str) -> None:
+    def train(self, past: DataFrame, label: str) -> None:
         """Learn ``label``, which is ``rejected`` or ``delay``, from past receipts, and save all that was learnt."""
         folder = f"{self.name}/{uuid4().hex}"
         self.store.notes[self.name] = {"folder": folder, "norms": _norms(past)}
@@ -95,12 +96,14 @@ class ReceiptModel:
         examples = materialize(rows.where(F.col(label).isNotNull()).select(label, F.array(*features).alias("features")))
         # Two average invoices, one with each label, keep the fit defined when the history is empty or one-sided.
         prior = self.store.spark.range(2, numPartitions=1).withColumn("features", F.lit([0.0] * len(features)))
-        training = examples.union(prior).select(F.col(label).cast("double"), array_to_vector("features"))
-        estimator.fit(training.toDF("label", "features")).save(f"{self.store.root}/{folder}")
+        training = examples.union(prior).withColumn("features", array_to_vector("features"))
+        # With so few features, reweighted least squares needs a third of the passes that a gradient method does.
+        regression = GeneralizedLinearRegression(labelCol=label, family=FAMILIES[label], regParam=1e-4, tol=1e-3)
+        regression.fit(training).save(f"{self.store.root}/{folder}")
 
     def apply(self, receipts: DataFrame) -> DataFrame:
-        """Load the saved model and add its output to receipts that it has not learnt from."""
-        fitted = self.fitted_type.load(f"{self.store.root}/{self.store.notes[self.name]['folder']}")
+        """Load the saved model and add its ``prediction`` to receipts that it has not learnt from."""
+        fitted = GeneralizedLinearRegressionModel.load(f"{self.store.root}/{self.store.notes[self.name]['folder']}")
         rows, features = self._features(receipts, in_own_record=False)
         return fitted.transform(rows.withColumn("features", array_to_vector(F.array(*features))))
 

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A join hashes instead of sorting once Spark has measured that every partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # A task keeps this many sketches in memory before it falls back on sorting its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Streaming state grows with the number of freelancers, so it is kept off the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -53,9 +55,22 @@ class SharedPath:
             self._files.delete(draft._path, False)
             raise FileExistsError(f"{target} was written by another job")
 
-    def create_temporary_folder(self, prefix: str) -> SharedPath:
+    def folder_until_exit(self, prefix: str) -> SharedPath:
         """Create a new folder in this one, which is removed again when the Spark application ends."""
+        folder = self._new_folder(prefix)
+        self._files.deleteOnExit(folder._path)
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[SharedPath]:
+        """Create a new folder in this one, which is removed again at the end of the block."""
+        folder = self._new_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)
+
+    def _new_folder(self, prefix: str) -> SharedPath:
         folder = self / f"{prefix}-{uuid4().hex}"
         self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
         return folder

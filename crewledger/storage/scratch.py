@@ -3,22 +3,42 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from crewledger.storage.files import SharedPath
 
+_batch_folder: ContextVar[str | None] = ContextVar("batch_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return str(SharedPath(spark, _shared_root(spark)).create_temporary_folder(f"crewledger-{purpose}"))
+    return str(_shared_root(spark).folder_until_exit(f"crewledger-{purpose}"))
+
+
+@contextmanager
+def batch_scratch(spark: SparkSession) -> Iterator[None]:
+    """What is materialized in this block lasts only to its end, so that endless batches do not fill the disk."""
+    with _shared_root(spark).temporary_folder("crewledger-batch") as folder:
+        outside = _batch_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _batch_folder.reset(outside)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, by writing them to scratch space and reading them back."""
+    """Compute rows once and cut their lineage, by writing them to scratch space and reading them back.
+
+    Unlike a checkpoint, Parquet tells Spark the true size of the rows and lets later steps skip columns.
+    """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{_batch_folder.get() or scratch_folder(spark, 'step')}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -30,12 +50,11 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _shared_root(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="crewledger-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="crewledger-"))
+    return SharedPath(spark, folder or context.getCheckpointDir())

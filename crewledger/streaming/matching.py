@@ -49,12 +49,13 @@ def stream_invoice_matching(
             F.col("currency_id").alias("currency"),
         )
     )
-    return follow(interleave(portal=portal, erp=erp), MATCHES, partial(_record_matches, src), output, pace)
+    return follow(interleave(portal=portal, erp=erp), MATCHES, partial(_record_matches, _suppliers(src)), output, pace)
 
 
-def _record_matches(src: Extract, store: Store, batch: DataFrame) -> None:
+def _record_matches(suppliers: DataFrame, store: Store, batch: DataFrame) -> None:
     """The new matches are those of new invoices with any record, and those of earlier invoices with new records."""
-    invoices = _with_supplier(src, part_of(batch, "portal")).where(all_filled(*MATCH_KEY)).distinct()
+    mapped = lookup_join(part_of(batch, "portal"), suppliers, "freelancer_id")
+    invoices = mapped.where(all_filled(*MATCH_KEY)).distinct()
     records = part_of(batch, "erp")
     earlier_invoices = store.read_or_empty(SEEN_INVOICES, invoices)
     earlier_records = store.read_or_empty(SEEN_RECORDS, records)
@@ -92,11 +93,11 @@ def stream_unreceived_invoice_alerts(
         .where(F.col("received_date").isNotNull())
         .select(*MATCH_KEY, F.col("received_date").alias("first_received"))
     )
-    alerts = follow(interleave(portal=portal, erp=erp), ALERTS, partial(_update_alerts, src), output, pace)
+    alerts = follow(interleave(portal=portal, erp=erp), ALERTS, partial(_update_alerts, _suppliers(src)), output, pace)
     return alerts.select(_ID, "freelancer_id", "deadline", "first_received")
 
 
-def _update_alerts(src: Extract, store: Store, batch: DataFrame) -> None:
+def _update_alerts(suppliers: DataFrame, store: Store, batch: DataFrame) -> None:
     """Look only at the invoices that are new or were not due yet, and at the alerts that have a new receipt.
 
     An invoice that was received in time can never turn into an alert, so it is forgotten.
@@ -106,7 +107,7 @@ def _update_alerts(src: Extract, store: Store, batch: DataFrame) -> None:
     store.notes[CLOCK] = portal.agg(latest_entry.cast("string")).first()[0]
     is_due = deadline < moment(store.notes[CLOCK])
 
-    arrived = _with_supplier(src, portal.where(is_submitted()).drop("is_draft", "created_date"))
+    arrived = lookup_join(portal.where(is_submitted()).drop("is_draft", "created_date"), suppliers, "freelancer_id")
     receipts = _first_receipts(part_of(batch, "erp"))
     earlier_receipts = store.read_or_empty(RECEIPTS, receipts)
     new_receipts = store.append(RECEIPTS, receipts)
@@ -123,8 +124,8 @@ def _update_alerts(src: Extract, store: Store, batch: DataFrame) -> None:
     store.upsert(ALERTS, overdue, _ID, replaced=stored_matches(store, ALERTS, due.select(_ID), _ID))
 
 
-def _with_supplier(src: Extract, invoices: DataFrame) -> DataFrame:
-    return lookup_join(invoices, mapped_suppliers(src).select("freelancer_id", "mapped_supplier_id"), "freelancer_id")
+def _suppliers(src: Extract) -> DataFrame:
+    return mapped_suppliers(src).select("freelancer_id", "mapped_supplier_id")
 
 
 def _first_receipts(receipts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.storage.scratch import batch_scratch
 from crewledger.storage.store import Store, empty_table, open_store
 
 
@@ -40,7 +41,8 @@ def follow(
             # Spark commits its own state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        apply(store, batch)
+        with batch_scratch(spark):
+            apply(store, batch)
         store.notes[progress] = number
         store.commit()
 

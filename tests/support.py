@@ -89,6 +89,11 @@ def run_sql(statement: str, source: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def defined_rows(name: str, source: str) -> pa.Table:
+    """The result of one of the library's SQL statements."""
+    return run_sql(sql_definition(name), source)
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with nulls first."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
@@ -107,8 +112,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
 
 
-def assert_meets_definition(result: DataFrame | pa.Table, name: str, source: str | Path) -> None:
-    assert_same_rows(result, run_sql(sql_definition(name), str(source)))
+def assert_meets_definition(result: DataFrame | pa.Table, name: str, source: str) -> None:
+    assert_same_rows(result, defined_rows(name, source))
 
 
 def plan_of(result: DataFrame) -> str:

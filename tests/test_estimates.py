@@ -6,32 +6,8 @@ from math import ceil, floor
 
 import pytest
 
-from crewledger.definitions import sql_definition
 from crewledger.reports.estimates import approx_active_freelancers, approx_heavy_accounts, approx_payment_time_quantiles
-from tests.support import numbered, rows_of, run_sql, sample_tables
-
-ACTIVE_FREELANCERS = """
-WITH visits AS (
-    SELECT DISTINCT log_name, date_trunc('month', created_date)::DATE AS month, freelancer_id
-    FROM portal_log WHERE freelancer_id IS NOT NULL
-)
-SELECT m.log_name, m.month, count(*) FILTER (v.month = m.month) AS in_month, count(DISTINCT v.freelancer_id) AS in_year
-FROM (SELECT DISTINCT log_name, month FROM visits) m
-JOIN visits v ON v.log_name = m.log_name AND date_diff('month', v.month, m.month) BETWEEN 0 AND 11
-GROUP BY m.log_name, m.month
-"""
-
-PAYMENT_DAYS = f"""
-SELECT currency_id, year(payment_date) AS year, list_sort(list(payment_date::DATE - received_date::DATE)) AS days
-FROM ({sql_definition("current_invoices")})
-WHERE payment_date IS NOT NULL AND received_date IS NOT NULL
-GROUP BY ALL
-"""
-
-ROWS_PER_ACCOUNT = """
-SELECT log_name, freelancer_id, count(*) AS own, (sum(count(*)) OVER (PARTITION BY log_name))::BIGINT AS total
-FROM portal_log WHERE freelancer_id IS NOT NULL GROUP BY log_name, freelancer_id
-"""
+from tests.support import defined_rows, numbered, rows_of, sample_tables
 
 
 @pytest.fixture(params=["messy", "sample"])
@@ -40,14 +16,14 @@ def folder(request, messy):
 
 
 def test_distinct_freelancers_are_within_five_percent(spark, folder):
-    exact = rows_of(run_sql(ACTIVE_FREELANCERS, folder))
+    exact = rows_of(defined_rows("exact_active_freelancers", folder))
     for found, wanted in zip(rows_of(approx_active_freelancers(spark, folder)), exact, strict=True):
         assert found[:2] == wanted[:2]
         assert found[2:] == pytest.approx(wanted[2:], rel=0.05)
 
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
-    exact = rows_of(run_sql(PAYMENT_DAYS, folder))
+    exact = rows_of(defined_rows("sorted_payment_days", folder))
     for found, (*key, days) in zip(rows_of(approx_payment_time_quantiles(spark, folder)), exact, strict=True):
         count = len(days)
         assert found[:3] == (*key, count)
@@ -57,7 +33,7 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, folder):
 
 
 def assert_heavy_accounts_are_found(spark, folder):
-    exact = {(log, account): (own, total) for log, account, own, total in rows_of(run_sql(ROWS_PER_ACCOUNT, folder))}
+    exact = {(log, account): counts for log, account, *counts in rows_of(defined_rows("log_rows_per_account", folder))}
     found = {(log, account): counts for log, account, *counts in rows_of(approx_heavy_accounts(spark, folder))}
 
     assert found and found.keys() >= {key for key, (own, total) in exact.items() if 100 * own >= total}

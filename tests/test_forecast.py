@@ -6,16 +6,8 @@ from datetime import date, datetime
 
 import pytest
 
-from crewledger.definitions import sql_definition
 from crewledger.models.forecast import cash_outflow_forecast
-from tests.support import assert_same_rows, numbered, rows_of, run_sql, sample_tables
-
-PAID_IN_THIRD_QUARTER = f"""
-SELECT currency_id, sum(total_amount_incl_tax) AS paid
-FROM ({sql_definition("current_invoices")})
-WHERE date_trunc('quarter', payment_date) = '2025-07-01'
-GROUP BY currency_id HAVING count(*) >= 200
-"""
+from tests.support import assert_same_rows, defined_rows, numbered, rows_of, sample_tables
 
 
 def day(month, day_of_month):
@@ -59,10 +51,11 @@ def test_steady_business_is_forecast_exactly_and_from_earlier_rows_alone(spark,
 
 
 def test_past_quarter_is_forecast_within_a_fifth_in_every_busy_currency(spark):
-    folder = sample_tables("sf0.1")
-    forecast = cash_outflow_forecast(spark, folder, "2025-07-01")
+    folder, quarter = sample_tables("sf0.1"), date(2025, 7, 1)
+    forecast = cash_outflow_forecast(spark, folder, quarter)
     expected = dict(rows_of(forecast.groupBy("currency_id").sum("expected_payments")))
-    paid = dict(rows_of(run_sql(PAID_IN_THIRD_QUARTER, folder)))
+    payments = rows_of(defined_rows("quarterly_payments", folder))
+    paid = {currency: amount for currency, start, invoices, amount in payments if start == quarter and invoices >= 200}
 
     assert len(paid) >= 3
     for currency, amount in paid.items():

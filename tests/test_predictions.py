@@ -6,25 +6,15 @@ import math
 from datetime import datetime
 
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 
 from crewledger import Extract, Store
 from crewledger.models import predictions
 from crewledger.models.receipts import DEFAULT_CUTOFF, ReceiptModel, past_and_new_receipts
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, numbered, rows_of, run_sql, sample_tables
+from tests.support import assert_same_rows, defined_rows, numbered, rows_of, sample_tables
 
 MODELS = [predictions.invoice_rejection_risk, predictions.payment_time_prediction]
 
-OUTCOMES = """
-SELECT invoice_id, (count(rejection_reason) > 0)::INT AS rejected, min(valid_from) AS first_seen,
-       min(payment_date)::DATE - first(received_date ORDER BY valid_from NULLS LAST, history_key)::DATE AS actual_days
-FROM erp_invoices WHERE invoice_id IS NOT NULL AND {known} GROUP BY invoice_id
-"""
-NEW_OUTCOMES = f"FROM ({OUTCOMES.format(known='true')}) WHERE year(first_seen) >= 2025"
-PAST_MEDIAN = f"SELECT median(actual_days) FROM ({OUTCOMES.format(known='year(valid_from) < 2025')})"
-
 
 def test_risks_are_calibrated_rank_well_and_come_from_the_saved_model(spark, output):
     folder = sample_tables("sf0.1")
@@ -39,14 +29,14 @@ def test_risks_are_calibrated_rank_well_and_come_from_the_saved_model(spark, out
     assert store.notes[predictions.REJECTION_RISKS]["area_under_roc"] == pytest.approx(area, abs=1e-3)
 
     _, new = past_and_new_receipts(Extract(spark, folder), DEFAULT_CUTOFF)
-    again = ReceiptModel(store, predictions.REJECTION_MODEL, LogisticRegressionModel).apply(new)
-    assert_same_rows(again.select("invoice_id", vector_to_array("probability")[1].alias("risk"), "rejected"), result)
+    again = ReceiptModel(store, predictions.REJECTION_MODEL).apply(new)
+    assert_same_rows(again.selectExpr("invoice_id", "prediction AS risk", "rejected"), result)
 
 
 def test_payment_times_beat_the_past_median(spark, output):
     folder = sample_tables("sf0.1")
     paid = predictions.payment_time_prediction(spark, folder, output).toPandas().dropna()
-    ((median,),) = rows_of(run_sql(PAST_MEDIAN, folder))
+    ((median,),) = rows_of(defined_rows("past_median_days", folder))
     error, baseline = (paid.predicted_days - paid.actual_days).abs().mean(), (paid.actual_days - median).abs().mean()
 
     assert error <= 0.8 * baseline
@@ -63,7 +53,8 @@ def test_untidy_invoices_are_scored_and_their_later_versions_change_nothing(spar
     result = model(spark, folder)
     _, score, outcome = result.columns
 
-    assert rows_of(result, "invoice_id", outcome) == rows_of(run_sql(NEW_OUTCOMES, folder), "invoice_id", outcome)
+    outcomes = defined_rows("new_invoice_outcomes", folder)
+    assert rows_of(result, "invoice_id", outcome) == rows_of(outcomes, "invoice_id", outcome)
     assert all(math.isfinite(value) and value >= 0 for (value,) in rows_of(result, score))
     assert_same_rows(model(spark, source(erp_invoices=versions + sequels)).drop(outcome), result.drop(outcome))
 

@@ -8,11 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from crewledger import Extract, Scope, Store
-from crewledger.definitions import sql_definition
 from crewledger.jobs import publish, validation
 from crewledger.sources.extract import SchemaError
 from crewledger.sources.schemas import SCHEMAS
-from tests.support import arrow_table, assert_meets_definition, interrupted, rows_of, run_sql, sample_tables
+from tests.support import arrow_table, assert_meets_definition, defined_rows, interrupted, rows_of, sample_tables
 
 
 def written_folders(output, name):
@@ -33,7 +32,7 @@ def test_reconciliation_is_written_in_order_and_reports_repeated_invoices(spark,
     files = sorted(Path(folder).glob("part-*"))
     ids = [invoice for file in files for invoice in pq.ParquetFile(file).read()["portal_invoice_id"].to_pylist()]
     assert len(files) > 1 and ids == sorted(ids)
-    repeated = run_sql(sql_definition("inflated_invoices"), messy).num_rows
+    repeated = defined_rows("inflated_invoices", messy).num_rows
     assert store.notes[publish.RECONCILIATION] == {"row_count": len(ids), "repeated_keys": repeated}
 
 
@@ -51,7 +50,7 @@ def test_enriched_master_and_its_quarantine_add_up_to_the_master(spark, messy, o
     quarantined = rows_of(Store(spark, output).read(publish.ENRICHED_QUARANTINE), "freelancer_id")
 
     assert kept and len(kept) == len(set(kept)) and not set(kept) & {(None,), *quarantined}
-    assert len(kept) + len(quarantined) == run_sql(sql_definition("freelancer_master"), messy).num_rows
+    assert len(kept) + len(quarantined) == defined_rows("freelancer_master", messy).num_rows
 
 
 def test_validation_keeps_every_column_and_accounts_for_every_row(spark, messy, output):

@@ -7,10 +7,7 @@ import pytest
 
 from crewledger import Extract
 from crewledger.models.segments import USAGE_LOGS, freelancer_segments
-from tests.support import assert_same_rows, numbered, rows_of, run_sql, sample_tables
-
-COUNTS = ", ".join(f"count(DISTINCT log_id) FILTER (log_name = '{name}') AS {name}" for name in USAGE_LOGS)
-USAGE = f"SELECT freelancer_id, {COUNTS} FROM portal_log WHERE freelancer_id IS NOT NULL GROUP BY freelancer_id"
+from tests.support import assert_same_rows, defined_rows, numbered, rows_of, sample_tables
 
 
 def test_segments_are_tight_and_nearly_everyone_is_in_the_nearest(spark):
@@ -28,7 +25,7 @@ def test_segments_are_tight_and_nearly_everyone_is_in_the_nearest(spark):
 
 def test_counts_are_exact_and_the_grouping_does_not_depend_on_the_layout(spark, at_scale, messy):
     result = freelancer_segments(spark, messy)
-    assert_same_rows(result.drop("segment", "distance"), run_sql(USAGE, messy))
+    assert_same_rows(result.drop("segment", "distance"), defined_rows("portal_usage", messy))
 
     reshuffled = Extract(at_scale, portal_log=Extract(at_scale, messy)["portal_log"].repartition(7, "log_id"))
     assert_same_rows(freelancer_segments(at_scale, reshuffled), result)

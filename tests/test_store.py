@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from crewledger import Store
-from crewledger.storage.scratch import materialize
+from crewledger.storage.scratch import batch_scratch, materialize
 from tests.support import rows_of
 
 
@@ -86,3 +86,14 @@ def test_intermediate_rows_lie_in_the_shared_checkpoint_folder(spark):
     shared_folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert stored.inputFiles() and all(shared_folder.removeprefix("file:") in file for file in stored.inputFiles())
     assert stored.count() == 5
+
+
+def test_batch_removes_its_own_intermediate_rows_and_no_others(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    before = materialize(spark.range(5))
+    with batch_scratch(spark):
+        inside = materialize(before)
+        assert exists(inside)
+    assert (exists(before), exists(inside), exists(materialize(before))) == (True, False, True)
