@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from string import digits
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, all_that_apply
+from crewledger.functions.columns import all_that_apply
 from crewledger.functions.dates import days_between
 from crewledger.networks.approvers import approvers
 from crewledger.networks.identities import IDENTIFYING_DETAILS, personal_details
@@ -18,8 +20,8 @@ from crewledger.plans.portal import compliance_rules, presence_rules, valid_docu
 from crewledger.plans.scope import DEFAULT_SCOPE, Scope, people_in_scope
 from crewledger.sources.extract import Source, open_extract
 
-# An invoice number that ends in a counter of up to 18 digits. What stands before the counter names its series.
-_COUNTED_NUMBER = r"(?s)\A(|.*[^0-9])([0-9]{1,18})\z"
+# More digits at the end of an invoice number are no counter, and would not fit a long.
+MAX_COUNTER_DIGITS = 18
 
 
 def approver_conflicts_of_interest(spark: SparkSession, source: Source) -> DataFrame:
@@ -104,14 +106,12 @@ def invoice_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
     Numbers belong to one ``series`` if they are equal but for the counter at their end. Drafts count as present.
     """
     number = F.trim("erp_invoice_number")
+    series = F.rtrim(number, F.lit(digits))
+    ending = F.substr(number, F.length(series) + 1)
     counters = (
         open_extract(spark, source)["portal_invoices"]
-        .select(
-            "freelancer_id",
-            F.regexp_extract(number, _COUNTED_NUMBER, 1).alias("series"),
-            F.regexp_extract(number, _COUNTED_NUMBER, 2).try_cast("long").alias("counter"),
-        )
-        .where(all_filled("freelancer_id", "counter"))
+        .where(F.col("freelancer_id").isNotNull() & F.length(ending).between(1, MAX_COUNTER_DIGITS))
+        .select("freelancer_id", series.alias("series"), ending.try_cast("long").alias("counter"))
         .distinct()
     )
     before, counter = F.col("before.counter"), F.col("counter")

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, or run one from a source folder into an output folder."""
+"""The command line: list the jobs, or run some of them from one source into an output folder."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from crewledger.catalog import JOBS, Job, purpose
+from crewledger.jobs.landing import load_erp_export
 from crewledger.plans.scope import Scope
 from crewledger.session import build_session
+from crewledger.sources.extract import Extract, Source
 from crewledger.storage.store import Store
 from crewledger.streaming.runner import Pace
 
@@ -28,15 +30,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name} {settings}".rstrip(), purpose(job), sep="\n    ")
         return
     try:
-        parameters = _parameters(JOBS[options.job], options)
+        parameters = _parameters(options)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("crewledger").setLevel(logging.INFO)
-    run(build_session(f"crewledger {options.job}"), options.job, options.source, options.output, **parameters)
+    spark = build_session(" ".join(["crewledger", *options.jobs]))
+    # The jobs share one extract, and with it the supplier mapping and what is known about heavy keys.
+    if options.catalog:
+        src = Extract.from_catalog(spark, options.source)
+    else:
+        src = Extract(spark, options.source, checked=True)
+    for name in options.jobs:
+        run(spark, name, options.source if JOBS[name] is load_erp_export else src, options.output, **parameters[name])
 
 
-def run(spark: SparkSession, name: str, source: str, output: str, **parameters: Any) -> None:
+def run(spark: SparkSession, name: str, source: Source, output: str, **parameters: Any) -> None:
     """Run a job. One that does not maintain tables of its own has its result published under its name."""
     job = JOBS[name]
     if "output" in inspect.signature(job).parameters:
@@ -52,13 +61,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crewledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job with its settings and purpose")
-    runner = commands.add_parser("run", help="run one job")
-    runner.add_argument("job", choices=JOBS, metavar="job", help="a name from the list")
+    runner = commands.add_parser("run", help="run jobs one after another")
+    runner.add_argument("jobs", nargs="+", choices=JOBS, metavar="job", help="a name from the list")
     runner.add_argument("--source", required=True, help="the folder of the source tables")
+    runner.add_argument("--catalog", action="store_true", help="the source is a schema in Spark's catalog instead")
     runner.add_argument("--output", required=True, help="the folder to publish in")
     runner.add_argument("--business-units", nargs="+", metavar="CODE", help="the authorized business units")
     runner.add_argument("--interval", help='keep a stream running and look for new files this often: "1 minute"')
-    runner.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change one of its settings")
+    runner.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change one of the settings")
     return parser
 
 
@@ -68,17 +78,22 @@ def _settings(job: Job) -> dict[str, int | float | str]:
     return {name: default for name, default in defaults.items() if isinstance(default, int | float | str)}
 
 
-def _parameters(job: Job, options: argparse.Namespace) -> dict[str, Any]:
-    settings, parameters = _settings(job), {}
+def _parameters(options: argparse.Namespace) -> dict[str, dict[str, Any]]:
+    """For each job, the options that it takes. One that no job takes is an error."""
+    defaults = {name: default for job in options.jobs for name, default in _settings(JOBS[job]).items()}
+    given = {}
     for assignment in options.set:
         name, _, value = assignment.partition("=")
-        if name not in settings:
-            raise ValueError(f"{options.job} has no setting {name}")
-        parameters[name] = type(settings[name])(value)
+        if name not in defaults:
+            raise ValueError(f"none of the jobs has a setting {name}")
+        given[name] = type(defaults[name])(value)
     if options.business_units:
-        parameters["scope"] = Scope(business_units=tuple(options.business_units))
+        given["scope"] = Scope(business_units=tuple(options.business_units))
     if options.interval:
-        parameters["pace"] = Pace(interval=options.interval)
-    if unknown := parameters.keys() - inspect.signature(job).parameters.keys():
-        raise ValueError(f"{options.job} takes no {' or '.join(sorted(unknown))}")
-    return parameters
+        if len(options.jobs) > 1:
+            raise ValueError("a stream that keeps running must be the only job")
+        given["pace"] = Pace(interval=options.interval)
+    taken = {job: given.keys() & inspect.signature(JOBS[job]).parameters.keys() for job in options.jobs}
+    if unused := given.keys() - set().union(*taken.values()):
+        raise ValueError(f"none of the jobs takes a {' or a '.join(sorted(unused))}")
+    return {job: {name: given[name] for name in names} for job, names in taken.items()}

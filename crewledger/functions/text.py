@@ -7,6 +7,9 @@ from unicodedata import normalize
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Java matches this class several times faster than the equal ``[^A-Za-z0-9]``.
+_NOT_ASCII_ALPHANUMERIC = r"\P{Alnum}+"
+
 # Lower-case Latin letters with an accent, each with the plain letter that Unicode builds it from.
 _PLAIN_LETTERS = {
     letter: normalize("NFD", letter)[0]
@@ -35,15 +38,16 @@ def collation_key(text: Column | str) -> Column:
 
 def alphanumeric_key(text: Column | str) -> Column:
     """Only the ASCII letters and digits, in upper case; null if there are none."""
-    return null_if_empty(F.upper(F.regexp_replace(text, "[^A-Za-z0-9]", "")))
+    return null_if_empty(F.upper(F.regexp_replace(text, _NOT_ASCII_ALPHANUMERIC, "")))
 
 
 def spelling_key(text: Column | str) -> Column:
     """Only the letters and digits of any script, in lower case and without Latin accents; null if there are none."""
     unaccented = F.translate(lower_case(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    # Translating is slow, and most text is plain ASCII.
-    plain = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(unaccented)
-    return null_if_empty(F.regexp_replace(plain, r"[^\p{L}\p{N}]", ""))
+    any_script = F.regexp_replace(unaccented, r"[^\p{L}\p{N}]", "")
+    # That is slow, and most text is plain ASCII.
+    ascii_only = F.regexp_replace(F.lower(text), _NOT_ASCII_ALPHANUMERIC, "")
+    return null_if_empty(F.when(F.octet_length(text) == F.length(text), ascii_only).otherwise(any_script))
 
 
 def null_if_empty(text: Column) -> Column:

@@ -14,7 +14,8 @@ def top_per_key(rows: DataFrame, keys: Keys, order: Sequence[Column | str], coun
     """The first ``count`` rows of each key, numbered from 1 in column ``rank``.
 
     Spark applies a limit on a row number before the shuffle as well (a partial window group limit), so each
-    input partition passes on at most ``count`` rows of a key, however many it has.
+    input partition passes on at most ``count`` rows of a key, however many it has. That holds up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1,000 unless raised.
     """
     window = Window.partitionBy(*key_list(keys)).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)

@@ -9,8 +9,9 @@ from crewledger.functions.columns import all_filled
 from crewledger.functions.dates import moment, seconds_between
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.ordered import greatest_before, ordered_groups
-from crewledger.operators.sizing import shared
+from crewledger.operators.sizing import fits_broadcast, shared
 from crewledger.operators.skew import HotKeys
+from crewledger.storage.scratch import materialize
 
 MAX_LISTED_PERIODS = 64
 
@@ -23,17 +24,20 @@ def as_of_join(
 ) -> DataFrame:
     """Add to each row the other columns of its key's latest event at or before its time.
 
-    Both sides have the columns ``key`` and ``time``, and ``row_id`` is unique in ``rows``. Simultaneous events
-    are decided by their greatest values. Null keys and times match nothing. Rows and events are merged into one
-    timeline per key, on which the latest event is carried forward.
+    Both sides have the columns ``key`` and ``time``, and ``row_id`` tells apart the rows that agree in both.
+    Simultaneous events are decided by their greatest values. Null keys and times match nothing. Rows and events
+    are merged into one timeline per key, on which the latest event is carried forward.
     """
     values = [column for column in events.columns if column not in (key, time)]
-    latest = events.where(all_filled(key, time)).groupBy(key, time).agg(F.max(F.struct(time, *values)).alias("_event"))
-    timeline = rows.unionByName(latest, allowMissingColumns=True)
+    latest = events.where(all_filled(key, time)).groupBy(time, key).agg(F.max(F.struct(time, *values)).alias("_event"))
     # An event has no row id and nulls come first, so it precedes the rows of the same instant.
-    scanned = ordered_groups(timeline, key, [time, row_id], hot).scan(_in_force=greatest_before("_event")).rows()
-    in_force = [F.col("_in_force")[column].alias(column) for column in values]
-    return scanned.where(F.col("_event").isNull()).select(*rows.columns, *in_force)
+    return (
+        ordered_groups(rows.unionByName(latest, allowMissingColumns=True), key, [time, row_id], hot)
+        .scan(_in_force=greatest_before("_event"))
+        .rows()
+        .where(F.col("_event").isNull())
+        .select(*rows.columns, *[F.col("_in_force")[column].alias(column) for column in values])
+    )
 
 
 def validity_join(
@@ -50,70 +54,71 @@ def validity_join(
 
     A period includes its start and excludes its end, and a null end is open. Periods may overlap: the latest
     start wins, and then the greatest values in column order. A key with up to ``max_listed`` periods has them
-    joined to its rows as one short list. Longer histories are searched through a segment tree over time.
+    joined to its rows as one short list. Longer histories are searched on a timeline, with the same result.
     """
     values = [column for column in periods.columns if column not in (key, start, end)]
-    periods = periods.where(all_filled(key, start)).select(key, F.struct(start, *values, end).alias("_period"))
+    period = F.struct(F.col(start).alias("_start"), *values, F.col(end).alias("_end"))
+    periods = periods.where(all_filled(key, start)).select(key, period.alias("_period"))
     long_keys = periods.groupBy(key).count().where(F.col("count") > max_listed).select(key)
     if long_keys.isEmpty():
-        found = _search_lists(rows, periods, key, time, end, start, hot)
+        found = _search_lists(rows, periods, key, time, hot)
     else:
-        long_keys = shared(long_keys)
+        rows, long_keys = shared(rows), shared(long_keys)
         short_periods = lookup_join(periods, long_keys, key, "left_anti")
         long_periods = lookup_join(periods, long_keys, key, "left_semi")
         short_rows = lookup_join(rows, long_keys, key, "left_anti", hot)
         long_rows = lookup_join(rows, long_keys, key, "left_semi", hot)
-        found = _search_lists(short_rows, short_periods, key, time, end, start, hot).unionByName(
-            _search_tree(long_rows, long_periods, key, time, end, start)
-        )
+        in_force = _search_timeline(long_rows.select(time, key).distinct(), long_periods, key, time)
+        found = _search_lists(short_rows, short_periods, key, time, hot)
+        found = found.unionByName(lookup_join(long_rows, in_force, [time, key]))
     return found.select(*rows.columns, *[F.col("_period")[column].alias(column) for column in values])
 
 
-def _search_lists(
-    rows: DataFrame, periods: DataFrame, key: str, time: str, end: str, start: str, hot: HotKeys | None
-) -> DataFrame:
-    def covers(period: Column) -> Column:
-        return (period[start] <= F.col(time)) & (period[end].isNull() | (period[end] > F.col(time)))
+def _covers(period: Column, time: str) -> Column:
+    return (period["_start"] <= F.col(time)) & (period["_end"].isNull() | (period["_end"] > F.col(time)))
+
 
+def _search_lists(rows: DataFrame, periods: DataFrame, key: str, time: str, hot: HotKeys | None) -> DataFrame:
     lists = periods.groupBy(key).agg(F.collect_list("_period").alias("_periods"))
-    joined = lookup_join(rows, lists, key, hot=hot)
-    return joined.withColumn("_period", F.array_max(F.filter("_periods", covers))).drop("_periods")
+    best = F.array_max(F.filter("_periods", lambda period: _covers(period, time)))
+    return lookup_join(rows, lists, key, hot=hot).withColumn("_period", best).drop("_periods")
+
+
+def _search_timeline(instants: DataFrame, periods: DataFrame, key: str, time: str) -> DataFrame:
+    """The period that began last wins unless it has ended. Only then must earlier ones be looked at."""
+    starts = periods.withColumn(time, F.col("_period._start"))
+    begun_last = materialize(as_of_join(instants.withColumn("_id", F.lit(0)), starts, key, time, "_id").drop("_id"))
+    still_runs = _covers(F.col("_period"), time)
+    undecided = begun_last.where(~still_runs).drop("_period")
+    return begun_last.where(still_runs).unionByName(_search_tree(undecided, periods, key, time))
 
 
-def _search_tree(rows: DataFrame, periods: DataFrame, key: str, time: str, end: str, start: str) -> DataFrame:
-    """Cell c of level l spans the microseconds from c * 2**l to (c + 1) * 2**l.
+def _search_tree(instants: DataFrame, periods: DataFrame, key: str, time: str) -> DataFrame:
+    """A segment tree as a join. Cell c of level l spans the microseconds from c * 2**l to (c + 1) * 2**l.
 
     A period is tiled by at most two cells per level, and each cell keeps only its best period. An instant lies
     in one cell per level, so the work per period and per instant is fixed, however the periods overlap.
     """
-    level = F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS))).alias("_level")
-    first_tick = _microseconds(F.col("_period")[start])
-    end_tick = F.coalesce(_microseconds(F.col("_period")[end]), F.lit(2**_TIME_BITS))
+    cell, level = ["_cell", "_level", key], F.explode(F.sequence(F.lit(0), F.lit(_TIME_BITS)))
+    probes = materialize(
+        instants.withColumn("_at", _microseconds(time))
+        .withColumn("_level", level)
+        .withColumn("_cell", F.expr("shiftright(_at, _level)"))
+        .select(time, *cell)
+    )
     first, stop = F.expr("shiftright(_from - 1, _level) + 1"), F.expr("shiftright(_to, _level)")
-    outer_cells = F.array(F.when(first % 2 == 1, first), F.when(stop % 2 == 1, stop - 1))
-    cell = [key, "_cell", "_level"]
-    best_periods = (
-        periods.select(key, "_period", first_tick.alias("_from"), end_tick.alias("_to"))
-        .select("*", level)
+    tiles = (
+        periods.withColumn("_from", _microseconds("_period._start"))
+        .withColumn("_to", F.coalesce(_microseconds("_period._end"), F.lit(2**_TIME_BITS)))
+        .withColumn("_level", level)
         .where(first < stop)
-        .withColumn("_cell", F.explode(outer_cells))
+        .withColumn("_cell", F.explode(F.array(F.when(first % 2 == 1, first), F.when(stop % 2 == 1, stop - 1))))
         .where(F.col("_cell").isNotNull())
-        # Long histories have few keys, so the cell leads: Spark sorts fastest when the first column tells rows apart.
-        .groupBy("_cell", "_level", key)
-        .agg(F.max("_period").alias("_period"))
-    )
-    in_force = (
-        rows.where(all_filled(key, time))
-        .select(key, time)
-        .distinct()
-        .withColumn("_at", _microseconds(time))
-        .select("*", level)
-        .withColumn("_cell", F.expr("shiftright(_at, _level)"))
-        .transform(lookup_join, best_periods, cell, "inner")
-        .groupBy(time, key)
-        .agg(F.max("_period").alias("_period"))
     )
-    return lookup_join(rows, in_force, [key, time])
+    if fits_broadcast(probes):
+        tiles = tiles.join(probes.select(*cell).distinct(), cell, "left_semi")
+    best = F.max("_period").alias("_period")
+    return lookup_join(probes, tiles.groupBy(*cell).agg(best), cell, "inner").groupBy(time, key).agg(best)
 
 
 def _microseconds(time: Column | str) -> Column:

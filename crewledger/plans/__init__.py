@@ -1 +1,5 @@
-"""The three reporting tables and their parts, as lazy DataFrames. Nothing here publishes anything."""
+"""The three reporting tables and the business rules that all jobs share. Nothing here publishes anything.
+
+On large tables, building a plan may already run small jobs: a sample for heavy keys, or a write of rows that
+several steps read.
+"""

@@ -43,25 +43,30 @@ def once_per_extract(build: Callable[..., T]) -> Callable[..., T]:
 class Extract:
     """The source tables by name: ``extract["portal_invoices"]`` is a DataFrame with the declared schema.
 
-    Tables are read from ``<folder>/<name>.parquet``, which may be a file or a folder of files. Any table can
-    instead be given as a DataFrame, from a catalog, JDBC or elsewhere.
+    Tables are read from ``<folder>/<name>.parquet``, which may be a file or a folder of files. If ``checked``,
+    each is put through ``check`` when it is first used. Any table can instead be given as a DataFrame, from a
+    catalog, JDBC or elsewhere, or as a stream for the jobs that follow it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, checked: bool = False, **tables: DataFrame):
         self.spark = spark
         self.folder = None if folder is None else str(folder).rstrip("/")
+        self._checked = checked
         self._given = {name: conform(rows, name) for name, rows in tables.items()}
         self._derived: dict[tuple, Any] = {}
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, names: Mapping[str, str]) -> Extract:
-        """Read each table from the catalog table it is mapped to, such as ``staging.hr.workers``."""
-        return cls(spark, **{name: spark.table(qualified) for name, qualified in names.items()})
+    def from_catalog(cls, spark: SparkSession, schema: str) -> Extract:
+        """The tables or views in a schema of Spark's catalog, such as ``lake.staging``, that are named like sources."""
+        present = [name for name in SCHEMAS if spark.catalog.tableExists(f"{schema}.{name}")]
+        return cls(spark, **{name: spark.table(f"{schema}.{name}") for name in present})
 
     @once_per_extract
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
+        if self._checked:
+            self.check([name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     @once_per_extract
@@ -71,10 +76,14 @@ class Extract:
 
     def with_tables(self, **tables: DataFrame) -> Extract:
         """The same extract with some tables replaced, so that any job can run on a part of the data."""
-        return Extract(self.spark, self.folder, **{**self._given, **tables})
+        return Extract(self.spark, self.folder, checked=self._checked, **{**self._given, **tables})
 
     def stream(self, name: str, max_files: int) -> DataFrame:
         """Follow a table as new files land in it, in batches of at most ``max_files``."""
+        if name in self._given:
+            if not self._given[name].isStreaming:
+                raise SchemaError(f"{name} was given as a fixed table and cannot be followed")
+            return self._given[name]
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
         if SharedPath(self.spark, self._path(name)).is_file():
             # A file stream follows folders or patterns, so a lone file is named by a pattern with one match.

@@ -11,7 +11,7 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         # The tests spend their time planning small queries, for which the JVM's quick compiler is enough.
@@ -19,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving time exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Europe/Prague",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("crewledger tests", "local[*]", settings)

@@ -6,16 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from crewledger import Store, cli
+from crewledger import Extract, Store, cli
 from crewledger.catalog import JOBS, purpose
-from tests.support import rows_of, sample_tables
+from crewledger.sources.extract import SchemaError
+from tests.support import arrow_table, assert_meets_definition, rows_of, sample_tables
 
 
 @pytest.fixture
 def run(spark, output, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda app_name: spark)
-    folders = ["--source", sample_tables("sf0.001"), "--output", output]
-    return lambda job, *options: cli.main(["run", job, *folders, *options])
+    defaults = ["--source", sample_tables("sf0.001"), "--output", output]
+    return lambda *arguments: cli.main(["run", *defaults, *arguments])
 
 
 def test_every_job_is_listed_with_its_purpose_and_named_in_the_readme(capsys):
@@ -25,9 +26,25 @@ def test_every_job_is_listed_with_its_purpose_and_named_in_the_readme(capsys):
         assert name in listing and purpose(job) in listing and f"`{name}`" in readme
 
 
-def test_report_is_published_under_its_name_with_the_given_settings(spark, run, output):
-    run("top_suppliers_by_spend", "--set", "places=2")
+def test_reports_are_published_under_their_names_each_with_its_own_settings(spark, run, output):
+    run("top_suppliers_by_spend", "audit_sample", "--set", "places=2", "--set", "per_stratum=1")
     assert set(rows_of(Store(spark, output).read("top_suppliers_by_spend"), "place")) == {(1,), (2,)}
+    assert set(rows_of(Store(spark, output).read("audit_sample"), "draw_no")) == {(1,)}
+
+
+def test_source_may_be_a_schema_in_the_catalog(spark, run, messy, output):
+    Extract(spark, messy)["portal_log"].createOrReplaceGlobalTempView("portal_log")
+    run("supplier_mapping", "--catalog", "--source", "global_temp")
+    assert_meets_definition(Store(spark, output).read("supplier_mapping"), "supplier_mapping", messy)
+    with pytest.raises(SchemaError, match="bank_details was not given"):
+        run("iban_validation", "--catalog", "--source", "global_temp")
+
+
+def test_missing_column_stops_only_the_jobs_that_read_its_table(run, source):
+    folder = source(bank_details=arrow_table("bank_details", []).drop_columns("iban"))
+    run("supplier_mapping", "--source", folder)
+    with pytest.raises(SchemaError, match="bank_details.iban is missing"):
+        run("iban_validation", "--source", folder)
 
 
 def test_business_units_narrow_the_master(spark, run, output):

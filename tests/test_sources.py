@@ -8,11 +8,14 @@ import pyarrow as pa
 import pytest
 
 from crewledger import Extract
-from crewledger.plans.portal import portal_presence_flags, supplier_mapping
+from crewledger.plans.portal import portal_presence_flags
 from crewledger.sources.extract import SchemaError, conform, stack
 from crewledger.sources.schemas import SCHEMAS
+from crewledger.streaming.portal import stream_presence_flags
 from tests.support import assert_meets_definition, deliver, rows_of, sample_tables
 
+TO_THE_MICROSECOND = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def test_sample_tables_have_the_declared_schemas(spark):
     Extract(spark, sample_tables("sf0.001")).check(SCHEMAS)
@@ -53,10 +56,12 @@ def test_separate_logs_with_boolean_flags_are_stacked_into_one(spark):
     assert rows_of(flags, "freelancer_id", "is_tos_accepted", "is_activity_logged") == [(7, 1, 0), (8, 0, 1)]
 
 
-def test_jobs_run_on_catalog_tables(spark, messy):
-    session = spark.newSession()
-    Extract(session, messy)["portal_log"].createTempView("staged_log")
-    src = Extract.from_catalog(session, {"portal_log": "staged_log"})
-    assert_meets_definition(supplier_mapping(session, src), "supplier_mapping", messy)
-    with pytest.raises(SchemaError, match="lookups was not given"):
-        src.check(["portal_log", "lookups"])
+def test_streams_can_come_from_any_reader(spark, messy, tmp_path):
+    fixed = Extract(spark, messy)["portal_log"]
+    fixed.write.option("timestampNTZFormat", TO_THE_MICROSECOND).json(f"{tmp_path}/log")
+    reader = spark.readStream.schema(fixed.schema).option("timestampNTZFormat", TO_THE_MICROSECOND)
+
+    flags = stream_presence_flags(spark, Extract(spark, portal_log=reader.json(f"{tmp_path}/log")))
+    assert_meets_definition(flags, "stream_presence_flags", messy)
+    with pytest.raises(SchemaError, match="cannot be followed"):
+        stream_presence_flags(spark, Extract(spark, portal_log=fixed))
