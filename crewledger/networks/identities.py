@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_filled
-from crewledger.functions.text import alphanumeric_key, folded, null_if_empty, spelling_key
+from crewledger.functions.text import alphanumeric_key, folded, is_blank, spelling_key
 from crewledger.operators.components import connected_components, star_links
-from crewledger.operators.joins import fanout_join
+from crewledger.operators.joins import lookup_join
 from crewledger.plans.portal import log_rows
 from crewledger.plans.records import held_by_freelancers
 from crewledger.sources.extract import Extract, Source, open_extract
@@ -49,10 +49,19 @@ def _addresses(src: Extract) -> DataFrame:
 
 
 def _mailboxes(src: Extract) -> DataFrame:
-    workers = src["hr_workers"].select("freelancer_id", "internal_profile_id").distinct()
-    mailbox = null_if_empty(folded("personal_email"))
-    mailboxes = src["applicants"].select("internal_profile_id", mailbox.alias("value")).distinct()
-    return fanout_join(workers, mailboxes, "internal_profile_id", "inner")
+    """Everyone with a recruiting record holds its first mailbox, and the first of them holds any others too.
+
+    A record should have one person and one mailbox, but may have very many of both. This connects the same people
+    as all their pairs would.
+    """
+    record, mailbox = "internal_profile_id", folded("personal_email").alias("value")
+    people = src["hr_workers"].select(record, "freelancer_id")
+    mailboxes = src["applicants"].where(~is_blank("personal_email")).select(record, mailbox)
+    first_people = people.groupBy(record).agg(F.min("freelancer_id").alias("freelancer_id"))
+    first_mailboxes = mailboxes.groupBy(record).agg(F.min("value").alias("value"))
+    return lookup_join(people, first_mailboxes, record, "inner").unionByName(
+        lookup_join(mailboxes, first_people, record, "inner")
+    )
 
 
 def _suppliers(src: Extract) -> DataFrame:

@@ -1,12 +1,21 @@
 -- Each freelancer's bank accounts, personal mailboxes and ERP suppliers, in the form in which they are compared.
+-- is_attributed is false only for the further mailboxes of a recruiting record's further people.
+WITH mailboxes AS (
+    SELECT freelancer_id, internal_profile_id, lower(trim(personal_email, ' ')) AS detail
+    FROM hr_workers JOIN applicants USING (internal_profile_id)
+    WHERE detail <> ''
+)
 SELECT *
 FROM (
-    SELECT freelancer_id, 'bank_account' AS kind, upper(regexp_replace(iban, '[^A-Za-z0-9]', '', 'g')) AS detail
+    SELECT freelancer_id, 'bank_account' AS kind, upper(regexp_replace(iban, '[^A-Za-z0-9]', '', 'g')) AS detail,
+           true AS is_attributed
     FROM internal_records JOIN record_links USING (internal_record_id) JOIN bank_details USING (bank_information_id)
     UNION
-    SELECT freelancer_id, 'mailbox', lower(trim(personal_email, ' '))
-    FROM hr_workers JOIN applicants USING (internal_profile_id)
+    SELECT freelancer_id, 'mailbox', detail,
+           freelancer_id = min(freelancer_id) OVER (PARTITION BY internal_profile_id)
+           OR detail = min(detail) OVER (PARTITION BY internal_profile_id)
+    FROM mailboxes
     UNION
-    SELECT freelancer_id, 'supplier', erp_supplier_id::VARCHAR FROM portal_log WHERE log_name = 'erp_supplier'
+    SELECT freelancer_id, 'supplier', erp_supplier_id::VARCHAR, true FROM portal_log WHERE log_name = 'erp_supplier'
 )
 WHERE freelancer_id IS NOT NULL AND detail <> ''

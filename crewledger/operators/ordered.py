@@ -104,12 +104,13 @@ class OrderedGroups:
     order: list[str]
     ordinary: DataFrame
     sliced: DataFrame | None = None
+    slices_are_partitions: bool = False
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column per scan."""
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        ordinary = self.ordinary.withColumns({name: scan.within(window) for name, scan in scans.items()})
-        return replace(self, ordinary=ordinary, sliced=None if self.sliced is None else self._scan_slices(scans))
+        ordinary = self._with_windows(self.ordinary, self.keys, scans)
+        sliced = None if self.sliced is None else self._scan_slices(scans)
+        return replace(self, ordinary=ordinary, sliced=sliced, slices_are_partitions=True)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Drop rows, so that the next scan sees the remaining ones as neighbours."""
@@ -119,24 +120,32 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop(_SLICE))
 
+    def _with_windows(self, rows: DataFrame, keys: list[str], scans: dict[str, Scan]) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*self.order)
+        return rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
+
     def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
-        slice_key = [*self.keys, _SLICE]
-        order = F.struct(*self.order)
-        summaries = self.sliced.groupBy(*slice_key).agg(
-            *[scan.summary(order).alias(name) for name, scan in scans.items()]
-        )
+        rows, slice_key = self.sliced, [*self.keys, _SLICE]
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = summaries.select(
-            *[F.col(key).alias(f"_carried_{key}") for key in slice_key],
-            *[scan.carry(F.col(name), slices).alias(f"_carried_{name}") for name, scan in scans.items()],
+        carried = (
+            rows.groupBy(*slice_key)
+            .agg(*[scan.summary(F.struct(*self.order)).alias(name) for name, scan in scans.items()])
+            .select(
+                *[F.col(key).alias(f"_carried_{key}") for key in slice_key],
+                *[scan.carry(F.col(name), slices).alias(f"_carried_{name}") for name, scan in scans.items()],
+            )
         )
-        window = Window.partitionBy(*slice_key).orderBy(*self.order)
-        within = self.sliced.withColumns({name: scan.within(window) for name, scan in scans.items()})
-        # There are at most as many summaries as hot keys and shuffle partitions together.
+        if not self.slices_are_partitions:
+            # Hashing would put several slices into some partitions and none into others.
+            rows = rows.repartitionById(shuffle_partitions(rows), _SLICE)
         same_slice = all_of(F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in slice_key)
-        joined = within.join(F.broadcast(carried), same_slice)
-        combined = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
-        return joined.withColumns(combined).drop(*carried.columns)
+        return (
+            self._with_windows(rows, slice_key, scans)
+            # There are at most as many summaries as hot keys and shuffle partitions together.
+            .join(F.broadcast(carried), same_slice)
+            .withColumns({name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()})
+            .drop(*carried.columns)
+        )
 
 
 def ordered_groups(rows: DataFrame, keys: Keys, order: Keys, hot: HotKeys | None = None) -> OrderedGroups:
@@ -151,10 +160,9 @@ def ordered_groups(rows: DataFrame, keys: Keys, order: Keys, hot: HotKeys | None
     if not hot:
         return OrderedGroups(keys, order, rows)
     heavy, ordinary = hot.split(rows, keys)
-    slices = shuffle_partitions(rows)
     # Range borders come from a sample. Writing the slices pins them for every later reader and retry.
-    sliced = materialize(heavy.repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    return OrderedGroups(keys, order, ordinary, sliced.repartitionById(slices, _SLICE))
+    sliced = heavy.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+    return OrderedGroups(keys, order, ordinary, materialize(sliced.withColumn(_SLICE, F.spark_partition_id())))
 
 
 def describe_values(rows: DataFrame, keys: Keys, value: str, **counted: Column) -> DataFrame:

@@ -70,3 +70,17 @@ def test_long_chains_and_widely_shared_values_each_form_one_group(spark, source)
 
     groups = linked_identity_groups(spark, source(portal_log=numbered("log_id", *log)))
     assert rows_of(groups) == sorted((person, min(group), len(group)) for group in (chain, crowd) for person in group)
+
+
+def test_record_with_many_people_and_many_mailboxes_links_them_without_their_pairs(spark, source):
+    # The mailboxes are made up.
+    crowd = range(20_000)
+    workers = [{"freelancer_id": person, "internal_profile_id": 1} for person in crowd]
+    workers += [{"freelancer_id": -1, "internal_profile_id": 2}]
+    workers += [{"freelancer_id": person, "internal_profile_id": 3} for person in (-2, -3)]
+    applicants = [{"internal_profile_id": 1, "personal_email": f"{person}@example.com"} for person in crowd]
+    applicants += [{"internal_profile_id": 2, "personal_email": "777@Example.com "}]
+    applicants += [{"internal_profile_id": 3, "personal_email": " "}]
+
+    groups = linked_identity_groups(spark, source(hr_workers=workers, applicants=applicants))
+    assert rows_of(groups) == [(person, -1, len(crowd) + 1) for person in [-1, *crowd]]
