@@ -1,22 +1,25 @@
-"""Who is missing from the audited population, who cannot be paid yet, and who invoiced outside an engagement."""
+"""Who is missing from the audited population, who cannot be paid yet, and whose activity belies their profile."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_filled, all_that_apply, first_that_applies, flag, or_zero
+from crewledger.functions.dates import days_between, moment
 from crewledger.functions.text import is_blank
 from crewledger.operators.flags import attach_flags, presence_flags
 from crewledger.operators.joins import with_match_flag
 from crewledger.operators.temporal import validity_join
 from crewledger.plans import lookups
-from crewledger.plans.invoices import distinct_invoices, hot_senders, invoices_sent
+from crewledger.plans.invoices import distinct_invoices, hot_senders, invoices_sent, is_submitted
 from crewledger.plans.master import with_features
-from crewledger.plans.portal import presence_rules
+from crewledger.plans.portal import log_rows, presence_rules
 from crewledger.plans.records import held_by_freelancers, invoicing_address_links, known_to_hr
 from crewledger.plans.scope import DEFAULT_SCOPE, Scope, active_profiles, hot_people, people_in_scope, with_scope_facts
-from crewledger.sources.extract import Source, open_extract
+from crewledger.sources.extract import EXTRACT_DAY, Source, open_extract
 
 
 def scope_exclusion_reasons(spark: SparkSession, source: Source, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -82,6 +85,48 @@ def profile_as_of_invoice(spark: SparkSession, source: Source, scope: Scope = DE
     )
 
 
+def dormant_freelancers(
+    spark: SparkSession, source: Source, today: str | date = EXTRACT_DAY, days: int = 90, scope: Scope = DEFAULT_SCOPE
+) -> DataFrame:
+    """Audited freelancers without a timesheet or a submitted invoice for more than ``days``, who may have left.
+
+    For those who never had one, the ``idle_days`` count from the creation of their profile, if that is known.
+    """
+    src = open_extract(spark, source)
+    latest = (
+        log_rows(src, "timesheets")
+        .unionByName(src["portal_invoices"].where(is_submitted()), allowMissingColumns=True)
+        .groupBy("freelancer_id")
+        .agg(F.max("created_date").alias("last_activity"))
+    )
+    idle_days = days_between(F.coalesce("last_activity", "profile_created_date"), moment(today))
+    return (
+        people_in_scope(src, scope)
+        .join(latest, "freelancer_id", "left")
+        .select("freelancer_id", "business_unit", "last_activity", idle_days.alias("idle_days"))
+        .where(F.col("idle_days").isNull() | (F.col("idle_days") > days))
+    )
+
+
+def invoiced_flag_mismatches(spark: SparkSession, source: Source) -> DataFrame:
+    """Freelancers whose ``is_invoiced`` flag, which comes from a log, contradicts the portal's table of invoices.
+
+    The ``finding`` is ``flag_without_invoice`` or ``invoice_without_flag``. Drafts do not count as invoices.
+    """
+    src = open_extract(spark, source)
+    finding = F.when(F.col("invoices_sent") == 0, "flag_without_invoice").otherwise("invoice_without_flag")
+    return (
+        log_rows(src, "invoices")
+        .where(F.col("freelancer_id").isNotNull())
+        .groupBy("freelancer_id")
+        .agg(F.count_distinct("log_id").alias("log_entries"))
+        .join(invoices_sent(src), "freelancer_id", "full")
+        .where(~all_filled("log_entries", "invoices_sent"))
+        .fillna(0)
+        .withColumn("finding", finding)
+    )
+
+
 def billing_address_fallbacks(spark: SparkSession, source: Source) -> DataFrame:
     """Workers whose newest invoicing address lacks a listed city or country, and the older one used in its place."""
     src = open_extract(spark, source)

@@ -82,6 +82,8 @@ _JOBS: tuple[Job, ...] = (
     people.scope_exclusion_reasons,
     people.payment_readiness,
     people.profile_as_of_invoice,
+    people.dormant_freelancers,
+    people.invoiced_flag_mismatches,
     people.billing_address_fallbacks,
     selection.invoice_amount_outliers,
     selection.audit_sample,
@@ -96,6 +98,7 @@ _JOBS: tuple[Job, ...] = (
     estimates.approx_payment_time_quantiles,
     estimates.approx_heavy_accounts,
     payables.open_invoice_aging,
+    payables.open_payables_trend,
     payables.payment_punctuality,
     payables.spend_rollup,
     payables.freelancer_statement,

@@ -33,6 +33,9 @@ FAMILIES = {"rejected": "binomial", "delay": "gaussian"}
 # Whose track records are kept, each with the number of average invoices that dilute it: a short one says little.
 TRACKED = {"supplier_id": 5, "currency_id": 20}
 
+# In training, an invoice meets track records made without its own fold, or they would give away its label.
+FOLDS = 5
+
 # Limits that keep a mistyped amount or due date from dominating: a factor of e ** 4, and days off the usual term.
 MAX_SIZE, MAX_TERM_DEVIATION = 4.0, 120.0
 
@@ -91,7 +94,7 @@ class ReceiptModel:
         folder = f"{self.name}/{uuid4().hex}"
         self.store.notes[self.name] = {"folder": folder, "norms": _norms(past)}
         side_by_side(self.store.spark, lambda key: self._save_track_records(past, key), TRACKED)
-        rows, features = self._features(past, in_own_record=True)
+        rows, features = self._features(past, without_fold=_own_fold())
         # MLlib plans its input anew for each pass that is not cached, which would repeat the joins.
         examples = materialize(rows.where(F.col(label).isNotNull()).select(label, F.array(*features).alias("features")))
         # Two average invoices, one with each label, keep the fit defined when the history is empty or one-sided.
@@ -104,12 +107,21 @@ class ReceiptModel:
     def apply(self, receipts: DataFrame) -> DataFrame:
         """Load the saved model and add its ``prediction`` to receipts that it has not learnt from."""
         fitted = GeneralizedLinearRegressionModel.load(f"{self.store.root}/{self.store.notes[self.name]['folder']}")
-        rows, features = self._features(receipts, in_own_record=False)
+        rows, features = self._features(receipts, without_fold=FOLDS)
         return fitted.transform(rows.withColumn("features", array_to_vector(F.array(*features))))
 
     def _save_track_records(self, past: DataFrame, key: str) -> None:
-        sums = [F.sum(value).alias(f"{key}_{part}") for part, value in self._contributions().items()]
-        records = self._with_delay(past).groupBy(key).agg(*sums, F.avg("log_amount").alias(f"{key}_log_amount"))
+        """How much more often than usual each key's invoices were rejected, and how much later they were paid.
+
+        Both are arrays in which entry i leaves out fold i, and the last entry leaves out nothing.
+        """
+
+        def excess(outcome: str) -> Column:
+            counted = [F.when(F.col("fold") != fold, F.col(outcome) - self.norms[outcome]) for fold in range(FOLDS + 1)]
+            return F.array(*[F.sum(value) / (F.count(value) + TRACKED[key]) for value in counted])
+
+        record = F.struct(*[excess(outcome).alias(outcome) for outcome in FAMILIES], F.avg("log_amount").alias("size"))
+        records = self._with_delay(past).withColumn("fold", _own_fold()).groupBy(key).agg(record.alias(f"{key}_record"))
         self.store.replace(f"{self.name}_by_{key}", records)
 
     def _with_delay(self, receipts: DataFrame) -> DataFrame:
@@ -118,36 +130,23 @@ class ReceiptModel:
         delay = clamp(F.col("actual_days") - F.col("term"), self.norms["least_delay"], self.norms["most_delay"])
         return rows.withColumn("delay", delay)
 
-    def _contributions(self) -> dict[str, Column]:
-        """What one invoice adds to a track record."""
-        return {
-            "invoices": F.lit(1),
-            "rejections": F.col("rejected"),
-            "payments": flag(all_filled("delay")),
-            "delays": or_zero("delay"),
-        }
-
-    def _features(self, receipts: DataFrame, in_own_record: bool) -> tuple[DataFrame, list[Column]]:
-        """The receipts with their track records, and features over them that are 0 for the usual and the unknown.
-
-        An invoice that is part of a record is taken out of it again, or its features would give away its label.
-        """
+    def _features(self, receipts: DataFrame, without_fold: Column | int) -> tuple[DataFrame, list[Column]]:
+        """The receipts with their track records, and features over them that are 0 for the usual and the unknown."""
         rows, norms = self._with_delay(receipts), self.norms
         features = [
-            clamp(F.col("log_amount") - F.col("currency_id_log_amount"), -MAX_SIZE, MAX_SIZE),
+            clamp(F.col("log_amount") - F.col("currency_id_record.size"), -MAX_SIZE, MAX_SIZE),
             clamp(F.col("term") - norms["term"], -MAX_TERM_DEVIATION, MAX_TERM_DEVIATION),
         ]
-        for key, dilution in TRACKED.items():
+        for key in TRACKED:
             rows = lookup_join(rows, self.store.read(f"{self.name}_by_{key}"), key, hot=HotKeys(receipts, key))
-            parts = self._contributions().items()
-            others = {part: F.col(f"{key}_{part}") - (own if in_own_record else 0) for part, own in parts}
-            features += [
-                (others["rejections"] - others["invoices"] * norms["rejected"]) / (others["invoices"] + dilution),
-                (others["delays"] - others["payments"] * norms["delay"]) / (others["payments"] + dilution),
-            ]
+            features += [F.col(f"{key}_record")[outcome][without_fold] for outcome in FAMILIES]
         return rows, [or_zero(feature).cast("double") for feature in features]
 
 
+def _own_fold() -> Column:
+    return F.pmod(F.hash("invoice_id"), F.lit(FOLDS))
+
+
 def _norms(past: DataFrame) -> dict[str, float]:
     """The share of rejections, the usual term and delay, and Tukey's fences around the delays."""
     quartiles = F.percentile_approx(F.col("actual_days") - F.col("term"), [0.25, 0.5, 0.75])

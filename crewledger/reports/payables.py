@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_filled, first_that_applies, ratio
-from crewledger.functions.dates import days_between, moment, month_start, year_of
+from crewledger.functions.dates import days_between, moment, month_from_number, month_number, month_start, year_of
 from crewledger.functions.money import as_total, total
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.ordered import describe_values
@@ -16,6 +16,7 @@ from crewledger.operators.ranking import latest_per_key, top_per_key
 from crewledger.operators.sizing import shared
 from crewledger.plans.invoices import (
     CLOSED_STATUSES,
+    VERSION_ORDER,
     VOID_STATUSES,
     claimed_invoices,
     current_invoices,
@@ -43,6 +44,35 @@ def open_invoice_aging(spark: SparkSession, source: Source, today: str | date =
     )
 
 
+def open_payables_trend(spark: SparkSession, source: Source, today: str | date = EXTRACT_DAY) -> DataFrame:
+    """What was open and overdue per currency at the end of each month before ``today``, as the ERP then showed it."""
+    src = open_extract(spark, source)
+    month, this_month = F.col("month"), month_number(moment(today))
+    # The window holds one row per month, however many versions an invoice has.
+    next_change = F.lead("since").over(Window.partitionBy("invoice_id").orderBy("since"))
+    month_end_versions = (
+        src["erp_invoices"]
+        .where(all_filled("invoice_id", "valid_from"))
+        .withColumn("since", month_number("valid_from"))
+        .transform(latest_per_key, ["invoice_id", "since"], VERSION_ORDER)
+        .withColumn("until", F.least(next_change, this_month))
+        .where((F.col("since") < F.col("until")) & F.col("payment_date").isNull())
+    )
+    # Invoices that were open over the same months are added up before those months are spelt out.
+    return (
+        without_statuses(src, month_end_versions, CLOSED_STATUSES)
+        .groupBy("currency_id", "since", "until", month_number("due_date").alias("due"))
+        .agg(F.count("*").alias("invoices"), F.sum("total_amount_incl_tax").alias("amount"))
+        .withColumn("month", F.explode(F.sequence("since", F.col("until") - 1)))
+        .groupBy("currency_id", month_from_number(month).alias("month_start"))
+        .agg(
+            F.sum("invoices").alias("open_invoices"),
+            total("amount").alias("amount_open"),
+            total(F.when(F.col("due") <= month, F.col("amount"))).alias("amount_overdue"),
+        )
+    )
+
+
 def payment_punctuality(spark: SparkSession, source: Source) -> DataFrame:
     """Per currency and month of payment: the share paid after the due day, and the days from receipt to payment."""
     key = ["currency_id", "month_start"]

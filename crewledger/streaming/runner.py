@@ -33,10 +33,9 @@ def follow(
     either for the first time or not at all. Spark's checkpoint lies in the same folder, and the two belong together.
     """
     spark, progress = stream.sparkSession, f"{table}_last_batch"
-    folder = str(open_store(spark, output).root)
+    store = open_store(spark, output)
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        store = Store(spark, folder)
         if number <= store.notes.get(progress, -1):
             # Spark commits its own state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
@@ -48,12 +47,13 @@ def follow(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_once).outputMode("update").trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{folder}/_checkpoints/{table}").start()
+    query = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{table}").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    store = Store(spark, folder)
+    # A batch that was cut short leaves uncommitted changes in its store.
+    store = Store(spark, str(store.root))
     if table not in store:
         apply(store, empty_table(spark, stream.schema))
         store.commit()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -64,3 +64,15 @@ def test_blank_invoice_is_scored_without_any_history(spark, source, model):
     folder = source(erp_invoices=numbered("history_key", {"invoice_id": 1, "valid_from": "2025-01-01"}))
     ((invoice, score, _),) = rows_of(model(spark, folder))
     assert invoice == 1 and 0 <= score <= 1
+
+
+def test_each_suppliers_delay_is_learnt_when_all_use_one_currency(spark, source):
+    def invoice(number, supplier, received):
+        paid = received + timedelta(days=30 + 2 * supplier + number % 3)
+        times = {"received_date": received, "valid_from": received, "due_date": received + timedelta(days=30)}
+        return {"invoice_id": number, "supplier_id": supplier, "currency_id": "EUR", "payment_date": paid, **times}
+
+    past = [invoice(number, number % 10, datetime(2024, 1, 1)) for number in range(1000)]
+    new = [invoice(1000 + supplier, supplier, datetime(2025, 6, 1)) for supplier in range(10)]
+    result = predictions.payment_time_prediction(spark, source(erp_invoices=numbered("history_key", *past, *new)))
+    assert [days for _, days, _ in rows_of(result)] == pytest.approx(range(31, 51, 2), abs=1)
