@@ -140,16 +140,12 @@ def near_number_matches(spark: SparkSession, source: Source) -> DataFrame:
         .select("portal_invoice_id", *MATCH_KEY, reduced)
         .distinct()
     )
-    candidates = unpaired_invoices(src).select("mapped_supplier_id", "invoice_id", "supplier_invoice_number", reduced)
-    oldest = F.struct("invoice_id", "supplier_invoice_number")
-    near = within_one_edit(probes, candidates, "mapped_supplier_id", "reduced", oldest)
+    candidates = shared(unpaired_invoices(src).select("invoice_id", *MATCH_KEY))
+    near = within_one_edit(probes, candidates.select("*", reduced), "mapped_supplier_id", "reduced", "invoice_id")
+    # An invoice is the choice of only the few numbers that are one edit away from its own.
+    near = near.join(candidates.selectExpr("invoice_id", "erp_invoice_number AS supplier_invoice_number"), "invoice_id")
     return lookup_join(probes, near, ["mapped_supplier_id", "reduced"], "inner").select(
-        "portal_invoice_id",
-        "best.invoice_id",
-        "erp_invoice_number",
-        "best.supplier_invoice_number",
-        "distance",
-        "candidates",
+        "portal_invoice_id", "invoice_id", "erp_invoice_number", "supplier_invoice_number", "distance", "candidates"
     )
 
 

@@ -85,7 +85,7 @@ def supplier_as_of_invoice(spark: SparkSession, source: Source) -> DataFrame:
     """
     src = open_extract(spark, source)
     then = "as_of_supplier_id"
-    syncs = _supplier_syncs(src).select("freelancer_id", "created_date", F.col("erp_supplier_id").alias(then))
+    syncs = shared(_supplier_syncs(src).select("freelancer_id", "created_date", F.col("erp_supplier_id").alias(then)))
     booked = _active_keys(src)
     booked_then = booked.withColumnRenamed("mapped_supplier_id", then)
     hot = HotKeys(src["portal_invoices"].unionByName(syncs, allowMissingColumns=True), "freelancer_id")

@@ -13,23 +13,24 @@ from crewledger.functions.text import without_character
 _WHOLE, _SHORTENED = 0, -1
 
 
-def within_one_edit(probes: DataFrame, candidates: DataFrame, block: str, text: str, choice: Column) -> DataFrame:
+def within_one_edit(probes: DataFrame, candidates: DataFrame, block: str, text: str, choice: str) -> DataFrame:
     """For each distinct ``block`` and ``text`` of ``probes``, sum up the block's candidates within one edit.
 
     An edit inserts, deletes or replaces one character. Returns the number of such ``candidates``, the least
-    ``distance`` (0 or 1), and as ``best`` the smallest ``choice`` among the candidates at that distance.
+    ``distance`` (0 or 1), and the smallest ``choice``, an id, among the candidates at that distance.
 
     Candidates are aggregated per signature before the join, so pairs are never listed, even when a block has
     millions of similar texts. A candidate at distance 1 shares exactly one signature with the probe, and an
     equal one shares one more than it has characters.
     """
     position, starts_run = F.col("_position"), _starts_run(text)
-    signature = [block, "_slot", "_variant"]
+    # Similar texts begin alike, so a digest leads the key: Spark sorts fastest when the first bytes decide.
+    signature = ["_digest", block, "_slot", "_variant"]
     offered = (
-        candidates.select(block, text, choice.alias("_choice"))
+        candidates.select(block, text, choice)
         .transform(_signatures, text, F.when(starts_run, _SHORTENED))
         .groupBy(*signature)
-        .agg(F.count("*").alias("_count"), F.min("_choice").alias("_choice"))
+        .agg(F.count("*").alias("_count"), F.min(choice).alias("_choice"))
     )
     asked = (
         probes.select(block, text)
@@ -39,13 +40,14 @@ def within_one_edit(probes: DataFrame, candidates: DataFrame, block: str, text:
     is_equal = (position == 0) & (F.col("_slot") == _WHOLE)
     equal_candidates = or_zero(F.max(F.when(is_equal, F.col("_count"))))
     # Only texts that differ in one character share a signature, so no key of this join can be heavy.
+    # Spark's size estimates overlook that rows were exploded, so it must be kept from broadcasting them.
     return (
-        asked.join(offered, signature)
+        asked.join(offered.hint("merge"), signature)
         .groupBy(block, text)
         .agg(
             (F.sum("_count") - equal_candidates * F.length(text)).alias("candidates"),
             flag(equal_candidates == 0).alias("distance"),
-            F.coalesce(F.min(F.when(is_equal, F.col("_choice"))), F.min("_choice")).alias("best"),
+            F.coalesce(F.min(F.when(is_equal, F.col("_choice"))), F.min("_choice")).alias(choice),
         )
     )
 
@@ -54,6 +56,7 @@ def _signatures(rows: DataFrame, text: str, second_slot: Column) -> DataFrame:
     return (
         rows.withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text))))
         .withColumn("_variant", without_character(text, F.col("_position")))
+        .withColumn("_digest", F.hash("_variant"))
         .withColumn("_slot", F.explode(F.array("_position", second_slot)))
         .where(F.col("_slot").isNotNull())
     )

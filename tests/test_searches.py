@@ -8,7 +8,6 @@ from random import Random
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from crewledger.operators.similarity import within_one_edit
 from crewledger.operators.temporal import as_of_join, validity_join
@@ -77,4 +76,4 @@ def test_every_text_within_one_edit_is_counted_exactly_once(spark):
         near = [match for match in compared if match[0] <= 1]
         expected += [(block, text, len(near), *min(near))] if near else []
     asked, offered = frame(spark, probes, "block", "text"), frame(spark, candidates, "block", "text", "id")
-    assert rows_of(within_one_edit(asked, offered, "block", "text", F.col("id"))) == expected
+    assert rows_of(within_one_edit(asked, offered, "block", "text", "id")) == expected
