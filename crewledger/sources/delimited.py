@@ -40,6 +40,8 @@ def read_delimited(
         multiLine=True,
         lineSep=line_end,
         escape='"',
+        # Left at its default, this makes the parser drop NUL characters from fields that hold a quote.
+        charToEscapeQuoteEscaping='"',
         columnNameOfCorruptRecord=_UNPARSED,
         # Spark reads quoted empty text as null too, unless its name for null is something that no field holds.
         nullValue=uuid4().hex,

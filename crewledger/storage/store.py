@@ -135,8 +135,8 @@ class Store:
 
     def unused_folders(self, name: str) -> list[str]:
         """A table's folders from earlier commits and failed runs, for a retention job to clear between runs."""
-        tables = [tables[name] for tables in (self._tables, self._staged) if name in tables]
-        used = {write["folder"] for table in tables for write in table.writes}
+        published = self._tables[name]
+        used = {write["folder"] for write in [*published.writes, *self._staged.get(name, published).writes]}
         homes = (self.root / name, self.root / _REPLACED / name)
         return [f"{home}/{folder}" for home in homes for folder in home.names() if folder not in used]
 

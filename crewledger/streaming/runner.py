@@ -34,6 +34,9 @@ def follow(
     """
     spark, progress = stream.sparkSession, f"{table}_last_batch"
     store = open_store(spark, output)
+    checkpoint = store.root / "_checkpoints" / table
+    if progress in store.notes and not checkpoint.exists():
+        raise RuntimeError(f"{checkpoint} is gone, so new batches cannot be told from old ones; use a new folder")
 
     def apply_once(batch: DataFrame, number: int) -> None:
         if number <= store.notes.get(progress, -1):
@@ -47,7 +50,7 @@ def follow(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_once).outputMode("update").trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{table}").start()
+    query = writer.option("checkpointLocation", str(checkpoint)).start()
     try:
         query.awaitTermination()
     finally:

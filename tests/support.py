@@ -71,7 +71,9 @@ def deliver(folder: Path, name: str, rows: pa.Table | list[dict]) -> None:
     home = folder / f"{name}.parquet"
     home.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, home / f"part-{len(list(home.iterdir())):04d}.parquet")
+    # A running stream must not see the file half-written.
+    pq.write_table(table, home / ".draft")
+    (home / ".draft").rename(home / f"part-{len(list(home.iterdir())):04d}.parquet")
 
 
 def write_tables(folder: Path, **tables: pa.Table | list[dict]) -> str:

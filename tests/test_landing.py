@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
 from crewledger import Store
 from crewledger.jobs.landing import LANDED, QUARANTINE, load_erp_export
+from crewledger.sources.delimited import read_delimited
 from crewledger.sources.schemas import SCHEMAS
 from tests.messy import messy_tables
 from tests.support import arrow_table, assert_same_rows, rows_of
@@ -18,8 +21,8 @@ def record(**values):
     return ",".join("" if value is None else '"' + str(value).replace('"', '""') + '"' for value in fields)
 
 
-def export(path, *records, header=",".join(COLUMNS)):
-    path.write_bytes("\n".join([header, *records, ""]).encode())
+def export(path, *records, header=",".join(COLUMNS), line_end="\n"):
+    path.write_bytes(line_end.join([header, *records, ""]).encode())
 
 
 def test_every_value_survives_the_trip_and_overlapping_exports_add_nothing(spark, tmp_path, output):
@@ -36,6 +39,15 @@ def test_every_value_survives_the_trip_and_overlapping_exports_add_nothing(spark
     assert store.read(QUARANTINE).isEmpty()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_every_short_mix_of_special_characters_survives(spark, tmp_path, line_end):
+    texts = ["".join(letters) for length in range(4) for letters in product('\0\r\n"\\ ,a\ufeff', repeat=length)]
+    records = [record(history_key=key, rejection_reason=text) for key, text in enumerate(texts)]
+    export(tmp_path / "special.csv", *records, line_end=line_end)
+    loaded = read_delimited(spark, str(tmp_path), SCHEMAS["erp_invoices"], line_end=line_end)
+    assert rows_of(loaded, "history_key", "rejection_reason", "problems") == [(*row, None) for row in enumerate(texts)]
+
+
 def test_faulty_records_are_quarantined_once_with_their_text_until_corrected(spark, tmp_path, output):
     export(
         tmp_path / "faulty.csv",

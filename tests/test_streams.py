@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -11,6 +14,7 @@ import pytest
 from crewledger import Store
 from crewledger.catalog import JOBS
 from crewledger.streaming.matching import stream_unreceived_invoice_alerts
+from crewledger.streaming.portal import stream_invoice_intake
 from crewledger.streaming.runner import Pace
 from tests.messy import messy_tables
 from tests.support import assert_meets_definition, deliver, interrupted, rows_of, write_tables
@@ -56,6 +60,33 @@ def test_later_batches_meet_large_tables(at_scale, in_three_files, name):
     assert_meets_definition(JOBS[name](at_scale, in_three_files, pace=Pace(max_files=2)), name, in_three_files)
 
 
+def test_output_without_its_checkpoint_is_refused(spark, in_three_files, output, tmp_path):
+    stream_invoice_intake(spark, in_three_files, output)
+    copy = shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(RuntimeError, match="use a new folder"):
+        stream_invoice_intake(spark, in_three_files, str(copy))
+
+
+def test_stream_with_an_interval_picks_up_new_files_until_it_is_stopped(spark, source, output):
+    def wait_for_version(version):
+        deadline = time.monotonic() + 120
+        while Store(spark, output).version < version:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    folder = source(portal_invoices=[{"portal_invoice_id": 1}])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_invoice_intake, spark, folder, output, Pace(interval="1 second"))
+        try:
+            wait_for_version(1)
+            deliver(Path(folder), "portal_invoices", [{"portal_invoice_id": 1}, {"portal_invoice_id": 2}])
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "portal_invoice_id") == [(1,), (2,)]
+
+
 def test_alert_is_raised_by_the_clock_updated_by_a_receipt_and_withdrawn_by_a_timely_one(spark, tmp_path, output):
     def alerts_after(table, row):
         deliver(Path(folder), table, [row])
