@@ -14,7 +14,7 @@ from crewledger.operators.incremental import rows_matching
 from crewledger.operators.joins import lookup_join, with_match_flag
 from crewledger.plans.invoices import MATCH_KEY, hot_portal_keys, hot_senders, matchable, with_mapped_supplier
 from crewledger.plans.portal import log_rows
-from crewledger.plans.reconciliation import DEFAULT_PERIOD_CLOSE, ROW_TIMES, reconciliation_rows
+from crewledger.plans.reconciliation import DEFAULT_PERIOD_CLOSE, ROW_TIMES, reconciliation_rows, with_erp_records
 from crewledger.sources.extract import Extract, Source, open_extract
 from crewledger.storage.scratch import materialize
 from crewledger.storage.store import Store, open_store
@@ -31,12 +31,8 @@ def apply_arrivals(store: Store, src: Extract, arrivals: Extract) -> DataFrame:
     written. Returns the changed invoices, which are published in the same commit; none if it is run again.
     """
     affected = materialize(_affected_invoices(src, arrivals))
-    their_sources = src.with_tables(
-        portal_invoices=affected,
-        portal_log=rows_matching(log_rows(src, "erp_supplier"), affected, "freelancer_id"),
-        erp_invoices=rows_matching(matchable(src["erp_invoices"]), affected, MATCH_KEY),
-    )
-    after = materialize(reconciliation_rows(their_sources))
+    their_history = rows_matching(matchable(src["erp_invoices"]), affected, MATCH_KEY)
+    after = materialize(with_erp_records(src.with_tables(erp_invoices=their_history), affected))
     before = rows_matching(store.read(RECONCILIATION), affected, _KEY)
     store.replace(CHANGES, changed_keys(before, after, _KEY))
     changes = store.read(CHANGES)
@@ -70,5 +66,5 @@ def _affected_invoices(src: Extract, arrivals: Extract) -> DataFrame:
         .transform(with_match_flag, matchable(arrivals["erp_invoices"]), MATCH_KEY, "revised", hot_portal_keys(src))
         .transform(with_match_flag, arrivals["portal_invoices"], _KEY, "entered", src.hot_keys("portal_invoices", _KEY))
         .where(F.col("remapped") | F.col("revised") | F.col("entered"))
-        .select(*src["portal_invoices"].columns, "mapped_supplier_id")
+        .drop("remapped", "revised", "entered")
     )

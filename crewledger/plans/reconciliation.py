@@ -58,6 +58,9 @@ RECONCILIATION_COLUMNS = (
     "is_erp_record_active",
 )
 
+# The match key, with the number in the form in which it is compared.
+_JOIN_KEY = ["mapped_supplier_id", "number_key"]
+
 # Source columns that the reconciliation shows under another name, to tell the two systems apart.
 _PORTAL_NAMES = {
     "status_code": "portal_status_id",
@@ -84,17 +87,25 @@ def reconciliation_rows(src: Extract, number_key: Callable[[str], Column] = F.co
     An invoice that the ERP holds only in superseded versions has no row; ``vanished_invoices`` lists those.
     ``number_key`` gives the form in which the invoice numbers are compared.
     """
-    key = ["mapped_supplier_id", "number_key"]
-    portal = src["portal_invoices"].withColumn("number_key", number_key("erp_invoice_number"))
-    hot = HotKeys(portal, key, through=lambda sample: with_mapped_supplier(src, sample))
+    portal = src["portal_invoices"]
+    keyed = portal.withColumn("number_key", number_key("erp_invoice_number"))
+    hot = HotKeys(keyed, _JOIN_KEY, through=lambda sample: with_mapped_supplier(src, sample))
+    return with_erp_records(src, with_mapped_supplier(src, portal), number_key, hot)
+
+
+def with_erp_records(
+    src: Extract, invoices: DataFrame, number_key: Callable[[str], Column] = F.col, hot: HotKeys | None = None
+) -> DataFrame:
+    """The ``reconciliation_rows`` of some portal rows that already have their mapped supplier."""
     erp = matchable(src["erp_invoices"]).withColumn("number_key", number_key("supplier_invoice_number"))
-    shown = erp.where(is_reconcilable()).select(*key, "invoice_id", "rejection_reason", *_ERP_NAMES)
+    shown = erp.where(is_reconcilable()).select(*_JOIN_KEY, "invoice_id", "rejection_reason", *_ERP_NAMES)
     # Most of the history is superseded and only tells that a key is known, so one narrow row stands for it.
-    superseded = erp.where(~is_reconcilable()).groupBy(*key).agg(F.min("invoice_id").alias("invoice_id"))
+    superseded = erp.where(~is_reconcilable()).groupBy(*_JOIN_KEY).agg(F.min("invoice_id").alias("invoice_id"))
     history = shown.withColumnsRenamed(_ERP_NAMES).unionByName(superseded, allowMissingColumns=True)
     return (
-        with_mapped_supplier(src, portal.withColumnsRenamed(_PORTAL_NAMES))
-        .transform(fanout_join, history, key, hot=hot, crowded=HotKeys(shown, key))
+        invoices.withColumnsRenamed(_PORTAL_NAMES)
+        .withColumn("number_key", number_key("erp_invoice_number"))
+        .transform(fanout_join, history, _JOIN_KEY, hot=hot, crowded=HotKeys(shown, _JOIN_KEY))
         .transform(active_or_unmatched, "is_erp_record_active", "invoice_id")
         .transform(lookup_join, status_dictionary(src), "erp_status_code")
         .select(*RECONCILIATION_COLUMNS)

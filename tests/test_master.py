@@ -11,32 +11,9 @@ from crewledger.plans.master import feature_rows, master_rows
 from crewledger.plans.portal import compliance_document_flags, portal_presence_flags
 from crewledger.plans.records import latest_bank_account, latest_billing_address
 from crewledger.plans.scope import latest_valid_agreement, master_scope
+from tests.rows import UNITS, code_lists, profiles
 from tests.support import numbered, rows_of
 
-UNITS = [
-    {"business_unit_code": "EU_FR", "region": "Europe", "is_active_entity": 1},
-    {"business_unit_code": "EU_UK", "region": "Europe", "is_active_entity": 0},
-    {"business_unit_code": "NA_CA", "region": "America", "is_active_entity": 1},
-]
-
-AUDITED = {
-    "freelancer_id": 1,
-    "is_active": 1,
-    "business_unit": "EU_FR",
-    "worker_type": "Consultant",
-    "engagement_status": "Active",
-    "agreement_type": "Freelance",
-    "employed_by": "AGENCY",
-}
-
-
-def profiles(*changes):
-    return numbered("system_key", *[AUDITED | change for change in changes])
-
-
-def code_lists(**lists):
-    return [{"list_name": name, "code": code, "label": label} for name, rows in lists.items() for code, label in rows]
-
 
 def test_each_scope_rule_excludes_a_wrong_value_and_null(spark, source):
     faults = [

@@ -17,32 +17,9 @@ from crewledger.plans.reconciliation import (
     invoice_reconciliation_collated,
     reconciliation_rows,
 )
+from tests.rows import EARLY, LATE, booked, code_lists, entered, ledger, sync
 from tests.support import assert_meets_definition, interrupted, numbered, rows_of
 
-EARLY, LATE = "2025-01-01", "2025-08-01"
-
-
-def sync(supplier, created=EARLY, **others):
-    row = {"log_name": "erp_supplier", "freelancer_id": 1, "erp_supplier_id": supplier, "created_date": created}
-    return row | others
-
-
-def entered(number, created=EARLY):
-    return {"freelancer_id": 1, "erp_invoice_number": number, "created_date": created}
-
-
-def booked(number, invoice_id, active=1, **others):
-    row = {"supplier_invoice_number": number, "invoice_id": invoice_id, "active": active}
-    return row | {"supplier_id": 50, "valid_from": EARLY, "currency_id": "EUR"} | others
-
-
-def ledger(portal, erp, syncs=(sync(50),)):
-    return {
-        "portal_log": numbered("log_id", *syncs),
-        "portal_invoices": numbered("portal_invoice_id", *portal),
-        "erp_invoices": numbered("history_key", *erp),
-    }
-
 
 def test_mapping_takes_the_greatest_supplier_and_each_date_on_its_own(spark, source):
     syncs = [sync(60, "2024-01-01", updated_date="2025-06-01"), sync(50, "2025-01-01"), sync(None, None)]
@@ -77,10 +54,9 @@ def test_active_and_unmatched_invoices_stay_and_superseded_ones_vanish(spark, so
 
 
 def test_status_labels_come_from_the_invoice_list_alone_and_repeats_multiply(spark, source):
-    labels = [("t_ord_invoice", 8, "On hold"), ("t_ord_invoice", 8, "Blocked"), ("t_ord_order", 9, "Ordered")]
     folder = source(
         **ledger([entered("A"), entered("B")], [booked("A", 1, status_code=8), booked("B", 2, status_code=9)]),
-        lookups=[{"list_name": name, "code": code, "label": label} for name, code, label in labels],
+        lookups=code_lists(t_ord_invoice=[(8, "On hold"), (8, "Blocked")], t_ord_order=[(9, "Ordered")]),
     )
     rows = rows_of(reconciliation_rows(Extract(spark, folder)), "erp_invoice_number", "erp_status_label")
     assert rows == [("A", "Blocked"), ("A", "On hold"), ("B", None)]
