@@ -22,8 +22,10 @@ def rows_matching(table: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     wanted = batch.select(*keys).distinct()
     if not is_large(table):
         return table.join(wanted, keys, "left_semi").select(*table.columns)
-    wanted, span = materialize_measured(wanted, least=F.min(keys[0]), greatest=F.max(keys[0]))
-    nearby = table.where(F.col(keys[0]).between(span["least"], span["greatest"]))
+    first, its_type = F.col(keys[0]), table.schema[keys[0]].dataType
+    # The range travels as text, because very early dates do not survive the trip through Python.
+    wanted, span = materialize_measured(wanted, least=F.min(first).cast("string"), most=F.max(first).cast("string"))
+    nearby = table.where(first.between(F.lit(span["least"]).cast(its_type), F.lit(span["most"]).cast(its_type)))
     return materialize(lookup_join(nearby, wanted, keys, "left_semi").select(*table.columns))
 
 

@@ -35,15 +35,16 @@ def enabled_accounts(src: Extract) -> DataFrame:
 def held_by_freelancers(src: Extract, links: DataFrame, targets: DataFrame, target_id: str) -> DataFrame:
     """The rows of ``targets`` that ``links`` lead to, each with a ``freelancer_id`` whose HR file links to it.
 
-    Copies of files and targets are dropped first, so there is at most one row per link.
+    Copies of files and targets are dropped first, so there is at most one row per link. Doing so by their id
+    alone lets the join use the same shuffle.
     """
     is_complete = all_filled("internal_record_id", target_id)
     all_links = src["record_links"].where(is_complete)
-    files = src["internal_records"].where(all_filled("freelancer_id")).distinct()
+    files = src["internal_records"].where(all_filled("freelancer_id")).dropDuplicates(["internal_record_id"])
     return lookup_chain(
         links.where(is_complete).select("internal_record_id", target_id),
         Lookup(files, "internal_record_id", "inner", HotKeys(all_links, "internal_record_id")),
-        Lookup(targets.distinct(), target_id, "inner", HotKeys(all_links, target_id)),
+        Lookup(targets.dropDuplicates([target_id]), target_id, "inner", HotKeys(all_links, target_id)),
     ).select("freelancer_id", *targets.columns)
 
 

@@ -7,8 +7,10 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger import Store
+from crewledger.operators.incremental import rows_matching
 from crewledger.storage.scratch import batch_scratch, materialize
 from tests.support import rows_of
 
@@ -81,6 +83,12 @@ def test_divided_table_keeps_null_parts_and_its_column_order(spark, output):
     assert Path(store.folders("table")[-1], "key=1").is_dir()
 
 
+@pytest.mark.parametrize("day", ["0001-01-01", "1582-10-10", "2025-03-30", None])
+def test_batch_finds_its_rows_in_a_large_table_whatever_their_day(at_scale, day):
+    table = at_scale.range(4).withColumn("day", F.when(F.col("id") < 2, day).otherwise("2000-01-01").cast("date"))
+    assert rows_of(rows_matching(table, table.where("id = 0"), "day"), "id") == ([(0,), (1,)] if day else [])
+
+
 def test_intermediate_rows_lie_in_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(5))
     shared_folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
