@@ -10,10 +10,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, first_that_applies
+from crewledger.functions.columns import all_filled
 from crewledger.operators.grain import grain_violations
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.ranking import sorted_by
+from crewledger.operators.sizing import shared
 from crewledger.plans.master import feature_rows, master_rows, with_features
 from crewledger.plans.reconciliation import reconciliation_rows
 from crewledger.plans.scope import DEFAULT_SCOPE, Scope
@@ -79,12 +80,10 @@ def enriched_master(
     """
     src, store = open_extract(spark, source), open_store(spark, output)
     master = materialize(master_rows(src, scope))
-    repeats = grain_violations(master, "freelancer_id")
-    counted = lookup_join(master, repeats, "freelancer_id")
-    reason = first_that_applies(
-        {"no_freelancer": F.col("freelancer_id").isNull(), "repeated_freelancer": F.col("row_count").isNotNull()}
-    )
-    judged = counted.select(*master.columns, reason.alias("reason"))
+    repeats = shared(grain_violations(master, "freelancer_id"))
+    is_anonymous, is_repeated = F.col("freelancer_id").isNull(), F.col("row_count").isNotNull()
+    reason = F.when(is_anonymous, "no_freelancer").when(is_repeated, "repeated_freelancer")
+    judged = lookup_join(master, repeats, "freelancer_id").select(*master.columns, reason.alias("reason"))
     kept = store.replace(ENRICHED, with_features(src, judged.where(F.col("reason").isNull()).drop("reason")))
     quarantined = store.replace(ENRICHED_QUARANTINE, judged.where(all_filled("reason")))
     store.notes[ENRICHED] = {"row_count": kept, "quarantined": quarantined}
@@ -94,11 +93,7 @@ def enriched_master(
 
 
 def full_refresh(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    scope: Scope = DEFAULT_SCOPE,
-    delivery: str | None = None,
+    spark: SparkSession, source: Source, output: str | None = None, scope: Scope = DEFAULT_SCOPE, delivery: str = ""
 ) -> DataFrame:
     """Build master, features and reconciliation from one delivery, and publish the three in one commit.
 

@@ -67,7 +67,8 @@ class Extract:
             return self._given[name]
         if self._checked:
             self.check([name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        # Spark moves the columns by which a table is divided to the end.
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)).select(*SCHEMAS[name].names)
 
     @once_per_extract
     def hot_keys(self, name: str, *columns: str) -> HotKeys:

@@ -52,3 +52,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, src):
     assert "EqualTo(log_name,erp_supplier)" in mapping and "is_accepted" not in mapping
     master = plan_of(master_rows(src))
     assert "EqualTo(worker_type,Consultant)" in master and "In(business_unit, [" in master
+
+
+def test_log_that_is_divided_by_name_is_pruned(spark, src, tmp_path):
+    src["portal_log"].write.partitionBy("log_name").parquet(f"{tmp_path}/portal_log.parquet")
+    divided = Extract(spark, str(tmp_path), checked=True)
+    assert divided["portal_log"].columns == src["portal_log"].columns
+    assert re.search(r"PartitionFilters: .*= erp_supplier", plan_of(supplier_mapping(spark, divided)))
