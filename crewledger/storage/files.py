@@ -44,11 +44,14 @@ class SharedPath:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file in this folder that appears whole or not at all. An existing file is never replaced."""
         draft, target = self / f".{uuid4().hex}.draft", self / name
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if target.exists() or not self._files.rename(draft._path, target._path):

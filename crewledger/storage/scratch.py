@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -37,10 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, Parquet tells Spark the true size of the rows and lets later steps skip columns.
     """
-    spark = rows.sparkSession
-    path = f"{_batch_folder.get() or scratch_folder(spark, 'step')}/{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _step_path(rows.sparkSession))
+
+
+def keeping_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free everything that it materialized on the way."""
+    path = _step_path(spark)
+    with batch_scratch(spark):
+        return _written(build(), path)
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -50,6 +54,27 @@ def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """In this block Spark deletes an action's shuffle files when it ends, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    outside = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, outside)
+
+
+def _step_path(spark: SparkSession) -> str:
+    return f"{_batch_folder.get() or scratch_folder(spark, 'step')}/{uuid4().hex}"
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_root(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
