@@ -45,11 +45,11 @@ class HotKeys:
     def scatter(self, rows: DataFrame, keys: Keys, salt: str) -> DataFrame:
         """Add column ``salt``: 0 for ordinary keys, and for a hot key the piece that the row falls into.
 
-        The piece follows from the row's ids and its input partition. That spreads exact copies too, and a task
+        The piece follows from the row's values and its input partition. That spreads exact copies too, and a task
         that is run again after the loss of an executor sends every row where it went before.
         """
-        ids = [name for name, data_type in rows.dtypes if data_type == "bigint"]
-        piece = F.pmod(F.hash(F.spark_partition_id(), *ids), F.col(_PIECES)) + 1
+        hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+        piece = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.col(_PIECES)) + 1
         return self._join(rows, keys, "left").select(*rows.columns, or_zero(piece).alias(salt))
 
     def replicate(self, rows: DataFrame, keys: Keys, salt: str) -> DataFrame:
