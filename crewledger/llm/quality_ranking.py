@@ -27,8 +27,8 @@ PASS_MARK = 0.7
 MAX_PAIRS = 50_000
 
 # Strengths are held to a range and counted in bins, so their histogram is small for a corpus of any size.
-_STRONGEST = 200.0
-_BINS_PER_UNIT = 256
+_STRONGEST = 64.0
+_BINS_PER_UNIT = 4096
 
 
 @dataclass(frozen=True)
