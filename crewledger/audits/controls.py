@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from string import digits
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_that_apply
+from crewledger.functions.columns import all_filled, all_that_apply
 from crewledger.functions.dates import days_between
+from crewledger.functions.text import folded
 from crewledger.networks.approvers import approvers
-from crewledger.networks.identities import IDENTIFYING_DETAILS, personal_details
+from crewledger.networks.identities import IDENTIFYING_DETAILS, personal_details, with_holders
 from crewledger.operators.flags import pivot_flags
-from crewledger.operators.joins import lookup_join
+from crewledger.operators.joins import lookup_join, with_match_flag
 from crewledger.operators.ordered import ordered_groups, previous
+from crewledger.operators.overlap import with_telling_values
 from crewledger.operators.sizing import shared
 from crewledger.plans.invoices import claimed_invoices, invoices_sent
 from crewledger.plans.portal import compliance_rules, presence_rules, valid_documents
 from crewledger.plans.scope import DEFAULT_SCOPE, Scope, people_in_scope
 from crewledger.sources.extract import Source, open_extract
+from crewledger.storage.scratch import materialize
+
+# So many digits fit a long. Those that lead a longer counter become part of its series.
+_COUNTER_DIGITS = 18
 
-# More digits at the end of an invoice number are no counter, and would not fit a long.
-MAX_COUNTER_DIGITS = 18
+# What may follow a counter, written backwards: no further digit, or a year from 1900 to 2099.
+_NO_DIGITS, _A_YEAR = r"\D*+", r"\D*+\d\d(?:91|02)\D++"
 
 
 def approver_conflicts_of_interest(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,14 +35,21 @@ def approver_conflicts_of_interest(spark: SparkSession, source: Source) -> DataF
     mailbox or an ERP supplier.
     """
     src = open_extract(spark, source)
-    people = approvers(src).toDF("freelancer_id", "approver_id")
+    people = shared(approvers(src).toDF("freelancer_id", "approver_id"))
     is_own_approver = F.col("freelancer_id") == F.col("approver_id")
-    details = shared(personal_details(src, IDENTIFYING_DETAILS))
-    approvers_details = details.withColumnRenamed("freelancer_id", "approver_id")
+    both_sides = people.where(~is_own_approver).select(
+        F.col("freelancer_id").alias("approved_id"),
+        "approver_id",
+        F.explode(F.array("freelancer_id", "approver_id")).alias("freelancer_id"),
+    )
+    details = materialize(personal_details(src, IDENTIFYING_DETAILS).drop("freelancer_id"))
     kinds = all_that_apply({kind: F.bool_or(F.col("kind") == kind) for kind in IDENTIFYING_DETAILS})
     return (
-        lookup_join(details, people.where(~is_own_approver), "freelancer_id", "inner")
-        .transform(lookup_join, approvers_details, ["approver_id", "kind", "value"], "inner")
+        with_telling_values(shared(with_holders(src, both_sides)), details, "approved_id")
+        .groupBy("approved_id", "approver_id", "kind", "value")
+        .agg((F.min("freelancer_id") < F.max("freelancer_id")).alias("held_by_both"))
+        .where("held_by_both")
+        .withColumnRenamed("approved_id", "freelancer_id")
         .groupBy("freelancer_id", "approver_id")
         .agg(kinds.alias("conflicts"))
         .union(people.where(is_own_approver).withColumn("conflicts", F.lit("self_approval")))
@@ -103,15 +114,22 @@ def payments_before_clearance(spark: SparkSession, source: Source) -> DataFrame:
 def invoice_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Stretches that are missing from a freelancer's own numbering: invoices that were lost or sent around the portal.
 
-    Numbers belong to one ``series`` if they are equal but for the counter at their end. Drafts count as present.
+    Numbers belong to one ``series`` if, whatever their case and outer blanks, they are equal but for the counter,
+    which the series shows as #. The counter is the last group of digits, or the one before it if the last is a year
+    in every number that differs only there. Drafts count as present.
     """
-    number = F.trim("erp_invoice_number")
-    series = F.rtrim(number, F.lit(digits))
-    ending = F.substr(number, F.length(series) + 1)
-    counters = (
+    backwards = F.reverse(folded("erp_invoice_number"))
+    numbers = shared(
         open_extract(spark, source)["portal_invoices"]
-        .where(F.col("freelancer_id").isNotNull() & F.length(ending).between(1, MAX_COUNTER_DIGITS))
-        .select("freelancer_id", series.alias("series"), ending.try_cast("long").alias("counter"))
+        .where(all_filled("freelancer_id") & F.col("erp_invoice_number").rlike(r"\d"))
+        .select("freelancer_id", backwards.alias("number"))
+        .select("freelancer_id", *_reading(_NO_DIGITS), F.struct(*_reading(_A_YEAR)).alias("dated"))
+    )
+    not_dated = numbers.where(F.col("dated.counter").isNull())
+    reading = F.when(F.col("counts_at_end"), F.struct("series", "counter")).otherwise(F.col("dated"))
+    counters = (
+        with_match_flag(numbers, not_dated, ["freelancer_id", "series"], "counts_at_end")
+        .select("freelancer_id", reading["series"].alias("series"), reading["counter"].alias("counter"))
         .distinct()
     )
     before, counter = F.col("before.counter"), F.col("counter")
@@ -128,3 +146,12 @@ def invoice_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
             (counter - before - 1).alias("missing_invoices"),
         )
     )
+
+
+def _reading(after_counter: str) -> list[Column]:
+    """The ``series`` and ``counter`` of a ``number``. It is given backwards, so that one pass finds its last digits."""
+    pattern = rf"\A({after_counter})(\d{{1,{_COUNTER_DIGITS}}})"
+    return [
+        F.reverse(F.regexp_replace("number", pattern, "$1#")).alias("series"),
+        F.reverse(F.regexp_extract("number", pattern, 2)).try_cast("long").alias("counter"),
+    ]

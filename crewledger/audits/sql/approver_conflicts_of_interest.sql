@@ -2,10 +2,10 @@
 WITH people AS (
     SELECT freelancer_id, min(approver_id) AS approver_id FROM hr_workers GROUP BY freelancer_id
 ), in_common AS (
-    SELECT freelancer_id, kind, detail FROM personal_details WHERE is_attributed
+    SELECT freelancer_id, kind, detail FROM personal_details
     INTERSECT
     SELECT p.freelancer_id, kind, detail
-    FROM people p JOIN personal_details d ON d.freelancer_id = p.approver_id AND is_attributed
+    FROM people p JOIN personal_details d ON d.freelancer_id = p.approver_id
 )
 SELECT freelancer_id, approver_id,
        if(freelancer_id = approver_id, 'self_approval',

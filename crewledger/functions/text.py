@@ -62,8 +62,3 @@ def is_blank(text: Column | str) -> Column:
 def full_name(last_name: Column | str, first_name: Column | str) -> Column:
     """Last name, a space and first name; null unless both are known."""
     return F.concat(last_name, F.lit(" "), first_name)
-
-
-def without_character(text: Column | str, position: Column) -> Column:
-    """The text without its character at ``position``, counted from 1. Position 0 leaves it whole."""
-    return F.concat(F.substr(text, F.lit(1), position - 1), F.substr(text, position + 1))

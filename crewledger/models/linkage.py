@@ -1,8 +1,9 @@
 """Finding one person behind several freelancer ids.
 
 Neither a name nor a detail is proof by itself: namesakes exist, and relatives or an agency's clients share
-accounts and addresses. Two ids match if they share both a *trait* (a name, a near spelling of it, or their main
-mailbox) and a *detail* of another kind (any mailbox, bank account or address), and the two weigh enough together.
+accounts and addresses. Two ids match if they share both a *detail* (a mailbox, bank account or address) and a
+*trait* of another kind (a name, a near spelling of it, or a mailbox), and the two weigh enough together. Every name
+and mailbox that the warehouse, HR or recruiting has ever listed for them counts.
 
 All ids with the same trait and detail weigh the same against each other. So it is those combinations that are
 weighed and then linked in stars, which finds every match without listing a single pair.
@@ -10,27 +11,36 @@ weighed and then linked in stars, which finds every match without listing a sing
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, all_that_apply, or_zero
-from crewledger.functions.text import spelling_key, without_character
-from crewledger.networks.identities import personal_details
+from crewledger.functions.columns import all_that_apply, or_zero
+from crewledger.functions.text import spelling_key
+from crewledger.networks.identities import (
+    held_personally,
+    held_through_records,
+    personal_details,
+    shared_records,
+    with_holders,
+)
 from crewledger.operators.components import connected_components, star_links
 from crewledger.operators.joins import lookup_join
-from crewledger.operators.ranking import latest_per_key
+from crewledger.operators.overlap import with_telling_values
+from crewledger.operators.similarity import single_deletions
 from crewledger.operators.sizing import shared
 from crewledger.sources.extract import Extract, Source, open_extract
 from crewledger.storage.scratch import materialize
 
 # What agreement is worth, in bits. A detail loses one bit whenever the number of its other holders doubles.
 DETAIL_WEIGHTS = {"mailbox": 9.0, "bank_account": 8.0, "address": 7.0}
-SAME_NAME_WEIGHT, SIMILAR_NAME_WEIGHT, MAIN_MAILBOX_WEIGHT = 6.0, 4.0, 5.0
+TRAIT_WEIGHTS = {"name": 6.0, "similar_name": 4.0, "mailbox": 5.0}
 
 DEFAULT_THRESHOLD = 9.0
 
+_DETAIL = ["detail", "detail_kind"]
+
 
 def duplicate_person_linkage(spark: SparkSession, source: Source, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Each freelancer id whose holder has others too, with the smallest of them as ``person_id``.
@@ -39,71 +49,74 @@ def duplicate_person_linkage(spark: SparkSession, source: Source, threshold: flo
     ``score`` adds up its weights, so that the weakest findings can be checked by hand first.
     """
     src = open_extract(spark, source)
-    details = materialize(_shared_details(src))
-    # A detail so common that not even the same name would lift it to the threshold need not meet any trait.
+    held = materialize(personal_details(src, [*DETAIL_WEIGHTS, "work_mailbox"]).replace("work_mailbox", "mailbox", "kind"))
+    details = materialize(_shared_details(src, held, threshold - max(TRAIT_WEIGHTS.values())))
+    members = shared(with_holders(src, details))
     combinations = (
-        details.where(F.col("weight") + SAME_NAME_WEIGHT >= threshold)
-        .transform(lookup_join, _traits(src, details), "freelancer_id", "inner")
-        .where((F.col("kind") != F.col("trait_kind")) & (F.col("weight") + F.col("trait_weight") >= threshold))
+        with_telling_values(members, materialize(_traits(src, held, members)), _DETAIL)
+        .withColumn("trait_weight", _weight(TRAIT_WEIGHTS, "kind"))
+        .where((F.col("kind") != F.col("detail_kind")) & (F.col("weight") + F.col("trait_weight") >= threshold))
     )
-    links = materialize(star_links(combinations, ["trait", "value", "kind", "trait_weight"], "freelancer_id"))
+    links = materialize(star_links(combinations, ["value", "kind", *_DETAIL], "freelancer_id"))
     people = connected_components(links, "freelancer_id", "anchor").toDF("freelancer_id", "person_id", "registrations")
     return people.join(_evidence(links), "freelancer_id")
 
 
-def _shared_details(src: Extract) -> DataFrame:
-    """The details that have several holders, with their ``weight``."""
-    details = shared(personal_details(src, DETAIL_WEIGHTS))
-    weights = F.create_map(*[F.lit(item) for entry in DETAIL_WEIGHTS.items() for item in entry])
+def _shared_details(src: Extract, held: DataFrame, least_weight: float) -> DataFrame:
+    """Each freelancer's details that others have too, with their ``weight``, if a trait can lift it to a match."""
+    most_people = 2 ** (max(DETAIL_WEIGHTS.values()) - least_weight) + 1
+    records = shared_records(src).select("holder", F.col("freelancer_id").alias("on_record"))
+    crowded = records.groupBy("holder").count().where(F.col("count") > most_people)
+    too_common = lookup_join(held, crowded, "holder", "left_semi").select("value", "kind").distinct()
+    details = shared(
+        shared(lookup_join(held, too_common, ["value", "kind"], "left_anti"))
+        .transform(lookup_join, lookup_join(records, crowded, "holder", "left_anti"), "holder")
+        .select(F.coalesce("on_record", "freelancer_id"), "value", "kind")
+        .toDF("freelancer_id", *_DETAIL)
+        .distinct()
+    )
     weighed = (
-        details.groupBy("value", "kind")
-        .count()
-        .where(F.col("count") > 1)
-        .select("value", "kind", (weights[F.col("kind")] - F.log2(F.col("count") - 1)).alias("weight"))
+        details.groupBy(*_DETAIL)
+        .agg((_weight(DETAIL_WEIGHTS, "detail_kind") - F.log2(F.count("*") - 1)).alias("weight"))
+        .where(F.col("weight") >= least_weight)
     )
-    return lookup_join(details, weighed, ["value", "kind"], "inner")
+    return lookup_join(details, weighed, _DETAIL, "inner")
 
 
-def _traits(src: Extract, details: DataFrame) -> DataFrame:
-    """The traits of those who share any detail. A person has few: one name per source, and one main mailbox."""
-    rarest_mailbox = F.max(F.when(F.col("kind") == "mailbox", F.struct("weight", "value")))["value"]
-    people = details.groupBy("freelancer_id").agg(rarest_mailbox.alias("mailbox"))
+def _traits(src: Extract, held: DataFrame, members: DataFrame) -> DataFrame:
+    """The traits of the holders in ``members``, each ``value`` as a hash."""
+    holders, name = members.select("holder").distinct(), ["holder", "first_name", "last_name"]
+    listed = (
+        held_through_records(src)
+        .select(*name)
+        .union(held_personally(src["worker_profiles"]).select(*name))
+        .union(held_personally(src["hr_workers"]).select(*name))
+    )
     # Sorting the two parts makes a name alike whichever of them was entered first.
     parts = F.sort_array(F.array(spelling_key("first_name"), spelling_key("last_name")))
-    names = materialize(_current_names(src).join(people, "freelancer_id").select("freelancer_id", parts.alias("parts")))
+    names = materialize(lookup_join(shared(listed), holders, "holder", "inner").select("holder", parts.alias("parts")))
     names = names.withColumn("name", F.concat(F.col("parts")[0], F.lit(" "), F.col("parts")[1]))
     # Two spellings are near if dropping at most one letter from each makes them equal.
-    variants = names.withColumn("dropped", F.explode(F.sequence(F.lit(0), F.length("name"))))
-    traits = [
-        _trait(names, "name", F.col("name"), SAME_NAME_WEIGHT),
-        _trait(variants, "name", without_character("name", F.col("dropped")), SIMILAR_NAME_WEIGHT),
-        _trait(people, "mailbox", F.col("mailbox"), MAIN_MAILBOX_WEIGHT),
-    ]
-    return reduce(DataFrame.union, traits).distinct()
-
-
-def _trait(rows: DataFrame, kind: str, text: Column, weight: float) -> DataFrame:
-    return rows.where(text.isNotNull()).select(
-        "freelancer_id", text.alias("trait"), F.lit(kind).alias("trait_kind"), F.lit(weight).alias("trait_weight")
-    )
+    kinds = F.array_compact(F.array(F.lit("similar_name"), F.when(F.col("position") == 0, "name")))
+    variants = single_deletions(names, "holder", "name").select("holder", F.explode(kinds), "variant")
+    mailboxes = lookup_join(held.where(F.col("kind") == "mailbox"), holders, "holder", "left_semi")
+    return mailboxes.select("holder", "kind", F.xxhash64("value").alias("value")).union(variants).distinct()
 
 
-def _current_names(src: Extract) -> DataFrame:
-    """Each person's latest whole name in the warehouse, and their whole name in HR."""
-    name = ["first_name", "last_name"]
-    in_warehouse = latest_per_key(src["worker_profiles"].where(all_filled(*name)), "freelancer_id", "system_key")
-    in_hr = latest_per_key(src["hr_workers"].where(all_filled(*name)), "freelancer_id", name)
-    return in_warehouse.select("freelancer_id", *name).union(in_hr.select("freelancer_id", *name))
+def _weight(weights: Mapping[str, float], kind: str) -> Column:
+    return F.create_map(*[F.lit(item) for entry in weights.items() for item in entry])[F.col(kind)]
 
 
 def _evidence(links: DataFrame) -> DataFrame:
     """For both ends of the links: the kinds of thing they share, each counted once at its greatest weight."""
-    ends = links.withColumn("freelancer_id", F.explode(F.array("freelancer_id", "anchor")))
+    ends = links.replace("similar_name", "name", "kind").withColumn(
+        "freelancer_id", F.explode(F.array("freelancer_id", "anchor"))
+    )
     kinds = ["name", *DETAIL_WEIGHTS]
 
     def weight_of(kind: str) -> Column:
-        as_detail = F.when(F.col("kind") == kind, F.col("weight"))
-        return F.max(F.coalesce(as_detail, F.when(F.col("trait_kind") == kind, F.col("trait_weight"))))
+        as_detail = F.when(F.col("detail_kind") == kind, F.col("weight"))
+        return F.max(F.coalesce(as_detail, F.when(F.col("kind") == kind, F.col("trait_weight"))))
 
     return ends.groupBy("freelancer_id").agg(
         all_that_apply({kind: weight_of(kind).isNotNull() for kind in kinds}).alias("evidence"),

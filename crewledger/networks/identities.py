@@ -1,24 +1,31 @@
-"""Freelancer ids that belong together, because of what their holders share."""
+"""Freelancer ids that belong together, because of what their holders share.
+
+A name or detail is listed under a ``holder``: a freelancer, or a recruiting record on which HR has several of them.
+Such a record may have very many people and very many mailboxes, and listing the two apart avoids their product.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_filled
-from crewledger.functions.text import alphanumeric_key, folded, is_blank, spelling_key
+from crewledger.functions.text import alphanumeric_key, folded, null_if_empty, spelling_key
 from crewledger.operators.components import connected_components, star_links
-from crewledger.operators.joins import lookup_join
+from crewledger.operators.joins import fanout_join, lookup_join
+from crewledger.operators.sizing import shared
 from crewledger.plans.portal import log_rows
 from crewledger.plans.records import held_by_freelancers
-from crewledger.sources.extract import Extract, Source, open_extract
+from crewledger.sources.extract import Extract, Source, once_per_extract, open_extract
 
 # The details that nobody shares by accident. An address is not among them, as it may be an office building.
 IDENTIFYING_DETAILS = ("bank_account", "mailbox", "supplier")
 
+_RECORD = "internal_profile_id"
+
 
 def linked_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of freelancers who are connected, directly or through others, by a bank account, mailbox or supplier.
@@ -26,51 +33,89 @@ def linked_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     A group is named after its smallest id. It may be one person registered twice, a family, or a ring of false
     identities; ``duplicate_person_linkage`` picks out the first kind.
     """
-    details = personal_details(open_extract(spark, source), IDENTIFYING_DETAILS)
-    links = star_links(details, ["value", "kind"], "freelancer_id")
+    src = open_extract(spark, source)
+    # A record's first freelancer connects its mailboxes, and the record itself connects its freelancers.
+    with_mailbox = src["applicants"].where(mailbox_key("personal_email").isNotNull()).select(_RECORD).distinct()
+    records = lookup_join(shared_records(src), with_mailbox, _RECORD, "left_semi")
+    details = personal_details(src, IDENTIFYING_DETAILS).select("freelancer_id", "kind", "value")
+    memberships = details.union(records.select("freelancer_id", F.lit("record"), "holder"))
+    links = star_links(memberships, ["value", "kind"], "freelancer_id")
     return connected_components(links, "freelancer_id", "anchor").withColumnRenamed("node", "freelancer_id")
 
 
 def personal_details(src: Extract, kinds: Iterable[str]) -> DataFrame:
-    """Each freelancer's distinct details of the given kinds, as a ``kind`` and a ``value`` in normal form."""
-    parts = [_DETAILS[kind](src).select("freelancer_id", "value", F.lit(kind).alias("kind")) for kind in kinds]
-    return reduce(DataFrame.union, parts).where(all_filled("freelancer_id", "value")).distinct()
+    """Each distinct ``holder``, ``kind`` and ``value`` in normal form, with the holder's first ``freelancer_id``."""
+    parts = [_DETAILS[kind](src).select("holder", "freelancer_id", "value", F.lit(kind).alias("kind")) for kind in kinds]
+    return reduce(DataFrame.union, parts).where(all_filled("holder", "value")).distinct()
+
+
+@once_per_extract
+def shared_records(src: Extract) -> DataFrame:
+    """The recruiting records that are a ``holder``, once for each ``freelancer_id`` on them."""
+    people = src["hr_workers"].select(_RECORD, "freelancer_id").where(all_filled("freelancer_id"))
+    records = _record_holders(src).where("is_shared").select(_RECORD, "holder")
+    return shared(lookup_join(people, records, _RECORD, "inner").distinct())
+
+
+def with_holders(src: Extract, people: DataFrame) -> DataFrame:
+    """Each row once for every ``holder`` through which its freelancer has names and details."""
+    records = shared_records(src).select("freelancer_id", "holder")
+    return held_personally(people).unionByName(fanout_join(people, records, "freelancer_id", "inner"))
+
+
+def held_personally(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("holder", F.col("freelancer_id").cast("string"))
+
+
+def held_through_records(src: Extract) -> DataFrame:
+    """The applicant rows that HR links to someone, with their ``holder`` and its first ``freelancer_id``."""
+    return lookup_join(src["applicants"], _record_holders(src), _RECORD, "inner")
+
+
+def mailbox_key(mailbox: Column | str) -> Column:
+    return null_if_empty(folded(mailbox))
+
+
+def _record_holders(src: Extract) -> DataFrame:
+    first = F.min("freelancer_id")
+    is_shared = first < F.max("freelancer_id")
+    holder = F.when(is_shared, F.concat(F.lit("record "), _RECORD)).otherwise(first.cast("string"))
+    return (
+        src["hr_workers"]
+        .where(all_filled(_RECORD, "freelancer_id"))
+        .groupBy(_RECORD)
+        .agg(holder.alias("holder"), is_shared.alias("is_shared"), first.alias("freelancer_id"))
+    )
 
 
 def _bank_accounts(src: Extract) -> DataFrame:
     accounts = src["bank_details"].select("bank_information_id", alphanumeric_key("iban").alias("value"))
-    return held_by_freelancers(src, src["record_links"], accounts, "bank_information_id")
+    return held_personally(held_by_freelancers(src, src["record_links"], accounts, "bank_information_id"))
 
 
 def _addresses(src: Extract) -> DataFrame:
     place = F.concat(spelling_key("street_line"), F.lit(" "), spelling_key("zip_code"))
     addresses = src["addresses"].select("address_id", place.alias("value"))
-    return held_by_freelancers(src, src["record_links"], addresses, "address_id")
+    return held_personally(held_by_freelancers(src, src["record_links"], addresses, "address_id"))
 
 
 def _mailboxes(src: Extract) -> DataFrame:
-    """Everyone with a recruiting record holds its first mailbox, and the first of them holds any others too.
+    return held_through_records(src).withColumn("value", mailbox_key("personal_email"))
 
-    A record should have one person and one mailbox, but may have very many of both. This connects the same people
-    as all their pairs would.
-    """
-    record, mailbox = "internal_profile_id", folded("personal_email").alias("value")
-    people = src["hr_workers"].select(record, "freelancer_id")
-    mailboxes = src["applicants"].where(~is_blank("personal_email")).select(record, mailbox)
-    first_people = people.groupBy(record).agg(F.min("freelancer_id").alias("freelancer_id"))
-    first_mailboxes = mailboxes.groupBy(record).agg(F.min("value").alias("value"))
-    return lookup_join(people, first_mailboxes, record, "inner").unionByName(
-        lookup_join(mailboxes, first_people, record, "inner")
-    )
+
+def _work_mailboxes(src: Extract) -> DataFrame:
+    in_warehouse = src["worker_profiles"].select("freelancer_id", mailbox_key("primary_email").alias("value"))
+    return held_personally(in_warehouse.union(src["hr_workers"].select("freelancer_id", mailbox_key("email"))))
 
 
 def _suppliers(src: Extract) -> DataFrame:
-    return log_rows(src, "erp_supplier").withColumn("value", F.col("erp_supplier_id").cast("string"))
+    return held_personally(log_rows(src, "erp_supplier").withColumn("value", F.col("erp_supplier_id").cast("string")))
 
 
 _DETAILS: dict[str, Callable[[Extract], DataFrame]] = {
     "bank_account": _bank_accounts,
     "address": _addresses,
     "mailbox": _mailboxes,
+    "work_mailbox": _work_mailboxes,
     "supplier": _suppliers,
 }

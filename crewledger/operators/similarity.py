@@ -1,12 +1,11 @@
-"""Exact matching of text within one typing error, as an equi-join."""
+"""Matching of text within one typing error, as an equi-join whose size is linear in the length of the texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import flag, or_zero
-from crewledger.functions.text import without_character
 
 # A signature is a variant of a text in a slot. Slot i above 0 holds the text without its i-th character, so that
 # a substitution there goes unseen. The other two slots serve a candidate as it is, and one shortened by a character.
@@ -23,46 +22,70 @@ def within_one_edit(probes: DataFrame, candidates: DataFrame, block: str, text:
     millions of similar texts. A candidate at distance 1 shares exactly one signature with the probe, and an
     equal one shares one more than it has characters.
     """
-    position, starts_run = F.col("_position"), _starts_run(text)
-    # Similar texts begin alike, so a digest leads the key: Spark sorts fastest when the first bytes decide.
-    signature = ["_digest", block, "_slot", "_variant"]
+    position, starts_run, signature = F.col("position"), F.col("starts_run"), ["variant", block, "_slot"]
     offered = (
-        candidates.select(block, text, choice)
-        .transform(_signatures, text, F.when(starts_run, _SHORTENED))
+        single_deletions(candidates, block, text, _count=F.count("*"), _choice=F.min(choice))
+        .transform(_in_slots, F.when(starts_run, _SHORTENED))
         .groupBy(*signature)
-        .agg(F.count("*").alias("_count"), F.min(choice).alias("_choice"))
-    )
-    asked = (
-        probes.select(block, text)
-        .distinct()
-        .transform(_signatures, text, F.when(position == 0, _SHORTENED).when(starts_run, _WHOLE))
+        .agg(F.sum("_count").alias("_count"), F.min("_choice").alias("_choice"))
     )
+    asked = _in_slots(single_deletions(probes, block, text), F.when(position == 0, _SHORTENED).when(starts_run, _WHOLE))
     is_equal = (position == 0) & (F.col("_slot") == _WHOLE)
     equal_candidates = or_zero(F.max(F.when(is_equal, F.col("_count"))))
     # Only texts that differ in one character share a signature, so no key of this join can be heavy.
     # Spark's size estimates overlook that rows were exploded, so it must be kept from broadcasting them.
     return (
-        asked.join(offered.hint("merge"), signature)
-        .groupBy(block, text)
+        asked.join(offered.hint("merge"), signature, "left")
+        .where(is_equal | F.col("_count").isNotNull())
+        .groupBy(block, "text_id")
         .agg(
-            (F.sum("_count") - equal_candidates * F.length(text)).alias("candidates"),
+            F.max(text).alias(text),
+            (F.sum("_count") - equal_candidates * F.length(F.max(text))).alias("candidates"),
             flag(equal_candidates == 0).alias("distance"),
             F.coalesce(F.min(F.when(is_equal, F.col("_choice"))), F.min("_choice")).alias(choice),
         )
+        .where(F.col("candidates") > 0)
+        .drop("text_id")
     )
 
 
-def _signatures(rows: DataFrame, text: str, second_slot: Column) -> DataFrame:
+def single_deletions(rows: DataFrame, key: str, text: str, **aggregates: Column) -> DataFrame:
+    """For each distinct ``key`` and text, a 64-bit ``variant`` of the text without its character at each ``position``.
+
+    Position 0 drops nothing, and only that row has the text itself; all have its ``text_id`` and the ``aggregates``
+    of its rows. Dropping any of several equal neighbours gives the same text, and ``starts_run`` marks the first.
+
+    A variant is the exclusive or of a hash of each character with its place. Dropping a character moves the later
+    ones up by a place, so one running exclusive or gives all variants without spelling any of them out.
+    """
+    position, character = F.col("position"), F.col("_character")
+    characters = F.array_remove(F.split(text, ""), "")
+
+    def whole(first_place: int) -> Column:
+        hashes = F.transform(characters, lambda one, index: F.xxhash64(one, index + first_place))
+        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, one: so_far.bitwiseXOR(one))
+
+    in_place, moved = (or_zero(F.when(position > 0, F.xxhash64(character, position - up))) for up in (0, 1))
+    in_text = Window.partitionBy(key, "text_id").orderBy(position)
+    moved_back = F.bit_xor(in_place.bitwiseXOR(moved)).over(in_text.rowsBetween(Window.unboundedPreceding, 0))
+    shortened = F.col("_all_moved_up").bitwiseXOR(moved_back).bitwiseXOR(in_place)
     return (
-        rows.withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("_variant", without_character(text, F.col("_position")))
-        .withColumn("_digest", F.hash("_variant"))
-        .withColumn("_slot", F.explode(F.array("_position", second_slot)))
-        .where(F.col("_slot").isNotNull())
+        rows.where(F.col(text).isNotNull())
+        .groupBy(key, F.xxhash64(text).alias("text_id"))
+        .agg(F.min(text).alias(text), *[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        .withColumns({"_all_in_place": whole(1), "_all_moved_up": whole(0)})
+        .select("*", F.posexplode(F.array_prepend(characters, F.col(text))).alias("position", "_character"))
+        .select(
+            key,
+            "text_id",
+            *aggregates,
+            position,
+            F.when(position == 0, character).alias(text),
+            F.when(position == 0, F.col("_all_in_place")).otherwise(shortened).alias("variant"),
+            ((position == 1) | ((position > 1) & (character != F.lag(character).over(in_text)))).alias("starts_run"),
+        )
     )
 
 
-def _starts_run(text: str) -> Column:
-    """Deleting any of several equal neighbours gives the same text, so only the first of them is used."""
-    position, one = F.col("_position"), F.lit(1)
-    return (position == 1) | ((position > 1) & (F.substr(text, position, one) != F.substr(text, position - 1, one)))
+def _in_slots(variants: DataFrame, second_slot: Column) -> DataFrame:
+    return variants.withColumn("_slot", F.explode(F.array("position", second_slot))).where(F.col("_slot").isNotNull())

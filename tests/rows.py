@@ -31,13 +31,21 @@ def code_lists(**lists):
     return [{"list_name": name, "code": code, "label": label} for name, rows in lists.items() for code, label in rows]
 
 
+STATUSES = code_lists(t_ord_invoice=[(1, "Received"), (3, "Approved"), (5, "Paid"), (6, "Rejected"), (7, "Cancelled")])
+APPROVED, PAID, REJECTED, CANCELLED = 3, 5, 6, 7
+
+
+def logged(name, person, created=None, **others):
+    return {"log_name": name, "freelancer_id": person, "created_date": created, **others}
+
+
 def sync(supplier, created=EARLY, **others):
     row = {"log_name": "erp_supplier", "freelancer_id": 1, "erp_supplier_id": supplier, "created_date": created}
     return row | others
 
 
-def entered(number, created=EARLY):
-    return {"freelancer_id": 1, "erp_invoice_number": number, "created_date": created}
+def entered(number, created=EARLY, **others):
+    return {"freelancer_id": 1, "erp_invoice_number": number, "created_date": created} | others
 
 
 def booked(number, invoice_id, active=1, **others):
@@ -45,6 +53,10 @@ def booked(number, invoice_id, active=1, **others):
     return row | {"supplier_id": 50, "valid_from": EARLY, "currency_id": "EUR"} | others
 
 
+def billed(invoice_id, gross, net=None, **others):
+    return booked(f"N{invoice_id}", invoice_id, total_amount_incl_tax=gross, total_amount_excl_tax=net) | others
+
+
 def ledger(portal, erp, log=(sync(50),)):
     return {
         "portal_log": numbered("log_id", *log),

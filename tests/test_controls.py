@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
+import pytest
+
+from crewledger import Extract
 from crewledger.audits import controls
 from crewledger.audits.people import dormant_freelancers, invoiced_flag_mismatches
 from crewledger.reports.activity import freelancer_retention
 from crewledger.reports.payables import open_payables_trend
-from tests.rows import UNITS, booked, code_lists, entered, ledger, profiles, sync
-from tests.support import numbered, rows_of
-
-
-def logged(name, person, created=None, **others):
-    return {"log_name": name, "freelancer_id": person, "created_date": created, **others}
+from tests.rows import UNITS, booked, code_lists, entered, ledger, logged, profiles, sync
+from tests.support import numbered, rows_of, sample_tables
 
 
 def test_approver_must_be_someone_else_with_nothing_in_common(spark, source):
@@ -56,9 +56,35 @@ def test_check_passed_on_the_day_of_payment_is_in_time_and_an_undated_one_is_not
 
 
 def test_gaps_are_looked_for_within_each_series(spark, source):
-    numbers = ["2024-009", " 2024-12 ", "2024-013", "2025-001", "7", "9", "draft", "9" * 30, None]
+    numbers = ["2024-009", " 2024-12 ", "2024-013", "2025-001", "7", "9", "draft", None]
     folder = source(portal_invoices=numbered("portal_invoice_id", *map(entered, numbers)))
-    assert rows_of(controls.invoice_number_gaps(spark, folder)) == [(1, "", 8, 8, 1), (1, "2024-", 10, 11, 2)]
+    assert rows_of(controls.invoice_number_gaps(spark, folder)) == [(1, "#", 8, 8, 1), (1, "2024-#", 10, 11, 2)]
+
+
+@pytest.mark.parametrize(
+    ("numbers", "gaps"),
+    [
+        (["AG-1", " ag-2", "AG-3", "Ag-6"], [("ag-#", 4, 5)]),
+        (["1/2022", "2/2022", "5/2022", "1/2024"], [("#/2022", 3, 4)]),
+        (["F7-1899", "F7-1900", "F7-1902"], [("f7-#", 1901, 1901)]),
+        (["No 1 (é)", "no 3 (É)"], [("no # (é)", 2, 2)]),
+        (["7" * 28 + "10", "7" * 28 + "12"], [("7" * 12 + "#", int("7" * 16 + "11"), int("7" * 16 + "11"))]),
+    ],
+    ids=["case", "year_last", "counter_like_a_year", "suffix", "thirty_digits"],
+)
+def test_counter_is_found_in_any_format(spark, source, numbers, gaps):
+    folder = source(portal_invoices=numbered("portal_invoice_id", *map(entered, numbers)))
+    assert rows_of(controls.invoice_number_gaps(spark, folder), "series", "first_missing", "last_missing") == gaps
+
+
+def test_no_number_reported_missing_from_the_sample_is_there_in_another_case(spark):
+    folder, present = sample_tables("sf0.1"), set()
+    for person, number in rows_of(Extract(spark, folder)["portal_invoices"], "freelancer_id", "erp_invoice_number"):
+        if parts := re.fullmatch(r"(.*?)(\d+)", (number or "").strip().lower()):
+            present.add((person, f"{parts[1]}#", int(parts[2])))
+    gaps = rows_of(controls.invoice_number_gaps(spark, folder))
+    missing = {(person, series, n) for person, series, first, last, _ in gaps for n in range(first, last + 1)}
+    assert missing and not missing & present
 
 
 def test_only_timesheets_and_submitted_invoices_show_that_someone_is_still_there(spark, source):

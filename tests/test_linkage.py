@@ -7,8 +7,12 @@ from itertools import combinations
 from math import log2
 from random import Random
 
+import pytest
+
+from crewledger.audits.controls import approver_conflicts_of_interest
 from crewledger.models import linkage
-from tests.support import rows_of
+from crewledger.operators.overlap import with_telling_values
+from tests.support import numbered, rows_of
 
 
 def registered(people):
@@ -69,9 +73,9 @@ def test_groups_are_those_that_weighing_every_pair_gives(at_scale, source):
 
     def is_match(one, other):
         in_common = [kind for kind in kinds if one[kind] and one[kind] == other[kind]]
-        name = linkage.SIMILAR_NAME_WEIGHT if variants(one["name"]) & variants(other["name"]) else None
-        traits = {"name": linkage.SAME_NAME_WEIGHT if one["name"] == other["name"] else name}
-        traits["mailbox"] = linkage.MAIN_MAILBOX_WEIGHT if "mailbox" in in_common else None
+        name = linkage.TRAIT_WEIGHTS["similar_name"] if variants(one["name"]) & variants(other["name"]) else None
+        traits = {"name": linkage.TRAIT_WEIGHTS["name"] if one["name"] == other["name"] else name}
+        traits["mailbox"] = linkage.TRAIT_WEIGHTS["mailbox"] if "mailbox" in in_common else None
         return any(
             kinds[kind] - log2(holders[kind, one[kind]] - 1) + weight >= linkage.DEFAULT_THRESHOLD
             for kind in in_common
@@ -89,3 +93,54 @@ def test_groups_are_those_that_weighing_every_pair_gives(at_scale, source):
     found = linkage.duplicate_person_linkage(at_scale, source(**registered(people)))
     assert 10 < len(expected) < len(people)
     assert rows_of(found, "freelancer_id", "person_id", "registrations") == expected
+
+
+@pytest.mark.parametrize(("ann", "bystander"), [(1, 2), (3, 2)])
+def test_findings_on_a_shared_record_do_not_depend_on_who_has_the_smaller_id(spark, source, ann, bystander):
+    def worker(key, record, first_name, approver=None):
+        ids = {"freelancer_id": key, "internal_profile_id": record, "approver_id": approver}
+        return ids | {"first_name": first_name, "last_name": "Lee"}
+
+    mailboxes = [(10, "a@example.com"), (10, "z@example.com"), (20, "z@example.com")]
+    folder = source(
+        hr_workers=[worker(ann, 10, "Ann", approver=9), worker(bystander, 10, "Robin"), worker(9, 20, "Ann")],
+        applicants=[{"internal_profile_id": record, "personal_email": mailbox} for record, mailbox in mailboxes],
+    )
+    assert rows_of(linkage.duplicate_person_linkage(spark, folder), "freelancer_id") == [(ann,), (9,)]
+    assert rows_of(approver_conflicts_of_interest(spark, folder)) == [(ann, 9, "mailbox", 0)]
+
+
+def test_every_name_and_mailbox_in_every_system_counts(spark, source):
+    def named(name, **others):
+        return dict(zip(("first_name", "last_name"), name.split())) | others
+
+    long_name = "Very " + "long" * 25_000
+    folder = source(
+        hr_workers=[
+            named("Ann Lee", freelancer_id=1, email="ann@example.com"),
+            named("Ann Wood", freelancer_id=1),
+            named("Other Name", freelancer_id=3, internal_profile_id=3),
+            named(long_name + "g", freelancer_id=4, email="long@example.com"),
+        ],
+        worker_profiles=numbered(
+            "system_key",
+            named("Ann Lee", freelancer_id=2, primary_email="Ann@example.com"),
+            named("Later Name", freelancer_id=2, primary_email="later@example.com"),
+        ),
+        applicants=[named(long_name, internal_profile_id=3, personal_email="long@example.com")],
+    )
+    found = linkage.duplicate_person_linkage(spark, folder)
+    assert rows_of(found, "freelancer_id", "person_id", "score") == [(1, 1, 15), (2, 1, 15), (3, 3, 13), (4, 3, 13)]
+
+
+def test_a_record_with_many_people_and_mailboxes_is_not_multiplied_out(at_scale):
+    """Each of 2,000 groups has one member on the large record, and one who has a single value of it or none."""
+    groups = at_scale.range(2000)
+    members = groups.selectExpr("id AS team", "explode(array('large', string(id))) AS holder")
+    values = groups.selectExpr("'large' AS holder", "'mailbox' AS kind", "2 * id AS value").union(
+        groups.selectExpr("string(id)", "'mailbox'", "id")
+    )
+    found = with_telling_values(members, values, "team")
+    assert found.count() <= 3 * 2000
+    in_common = found.groupBy("team", "value").count().where("count = 2")
+    assert rows_of(in_common, "team", "value") == [(even, even) for even in range(0, 2000, 2)]

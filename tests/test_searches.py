@@ -77,3 +77,11 @@ def test_every_text_within_one_edit_is_counted_exactly_once(spark):
         expected += [(block, text, len(near), *min(near))] if near else []
     asked, offered = frame(spark, probes, "block", "text"), frame(spark, candidates, "block", "text", "id")
     assert rows_of(within_one_edit(asked, offered, "block", "text", "id")) == expected
+
+
+def test_texts_of_a_hundred_thousand_characters_are_compared_whole(spark):
+    text = "".join(Random(0).choices("ab🙂", k=100_000))
+    edits = [text[:-1] + "x", "x" + text, text[:50_000] + text[50_001:], "x" + text[1:-1] + "x", text + "xx"]
+    candidates = frame(spark, [(1, edit, number) for number, edit in enumerate(edits)], "block", "text", "id")
+    found = within_one_edit(frame(spark, [(1, text)], "block", "text"), candidates, "block", "text", "id")
+    assert rows_of(found, "text", "candidates", "distance", "id") == [(text, 3, 1, 0)]
