@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_filled, ratio
+from crewledger.functions.columns import all_filled, first_that_applies, flag, ratio
 from crewledger.operators.joins import lookup_join
-from crewledger.operators.ordered import ordered_groups, position
+from crewledger.operators.ordered import ordered_groups, previous, running_sum
 from crewledger.operators.sizing import shared
-from crewledger.plans.invoices import current_invoices
+from crewledger.plans.invoices import current_invoices, with_settlement
 from crewledger.sources.extract import Source, open_extract
 
 
 def tax_rate_deviations(spark: SparkSession, source: Source, min_usual: int = 3) -> DataFrame:
-    """Invoices whose tax, in whole percent of the net amount, is not what their supplier mostly charges.
+    """Invoices whose tax is impossible or, in whole percent of the net amount, not what their supplier mostly charges.
 
-    The usual rate is the most frequent one of a supplier and currency, or the higher of two equally frequent ones,
-    and counts once ``min_usual`` invoices carry it. A gross amount below the net one shows as a negative rate.
+    The ``finding`` is ``gross_below_net``, ``tax_without_net`` or ``unusual_rate``. For a credit note, below means
+    less negative. The usual rate is the most frequent one of a supplier and currency, or the higher of two equally
+    frequent ones. It is null until ``min_usual`` invoices carry it, and the first two findings do not need it.
     """
-    key = ["supplier_id", "currency_id"]
+    key, net, gross = ["supplier_id", "currency_id"], F.col("amount_net"), F.col("amount_gross")
     invoices = shared(
         current_invoices(open_extract(spark, source))
         .select(
@@ -28,11 +29,11 @@ def tax_rate_deviations(spark: SparkSession, source: Source, min_usual: int = 3)
             F.col("total_amount_excl_tax").alias("amount_net"),
             F.col("total_amount_incl_tax").alias("amount_gross"),
         )
-        .withColumn("tax_percent", F.floor(ratio("amount_gross", "amount_net") * 100 - 99.5))
-        .where(all_filled(*key, "tax_percent"))
+        .withColumn("tax_percent", F.floor(ratio(gross, net) * 100 - 99.5))
     )
     usual = (
-        invoices.groupBy(*key, "tax_percent")
+        invoices.where(all_filled("tax_percent"))
+        .groupBy(*key, "tax_percent")
         .count()
         .groupBy(*key)
         .agg(
@@ -41,44 +42,53 @@ def tax_rate_deviations(spark: SparkSession, source: Source, min_usual: int = 3)
         )
         .where(F.col("usual_invoices") >= min_usual)
     )
+    findings = {
+        "gross_below_net": F.when(net < 0, gross > net).otherwise(gross < net),
+        "tax_without_net": (net == 0) & (gross > 0),
+        "unusual_rate": F.col("tax_percent") != F.col("usual_percent"),
+    }
     return (
-        lookup_join(invoices, usual, key, "inner")
-        .where(F.col("tax_percent") != F.col("usual_percent"))
-        .select(*invoices.columns, "usual_percent", "usual_invoices")
+        lookup_join(invoices, usual, key)
+        .select(*invoices.columns, "usual_percent", "usual_invoices", first_that_applies(findings).alias("finding"))
+        .where(F.col("finding").isNotNull())
     )
 
 
 def credit_note_offsets(spark: SparkSession, source: Source) -> DataFrame:
     """Each credit note with the invoice of the same supplier, currency and amount that it cancels.
 
-    The first credit note takes the first such invoice and so on, so no invoice is cancelled twice. The ``finding``
-    is ``no_invoice``, or ``refund_due`` if the invoice was paid but the credit note not settled, and else ``offset``.
+    That is the latest one received up to the credit note's own receipt that is neither void nor already cancelled.
+    The ``finding`` is ``void`` for a credit note that is itself void, ``no_invoice``, ``refund_due`` if the invoice
+    was paid but the credit note not settled, and else ``offset``.
     """
-    key = ["supplier_id", "currency_id", "amount_gross"]
-    amount, is_credit, is_paid = F.col("total_amount_incl_tax"), F.col("is_credit"), F.col("payment_date").isNotNull()
+    src, key = open_extract(spark, source), ["supplier_id", "currency_id", "amount_gross"]
+    amount, is_credit = F.col("total_amount_incl_tax"), F.col("is_credit")
+    order = ["received_date", "is_credit", "invoice_id"]
     documents = shared(
-        current_invoices(open_extract(spark, source))
+        with_settlement(src, current_invoices(src))
         .withColumns({"amount_gross": F.abs(amount), "is_credit": amount < 0})
-        .where(all_filled(*key))
-        .select("invoice_id", *key, "is_credit", "payment_date")
+        .select(*key, *order, "is_paid", "is_void")
     )
+    takes_part = all_filled(*key, "received_date") & ~F.col("is_void")
     # Credit notes are rare, so most invoices need not be put in order at all.
-    credited = lookup_join(documents, documents.where(is_credit).select(*key).distinct(), key, "inner")
-    finding = (
-        F.when(F.bool_and(is_credit), "no_invoice")
-        .when(F.bool_and(is_paid != is_credit), "refund_due")
-        .otherwise("offset")
-    )
+    credited = lookup_join(documents.where(takes_part), documents.where(is_credit).select(*key).distinct(), key, "inner")
+    # Invoices and credit notes nest like brackets. At each depth they alternate, and so neighbours belong together.
+    nested = ordered_groups(credited, key, order).scan(open=running_sum(1 - 2 * flag(is_credit))).rows()
+    paired = ordered_groups(nested.withColumn("depth", F.col("open") + flag(is_credit)), [*key, "depth"], order)
+    findings = {
+        "void": F.col("is_void"),
+        "no_invoice": F.col("cancelled").isNull(),
+        "refund_due": F.col("cancelled.is_paid") & ~F.col("is_paid"),
+    }
     return (
-        ordered_groups(credited, [*key, "is_credit"], "invoice_id")
-        .scan(turn=position())
+        paired.scan(cancelled=previous("invoice_id", "is_paid"))
         .rows()
-        .groupBy(*key, "turn")
-        .agg(
-            F.max(F.when(is_credit, F.col("invoice_id"))).alias("credit_note_id"),
-            F.max(F.when(~is_credit, F.col("invoice_id"))).alias("cancelled_invoice_id"),
-            finding.alias("finding"),
+        .unionByName(documents.where(~takes_part), allowMissingColumns=True)
+        .where(is_credit)
+        .select(
+            F.col("invoice_id").alias("credit_note_id"),
+            F.col("cancelled.invoice_id").alias("cancelled_invoice_id"),
+            *key,
+            first_that_applies(findings, "offset").alias("finding"),
         )
-        .where(F.col("credit_note_id").isNotNull())
-        .select("credit_note_id", "cancelled_invoice_id", *key, "finding")
     )

@@ -15,7 +15,7 @@ from crewledger.operators.ordered import OrderedGroups, ordered_groups
 from crewledger.operators.ranking import latest_per_key
 from crewledger.operators.sizing import shared
 from crewledger.operators.skew import HotKeys
-from crewledger.plans.lookups import INVOICE_STATUSES, codes
+from crewledger.plans.lookups import INVOICE_STATUSES, code_list, codes
 from crewledger.plans.portal import supplier_mapping
 from crewledger.sources.extract import Extract, once_per_extract
 
@@ -24,9 +24,10 @@ MATCH_KEY = ["mapped_supplier_id", "erp_invoice_number"]
 # The order of an ERP invoice's versions in time. Load order decides between versions of the same instant.
 VERSION_ORDER = ["valid_from", "history_key"]
 
-# Labels of the ERP statuses after which an invoice is not owed at all, and after which nothing more is paid.
+# Labels of the ERP statuses after which nothing more is paid: an invoice has been paid, or is not owed at all.
+PAID_STATUS = "Paid"
 VOID_STATUSES = ("Rejected", "Cancelled")
-CLOSED_STATUSES = ("Paid", *VOID_STATUSES)
+CLOSED_STATUSES = (PAID_STATUS, *VOID_STATUSES)
 
 
 def is_submitted() -> Column:
@@ -152,6 +153,21 @@ def with_status_flag(src: Extract, erp: DataFrame, labels: tuple[str, ...], name
     return with_match_flag(erp, codes(src, INVOICE_STATUSES, "status_code", *labels), "status_code", name)
 
 
+def with_settlement(src: Extract, erp: DataFrame) -> DataFrame:
+    """Add ``is_paid``, which a payment date or the status shows, and ``is_void``. Neither is null."""
+    label = F.col("label")
+    statuses = (
+        code_list(src, INVOICE_STATUSES)
+        .groupBy(F.col("code").alias("status_code"))
+        .agg(F.bool_or(label == PAID_STATUS).alias("is_paid"), F.bool_or(label.isin(*VOID_STATUSES)).alias("is_void"))
+    )
+    return (
+        lookup_join(erp, statuses, "status_code", hot=src.hot_keys("erp_invoices", "status_code"))
+        .fillna(False, ["is_paid", "is_void"])
+        .withColumn("is_paid", F.col("is_paid") | all_filled("payment_date"))
+    )
+
+
 def without_statuses(src: Extract, erp: DataFrame, labels: tuple[str, ...]) -> DataFrame:
     """Drop the ERP rows whose status has one of the labels. Null and unlisted statuses stay."""
     return lookup_join(erp, codes(src, INVOICE_STATUSES, "status_code", *labels), "status_code", "left_anti")

@@ -21,6 +21,7 @@ from crewledger.plans.invoices import (
     claimed_invoices,
     current_invoices,
     paid_invoices,
+    with_settlement,
     with_status_flag,
     without_statuses,
 )
@@ -135,21 +136,21 @@ def spend_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def freelancer_statement(spark: SparkSession, source: Source) -> DataFrame:
     """What each freelancer has been paid and is still owed per currency, to answer their questions about it.
 
-    Each reconciled ERP invoice counts once: as paid if it has a payment date, as closed if its status says that
-    nothing more will be paid, and otherwise as open.
+    Each reconciled ERP invoice counts once: as paid if its payment date or its status says so, as closed if it
+    was rejected or cancelled, and otherwise as open.
     """
     src = open_extract(spark, source)
-    amount, is_paid = F.col("total_amount_incl_tax"), all_filled("payment_date")
-    is_open = ~is_paid & ~F.col("is_closed")
+    amount, is_paid = F.col("total_amount_incl_tax"), F.col("is_paid")
+    is_open = ~is_paid & ~F.col("is_void")
     return (
-        with_status_flag(src, claimed_invoices(src), CLOSED_STATUSES, "is_closed")
+        with_settlement(src, claimed_invoices(src))
         .groupBy("freelancer_id", "currency_id")
         .agg(
             F.count("*").alias("invoices"),
             F.count_if(is_open).alias("open_invoices"),
             total(F.when(is_paid, amount)).alias("amount_paid"),
             total(F.when(is_open, amount)).alias("amount_open"),
-            total(F.when(~is_paid & F.col("is_closed"), amount)).alias("amount_closed_unpaid"),
+            total(F.when(~is_paid & F.col("is_void"), amount)).alias("amount_closed_unpaid"),
             F.max("payment_date").alias("last_payment_date"),
             F.min(F.when(is_open, F.col("due_date"))).alias("next_due_date"),
         )

@@ -1,10 +1,7 @@
--- uses: claimed_invoices
+-- uses: claimed_invoices, settled_invoices
 WITH invoices AS (
-    SELECT *, CASE WHEN payment_date IS NOT NULL THEN 'paid'
-                   WHEN status_code IN (SELECT code FROM lookups WHERE list_name = 't_ord_invoice'
-                                        AND label IN ('Paid', 'Rejected', 'Cancelled')) THEN 'closed'
-                   ELSE 'open' END AS state
-    FROM claimed_invoices
+    SELECT c.*, CASE WHEN is_paid THEN 'paid' WHEN is_void THEN 'closed' ELSE 'open' END AS state
+    FROM claimed_invoices c JOIN settled_invoices USING (invoice_id)
 )
 SELECT freelancer_id, currency_id, count(*) AS invoices, count(*) FILTER (state = 'open') AS open_invoices,
        coalesce(sum(total_amount_incl_tax) FILTER (state = 'paid'), 0)::DECIMAL(29, 4) AS amount_paid,
