@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_filled, or_zero, ratio, sum_if
@@ -18,23 +18,15 @@ from crewledger.functions.dates import moment, month_from_number, month_number
 from crewledger.functions.money import as_total, total
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.ranking import latest_per_key
-from crewledger.plans.invoices import (
-    MATCH_KEY,
-    VOID_STATUSES,
-    hot_erp_keys,
-    matchable_portal_rows,
-    with_match_key,
-    with_status_flag,
-)
+from crewledger.plans.invoices import MATCH_KEY, hot_erp_keys, matchable_portal_rows, with_match_key, with_settlement
+from crewledger.plans.portal import log_rows
 from crewledger.plans.reconciliation import extract_before, latest_versions
 from crewledger.reports.activity import worked_months
 from crewledger.sources.extract import EXTRACT_DAY, Extract, Source, open_extract
 from crewledger.storage.scratch import materialize
 
-# In months: how far back behaviour is learnt, and over how long the pace of new invoices is averaged.
-LOOKBACK, RECENT = 24, 6
-# In months: invoices older than this all behave alike, and work older than this is no longer expected to be billed.
-OLDEST_INVOICE, OLDEST_WORK = 6, 3
+# In months: the last age of a claim is open-ended, and its behaviour is learnt from all that are this old or older.
+LAST_AGE = 6
 # A currency's payment behaviour is diluted with this many invoices that behave like the average of all.
 DILUTION = 30
 
@@ -42,11 +34,13 @@ _PERSON_MONTH = ["freelancer_id", "month"]
 
 
 def cash_outflow_forecast(
-    spark: SparkSession, source: Source, first_month: str | date = EXTRACT_DAY, months: int = 3
+    spark: SparkSession, source: Source, first_month: str | date = EXTRACT_DAY, months: int = 3, pace_months: int = 6
 ) -> DataFrame:
     """The ``expected_payments`` per currency and month, tax included, and their split by kind of claim.
 
     Only rows dated before ``first_month`` are used, so a past month gives a forecast to compare with what happened.
+    It covers the suppliers that any freelancer has ever had, and a null currency counts as one more. Future work
+    comes at the average pace of the last ``pace_months``.
     """
     start = date.fromisoformat(str(first_month)).replace(day=1)
     src, now = extract_before(open_extract(spark, source), start), month_number(moment(start))
@@ -55,22 +49,27 @@ def cash_outflow_forecast(
     kinds = {
         "from_open_invoices": _open_invoices(invoices),
         "from_unbilled_work": _unbilled_work(work),
-        "from_future_work": _future_work(invoices, work, months),
+        "from_future_work": _future_work(invoices, work, months, pace_months),
     }
     claims = reduce(DataFrame.unionByName, [rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()])
     month = F.col("start") + F.col("wait")
     return (
         _spread(claims, invoices, months)
         .where(month < months)
-        .groupBy("currency_id", month_from_number(now + month).alias("month_start"))
+        .groupBy("currency.currency_id", month_from_number(now + month).alias("month_start"))
         .agg(*[total(F.when(F.col("kind") == kind, as_total("payment"))).alias(kind) for kind in kinds])
         .withColumn("expected_payments", as_total(sum(map(F.col, kinds))))
     )
 
 
 def _invoices(src: Extract, now: Column) -> DataFrame:
-    """Each ERP invoice with the months in which it was ``received`` and ``closed``, and the work that it bills."""
-    latest = with_match_key(latest_versions(src)).where(all_filled("currency_id", "total_amount_incl_tax"))
+    """Each freelancer's invoice with the months in which it was ``received`` and ``closed``, and the work it bills.
+
+    ``currency`` is a struct, because null then equals null in joins.
+    """
+    synced = log_rows(src, "erp_supplier").where(all_filled("freelancer_id"))
+    suppliers = synced.select(F.col("erp_supplier_id").alias("supplier_id")).distinct()
+    latest = with_match_key(latest_versions(src)).where(all_filled("total_amount_incl_tax"))
     billed_work = (
         matchable_portal_rows(src)
         .groupBy(*MATCH_KEY)
@@ -80,80 +79,94 @@ def _invoices(src: Extract, now: Column) -> DataFrame:
         )
     )
     received = month_number(F.least("received_date", "valid_from")) - now
-    closed = month_number(F.coalesce("payment_date", F.when(F.col("is_void"), F.col("valid_from")))) - now
+    is_closed = F.col("is_paid") | F.col("is_void")
+    closed = month_number(F.coalesce("payment_date", F.when(is_closed, F.col("valid_from")))) - now
     return (
-        with_status_flag(src, latest, VOID_STATUSES, "is_void")
+        with_settlement(src, latest)
+        .transform(lookup_join, suppliers, "supplier_id", "inner", src.hot_keys("erp_invoices", "supplier_id"))
         .transform(lookup_join, billed_work, MATCH_KEY, hot=hot_erp_keys(src))
         .select(
-            "currency_id",
+            F.struct("currency_id").alias("currency"),
             *_PERSON_MONTH,
             F.col("total_amount_incl_tax").alias("amount"),
             received.alias("received"),
             F.when(closed < 0, F.greatest(closed, received)).alias("closed"),
-            F.col("payment_date").isNotNull().alias("is_paid"),
+            "is_paid",
         )
     )
 
 
 def _work(src: Extract, invoices: DataFrame, now: Column) -> DataFrame:
     """Each month of logged work, with when and for how much it was booked in the ERP, if it was."""
-    booked = invoices.groupBy(*_PERSON_MONTH, "currency_id").agg(
+    booked = invoices.groupBy(*_PERSON_MONTH, "currency").agg(
         F.min("received").alias("received"), F.sum("amount").alias("amount")
     )
     return (
         worked_months(src)
         .select("freelancer_id", (month_number("month_start") - now).alias("month"))
-        .where(F.col("month") >= -LOOKBACK)
         .join(booked, _PERSON_MONTH, "left")
     )
 
 
 def _claims(rows: DataFrame, amount: Column, start: Column | int = 0, age: Column | int = 0) -> DataFrame:
     """Amounts that will be ``age`` months old, counted from their receipt, in month ``start``."""
-    grouped = rows.withColumns({"start": F.lit(start), "age": F.lit(age)}).groupBy("currency_id", "start", "age")
+    grouped = rows.withColumns({"start": F.lit(start), "age": F.lit(age)}).groupBy("currency", "start", "age")
     return grouped.agg(total(as_total(amount)).alias("amount"))
 
 
 def _open_invoices(invoices: DataFrame) -> DataFrame:
-    age = F.least(-F.col("received"), F.lit(OLDEST_INVOICE))
+    age = F.least(-F.col("received"), F.lit(LAST_AGE))
     return _claims(invoices.where(F.col("closed").isNull()), F.col("amount"), age=age)
 
 
 def _unbilled_work(work: DataFrame) -> DataFrame:
-    """Recent work at the freelancer's usual monthly amount, times the chance that work so old is booked next."""
-    received, then = F.col("received"), F.col("month") + F.col("idle")
+    """All unbooked work at the freelancer's usual monthly amount, times the chance that work so old is booked next.
+
+    A freelancer who has never been booked is valued like the average month of all, in its mix of currencies.
+    """
+    received, then = F.col("received"), F.col("then")
     chances = (
         work.groupBy("month", "received")
         .count()
-        .withColumn("idle", _each(1, OLDEST_WORK))
-        .where((then < 0) & (received.isNull() | (received >= then)))
-        .groupBy("idle")
+        .withColumn("then", _each(F.col("month"), -1))
+        .where((then > F.col("month")) & (received.isNull() | (received >= then)))
+        .groupBy(F.least(then - F.col("month"), F.lit(LAST_AGE)).alias("idle"))
         .agg(ratio(sum_if(received == then, "count"), F.sum("count")).alias("chance"))
     )
+    booked = work.where(F.col("amount").isNotNull())
     rates = (
-        work.where(F.col("amount").isNotNull())
-        .groupBy("freelancer_id", "currency_id")
+        booked.groupBy("freelancer_id", "currency")
         .agg(F.avg("amount").alias("usual"), F.max("month").alias("last_month"))
-        .transform(latest_per_key, "freelancer_id", ["last_month", "currency_id"])
+        .transform(latest_per_key, "freelancer_id", ["last_month", "currency"])
+    )
+    pooled_rates = (
+        booked.groupBy("currency")
+        .agg(F.sum("amount").alias("amount"), F.count("*").alias("count"))
+        .withColumn("idle", _each(1, LAST_AGE))
+        .select("currency", "idle", ratio("amount", F.sum("count").over(Window.partitionBy("idle"))).alias("rate"))
+    )
+    backlog = materialize(
+        work.where(received.isNull())
+        .groupBy("freelancer_id", F.least(-F.col("month"), F.lit(LAST_AGE)).alias("idle"))
+        .count()
+        .join(rates, "freelancer_id", "left")
+        .groupBy("currency", "idle")
+        .agg(F.sum(F.col("count") * F.col("usual").cast("double")).alias("worth"), F.sum("count").alias("months"))
     )
-    backlog = (
-        work.where(received.isNull() & (F.col("month") >= -OLDEST_WORK))
-        .select("freelancer_id", (-F.col("month")).alias("idle"))
-        .join(rates, "freelancer_id")
-        .groupBy("currency_id", "idle")
-        .agg(F.sum("usual").alias("usual"))
+    of_newcomers = backlog.where(F.col("currency").isNull()).drop("currency").join(pooled_rates, "idle")
+    valued = backlog.where(F.col("currency").isNotNull()).unionByName(
+        of_newcomers.withColumn("worth", F.col("months") * F.col("rate")).drop("rate")
     )
-    return _claims(backlog.join(chances, "idle"), F.col("usual") * F.col("chance"))
+    return _claims(valued.join(chances, "idle"), F.col("worth") * F.col("chance"))
 
 
-def _future_work(invoices: DataFrame, work: DataFrame, months: int) -> DataFrame:
+def _future_work(invoices: DataFrame, work: DataFrame, months: int, pace_months: int) -> DataFrame:
     """Invoices keep coming at their recent pace. In the first month, those for earlier work are already counted."""
-    is_recent = F.col("received") >= -RECENT
-    is_in_arrears = (F.col("received") - F.col("month")).between(1, OLDEST_WORK)
-    pace = invoices.where(is_recent).groupBy("currency_id").agg(F.sum("amount").alias("amount"))
-    counted = work.where(is_recent & is_in_arrears).groupBy("currency_id").agg((-F.sum("amount")).alias("amount"))
+    is_recent, is_in_arrears = F.col("received") >= -pace_months, F.col("received") > F.col("month")
+    pace = invoices.where(is_recent).groupBy("currency").agg(F.sum("amount").alias("amount"))
+    counted = work.where(is_recent & is_in_arrears).groupBy("currency").agg((-F.sum("amount")).alias("amount"))
     receipts = pace.withColumn("month", _each(0, months - 1)).union(counted.withColumn("month", F.lit(0)))
-    return _claims(receipts, F.col("amount") / RECENT, start=F.col("month"))
+    return _claims(receipts, F.col("amount") / pace_months, start=F.col("month"))
 
 
 def _spread(claims: DataFrame, invoices: DataFrame, months: int) -> DataFrame:
@@ -164,22 +177,22 @@ def _spread(claims: DataFrame, invoices: DataFrame, months: int) -> DataFrame:
     """
     then, later, closed = F.col("then"), F.col("then") + F.col("wait"), F.col("closed")
     per_currency = (
-        invoices.groupBy("currency_id", "received", "closed", "is_paid")
+        invoices.groupBy("currency", "received", "closed", "is_paid")
         .count()
-        .withColumn("then", _each(-LOOKBACK, -1))
+        .withColumn("then", _each(F.col("received"), -1))
         .withColumn("wait", _each(0, months - 1))
-        .where((F.col("received") <= then) & (closed.isNull() | (closed >= then)) & (later < 0))
-        .groupBy("currency_id", F.least(then - F.col("received"), F.lit(OLDEST_INVOICE)).alias("age"), "wait")
+        .where((closed.isNull() | (closed >= then)) & (later < 0))
+        .groupBy("currency", F.least(then - F.col("received"), F.lit(LAST_AGE)).alias("age"), "wait")
         .agg(sum_if(F.col("is_paid") & (closed == later), "count").alias("paid"), F.sum("count").alias("seen"))
     )
     overall = per_currency.groupBy("age", "wait").agg(ratio(F.sum("paid"), F.sum("seen")).alias("overall_share"))
     share = (or_zero("paid") + DILUTION * F.col("overall_share")) / (or_zero("seen") + DILUTION)
     return (
         claims.join(overall, "age")
-        .join(per_currency, ["currency_id", "age", "wait"], "left")
+        .join(per_currency, ["currency", "age", "wait"], "left")
         .withColumn("payment", F.col("amount") * share)
     )
 
 
-def _each(first: int, last: int) -> Column:
+def _each(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))

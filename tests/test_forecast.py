@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from crewledger.models.forecast import cash_outflow_forecast
+from tests.rows import PAID, STATUSES
 from tests.support import assert_same_rows, defined_rows, numbered, rows_of, sample_tables
 
 
@@ -50,6 +51,50 @@ def test_steady_business_is_forecast_exactly_and_from_earlier_rows_alone(spark,
     assert_same_rows(cash_outflow_forecast(spark, source(**steady_business(20)), "2025-01-01"), forecast)
 
 
+def totals(spark, source, tables):
+    """Per currency: what is expected from open invoices, unbilled work and future work in the first quarter."""
+    forecast = cash_outflow_forecast(spark, source(**tables, lookups=STATUSES), "2025-01-01")
+    sums = rows_of(forecast.groupBy("currency_id").sum("from_open_invoices", "from_unbilled_work", "from_future_work"))
+    return {currency: [round(float(amount), 1) for amount in amounts] for currency, *amounts in sums}
+
+
+def test_other_suppliers_are_left_out_and_a_null_currency_is_not(spark, source):
+    tables = steady_business(12)
+    ours = [row | {"currency_id": None} for row in tables["erp_invoices"]]
+    foreign = [row | {"supplier_id": 99, "invoice_id": 100 + row["invoice_id"]} for row in tables["erp_invoices"][2:]]
+    erp = [row | {"history_key": key} for key, row in enumerate(ours + foreign)]
+    assert totals(spark, source, tables | {"erp_invoices": erp}) == {None: [100, 100, 100]}
+
+
+def test_status_paid_without_a_date_is_a_payment(spark, source):
+    tables = steady_business(12)
+    undated = {"payment_date": None, "status_code": PAID}
+    erp = [row | undated if "payment_date" in row else row for row in tables["erp_invoices"]]
+    assert totals(spark, source, tables | {"erp_invoices": erp}) == {"EUR": [100, 100, 100]}
+
+
+def test_newcomers_unbilled_month_is_valued_like_everyones(spark, source):
+    tables = steady_business(12)
+    tables["portal_log"].append({"log_id": 99, "log_name": "timesheets", "freelancer_id": 2, "created_date": day(11, 5)})
+    assert totals(spark, source, tables) == {"EUR": [100, 200, 100]}
+
+
+def test_very_old_unbilled_work_counts_as_far_as_such_work_has_been_booked(spark, source):
+    """Work of month -30 was booked after 30 months, in the 25th at the last age. That of month -32 has waited 38.
+
+    Neither was booked at once, which leaves last month's work a chance of 11 in 13.
+    """
+    tables = steady_business(12)
+    for key, month in ((98, -32), (99, -30)):
+        tables["portal_log"].append(tables["portal_log"][1] | {"log_id": key, "created_date": day(month, 5)})
+    late = {"portal_invoice_id": 99, "erp_invoice_number": "late", "invoice_date": day(-30, 9)}
+    tables["portal_invoices"].append(tables["portal_invoices"][1] | late)
+    dates = {"received_date": day(0, 2), "valid_from": day(1, 2), "payment_date": day(1, 2)}
+    booking = {"history_key": 99, "invoice_id": 99, "supplier_invoice_number": "late", **dates}
+    tables["erp_invoices"].append(tables["erp_invoices"][2] | booking)
+    assert totals(spark, source, tables) == {"EUR": [100, round(100 * 11 / 13 + 100 / (25 + 38), 1), 100]}
+
+
 def test_past_quarter_is_forecast_within_a_fifth_in_every_busy_currency(spark):
     folder, quarter = sample_tables("sf0.1"), date(2025, 7, 1)
     forecast = cash_outflow_forecast(spark, folder, quarter)
@@ -65,4 +110,4 @@ def test_past_quarter_is_forecast_within_a_fifth_in_every_busy_currency(spark):
 def test_untidy_tables_give_one_whole_row_per_currency_and_month(at_scale, messy):
     rows = rows_of(cash_outflow_forecast(at_scale, messy))
     assert rows and len({row[:2] for row in rows}) == len(rows)
-    assert all(None not in row and sum(row[2:5]) == row[5] for row in rows)
+    assert all(None not in row[1:] and sum(row[2:5]) == row[5] for row in rows)
