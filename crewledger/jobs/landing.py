@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.operators.grain import grain_violations
-from crewledger.operators.incremental import append_unseen, rows_matching
-from crewledger.sources.delimited import read_delimited
+from crewledger.operators.incremental import append_unseen, rows_matching, stored_matches
+from crewledger.operators.joins import lookup_join
+from crewledger.sources.delimited import as_faulty, read_delimited
 from crewledger.sources.schemas import SCHEMAS
 from crewledger.storage.scratch import materialize
 from crewledger.storage.store import Store, open_store
@@ -20,22 +21,24 @@ def load_erp_export(spark: SparkSession, source: str, output: str | None = None,
     """Add the records of the comma-separated files in ``source`` to the typed table, and quarantine the faulty ones.
 
     Records are recognized by their ``history_key`` and quarantined ones by their text, so loading the same or
-    overlapping exports adds nothing twice. Returns the ``load_report``.
+    overlapping exports adds nothing twice. Where different records claim one key, those not loaded before are all
+    quarantined as ``conflicting_record``. Returns the ``load_report``.
     """
     schema, store = SCHEMAS["erp_invoices"], open_store(spark, output)
     # Parsing text is the costly part, and both outputs need it.
     records = materialize(read_delimited(spark, source, schema, ["history_key"], line_end))
     valid = records.where(F.col("problems").isNull()).select(*schema.names)
+    faulty = records.where(F.col("problems").isNotNull())
+    landed = stored_matches(store, LANDED, valid, "history_key")
     # Looking for repeats shuffles one column, and spares the usual export a shuffle of all of them.
-    if not grain_violations(valid, "history_key").isEmpty():
-        valid = valid.dropDuplicates(["history_key"])
-    faulty = (
-        records.where(F.col("problems").isNotNull())
-        .select("history_key", "problems", "original", F.sha2(F.to_json("original"), 256).alias("digest"))
-        .distinct()
-    )
-    append_unseen(store, LANDED, valid, "history_key")
-    append_unseen(store, QUARANTINE, faulty, "digest")
+    if not grain_violations(valid.unionByName(landed), "history_key").isEmpty():
+        unseen = materialize(valid.distinct().subtract(landed))
+        contested = grain_violations(unseen.unionByName(landed), "history_key")
+        valid, conflicting = (lookup_join(unseen, contested, "history_key", how) for how in ("left_anti", "left_semi"))
+        faulty = faulty.unionByName(as_faulty(conflicting, "conflicting_record"))
+    store.append(LANDED, valid)
+    digest = F.sha2(F.to_json("original"), 256).alias("digest")
+    append_unseen(store, QUARANTINE, faulty.select("history_key", "problems", "original", digest).distinct(), "digest")
     store.commit()
     return load_report(store)
 

@@ -57,6 +57,13 @@ def read_delimited(
     )
 
 
+def as_faulty(records: DataFrame, problem: str) -> DataFrame:
+    """Give well-formed records ``problems`` and an ``original``, so that they can be set aside with the faulty ones."""
+    fields = [F.col(name).cast("string").alias(name) for name in records.columns]
+    original = F.struct(*fields, F.lit(None).cast("string").alias(_UNPARSED))
+    return records.withColumns({"problems": F.lit(problem), "original": original})
+
+
 def _parse(field: StructField) -> Column:
     """The field's value, or null if there is none. A bare cast would drop extra decimals and time zones."""
     text = F.col(field.name)

@@ -73,6 +73,18 @@ def test_faulty_records_are_quarantined_once_with_their_text_until_corrected(spa
     ]
 
 
+def test_different_records_with_one_key_are_quarantined(spark, tmp_path, output):
+    export(tmp_path / "first.csv", record(history_key=1, invoice_id=10))
+    load_erp_export(spark, str(tmp_path), output)
+    claims = [(1, 11), (2, 20), (2, 21), (3, 30), (3, 30)]
+    export(tmp_path / "second.csv", *[record(history_key=key, invoice_id=invoice) for key, invoice in claims])
+    for _ in range(2):
+        report = rows_of(load_erp_export(spark, str(tmp_path), output), "history_key", "load_status", "invoice_id")
+        assert report == [(1, "loaded", 10), (2, "quarantined", None), (3, "loaded", 30)]
+        quarantine = Store(spark, output).read(QUARANTINE).select("problems", "original.invoice_id")
+        assert rows_of(quarantine) == [("conflicting_record", invoice) for invoice in ("11", "20", "21")]
+
+
 def test_export_with_other_columns_fails_and_publishes_nothing(spark, tmp_path, output):
     export(tmp_path / "reordered.csv", record(history_key=1), header=",".join(reversed(COLUMNS)))
     with pytest.raises(Exception, match="header"):
