@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from crewledger.sources.schemas import SCHEMAS
 from tests.support import numbered
 
 EARLY, LATE = "2025-01-01", "2025-08-01"
@@ -34,6 +35,15 @@ def code_lists(**lists):
 STATUSES = code_lists(t_ord_invoice=[(1, "Received"), (3, "Approved"), (5, "Paid"), (6, "Rejected"), (7, "Cancelled")])
 APPROVED, PAID, REJECTED, CANCELLED = 3, 5, 6, 7
 
+FILE_CODES = code_lists(
+    bank_type=[(1, "Invoices"), (2, "invoices "), (3, " Invoices")],
+    address_type=[(1, "Invoicing"), (2, "INVOICING")],
+    banking_system=[(1, "Wire")],
+    city=[(1, "Aville")],
+    country=[(1, "Xland")],
+    document_category=[(5, "Incorporation"), (6, "incorporation"), (20, "Bank letter")],
+)
+
 
 def logged(name, person, created=None, **others):
     return {"log_name": name, "freelancer_id": person, "created_date": created, **others}
@@ -57,6 +67,31 @@ def billed(invoice_id, gross, net=None, **others):
     return booked(f"N{invoice_id}", invoice_id, total_amount_incl_tax=gross, total_amount_excl_tax=net) | others
 
 
+def on_file(accounts=(), addresses=()):
+    """HR files that give people invoicing accounts and addresses. Each is a person and the row's changed columns."""
+    people = sorted({person for person, _ in (*accounts, *addresses)})
+    bank_links = [{"internal_record_id": person, "bank_type_code": 1} | row for person, row in accounts]
+    address_links = [{"internal_record_id": person, "address_type_code": 1} | row for person, row in addresses]
+    return {
+        "hr_workers": [{"freelancer_id": person} for person in people],
+        "internal_records": [{"internal_record_id": person, "freelancer_id": person} for person in people],
+        "record_links": [
+            {column: value for column, value in link.items() if column in SCHEMAS["record_links"].names}
+            for link in numbered("bank_information_id", *bank_links) + numbered("address_id", *address_links)
+        ],
+        "bank_details": numbered(
+            "bank_information_id", *[{"system_code": 1} | _without(row, "bank_type_code") for _, row in accounts]
+        ),
+        "addresses": numbered(
+            "address_id", *[{"city_code": 1, "country_code": 1} | _without(row, "address_type_code") for _, row in addresses]
+        ),
+    }
+
+
+def _without(row, column):
+    return {name: value for name, value in row.items() if name != column}
+
+
 def ledger(portal, erp, log=(sync(50),)):
     return {
         "portal_log": numbered("log_id", *log),
