@@ -40,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.catalog:
         src = Extract.from_catalog(spark, options.source)
     else:
-        src = Extract(spark, options.source, checked=True)
+        src = Extract(spark, options.source)
     for name in options.jobs:
         run(spark, name, options.source if JOBS[name] is load_erp_export else src, options.output, **parameters[name])
 

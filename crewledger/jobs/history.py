@@ -18,7 +18,7 @@ from crewledger.operators.ordered import following, group_sum, ordered_groups, p
 from crewledger.operators.skew import HotKeys
 from crewledger.plans.invoices import VERSION_ORDER
 from crewledger.plans.scope import PROFILE_ORDER, TRACKED_ATTRIBUTES
-from crewledger.sources.extract import Source, open_extract
+from crewledger.sources.extract import Source, checked_extract
 from crewledger.storage.scratch import batch_scratch
 from crewledger.storage.store import Store, open_store
 
@@ -70,7 +70,7 @@ def erp_history_merge(
 ) -> DataFrame:
     """Bring the historized ERP invoice table up to date: close superseded versions and slot in late ones."""
     store = open_store(spark, output)
-    _catch_up(store, open_extract(spark, source)["erp_invoices"], "history_key", batches, merge_erp_versions)
+    _catch_up(store, checked_extract(spark, source)["erp_invoices"], "history_key", batches, merge_erp_versions)
     return store.read(ERP_HISTORY).select(*ERP_TIMELINE)
 
 
@@ -93,7 +93,7 @@ def profile_history_merge(
 ) -> DataFrame:
     """Bring the worker dimension up to date, opening a new period only where a tracked attribute changes."""
     store = open_store(spark, output)
-    _catch_up(store, open_extract(spark, source)["worker_profiles"], "system_key", batches, merge_profile_versions)
+    _catch_up(store, checked_extract(spark, source)["worker_profiles"], "system_key", batches, merge_profile_versions)
     return store.read(WORKER_DIMENSION)
 
 

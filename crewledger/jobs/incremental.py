@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from crewledger.functions.dates import moment
 from crewledger.jobs.publish import RECONCILIATION
 from crewledger.operators.grain import changed_keys
 from crewledger.operators.incremental import rows_matching
-from crewledger.operators.joins import lookup_join, with_match_flag
-from crewledger.plans.invoices import MATCH_KEY, hot_portal_keys, hot_senders, matchable, with_mapped_supplier
+from crewledger.operators.joins import lookup_join
+from crewledger.operators.sizing import shared
+from crewledger.plans.invoices import MATCH_KEY, matchable, with_mapped_supplier
 from crewledger.plans.portal import log_rows
 from crewledger.plans.reconciliation import DEFAULT_PERIOD_CLOSE, ROW_TIMES, reconciliation_rows, with_erp_records
-from crewledger.sources.extract import Extract, Source, open_extract
+from crewledger.sources.extract import Extract, Source, checked_extract
 from crewledger.storage.scratch import materialize
 from crewledger.storage.store import Store, open_store
 
@@ -28,12 +30,17 @@ def apply_arrivals(store: Store, src: Extract, arrivals: Extract) -> DataFrame:
     """Update the stored reconciliation to that of ``src``, of which ``arrivals`` are the newly arrived rows.
 
     Only the invoices that the arrivals can affect are reconciled again, and only those that did change are
-    written. Returns the changed invoices, which are published in the same commit; none if it is run again.
+    written. The full tables are only searched for the arrivals' keys, and none of them is shuffled for a batch
+    whose keys Spark can broadcast. Returns the changed invoices, which are published in the same commit; none if
+    it is run again.
     """
-    affected = materialize(_affected_invoices(src, arrivals))
+    invoices = materialize(_invoices_in_reach(src, arrivals))
+    their_syncs = rows_matching(log_rows(src, "erp_supplier"), invoices, "freelancer_id")
+    part = src.with_tables(portal_invoices=invoices, portal_log=their_syncs)
+    affected = shared(with_mapped_supplier(part, invoices))
     their_history = rows_matching(matchable(src["erp_invoices"]), affected, MATCH_KEY)
-    after = materialize(with_erp_records(src.with_tables(erp_invoices=their_history), affected))
-    before = rows_matching(store.read(RECONCILIATION), affected, _KEY)
+    after = materialize(with_erp_records(part.with_tables(erp_invoices=their_history), affected))
+    before = rows_matching(store.read(RECONCILIATION), invoices, _KEY)
     store.replace(CHANGES, changed_keys(before, after, _KEY))
     changes = store.read(CHANGES)
     store.upsert(RECONCILIATION, lookup_join(after, changes, _KEY, "left_semi"), _KEY, replaced=changes)
@@ -49,7 +56,7 @@ def reconciliation_incremental_refresh(
 
     If ``output`` holds no reconciliation yet, the one of the earlier and undated rows is published first.
     """
-    src, store = open_extract(spark, source), open_store(spark, output)
+    src, store = checked_extract(spark, source), open_store(spark, output)
     is_new = {name: F.col(time) >= moment(since) for name, time in ROW_TIMES.items()}
     if RECONCILIATION not in store:
         earlier = {name: src[name].where(F.col(time).isNull() | ~is_new[name]) for name, time in ROW_TIMES.items()}
@@ -58,13 +65,15 @@ def reconciliation_incremental_refresh(
     return apply_arrivals(store, src, src.with_tables(**{name: src[name].where(is_new[name]) for name in ROW_TIMES}))
 
 
-def _affected_invoices(src: Extract, arrivals: Extract) -> DataFrame:
-    """The portal rows that are new, or whose freelancer has a new supplier row, or that pair with a new ERP row."""
-    return (
-        with_mapped_supplier(src, src["portal_invoices"])
-        .transform(with_match_flag, log_rows(arrivals, "erp_supplier"), "freelancer_id", "remapped", hot_senders(src))
-        .transform(with_match_flag, matchable(arrivals["erp_invoices"]), MATCH_KEY, "revised", hot_portal_keys(src))
-        .transform(with_match_flag, arrivals["portal_invoices"], _KEY, "entered", src.hot_keys("portal_invoices", _KEY))
-        .where(F.col("remapped") | F.col("revised") | F.col("entered"))
-        .drop("remapped", "revised", "entered")
-    )
+def _invoices_in_reach(src: Extract, arrivals: Extract) -> DataFrame:
+    """The portal rows that are new, or whose freelancer has a new supplier row, or that may pair with a new ERP row."""
+    portal = src["portal_invoices"].select(_KEY, "freelancer_id", "erp_invoice_number")
+    revised = matchable(arrivals["erp_invoices"]).withColumnRenamed("supplier_id", "erp_supplier_id")
+    syncs = log_rows(src, "erp_supplier").select("freelancer_id", "erp_supplier_id")
+    their_senders = rows_matching(syncs, revised, "erp_supplier_id")
+    reached = [
+        arrivals["portal_invoices"],
+        rows_matching(portal, log_rows(arrivals, "erp_supplier"), "freelancer_id"),
+        rows_matching(rows_matching(portal, revised, "erp_invoice_number"), their_senders, "freelancer_id"),
+    ]
+    return rows_matching(src["portal_invoices"], reduce(DataFrame.union, [rows.select(_KEY) for rows in reached]), _KEY)

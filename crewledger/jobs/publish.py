@@ -19,8 +19,8 @@ from crewledger.plans.master import feature_rows, master_rows, with_features
 from crewledger.plans.reconciliation import reconciliation_rows
 from crewledger.plans.scope import DEFAULT_SCOPE, Scope
 from crewledger.session import side_by_side
-from crewledger.sources.extract import Source, open_extract
-from crewledger.sources.schemas import SCHEMAS
+from crewledger.sources.extract import Source, checked_extract
+from crewledger.sources.schemas import CORE_TABLES
 from crewledger.storage.scratch import materialize
 from crewledger.storage.store import Store, open_store
 
@@ -43,19 +43,19 @@ def freelancer_master(
     spark: SparkSession, source: Source, output: str | None = None, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Publish the audited freelancers with their geography, approver, recruiting record and portal flags."""
-    return _publish(open_store(spark, output), MASTER, master_rows(open_extract(spark, source), scope))
+    return _publish(open_store(spark, output), MASTER, master_rows(checked_extract(spark, source), scope))
 
 
 def profile_features(
     spark: SparkSession, source: Source, output: str | None = None, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Publish the bank account, billing address and compliance flags of the audited freelancers."""
-    return _publish(open_store(spark, output), FEATURES, feature_rows(open_extract(spark, source), scope))
+    return _publish(open_store(spark, output), FEATURES, feature_rows(checked_extract(spark, source), scope))
 
 
 def invoice_reconciliation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Publish the portal invoices with the status, amounts and dates of their active ERP records."""
-    return _publish(open_store(spark, output), RECONCILIATION, reconciliation_rows(open_extract(spark, source)))
+    return _publish(open_store(spark, output), RECONCILIATION, reconciliation_rows(checked_extract(spark, source)))
 
 
 def _publish(store: Store, name: str, rows: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def enriched_master(
     Dashboards sum over this table, so it cannot carry repeats. Master rows without a freelancer, and all rows of
     a freelancer who has several, go to a quarantine table that is published with it.
     """
-    src, store = open_extract(spark, source), open_store(spark, output)
+    src, store = checked_extract(spark, source), open_store(spark, output)
     master = materialize(master_rows(src, scope))
     repeats = shared(grain_violations(master, "freelancer_id"))
     is_anonymous, is_repeated = F.col("freelancer_id").isNull(), F.col("row_count").isNotNull()
@@ -103,10 +103,10 @@ def full_refresh(
 
     Returns each published table's number of rows and of distinct freelancers.
     """
-    src = open_extract(spark, source)
-    src.check(SCHEMAS)
+    src = checked_extract(spark, source)
+    src.check(CORE_TABLES)
     store = open_store(spark, output)
-    run_id = f"{delivery or src.fingerprint(SCHEMAS) or uuid4().hex} {scope}"
+    run_id = f"{delivery or src.fingerprint(CORE_TABLES) or uuid4().hex} {scope}"
     builders = {
         MASTER: lambda: master_rows(src, scope),
         FEATURES: lambda: feature_rows(src, scope),

@@ -12,7 +12,7 @@ from crewledger.functions.text import is_blank
 from crewledger.operators.joins import with_match_flag
 from crewledger.operators.sizing import shared
 from crewledger.plans.invoices import hot_senders, is_submitted
-from crewledger.sources.extract import Extract, Source, open_extract
+from crewledger.sources.extract import Extract, Source, checked_extract
 from crewledger.storage.store import open_store
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ def portal_invoice_validation(spark: SparkSession, source: Source, output: str |
     Returns the verdict of every invoice, from both tables. A draft needs no number yet.
     """
     store = open_store(spark, output)
-    judged = shared(judged_invoices(open_extract(spark, source)))
+    judged = shared(judged_invoices(checked_extract(spark, source)))
     accepted = store.replace(ACCEPTED, judged.where(F.col("verdict") == OK).drop("verdict"))
     quarantined = store.replace(QUARANTINE, judged.where(F.col("verdict") != OK))
     store.notes[ACCEPTED] = {"row_count": accepted, "quarantined": quarantined}

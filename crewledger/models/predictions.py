@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import or_zero, ratio
 from crewledger.models.receipts import DEFAULT_CUTOFF, ReceiptModel, past_and_new_receipts
 from crewledger.operators.ordered import describe_values, ordered_groups, running_sum
-from crewledger.sources.extract import Source, open_extract
+from crewledger.sources.extract import Source, checked_extract
 from crewledger.storage.store import Store, open_store
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ def invoice_rejection_risk(
     and the currency's earlier invoices fared. The model, the scores and their quality are published together.
     """
     store = open_store(spark, output)
-    past, new = past_and_new_receipts(open_extract(spark, source), cutoff)
+    past, new = past_and_new_receipts(checked_extract(spark, source), cutoff)
     model = ReceiptModel(store, REJECTION_MODEL)
     model.train(past, "rejected")
     store.replace(REJECTION_RISKS, model.apply(new).select("invoice_id", F.col("prediction").alias("risk"), "rejected"))
@@ -64,7 +64,7 @@ def payment_time_prediction(
     mean absolute error against that of always predicting the past median.
     """
     store = open_store(spark, output)
-    past, new = past_and_new_receipts(open_extract(spark, source), cutoff)
+    past, new = past_and_new_receipts(checked_extract(spark, source), cutoff)
     model = ReceiptModel(store, PAYMENT_TIME_MODEL)
     model.train(past, "delay")
     days = F.greatest(F.col("term") + F.col("prediction"), F.lit(0.0))

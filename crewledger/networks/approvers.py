@@ -82,7 +82,7 @@ def approver_team_rollup(spark: SparkSession, source: Source) -> DataFrame:
         F.col("direct_reports").alias("size"),
         F.col("direct_invoices").alias("invoices"),
     )
-    teams = heads.join(subtree_totals(cut_at_loops, ["size", "invoices"]), "node")
+    teams = shared(heads.join(subtree_totals(cut_at_loops, ["size", "invoices"]), "node"))
     loops = teams.groupBy("loop_id").agg(F.sum("size").alias("loop_size"), F.sum("invoices").alias("loop_invoices"))
     return lookup_join(teams, loops, "loop_id").select(
         F.col("node").alias("approver_id"),

@@ -9,7 +9,7 @@ from crewledger.functions.columns import Keys, all_filled, key_list
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.sizing import shared
 from crewledger.operators.skew import HotKeys
-from crewledger.storage.scratch import materialize, materialize_measured
+from crewledger.storage.scratch import Iterations, materialize
 
 
 def star_links(memberships: DataFrame, keys: Keys, node: str) -> DataFrame:
@@ -40,10 +40,11 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
         .distinct()
     )
+    steps = Iterations()
     while True:
         # The large-star step leaves the ``high`` ends as they are, so the stored edges show which are heavy.
         rewired = _small_star(_large_star(edges), HotKeys(edges, "high"))
-        edges, step = materialize_measured(rewired, moved=F.count_if("moved"))
+        edges, step = steps.advance(rewired, moved=F.count_if("moved"))
         if step["moved"] == 0:
             break
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("group_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import flag, or_zero
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.skew import HotKeys
-from crewledger.storage.scratch import materialize_measured
+from crewledger.storage.scratch import Iterations
 
 
 def find_loops(edges: DataFrame) -> DataFrame:
@@ -25,6 +25,7 @@ def find_loops(edges: DataFrame) -> DataFrame:
     """
     paths = edges.where(F.col("parent").isNotNull()).select("node", "parent", F.col("node").alias("loop_id"))
     remaining = None
+    steps = Iterations()
     while True:
         doubled = lookup_join(_parents(paths), _as_parents(paths), "parent", "inner", HotKeys(paths, "parent")).select(
             "node",
@@ -32,7 +33,7 @@ def find_loops(edges: DataFrame) -> DataFrame:
             F.least("loop_id", "parents_loop_id").alias("loop_id"),
             (F.col("loop_id") != F.col("parents_loop_id")).alias("unsettled"),
         )
-        paths, step = materialize_measured(doubled, nodes=F.count("node"), unsettled=F.count_if("unsettled"))
+        paths, step = steps.advance(doubled, nodes=F.count("node"), unsettled=F.count_if("unsettled"))
         if step["nodes"] in (0, remaining) and step["unsettled"] == 0:
             return paths.select("node", "loop_id")
         remaining = step["nodes"]
@@ -46,8 +47,9 @@ def climb_to_roots(forest: DataFrame) -> DataFrame:
     """
     everyone = forest.select("node", "parent", "root", flag(F.col("parent").isNotNull()).alias("depth"))
     state = _parents(everyone)
+    steps = Iterations()
     while True:
-        state, step = materialize_measured(_step_up(state, state), climbing=F.count("parent"))
+        state, step = steps.advance(_step_up(state, state), climbing=F.count("parent"))
         if step["climbing"] == 0:
             return _step_up(everyone, state).drop("parent")
 
@@ -59,6 +61,7 @@ def subtree_totals(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
     descendants less than 2**k levels down, and each step adds the sums of those exactly that far down.
     """
     state = forest.select("node", "parent", *weights)
+    steps = Iterations()
     while True:
         handed_up = (
             state.where(F.col("parent").isNotNull())
@@ -71,7 +74,7 @@ def subtree_totals(forest: DataFrame, weights: Sequence[str]) -> DataFrame:
             .transform(lookup_join, _as_parents(state), "parent", hot=HotKeys(state, "parent"))
             .select("node", F.col("parents_parent").alias("parent"), *totals)
         )
-        state, step = materialize_measured(doubled, climbing=F.count("parent"))
+        state, step = steps.advance(doubled, climbing=F.count("parent"))
         if step["climbing"] == 0:
             return state.drop("parent")
 

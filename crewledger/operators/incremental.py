@@ -2,33 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import Keys, key_list
+from crewledger.functions.columns import Keys, all_filled, all_of, key_list
 from crewledger.operators.joins import lookup_join
 from crewledger.operators.sizing import is_large
 from crewledger.storage.scratch import materialize, materialize_measured
 from crewledger.storage.store import Store
 
+_NAMED_VALUES = 32
+
 
 def rows_matching(table: DataFrame, batch: DataFrame, keys: Keys) -> DataFrame:
     """The rows of ``table`` that share their keys with a row of ``batch``. A large table is read just once for them.
 
-    The batch's keys are written first, so that Spark knows their size and can broadcast them. Their range in the
-    first key column reaches the scan and skips most files, as ids and days grow over time.
+    The batch's keys are written first, so that Spark knows their size and can broadcast them. Their values also
+    reach the scan, which skips the files and pages that cannot hold them.
     """
     keys = key_list(keys)
-    wanted = batch.select(*keys).distinct()
+    wanted = batch.select(*keys).where(all_filled(*keys)).distinct()
     if not is_large(table):
         return table.join(wanted, keys, "left_semi").select(*table.columns)
-    first, its_type = F.col(keys[0]), table.schema[keys[0]].dataType
-    # The range travels as text, because very early dates do not survive the trip through Python.
-    wanted, span = materialize_measured(wanted, least=F.min(first).cast("string"), most=F.max(first).cast("string"))
-    nearby = table.where(first.between(F.lit(span["least"]).cast(its_type), F.lit(span["most"]).cast(its_type)))
+    # Values travel as text, because very early dates do not survive the trip through Python.
+    wanted, greatest = materialize_measured(wanted, **{key: F.max(key).cast("string") for key in keys})
+    nearby = table.where(all_of(_may_be_among(wanted, key, greatest[key]) for key in keys))
     return materialize(lookup_join(nearby, wanted, keys, "left_semi").select(*table.columns))
 
 
+def _may_be_among(wanted: DataFrame, key: str, greatest: str | None) -> Column:
+    """The least values one by one, and the rest as a range. Ids grow over time, so the least are the late ones."""
+    column, its_type = F.col(key), wanted.schema[key].dataType
+    least = wanted.select(key).distinct().orderBy(key).limit(_NAMED_VALUES).select(column.cast("string")).collect()
+    values = [F.lit(text).cast(its_type) for (text,) in least]
+    last_named = F.array_max(F.array(*values)).cast(its_type)
+    return reduce(or_, [column == value for value in values], column.between(last_named, F.lit(greatest).cast(its_type)))
+
+
 def stored_matches(store: Store, name: str, batch: DataFrame, keys: Keys) -> DataFrame:
     """``rows_matching`` for a stored table that may not exist yet, in the columns of ``batch``."""
     stored = store.read_or_empty(name, batch)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import Keys, key_list
+from crewledger.operators.sizing import shared
 
 
 def top_per_key(rows: DataFrame, keys: Keys, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
@@ -31,5 +32,8 @@ def latest_per_key(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:
 
 
 def sorted_by(rows: DataFrame, keys: Keys) -> DataFrame:
-    """Sort a whole table, nulls first. Equal keys may span output files, so a hot key does not fill one task."""
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*key_list(keys), "_origin").drop("_origin")
+    """Sort a whole table, nulls first. Equal keys may span output files, so a hot key does not fill one task.
+
+    Spark reads the rows once to choose the ranges and again to sort them, so large ones are stored first.
+    """
+    return shared(rows).withColumn("_origin", F.spark_partition_id()).orderBy(*key_list(keys), "_origin").drop("_origin")

@@ -34,6 +34,8 @@ def is_large(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark will broadcast ``rows`` of its own accord, because their estimated size is within the limit."""
+    if rows.isStreaming:
+        return False
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(rows)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from functools import cached_property
 from math import ceil
@@ -9,9 +10,11 @@ from math import ceil
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crewledger.functions.columns import Keys, all_of, key_list, or_zero
 from crewledger.operators.sizing import UNKNOWN_BYTES, broadcast_limit, input_bytes, is_large, shuffle_partitions
+from crewledger.storage.files import SharedPath
 
 # About a thousand stored rows, so a key that would fill half a partition is seen some hundred times.
 SAMPLE_BYTES_PER_PARTITION = 32 * 2**10
@@ -25,8 +28,8 @@ _PIECES = "_pieces"
 class HotKeys:
     """The keys of ``rows`` that would each fill half a shuffle partition or more. Null counts as a key.
 
-    They are found from a sample on first use, and never looked for in small data. There can be at most two per
-    shuffle partition, which bounds what is collected and broadcast here. The object is true if there is any.
+    They are found from a sample on first use, and never looked for in small data or streams. There can be at most
+    two per shuffle partition, which bounds what is collected and broadcast here. The object is true if there is any.
     The sample only decides how rows are spread over tasks, and never what a job returns.
 
     Measure a stored table where possible, which reads only its key columns. If the key comes from a join, give
@@ -42,6 +45,18 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self._found is not None
 
+    def pinned(self, folder: SharedPath, name: str) -> HotKeys:
+        """The keys as they were when this file was first asked for. A stream's state needs salts that never change."""
+        if not (folder / name).exists():
+            found = {"schema": self._found.schema.jsonValue(), "keys": self._found.toArrow().to_pylist()} if self else {}
+            folder.create_text(name, json.dumps(found))
+        saved, same = json.loads((folder / name).read_text()), HotKeys(self._rows, self._keys)
+        same._found = None
+        if saved:
+            keys, schema = pa.Table.from_pylist(saved["keys"]), StructType.fromJson(saved["schema"])
+            same._found = self._rows.sparkSession.createDataFrame(keys, schema)
+        return same
+
     def scatter(self, rows: DataFrame, keys: Keys, salt: str) -> DataFrame:
         """Add column ``salt``: 0 for ordinary keys, and for a hot key the piece that the row falls into.
 
@@ -68,7 +83,7 @@ class HotKeys:
     @cached_property
     def _found(self) -> DataFrame | None:
         """Each hot key with the number of pieces to cut it into."""
-        if not is_large(self._rows):
+        if self._rows.isStreaming or not is_large(self._rows):
             return None
         size, partitions = max(input_bytes(self._rows), 1), shuffle_partitions(self._rows)
         fraction = 1.0 if size == UNKNOWN_BYTES else min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / size)

@@ -26,10 +26,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # A task keeps this many sketches in memory before it falls back on sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Streaming state grows with the number of freelancers, so it is kept off the executors' heap.
+    # Streaming state grows with the history, so it is kept off the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A batch then saves only its changes to that state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 Item = TypeVar("Item")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import wraps
+from functools import cached_property, wraps
 from itertools import chain
 from typing import Any, TypeVar
 
@@ -14,8 +14,9 @@ from pyspark.sql.types import BooleanType, ByteType, DataType, DecimalType, Shor
 
 from crewledger.operators.skew import HotKeys
 from crewledger.session import side_by_side
-from crewledger.sources.schemas import CODE, ID, MONEY, SCHEMAS
+from crewledger.sources.schemas import CODE, ID, MONEY, PART_KEYS, SCHEMAS
 from crewledger.storage.files import SharedPath
+from crewledger.storage.store import Store
 
 # The day on which the extract was taken, unless a job is told another.
 EXTRACT_DAY = "2026-01-01"
@@ -43,12 +44,12 @@ def once_per_extract(build: Callable[..., T]) -> Callable[..., T]:
 class Extract:
     """The source tables by name: ``extract["portal_invoices"]`` is a DataFrame with the declared schema.
 
-    Tables are read from ``<folder>/<name>.parquet``, which may be a file or a folder of files. If ``checked``,
-    each is put through ``check`` when it is first used. Any table can instead be given as a DataFrame, from a
-    catalog, JDBC or elsewhere, or as a stream for the jobs that follow it.
+    Tables are read from ``<folder>/<name>.parquet``, which may be a file or a folder of files, or else from the
+    ``Store`` in that folder. If ``checked``, each is put through ``check`` when it is first used. Any table can
+    instead be given as a DataFrame, from a catalog, JDBC or elsewhere, or as a stream for the jobs that follow it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, *, checked: bool = False, **tables: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, checked: bool = True, **tables: DataFrame):
         self.spark = spark
         self.folder = None if folder is None else str(folder).rstrip("/")
         self._checked = checked
@@ -85,6 +86,8 @@ class Extract:
             if not self._given[name].isStreaming:
                 raise SchemaError(f"{name} was given as a fixed table and cannot be followed")
             return self._given[name]
+        if self._checked:
+            self.check([name])
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
         if SharedPath(self.spark, self._path(name)).is_file():
             # A file stream follows folders or patterns, so a lone file is named by a pattern with one match.
@@ -111,17 +114,28 @@ class Extract:
         count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
         return f"{count}:{digest}"
 
+    @once_per_extract
     def _stored_problems(self, name: str) -> list[str]:
         try:
             stored = self.spark.read.option("mergeSchema", "true").parquet(self._path(name)).schema
         except PySparkException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
-        return _schema_problems(stored, name, allow_widening=False)
+        return schema_problems(name, stored, SCHEMAS[name], allow_widening=False)
 
+    @once_per_extract
     def _path(self, name: str) -> str:
         if self.folder is None:
             raise SchemaError(f"{name} was not given, and the extract has no folder to read it from")
-        return f"{self.folder}/{name}.parquet"
+        path = f"{self.folder}/{name}.parquet"
+        if SharedPath(self.spark, path).exists() or name not in self._store:
+            return path
+        if len(self._store.folders(name)) > 1:
+            raise SchemaError(f"{name} is maintained in parts; read it from its store and give it as a DataFrame")
+        return self._store.folders(name)[0]
+
+    @cached_property
+    def _store(self) -> Store:
+        return Store(self.spark, self.folder)
 
 
 Source = str | Extract
@@ -129,6 +143,11 @@ Source = str | Extract
 
 def open_extract(spark: SparkSession, source: Source) -> Extract:
     """Jobs take their input as a folder or as a ready ``Extract``; this accepts both."""
+    return source if isinstance(source, Extract) else Extract(spark, source, checked=False)
+
+
+def checked_extract(spark: SparkSession, source: Source) -> Extract:
+    """``open_extract`` for jobs that write: a table that lacks a column must not replace good output with bad."""
     return source if isinstance(source, Extract) else Extract(spark, source)
 
 
@@ -137,35 +156,38 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
     Database BIT columns arrive as booleans and become 0/1 flags here.
     """
-    problems = _schema_problems(rows.schema, name, allow_widening=True)
+    problems = schema_problems(name, rows.schema, SCHEMAS[name])
     if problems:
         raise SchemaError("; ".join(problems))
     return rows.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[name]])
 
 
-def stack(parts: Mapping[str, DataFrame], name: str, tag: str | None = None) -> DataFrame:
+def stack(
+    parts: Mapping[str, DataFrame], name: str, tag: str | None = None, columns: Mapping[str, str] | None = None
+) -> DataFrame:
     """Stack tables that a source system keeps apart, such as its logs or code lists, into one source table.
 
-    Each part brings the declared columns it has, and the others are null. Its key goes into column ``tag``.
+    ``columns`` gives the parts' own name for a declared column. A part is refused if it lacks any of the table's
+    ``PART_KEYS``; its other missing columns are null. Its key in ``parts`` goes into column ``tag``.
     """
     stacked = None
     for label, part in parts.items():
-        present = {column.lower() for column in part.columns}
-        filled = {
-            field.name: F.lit(label if field.name == tag else None).cast(field.dataType)
-            for field in SCHEMAS[name]
-            if field.name == tag or field.name not in present
-        }
-        part = conform(part.withColumns(filled), name)
+        part = part.withColumnsRenamed({theirs: ours for ours, theirs in (columns or {}).items()})
+        absent = set(SCHEMAS[name].names) - {column.lower() for column in part.columns} - {tag}
+        if lacking := absent.intersection(PART_KEYS.get(name, SCHEMAS[name].names)):
+            raise SchemaError("; ".join(f"{name}.{column} is missing from {label}" for column in sorted(lacking)))
+        filled = {column: F.lit(None).cast(SCHEMAS[name][column].dataType) for column in absent}
+        part = conform(part.withColumns(filled | ({tag: F.lit(label)} if tag else {})), name)
         stacked = part if stacked is None else stacked.unionByName(part)
     return stacked
 
 
-def _schema_problems(found: StructType, name: str, allow_widening: bool) -> list[str]:
+def schema_problems(name: str, found: StructType, declared: StructType, allow_widening: bool = True) -> list[str]:
+    """What keeps a table's columns, in any order and case, from being read as the declared ones."""
     types = {field.name.lower(): field.dataType for field in found}
     problems = []
-    for field in SCHEMAS[name]:
-        actual = types.get(field.name)
+    for field in declared:
+        actual = types.get(field.name.lower())
         if actual is None:
             problems.append(f"{name}.{field.name} is missing")
         elif actual != field.dataType and not (allow_widening and _widens(actual, field.dataType)):

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve source tables.
+"""Declared schemas of the source tables.
 
 Times carry no zone and flags are 0, 1 or null. Apart from the guarantees noted here, any column may be null
 and any key may repeat.
@@ -115,4 +115,19 @@ SCHEMAS: dict[str, StructType] = {
         valid_from=TIME,
         active=FLAG,
     ),
+    # What the sender of a portal invoice asked for. portal_invoice_id is never null, and rows that share it are copies.
+    "portal_claims": _columns(portal_invoice_id=ID, currency_id=TEXT, claimed_net=MONEY, claimed_gross=MONEY),
+    # rate_key is unique and never null. A greater one corrects an earlier quote of the same currency and day.
+    "exchange_rates": _columns(rate_key=ID, currency_id=TEXT, rate_date=TIME, units_per_euro=DecimalType(19, 6)),
 }
+
+# The twelve tables behind the reporting tables. The other two serve only the jobs that compare or convert amounts.
+CORE_TABLES = tuple(name for name in SCHEMAS if name not in ("portal_claims", "exchange_rates"))
+
+# For the tables that are stacked from parts: the columns that every part must have, and the one that names the part.
+PART_KEYS = {
+    "portal_log": ("log_id", "log_name", "freelancer_id"),
+    "lookups": ("list_name", "code", "label"),
+    "record_links": ("internal_record_id",),
+}
+PART_TAGS = {"portal_log": "log_name", "lookups": "list_name"}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -67,11 +67,16 @@ class SharedPath:
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[SharedPath]:
         """Create a new folder in this one, which is removed again at the end of the block."""
-        folder = self._new_folder(prefix)
+        folder, remove = self.removable_folder(prefix)
         try:
             yield folder
         finally:
-            self._files.delete(folder._path, True)
+            remove()
+
+    def removable_folder(self, prefix: str) -> tuple[SharedPath, Callable[[], object]]:
+        """Create a new folder in this one. Returns it and a function that removes it again."""
+        folder = self._new_folder(prefix)
+        return folder, lambda: self._files.delete(folder._path, True)
 
     def _new_folder(self, prefix: str) -> SharedPath:
         folder = self / f"{prefix}-{uuid4().hex}"

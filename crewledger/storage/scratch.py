@@ -32,12 +32,13 @@ def batch_scratch(spark: SparkSession) -> Iterator[None]:
             _batch_folder.reset(outside)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once and cut their lineage, by writing them to scratch space and reading them back.
 
     Unlike a checkpoint, Parquet tells Spark the true size of the rows and lets later steps skip columns.
+    They are read back in their own session, unless a ``reader`` is given.
     """
-    return _written(rows, _step_path(rows.sparkSession))
+    return _written(rows, _step_path(rows.sparkSession), reader)
 
 
 def keeping_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -49,9 +50,22 @@ def keeping_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFra
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, together with aggregates taken while writing, which spares loops a job per step."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]))
-    return stored, observation.get
+    return _measured(rows, _step_path(rows.sparkSession), metrics)
+
+
+class Iterations:
+    """Scratch space for a loop in which each step needs only the rows of the step before."""
+
+    def __init__(self) -> None:
+        self._free_last: Callable[[], object] = lambda: None
+
+    def advance(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """``materialize_measured``, after which the rows of the last step are gone."""
+        folder, free = SharedPath(rows.sparkSession, _step_path(rows.sparkSession)).removable_folder("iteration")
+        result = _measured(rows, f"{folder}/rows", metrics)
+        self._free_last()
+        self._free_last = free
+        return result
 
 
 @contextmanager
@@ -70,9 +84,15 @@ def _step_path(spark: SparkSession) -> str:
     return f"{_batch_folder.get() or scratch_folder(spark, 'step')}/{uuid4().hex}"
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def _measured(rows: DataFrame, path: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    stored = _written(rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]), path)
+    return stored, observation.get
 
 
 def _shared_root(spark: SparkSession) -> SharedPath:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crewledger.operators.incremental import stored_matches
 from crewledger.plans.invoices import VERSION_ORDER
-from crewledger.sources.extract import Source, open_extract
+from crewledger.sources.extract import Source, checked_extract
 from crewledger.storage.store import Store
 from crewledger.streaming.runner import UNTIL_CAUGHT_UP, Pace, follow
 
@@ -33,7 +33,7 @@ def stream_erp_current_state(
 
     A late, older version is counted but replaces nothing. Versions that name no invoice are set aside.
     """
-    versions = open_extract(spark, source).stream("erp_invoices", pace.max_files)
+    versions = checked_extract(spark, source).stream("erp_invoices", pace.max_files)
     return follow(versions, CURRENT_STATE, _advance_invoices, output, pace)
 
 

@@ -1,32 +1,36 @@
 """Live reconciliation of two streams, the portal's invoices and the ERP's, whichever side arrives first.
 
-The supplier mapping is read from the portal log as a fixed table.
+What must be remembered of earlier batches lies in Spark's state store and is fetched by key, so a batch reads none
+of the history. The supplier mapping is read from the portal log as a fixed table.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_filled
 from crewledger.functions.dates import moment
-from crewledger.operators.incremental import append_unseen, rows_matching, stored_matches
+from crewledger.operators.incremental import rows_matching
 from crewledger.operators.joins import fanout_join, lookup_join
-from crewledger.plans.invoices import MATCH_KEY, is_reconcilable, is_submitted, mapped_suppliers, matchable
-from crewledger.sources.extract import Extract, Source, open_extract
-from crewledger.storage.scratch import materialize
-from crewledger.storage.store import Store
-from crewledger.streaming.runner import UNTIL_CAUGHT_UP, Pace, follow, interleave, part_of
+from crewledger.plans.invoices import (
+    MATCH_KEY,
+    hot_erp_keys,
+    hot_portal_keys,
+    is_reconcilable,
+    is_submitted,
+    matchable,
+    with_mapped_supplier,
+)
+from crewledger.sources.extract import Source, checked_extract
+from crewledger.storage.scratch import materialize, materialize_measured
+from crewledger.storage.store import Store, open_store
+from crewledger.streaming.runner import CHECKPOINTS, UNTIL_CAUGHT_UP, Pace, first_deliveries, follow, interleave, part_of
 
 MATCHES = "invoice_matches"
-SEEN_INVOICES = "invoice_matches_portal_side"
-SEEN_RECORDS = "invoice_matches_erp_side"
 
 ALERTS = "unreceived_invoices"
 NOT_YET_DUE = "unreceived_invoices_not_yet_due"
-RECEIPTS = "unreceived_invoices_receipts"
 CLOCK = "unreceived_invoices_clock"
 
 _ID = "portal_invoice_id"
@@ -35,10 +39,18 @@ _ID = "portal_invoice_id"
 def stream_invoice_matching(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Record each match of a portal invoice and an active ERP row once, as soon as both have arrived."""
-    src = open_extract(spark, source)
+    """Record each match of a portal invoice and an active ERP row once, as soon as both have arrived.
+
+    The match keys that are heavy in the source's files at the first start are salted for the life of the output.
+    """
+    src, folder = checked_extract(spark, source), open_store(spark, output).root
     portal = src.stream("portal_invoices", pace.max_files).select(_ID, "freelancer_id", "erp_invoice_number")
-    erp = (
+    invoices = (
+        with_mapped_supplier(src, first_deliveries(portal.where(all_filled(*portal.columns)), _ID))
+        .where(all_filled(*MATCH_KEY))
+        .select(_ID, "freelancer_id", *MATCH_KEY)
+    )
+    records = (
         matchable(src.stream("erp_invoices", pace.max_files))
         .where(is_reconcilable())
         .select(
@@ -48,29 +60,16 @@ def stream_invoice_matching(
             F.col("total_amount_incl_tax").alias("amount_gross"),
             F.col("currency_id").alias("currency"),
         )
+        .dropDuplicates(["history_key"])
     )
-    return follow(interleave(portal=portal, erp=erp), MATCHES, partial(_record_matches, _suppliers(src)), output, pace)
-
-
-def _record_matches(suppliers: DataFrame, store: Store, batch: DataFrame) -> None:
-    """The new matches are those of new invoices with any record, and those of earlier invoices with new records."""
-    mapped = lookup_join(part_of(batch, "portal"), suppliers, "freelancer_id")
-    invoices = mapped.where(all_filled(*MATCH_KEY)).distinct()
-    records = part_of(batch, "erp")
-    earlier_invoices = store.read_or_empty(SEEN_INVOICES, invoices)
-    earlier_records = store.read_or_empty(SEEN_RECORDS, records)
-    new_invoices = append_unseen(store, SEEN_INVOICES, invoices, _ID)
-    new_records = append_unseen(store, SEEN_RECORDS, records, "history_key")
-
-    any_records = new_records.unionByName(rows_matching(earlier_records, new_invoices, MATCH_KEY))
-    waiting_invoices = rows_matching(earlier_invoices, new_records, MATCH_KEY)
+    hot = hot_portal_keys(src).pinned(folder / CHECKPOINTS, f"{MATCHES}_portal_keys.json")
+    crowded = hot_erp_keys(src).pinned(folder / CHECKPOINTS, f"{MATCHES}_erp_keys.json")
     matches = (
-        fanout_join(new_invoices, any_records, MATCH_KEY, "inner")
-        .unionByName(fanout_join(waiting_invoices, new_records, MATCH_KEY, "inner"))
+        fanout_join(invoices, records, MATCH_KEY, "inner", hot, crowded)
         .withColumnRenamed("mapped_supplier_id", "supplier_id")
         .select(_ID, "history_key", "freelancer_id", "supplier_id", "erp_status_code", "amount_gross", "currency")
     )
-    store.append(MATCHES, matches)
+    return follow(matches, MATCHES, lambda store, new: store.append(MATCHES, new), str(folder), pace, "append")
 
 
 def stream_unreceived_invoice_alerts(
@@ -81,52 +80,53 @@ def stream_unreceived_invoice_alerts(
     Time is told by the latest entry in the portal, so a replay gives the same list. A receipt after the deadline
     is noted on the alert, and a timely one that merely arrived late withdraws it.
     """
-    src = open_extract(spark, source)
+    src = checked_extract(spark, source)
     portal = (
         src.stream("portal_invoices", pace.max_files)
         .where(F.col("created_date").isNotNull())
         .select(_ID, "freelancer_id", "erp_invoice_number", "created_date", "is_draft")
         .withColumn("deadline", F.col("created_date") + F.make_dt_interval(hours=F.lit(hours)))
     )
-    erp = (
-        matchable(src.stream("erp_invoices", pace.max_files))
-        .where(F.col("received_date").isNotNull())
-        .select(*MATCH_KEY, F.col("received_date").alias("first_received"))
+    invoices = with_mapped_supplier(src, portal).select(*portal.columns, "mapped_supplier_id")
+    erp = matchable(src.stream("erp_invoices", pace.max_files)).where(F.col("received_date").isNotNull())
+    both = interleave(invoices=first_deliveries(invoices, _ID), receipts=_first_receipts(invoices, erp))
+    return follow(both, ALERTS, _update_alerts, output, pace).select(_ID, "freelancer_id", "deadline", "first_received")
+
+
+def _first_receipts(invoices: DataFrame, erp: DataFrame) -> DataFrame:
+    """For each match key that either side brings in a batch: its first receipt ever, and whether that ``is_new``."""
+    batch_time = F.current_timestamp()
+    return (
+        erp.select(*MATCH_KEY, F.struct("received_date", batch_time.alias("seen")).alias("receipt"))
+        .unionByName(invoices.where(all_filled(*MATCH_KEY)).select(*MATCH_KEY, "deadline"), allowMissingColumns=True)
+        .groupBy(*MATCH_KEY)
+        .agg(F.min("receipt").alias("first"), F.min("deadline").alias("first_deadline"))
+        .where(F.col("first").isNotNull())
+        .select(*MATCH_KEY, "first.received_date", "first_deadline", (F.col("first.seen") == batch_time).alias("is_new"))
     )
-    alerts = follow(interleave(portal=portal, erp=erp), ALERTS, partial(_update_alerts, _suppliers(src)), output, pace)
-    return alerts.select(_ID, "freelancer_id", "deadline", "first_received")
 
 
-def _update_alerts(suppliers: DataFrame, store: Store, batch: DataFrame) -> None:
+def _update_alerts(store: Store, batch: DataFrame) -> None:
     """Look only at the invoices that are new or were not due yet, and at the alerts that have a new receipt.
 
     An invoice that was received in time can never turn into an alert, so it is forgotten.
     """
-    portal, deadline, first_received = part_of(batch, "portal"), F.col("deadline"), F.col("first_received")
-    latest_entry = F.greatest(F.max("created_date"), moment(store.notes.get(CLOCK, "0001-01-01")))
-    store.notes[CLOCK] = portal.agg(latest_entry.cast("string")).first()[0]
-    is_due = deadline < moment(store.notes[CLOCK])
-
-    arrived = lookup_join(portal.where(is_submitted()).drop("is_draft", "created_date"), suppliers, "freelancer_id")
-    receipts = _first_receipts(part_of(batch, "erp"))
-    earlier_receipts = store.read_or_empty(RECEIPTS, receipts)
-    new_receipts = store.append(RECEIPTS, receipts)
-    watched = materialize(
+    before, deadline, first_received = moment(store.notes.get(CLOCK, "0001-01-01")), F.col("deadline"), "first_received"
+    batch, seen = materialize_measured(batch, now=F.greatest(F.max("invoices.created_date"), before).cast("string"))
+    store.notes[CLOCK] = seen["now"]
+    receipts, is_due = part_of(batch, "receipts"), deadline < moment(seen["now"])
+
+    unknown = F.lit(None).cast("timestamp_ntz").alias(first_received)
+    arrived = part_of(batch, "invoices").where(is_submitted()).select(_ID, "freelancer_id", *MATCH_KEY, deadline, unknown)
+    late_news = receipts.where(F.col("is_new") & (F.col("first_deadline") < before))
+    revisited = rows_matching(store.read_or_empty(ALERTS, arrived), late_news, MATCH_KEY)
+    unreceived = materialize(
         arrived.unionByName(store.read_or_empty(NOT_YET_DUE, arrived))
-        .unionByName(rows_matching(store.read_or_empty(ALERTS, arrived), new_receipts, MATCH_KEY))
-        .distinct()
+        .unionByName(revisited)
+        .transform(lookup_join, receipts, MATCH_KEY)
+        .withColumn(first_received, F.least(first_received, "received_date"))
+        .where(F.col(first_received).isNull() | (F.col(first_received) > deadline))
+        .select(*arrived.columns)
     )
-    store.replace(NOT_YET_DUE, watched.where(~is_due))
-
-    due = watched.where(is_due)
-    known_receipts = _first_receipts(new_receipts.unionByName(rows_matching(earlier_receipts, due, MATCH_KEY)))
-    overdue = lookup_join(due, known_receipts, MATCH_KEY).where(first_received.isNull() | (first_received > deadline))
-    store.upsert(ALERTS, overdue, _ID, replaced=stored_matches(store, ALERTS, due.select(_ID), _ID))
-
-
-def _suppliers(src: Extract) -> DataFrame:
-    return mapped_suppliers(src).select("freelancer_id", "mapped_supplier_id")
-
-
-def _first_receipts(receipts: DataFrame) -> DataFrame:
-    return receipts.groupBy(*MATCH_KEY).agg(F.min("first_received").alias("first_received"))
+    store.replace(NOT_YET_DUE, unreceived.where(~is_due))
+    store.upsert(ALERTS, unreceived.where(is_due), _ID, replaced=revisited)

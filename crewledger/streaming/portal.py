@@ -5,19 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import flag, or_zero
 from crewledger.functions.dates import calendar_date, month_start
-from crewledger.operators.incremental import append_unseen, stored_matches
 from crewledger.plans.portal import presence_of
-from crewledger.sources.extract import Source, open_extract
+from crewledger.sources.extract import Source, checked_extract
+from crewledger.storage.scratch import materialize
 from crewledger.storage.store import Store
-from crewledger.streaming.runner import UNTIL_CAUGHT_UP, Pace, follow
+from crewledger.streaming.runner import UNTIL_CAUGHT_UP, Pace, first_deliveries, follow
 
 PRESENCE = "presence_flags"
 INTAKE = "portal_invoices"
 DAILY_ACTIVITY = "daily_activity"
-SEEN_ENTRIES = "daily_activity_entries"
-SEEN_VISITORS = "daily_activity_visitors"
 
 _DAY = ["log_day", "log_name"]
 
@@ -30,7 +27,7 @@ def stream_presence_flags(
     def upsert_changed(store: Store, changed: DataFrame) -> None:
         store.upsert(PRESENCE, changed, "freelancer_id")
 
-    log = open_extract(spark, source).stream("portal_log", pace.max_files)
+    log = checked_extract(spark, source).stream("portal_log", pace.max_files)
     return follow(presence_of(log), PRESENCE, upsert_changed, output, pace)
 
 
@@ -40,9 +37,11 @@ def stream_invoice_intake(
     """Land each portal invoice once, however often and late it is delivered, in a table divided by month of entry."""
 
     def append_new(store: Store, batch: DataFrame) -> None:
-        append_unseen(store, INTAKE, batch.distinct(), "portal_invoice_id", partition_by="created_month")
+        # A stream's own session has no adaptive execution, without which a heavy month could not be split.
+        store.append(INTAKE, materialize(batch, spark), partition_by="created_month")
 
-    invoices = open_extract(spark, source).stream("portal_invoices", pace.max_files)
+    delivered = checked_extract(spark, source).stream("portal_invoices", pace.max_files)
+    invoices = first_deliveries(delivered, "portal_invoice_id")
     return follow(invoices.withColumn("created_month", month_start("created_date")), INTAKE, append_new, output, pace)
 
 
@@ -50,30 +49,23 @@ def stream_daily_activity(
     spark: SparkSession, source: Source, output: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep exact daily counts of each log's entries and freelancers. A late row corrects its own day."""
-    entries = (
-        open_extract(spark, source)
+    kind = F.col("kind")
+    entry = F.when(F.col("freelancer_id").isNull(), "anonymous entry").otherwise("entry")
+    sightings = (
+        checked_extract(spark, source)
         .stream("portal_log", pace.max_files)
-        .where(F.col("created_date").isNotNull())
-        .select("log_id", "log_name", "freelancer_id", calendar_date("created_date").alias("log_day"))
+        .withColumn("log_day", calendar_date("created_date"))
+        .select(*_DAY, F.stack(F.lit(2), entry, "log_id", F.lit("visit"), "freelancer_id").alias("kind", "id"))
+        .where(F.col("log_day").isNotNull() & F.col("id").isNotNull())
     )
-    return follow(entries, DAILY_ACTIVITY, _count_new_entries, output, pace)
-
-
-def _count_new_entries(store: Store, batch: DataFrame) -> None:
-    """Distinct counts cannot be added up, but counts of the entries and visitors not seen before can."""
-    is_anonymous = F.col("freelancer_id").isNull()
-    entries = append_unseen(store, SEEN_ENTRIES, batch.distinct(), "log_id")
-    visits = entries.where(~is_anonymous).select(*_DAY, "freelancer_id").distinct()
-    visitors = append_unseen(store, SEEN_VISITORS, visits, visits.columns)
-    increments = (
-        entries.select(*_DAY, F.lit(1).alias("entries"), flag(is_anonymous).alias("entries_without_freelancer"))
-        .unionByName(visitors.select(*_DAY, F.lit(1).alias("freelancers")), allowMissingColumns=True)
-        .transform(_add_up)
+    # Distinct counts cannot be added up, but counts of the entries and visits not seen before can.
+    counts = (
+        first_deliveries(sightings, sightings.columns)
+        .groupBy(*_DAY)
+        .agg(
+            F.count_if(kind != "visit").alias("entries"),
+            F.count_if(kind == "visit").alias("freelancers"),
+            F.count_if(kind == "anonymous entry").alias("entries_without_freelancer"),
+        )
     )
-    so_far = stored_matches(store, DAILY_ACTIVITY, increments, _DAY)
-    store.upsert(DAILY_ACTIVITY, _add_up(increments.unionByName(so_far)), _DAY)
-
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    names = ("entries", "freelancers", "entries_without_freelancer")
-    return counts.groupBy(*_DAY).agg(*[or_zero(F.sum(name)).alias(name) for name in names])
+    return follow(counts, DAILY_ACTIVITY, lambda store, days: store.upsert(DAILY_ACTIVITY, days, _DAY), output, pace)

@@ -9,9 +9,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import Keys, key_list
 from crewledger.storage.scratch import batch_scratch
 from crewledger.storage.store import Store, empty_table, open_store
 
+CHECKPOINTS = "_checkpoints"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -25,7 +28,12 @@ UNTIL_CAUGHT_UP = Pace()
 
 
 def follow(
-    stream: DataFrame, table: str, apply: Callable[[Store, DataFrame], None], output: str | None, pace: Pace
+    stream: DataFrame,
+    table: str,
+    apply: Callable[[Store, DataFrame], object],
+    output: str | None,
+    pace: Pace,
+    mode: str = "update",
 ) -> DataFrame:
     """Let ``apply`` change the store for each batch of a stream, and return ``table`` once the stream stops.
 
@@ -34,7 +42,7 @@ def follow(
     """
     spark, progress = stream.sparkSession, f"{table}_last_batch"
     store = open_store(spark, output)
-    checkpoint = store.root / "_checkpoints" / table
+    checkpoint = store.root / CHECKPOINTS / table
     if progress in store.notes and not checkpoint.exists():
         raise RuntimeError(f"{checkpoint} is gone, so new batches cannot be told from old ones; use a new folder")
 
@@ -49,7 +57,7 @@ def follow(
         store.commit()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_once).outputMode("update").trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply_once).outputMode(mode).trigger(**trigger)
     query = writer.option("checkpointLocation", str(checkpoint)).start()
     try:
         query.awaitTermination()
@@ -63,6 +71,17 @@ def follow(
     return store.read(table)
 
 
+def first_deliveries(stream: DataFrame, keys: Keys) -> DataFrame:
+    """Pass on each key once, however often and late it comes. Rows with the same key must be copies.
+
+    Spark does not thin out a stream's copies before it shuffles them. So those from each input partition first meet
+    in a task of their own, and a row that makes up much of a batch does not fill a single one.
+    """
+    keys = key_list(keys)
+    thinned = stream.withColumn("_origin", F.spark_partition_id()).dropDuplicates([*keys, "_origin"])
+    return thinned.drop("_origin").dropDuplicates(keys)
+
+
 def interleave(**streams: DataFrame) -> DataFrame:
     """Several streams as one, so that one checkpoint covers them. ``part_of`` takes a batch apart again."""
     wrapped = [stream.select(F.struct(*stream.columns).alias(name)) for name, stream in streams.items()]

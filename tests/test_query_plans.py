@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -31,10 +32,18 @@ def steps(plan, operator):
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
 
+@pytest.fixture(scope="module", params=["small", "at_scale"])
+def plans(request, spark, at_scale, messy):
+    """Plans on large, skewed tables take samples and writes to build, so several are built at a time."""
+    session, folder = (spark, sample_tables("sf0.001")) if request.param == "small" else (at_scale, messy)
+    src, pool = Extract(session, folder), ThreadPoolExecutor(6)
+    yield {name: pool.submit(JOBS[name], session, src) for name in LAZY_JOBS}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", LAZY_JOBS)
-def test_no_step_pairs_all_rows_runs_python_or_gathers_rows_in_one_task(spark, src, name):
-    plan = plan_of(JOBS[name](spark, src))
-    assert not re.findall("CartesianProduct|NestedLoop|Python|InPandas|SinglePartition", plan)
+def test_no_step_pairs_all_rows_runs_python_or_gathers_rows_in_one_task(plans, name):
+    assert not re.findall("CartesianProduct|NestedLoop|Python|InPandas|SinglePartition", plan_of(plans[name].result()))
 
 
 def test_all_nine_flags_take_one_scan_and_one_shuffle(spark, src):
@@ -56,6 +65,6 @@ def test_filters_and_column_choices_reach_the_scan(spark, src):
 
 def test_log_that_is_divided_by_name_is_pruned(spark, src, tmp_path):
     src["portal_log"].write.partitionBy("log_name").parquet(f"{tmp_path}/portal_log.parquet")
-    divided = Extract(spark, str(tmp_path), checked=True)
+    divided = Extract(spark, str(tmp_path))
     assert divided["portal_log"].columns == src["portal_log"].columns
     assert re.search(r"PartitionFilters: .*= erp_supplier", plan_of(supplier_mapping(spark, divided)))

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import inspect
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from crewledger import Extract
+from crewledger import Extract, Store
+from crewledger.catalog import JOBS
+from crewledger.jobs.publish import RECONCILIATION, invoice_reconciliation
 from crewledger.plans.portal import portal_presence_flags
 from crewledger.sources.extract import SchemaError, conform, stack
 from crewledger.sources.schemas import SCHEMAS
 from crewledger.streaming.portal import stream_presence_flags
-from tests.support import assert_meets_definition, deliver, rows_of, sample_tables
+from tests.rows import booked, entered, ledger
+from tests.support import arrow_table, assert_meets_definition, deliver, rows_of, sample_tables
 
 TO_THE_MICROSECOND = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# The loaders read other files than the source tables, and their own tests give them faulty ones.
+WRITING_JOBS = [name for name, job in JOBS.items() if "output" in inspect.signature(job).parameters and "load" not in name]
+
 
 def test_sample_tables_have_the_declared_schemas(spark):
     Extract(spark, sample_tables("sf0.001")).check(SCHEMAS)
@@ -32,6 +39,23 @@ def test_check_lists_every_problem_at_once(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("name", WRITING_JOBS)
+def test_job_that_writes_refuses_tables_that_lack_a_column(spark, source, output, name):
+    narrow = {table: arrow_table(table, []).drop_columns(schema.names[-1]) for table, schema in SCHEMAS.items()}
+    with pytest.raises(SchemaError, match="is missing"):
+        JOBS[name](spark, source(**narrow), output=output)
+    assert Store(spark, output).version == 0
+
+
+def test_refused_source_leaves_the_published_table(spark, source, output):
+    tables = ledger([entered("A")], [booked("A", 1)])
+    invoice_reconciliation(spark, source(**tables), output)
+    tables["erp_invoices"] = arrow_table("erp_invoices", tables["erp_invoices"]).drop_columns("active")
+    with pytest.raises(SchemaError, match="erp_invoices.active is missing"):
+        invoice_reconciliation(spark, source(**tables), output)
+    assert rows_of(Store(spark, output).read(RECONCILIATION), "is_erp_record_active") == [(1,)]
+
+
 def test_fingerprint_changes_with_the_files(spark, source):
     folder = source()
     before = Extract(spark, folder).fingerprint(SCHEMAS)
@@ -56,6 +80,14 @@ def test_separate_logs_with_boolean_flags_are_stacked_into_one(spark):
     assert rows_of(flags, "freelancer_id", "is_tos_accepted", "is_activity_logged") == [(7, 1, 0), (8, 0, 1)]
 
 
+def test_part_is_refused_without_its_key_unless_its_name_for_it_is_given(spark):
+    logs = {"timesheets": spark.sql("SELECT 2 AS log_id, 8 AS PersonNo")}
+    with pytest.raises(SchemaError, match="portal_log.freelancer_id is missing from timesheets"):
+        stack(logs, "portal_log", tag="log_name")
+    stacked = stack(logs, "portal_log", tag="log_name", columns={"freelancer_id": "personno"})
+    assert rows_of(stacked, "log_name", "freelancer_id") == [("timesheets", 8)]
+
+
 def test_streams_can_come_from_any_reader(spark, messy, tmp_path):
     fixed = Extract(spark, messy)["portal_log"]
     fixed.write.option("timestampNTZFormat", TO_THE_MICROSECOND).json(f"{tmp_path}/log")

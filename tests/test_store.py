@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewledger import Store
 from crewledger.operators.incremental import rows_matching
-from crewledger.storage.scratch import batch_scratch, materialize
+from crewledger.storage.scratch import Iterations, batch_scratch, keeping_only, materialize
 from tests.support import rows_of
 
 
@@ -96,10 +96,28 @@ def test_intermediate_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert stored.count() == 5
 
 
-def test_batch_removes_its_own_intermediate_rows_and_no_others(spark):
-    def exists(rows):
-        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+def exists(rows):
+    return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+
+def test_each_step_of_a_loop_frees_the_one_before(spark):
+    start, steps = materialize(spark.range(5)), Iterations()
+    first, _ = steps.advance(start, rows=F.count("*"))
+    second, measured = steps.advance(first.where("id > 0"), rows=F.count("*"))
+    assert (exists(start), exists(first), exists(second), measured) == (True, False, True, {"rows": 4})
+
+
+def test_only_the_result_of_a_job_with_intermediate_tables_is_kept(spark):
+    on_the_way = []
 
+    def build():
+        on_the_way.append(materialize(spark.range(5)))
+        return on_the_way[0].where("id > 2")
+
+    assert rows_of(keeping_only(spark, build)) == [(3,), (4,)] and not exists(on_the_way[0])
+
+
+def test_batch_removes_its_own_intermediate_rows_and_no_others(spark):
     before = materialize(spark.range(5))
     with batch_scratch(spark):
         inside = materialize(before)
