@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.iban import IBAN_PATTERN, clean_iban, has_valid_check_digits, iban_digits
-from crewledger.functions.text import alphanumeric_key, is_blank
+from crewledger.functions.iban import clean_iban, iban_digits, iban_verdict
+from crewledger.functions.text import alphanumeric_key
 from crewledger.plans.records import enabled_accounts, held_by_freelancers, invoicing_bank_links
 from crewledger.sources.extract import Source, open_extract
 
@@ -30,16 +30,10 @@ def shared_bank_accounts(spark: SparkSession, source: Source) -> DataFrame:
 
 def iban_validation(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each stored IBAN is ``valid``, ``missing``, of a ``bad_format`` or has a ``bad_checksum``."""
-    verdict = (
-        F.when(is_blank("iban_clean"), "missing")
-        .when(~F.col("iban_clean").rlike(IBAN_PATTERN), "bad_format")
-        .when(~has_valid_check_digits("digits"), "bad_checksum")
-        .otherwise("valid")
-    )
     return (
         open_extract(spark, source)["bank_details"]
         .select("bank_information_id", clean_iban("iban").alias("iban_clean"))
         .distinct()
         .withColumn("digits", iban_digits("iban_clean"))
-        .select("bank_information_id", "iban_clean", verdict.alias("verdict"))
+        .select("bank_information_id", "iban_clean", iban_verdict("iban_clean", "digits").alias("verdict"))
     )

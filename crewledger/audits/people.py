@@ -42,6 +42,16 @@ def scope_exclusion_reasons(spark: SparkSession, source: Source, scope: Scope =
 def payment_readiness(spark: SparkSession, source: Source, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Audited freelancers who lack something needed for payment. ``invoices_sent`` shows how urgent that is."""
     src = open_extract(spark, source)
+    return (
+        with_missing_items(src, people_in_scope(src, scope).select("freelancer_id"))
+        .where(F.col("missing_count") > 0)
+        .join(invoices_sent(src), "freelancer_id", "left")
+        .select("freelancer_id", "missing_items", "missing_count", or_zero("invoices_sent").alias("invoices_sent"))
+    )
+
+
+def with_missing_items(src: Extract, people: DataFrame) -> DataFrame:
+    """Add each freelancer's features, and the names and number of the things that they lack for a payment."""
     rules = presence_rules()
     steps = {"terms": rules["is_tos_accepted"], "supplier": rules["is_erp_synced"] & all_filled("erp_supplier_id")}
     done = presence_flags(src["portal_log"].where(steps["terms"] | steps["supplier"]), "freelancer_id", steps)
@@ -54,16 +64,10 @@ def payment_readiness(spark: SparkSession, source: Source, scope: Scope = DEFAUL
         "bank_verification": F.col("has_bank_verification_doc") == 0,
     }
     return (
-        with_features(src, people_in_scope(src, scope).select("freelancer_id"))
+        with_features(src, people)
         .transform(attach_flags, done, "freelancer_id", steps, hot_people(src))
-        .join(invoices_sent(src), "freelancer_id", "left")
-        .select(
-            "freelancer_id",
-            all_that_apply(lacking).alias("missing_items"),
-            sum(flag(is_lacking) for is_lacking in lacking.values()).alias("missing_count"),
-            or_zero("invoices_sent").alias("invoices_sent"),
-        )
-        .where(F.col("missing_count") > 0)
+        .withColumn("missing_items", all_that_apply(lacking))
+        .withColumn("missing_count", sum(flag(is_lacking) for is_lacking in lacking.values()))
     )
 
 

@@ -10,6 +10,7 @@ from crewledger.audits import (
     amounts,
     banking,
     changes,
+    collation,
     controls,
     duplicates,
     grain,
@@ -19,7 +20,19 @@ from crewledger.audits import (
     selection,
     suppliers,
 )
-from crewledger.jobs import history, incremental, landing, publish, validation
+from crewledger.jobs import (
+    claims,
+    clearing,
+    history,
+    incremental,
+    landing,
+    payment_run,
+    publish,
+    source_load,
+    star_schema,
+    validation,
+    valuation,
+)
 from crewledger.models import forecast, linkage, predictions, segments
 from crewledger.networks import approvers, identities
 from crewledger.plans import portal, reconciliation, records, scope
@@ -41,7 +54,13 @@ _JOBS: tuple[Job, ...] = (
     history.profile_history_merge,
     incremental.reconciliation_incremental_refresh,
     landing.load_erp_export,
+    source_load.load_source_tables,
     validation.portal_invoice_validation,
+    claims.claimed_amount_reconciliation,
+    clearing.one_to_one_invoice_clearing,
+    valuation.euro_spend_valuation,
+    payment_run.payment_run_screening,
+    star_schema.reporting_star_schema,
     # Their parts and variants
     portal.portal_presence_flags,
     portal.supplier_mapping,
@@ -60,6 +79,7 @@ _JOBS: tuple[Job, ...] = (
     changes.erp_amount_revisions,
     changes.profile_change_log,
     changes.hr_warehouse_differences,
+    collation.collation_audit,
     controls.approver_conflicts_of_interest,
     controls.approver_coverage_gaps,
     controls.payments_before_clearance,

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from crewledger.catalog import JOBS, Job, purpose
 from crewledger.jobs.landing import load_erp_export
+from crewledger.jobs.source_load import Reader, load_source_tables
 from crewledger.plans.scope import Scope
 from crewledger.session import build_session
 from crewledger.sources.extract import Extract, Source
@@ -41,11 +42,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         src = Extract.from_catalog(spark, options.source)
     else:
         src = Extract(spark, options.source)
+    # The loaders read what comes before the working tables.
+    source_tables = (lambda table: spark.table(f"{options.source}.{table}")) if options.catalog else options.source
+    other_sources = {load_erp_export: options.source, load_source_tables: source_tables}
     for name in options.jobs:
-        run(spark, name, options.source if JOBS[name] is load_erp_export else src, options.output, **parameters[name])
+        run(spark, name, other_sources.get(JOBS[name], src), options.output, **parameters[name])
 
 
-def run(spark: SparkSession, name: str, source: Source, output: str, **parameters: Any) -> None:
+def run(spark: SparkSession, name: str, source: Source | Reader, output: str, **parameters: Any) -> None:
     """Run a job. One that does not maintain tables of its own has its result published under its name."""
     job = JOBS[name]
     if "output" in inspect.signature(job).parameters:

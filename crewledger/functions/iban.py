@@ -7,6 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crewledger.functions.text import is_blank
+
 # Country letters, check digits and an account of 11 to 30 characters.
 IBAN_PATTERN = r"\A[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}\z"
 
@@ -34,3 +36,13 @@ def has_valid_check_digits(digits: Column | str) -> Column:
         value = F.substring(digits, chunk * _CHUNK_DIGITS + 1, _CHUNK_DIGITS).try_cast("long")
         remainder = (remainder * pow(10, _CHUNK_DIGITS, 97) + value) % 97
     return remainder == 1
+
+
+def iban_verdict(clean: str, digits: str) -> Column:
+    """``valid``, ``missing``, ``bad_format`` or ``bad_checksum``, from columns of ``clean_iban`` and ``iban_digits``."""
+    return (
+        F.when(is_blank(clean), "missing")
+        .when(~F.col(clean).rlike(IBAN_PATTERN), "bad_format")
+        .when(~has_valid_check_digits(digits), "bad_checksum")
+        .otherwise("valid")
+    )

@@ -46,6 +46,10 @@ def distinct_invoices(src: Extract, *columns: str, submitted_only: bool = False)
     return invoices.select("portal_invoice_id", "freelancer_id", *columns).distinct()
 
 
+def distinct_claims(src: Extract) -> DataFrame:
+    return src["portal_claims"].dropDuplicates(["portal_invoice_id"])
+
+
 def invoices_sent(src: Extract) -> DataFrame:
     """Each freelancer who has submitted invoices, with their number."""
     submitted = distinct_invoices(src, submitted_only=True).where(all_filled("freelancer_id"))

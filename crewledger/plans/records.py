@@ -55,13 +55,29 @@ def known_to_hr(src: Extract, people: DataFrame) -> DataFrame:
     return people.join(listed, "freelancer_id")
 
 
+def usable_accounts(src: Extract) -> DataFrame:
+    """The enabled accounts that belong to a listed banking system."""
+    systems = lookups.code_labels(src, lookups.BANKING_SYSTEMS, "system_code", "banking_system")
+    usable = lookup_join(enabled_accounts(src), systems, "system_code", "inner")
+    return usable.select("bank_information_id", "bank_name", "bic", "iban", "banking_system")
+
+
+def complete_addresses(src: Extract) -> DataFrame:
+    """The addresses with a listed city and country."""
+    cities = lookups.code_labels(src, lookups.CITIES, "city_code", "city")
+    countries = lookups.code_labels(src, lookups.COUNTRIES, "country_code", "country")
+    complete = lookup_chain(
+        src["addresses"].withColumnRenamed("street_line", "address_line"),
+        Lookup(cities, "city_code", "inner"),
+        Lookup(countries, "country_code", "inner", src.hot_keys("addresses", "country_code")),
+    )
+    return complete.select("address_id", "address_line", "zip_code", "city", "country")
+
+
 def latest_bank_account(spark: SparkSession, source: Source) -> DataFrame:
     """Each worker's newest invoicing account that is enabled and belongs to a listed banking system."""
     src = open_extract(spark, source)
-    systems = lookups.code_labels(src, lookups.BANKING_SYSTEMS, "system_code", "banking_system")
-    usable = lookup_join(enabled_accounts(src), systems, "system_code", "inner")
-    accounts = usable.select("bank_information_id", "bank_name", "bic", "iban", "banking_system")
-    return _newest(src, invoicing_bank_links(src), accounts, "bank_information_id")
+    return _newest(src, invoicing_bank_links(src), usable_accounts(src), "bank_information_id")
 
 
 def latest_billing_address(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,15 +86,7 @@ def latest_billing_address(spark: SparkSession, source: Source) -> DataFrame:
     An incomplete address is passed over, so an older one may win; ``billing_address_fallbacks`` lists those cases.
     """
     src = open_extract(spark, source)
-    cities = lookups.code_labels(src, lookups.CITIES, "city_code", "city")
-    countries = lookups.code_labels(src, lookups.COUNTRIES, "country_code", "country")
-    complete = lookup_chain(
-        src["addresses"].withColumnRenamed("street_line", "address_line"),
-        Lookup(cities, "city_code", "inner"),
-        Lookup(countries, "country_code", "inner"),
-    )
-    addresses = complete.select("address_id", "address_line", "zip_code", "city", "country")
-    return _newest(src, invoicing_address_links(src), addresses, "address_id")
+    return _newest(src, invoicing_address_links(src), complete_addresses(src), "address_id")
 
 
 def _newest(src: Extract, links: DataFrame, usable: DataFrame, target_id: str) -> DataFrame:

@@ -48,7 +48,7 @@ def keeping_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFra
         return _written(build(), path)
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, together with aggregates taken while writing, which spares loops a job per step."""
     return _measured(rows, _step_path(rows.sparkSession), metrics)
 
@@ -59,7 +59,7 @@ class Iterations:
     def __init__(self) -> None:
         self._free_last: Callable[[], object] = lambda: None
 
-    def advance(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def advance(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """``materialize_measured``, after which the rows of the last step are gone."""
         folder, free = SharedPath(rows.sparkSession, _step_path(rows.sparkSession)).removable_folder("iteration")
         result = _measured(rows, f"{folder}/rows", metrics)

@@ -86,6 +86,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "portal_log": dice.with_copies([_log_entry(dice, log_id) for log_id in range(1500)]),
         "portal_invoices": dice.with_copies([_portal_invoice(dice, invoice) for invoice in range(300)]),
         "erp_invoices": [_erp_version(dice, key) for key in range(700)],
+        "portal_claims": dice.with_copies([_claim(dice, invoice) for invoice in range(20, 320)]),
+        "exchange_rates": [_rate(dice, key) for key in range(120)],
     }
 
 
@@ -194,3 +196,21 @@ def _erp_version(dice: _Dice, key: int) -> dict:
         "valid_from": dice.time(),
         "active": dice.flag(),
     }
+
+
+def _claim(dice: _Dice, invoice: int) -> dict:
+    return {
+        "portal_invoice_id": invoice,
+        "currency_id": dice.mostly("EUR", "eur ", "USD"),
+        "claimed_net": dice.amount(),
+        "claimed_gross": dice.amount(),
+    }
+
+
+def _rate(dice: _Dice, key: int) -> dict:
+    return {
+        "rate_key": key,
+        "currency_id": dice.one_of(["eur", "eur", "", "EUR"]),
+        "rate_date": dice.time(),
+        "units_per_euro": dice.one_of(["0", "-1", "0.5", "2", "25"]),
+    }

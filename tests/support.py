@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from crewledger.definitions import sql_definition
-from crewledger.sources.schemas import MONEY, SCHEMAS, TIME
+from crewledger.sources.schemas import SCHEMAS
 from crewledger.storage.store import Store
 
 
@@ -30,6 +30,8 @@ class Interrupted(Exception):
 
 
 def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -56,8 +58,8 @@ def numbered(key: str, *rows: dict) -> list[dict]:
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """A source table from rows that leave out their null columns, and give times and amounts as text."""
-    parsers = {TIME: datetime.fromisoformat, MONEY: Decimal}
-    types = {field.name: field.dataType for field in SCHEMAS[name]}
+    parsers = {"timestamp_ntz": datetime.fromisoformat, "decimal": Decimal}
+    types = {field.name: field.dataType.typeName() for field in SCHEMAS[name]}
 
     def typed(column: str, value: object) -> object:
         return parsers[types[column]](str(value)) if value is not None and types[column] in parsers else value

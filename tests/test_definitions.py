@@ -23,6 +23,7 @@ UNDEFINED_JOBS = {
     "freelancer_segments",
     "invoice_rejection_risk",
     "load_erp_export",
+    "load_source_tables",
     "payment_time_prediction",
 }
 

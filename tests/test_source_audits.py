@@ -6,6 +6,7 @@ from datetime import datetime
 
 from crewledger.audits import changes, integrity
 from crewledger.audits.banking import shared_bank_accounts
+from crewledger.audits.collation import collation_audit
 from crewledger.audits.people import payment_readiness, profile_as_of_invoice
 from crewledger.audits.selection import invoice_amount_outliers
 from crewledger.jobs.publish import profile_features
@@ -130,3 +131,33 @@ def test_features_and_what_is_missing_from_them_for_a_payment(spark, source):
     ]
     everything = "terms,supplier,iban,address,incorporation,bank_verification"
     assert rows_of(payment_readiness(spark, folder)) == [(2, everything, 6, 1)]
+
+
+def test_ignoring_case_and_trailing_blanks_gains_and_loses_records(spark, source):
+    versions = profiles(
+        {},
+        {"freelancer_id": None, "worker_type": "consultant", "business_unit": "eu_fr ", "engagement_status": "ACTIVE"},
+        {"employed_by": "Internal_Self_Emp"},
+        {"worker_type": " Consultant"},
+        {"business_unit": "EU_PL"},
+        {"freelancer_id": 2, "agreement_type": "Undefined"},
+        period(2, "01", "02"),
+        period(2, "02", "03", agreement_type="undefined"),
+    )
+    files = on_file(
+        [(1, {}), (1, {"bank_type_code": 2}), (1, {"bank_type_code": 3}), (1, {"bank_type_code": 2, "is_disabled": 1})],
+        [(1, {"address_type_code": 2}), (1, {"address_type_code": 2, "city_code": 9})],
+    )
+    files["record_links"].append(files["record_links"][0] | {"bank_type_code": 2})
+    log = [logged("compliance_docs", 1, category_code=code, is_disabled=off) for code, off in [(5, 0), (6, 0), (6, None)]]
+    units = [*UNITS, {"business_unit_code": "Eu_Pl", "is_active_entity": 1}]
+    folder = source(**files, **ledger([], [], log), worker_profiles=versions, business_units=units, lookups=FILE_CODES)
+    assert rows_of(collation_audit(spark, folder)) == [
+        ("account", 2, 1, "gained"),
+        ("address", 1, 1, "gained"),
+        ("document", 2, 1, "gained"),
+        ("profile", 2, None, "gained"),
+        ("profile", 3, 1, "lost"),
+        ("profile", 5, 1, "gained"),
+        ("profile", 6, 2, "gained"),
+    ]
