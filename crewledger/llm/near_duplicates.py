@@ -94,7 +94,9 @@ def _digest(text: str) -> Column:
 
 
 def _members(documents: DataFrame) -> DataFrame:
-    return materialize(documents.select("doc_id", _digest("text").alias("digest"), F.octet_length("text").alias("size")))
+    return materialize(
+        documents.select("doc_id", _digest("text").alias("digest"), F.octet_length("text").alias("size"))
+    )
 
 
 def _text_classes(documents: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -46,8 +46,10 @@ class Capacity:
     measure: Literal["norm", "dot"] = "norm"
 
     def __post_init__(self) -> None:
-        if min(self.tokens, self.documents, self.attention, self.weights[0]) <= 0 or self.measure not in ("norm", "dot"):
-            raise ValueError(f"{self} needs positive capacities, a weight for tokens and the measure norm or dot")
+        if min(self.tokens, self.documents, self.attention, self.weights[0]) <= 0:
+            raise ValueError(f"{self} needs positive capacities and a weight for tokens")
+        if self.measure not in ("norm", "dot"):
+            raise ValueError(f"the measure must be norm or dot, not {self.measure}")
 
 
 class OpenSequences:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from crewledger.llm.ragged import from_binary, offsets_of, to_binary, to_list
+from crewledger.llm.ragged import from_binary, to_binary, to_list
 from crewledger.llm.tasks import Memo, computed, per_worker, whole_text
 from crewledger.llm.words import Words
 

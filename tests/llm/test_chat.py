@@ -25,7 +25,9 @@ def read_back(windows) -> dict[int | None, list[dict]]:
     parsed = windows.withColumns({"turns": parse_turns(text), "targets": target_texts(text, F.col("loss_spans"))})
     for row in sorted(records(parsed), key=lambda row: row["first_turn"]):
         turns = [(turn["role"], turn["text"]) for turn in row["turns"]]
-        found[row["conv_id"]].append(row | {"context": turns[: row["context_turns"]], "new": turns[row["context_turns"] :]})
+        found[row["conv_id"]].append(
+            row | {"context": turns[: row["context_turns"]], "new": turns[row["context_turns"] :]}
+        )
     return found
 
 
@@ -55,7 +57,9 @@ def test_long_conversations_keep_to_the_budget_and_come_back(request, session):
         roles = draw.choices(["user", "assistant", "tool", "system"], [10, 10, 1, 0.5], k=count)
         said[conv_id] = [(role, f"{n}:".ljust(draw.choice([1, 5, 9, 20, 70]), "x")) for n, role in enumerate(roles)]
     rows = [(conv_id, 3 * n, *turn) for conv_id, turns in said.items() for n, turn in enumerate(turns)]
-    windows = chat_windows(conversations(request.getfixturevalue(session), draw.sample(rows, len(rows))), budget, F.length)
+    windows = chat_windows(
+        conversations(request.getfixturevalue(session), draw.sample(rows, len(rows))), budget, F.length
+    )
     found = read_back(windows)
     assert found.keys() == said.keys()
     for conv_id, turns in said.items():

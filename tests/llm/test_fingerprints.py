@@ -57,7 +57,9 @@ def test_odd_texts_get_bounded_fingerprints_that_depend_on_nothing_else(spark):
 
 def test_likeness_equals_a_plain_edit_distance(spark):
     base = prose(1, 700)
-    texts = ["", "x", "ab", "a" * 900, "b" * 900, prose(2, 700), *[base[:size] for size in (900, 1900, 2100, 4000)], base]
+    texts = [
+        "", "x", "ab", "a" * 900, "b" * 900, prose(2, 700), *[base[:size] for size in (900, 1900, 2100, 4000)], base
+    ]
     pairs = list(product([fingerprint_bytes(text.encode()) for text in texts], repeat=2))
     assert likenesses(spark, pairs) == pytest.approx([plain_likeness(*pair) for pair in pairs])
     assert likenesses(spark, [(None, pairs[0][0]), (None, None)]) == [None, None]

@@ -24,7 +24,9 @@ LINKS = "".join(f"<div><a href='/{number}'>section {number}</a></div>" for numbe
 
 
 def pages(spark, texts):
-    return frame(spark, [(number or None, text) for number, text in enumerate(texts)], page_id=pa.int64(), html=pa.string())
+    return frame(
+        spark, [(number or None, text) for number, text in enumerate(texts)], page_id=pa.int64(), html=pa.string()
+    )
 
 
 @pytest.fixture(scope="module")
@@ -85,5 +87,7 @@ def test_the_sample_gives_exactly_its_articles(spark):
         inside = re.search(r"<article>(.*)</article>", page, re.DOTALL)[1]
         return " ".join(html.unescape(re.sub(r"<[^>]*>", " ", inside)).split())
 
-    expected = [(row["page_id"], row["url"], text, len(text)) for row in sample("pages") for text in [article(row["html"])]]
+    expected = [
+        (row["page_id"], row["url"], text, len(text)) for row in sample("pages") for text in [article(row["html"])]
+    ]
     assert rows_of(page_main_texts(spark, sample_tables("sf0.01"))) == sorted(expected)

@@ -69,7 +69,9 @@ def test_odd_rows_are_packed_whole_within_every_capacity(spark, tokenizer, libra
 
 def test_ties_are_placed_alike_however_the_input_is_divided(spark, tokenizer):
     docs = documents(spark, [(number, prose(number % 3, 20)) for number in range(120)])
-    one, other = (pack_documents(rows, tokenizer, Capacity(128), pool_documents=40) for rows in (docs, docs.repartition(5)))
+    one, other = (
+        pack_documents(rows, tokenizer, Capacity(128), pool_documents=40) for rows in (docs, docs.repartition(5))
+    )
     assert_same_rows(one, other)
 
 

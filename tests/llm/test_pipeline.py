@@ -15,7 +15,9 @@ from tests.support import rows_of, sample_tables
 def write_corpus(spark, folder: str, rows: list[tuple], labels: list[tuple]) -> str:
     clashes = dict.fromkeys(("label", "score", "digest", "length"), F.lit("clash"))
     documents(spark, rows).withColumns(clashes).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, labels, doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32()).write.parquet(f"{folder}/labels.parquet")
+    frame(
+        spark, labels, doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32()
+    ).write.parquet(f"{folder}/labels.parquet")
     return folder
 
 

@@ -38,7 +38,9 @@ def plain_counts(text: str | None) -> dict[str, int]:
         "word_chars": sum(map(len, words)),
         "n_symbols": len(re.findall(r"[#*$%&|<>]", text or "")),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}),
+        "n_repeat_words": len(
+            {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+        ),
     }
 
 

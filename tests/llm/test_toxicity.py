@@ -84,7 +84,9 @@ def test_the_end_of_a_very_long_text_is_read(model):
 
 
 def test_copies_of_a_toxic_document_do_not_taint_its_other_words(spark):
-    story = " ".join(f"rare{letter}word{letter}." if n % 5 == 4 else f"{letter}ym{letter}" for n, letter in enumerate("cjqxz" * 4))
+    story = " ".join(
+        f"rare{letter}word{letter}." if n % 5 == 4 else f"{letter}ym{letter}" for n, letter in enumerate("cjqxz" * 4)
+    )
     rows = [(n, with_insult(n, 60, INSULTS[n % 4]) if n % 3 == 0 else prose(n, 60)) for n in range(300)]
     copies = [(300 + 3 * n, f"{story} nitwit. {prose(n, 3)}") for n in range(150)]
     known = labels(spark, [(n, int(n % 3 == 0)) for n, _ in rows + copies])
