@@ -71,7 +71,8 @@ def credit_note_offsets(spark: SparkSession, source: Source) -> DataFrame:
     )
     takes_part = all_filled(*key, "received_date") & ~F.col("is_void")
     # Credit notes are rare, so most invoices need not be put in order at all.
-    credited = lookup_join(documents.where(takes_part), documents.where(is_credit).select(*key).distinct(), key, "inner")
+    credit_amounts = documents.where(is_credit).select(*key).distinct()
+    credited = lookup_join(documents.where(takes_part), credit_amounts, key, "inner")
     # Invoices and credit notes nest like brackets. At each depth they alternate, and so neighbours belong together.
     nested = ordered_groups(credited, key, order).scan(open=running_sum(1 - 2 * flag(is_credit))).rows()
     paired = ordered_groups(nested.withColumn("depth", F.col("open") + flag(is_credit)), [*key, "depth"], order)

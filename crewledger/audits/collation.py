@@ -16,6 +16,8 @@ from crewledger.plans.portal import INCORPORATION_LABEL, valid_documents
 from crewledger.plans.scope import DEFAULT_SCOPE, UNDEFINED_AGREEMENT, Scope, profiles_in_scope
 from crewledger.sources.extract import Extract, Source, open_extract
 
+_RECORD = ["record_kind", "record_id", "freelancer_id"]
+
 
 def collation_audit(spark: SparkSession, source: Source, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The profiles, accounts, addresses and documents that count only if, or only unless, case is ignored.
@@ -29,13 +31,13 @@ def collation_audit(spark: SparkSession, source: Source, scope: Scope = DEFAULT_
 
     def differences(*kinds: str) -> DataFrame:
         sides = [
-            passing[kind].toDF("record_id", "freelancer_id").withColumns({"record_kind": F.lit(kind), "collated": F.lit(side)})
+            passing[kind].select(F.lit(kind), "*", F.lit(side)).toDF(*_RECORD, "collated")
             for side, passing in ((False, exact), (True, collated))
             for kind in kinds
         ]
         return (
             reduce(DataFrame.union, sides)
-            .groupBy("record_kind", "record_id", "freelancer_id")
+            .groupBy(*_RECORD)
             .agg(F.when(F.bool_and("collated"), "gained").when(~F.bool_or("collated"), "lost").alias("effect"))
             .where(F.col("effect").isNotNull())
         )
@@ -82,5 +84,6 @@ def _respelled_tables(src: Extract, scope: Scope) -> Extract:
 
 
 def _respelled(column: str, words: Iterable[str]) -> Column:
-    alike = F.filter(F.lit(list(words)).cast("array<string>"), lambda word: collation_key(word) == collation_key(column))
+    known = F.lit(list(words)).cast("array<string>")
+    alike = F.filter(known, lambda word: collation_key(word) == collation_key(column))
     return F.coalesce(F.get(alike, 0), column)

@@ -11,7 +11,8 @@ WITH RECURSIVE queued AS (
     SELECT DISTINCT queue, 0::BIGINT AS turn, []::BIGINT[] AS stack, NULL::BIGINT AS invoice_id, NULL::BIGINT AS top
     FROM queued WHERE is_credit
     UNION ALL
-    SELECT q.queue, q.turn, if(is_credit, array_pop_back(stack), list_append(stack, q.invoice_id)), q.invoice_id, stack[-1]
+    SELECT q.queue, q.turn, if(is_credit, array_pop_back(stack), list_append(stack, q.invoice_id)),
+           q.invoice_id, stack[-1]
     FROM walk w JOIN queued q ON q.queue = w.queue AND q.turn = w.turn + 1
 )
 SELECT c.invoice_id AS credit_note_id, i.invoice_id AS cancelled_invoice_id, c.supplier_id, c.currency_id,

@@ -1,7 +1,8 @@
 WITH numbers AS (
     SELECT freelancer_id, lower(trim(erp_invoice_number, ' ')) AS whole,
            regexp_extract(whole, '(?s)^(.*?)(\d{1,18})(\D*)$', ['head', 'digits', 'tail']) AS at_end,
-           regexp_extract(whole, '(?s)^(.*?)(\d{1,18})(\D+(?:19|20)\d\d\D*)$', ['head', 'digits', 'tail']) AS before_year
+           regexp_extract(whole, '(?s)^(.*?)(\d{1,18})(\D+(?:19|20)\d\d\D*)$', ['head', 'digits', 'tail'])
+               AS before_year
     FROM portal_invoices
     WHERE freelancer_id IS NOT NULL AND regexp_matches(whole, '\d')
 ), readings AS (

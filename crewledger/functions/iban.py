@@ -39,7 +39,7 @@ def has_valid_check_digits(digits: Column | str) -> Column:
 
 
 def iban_verdict(clean: str, digits: str) -> Column:
-    """``valid``, ``missing``, ``bad_format`` or ``bad_checksum``, from columns of ``clean_iban`` and ``iban_digits``."""
+    """``valid``, ``missing``, ``bad_format`` or ``bad_checksum``, by the ``clean_iban`` and its ``iban_digits``."""
     return (
         F.when(is_blank(clean), "missing")
         .when(~F.col(clean).rlike(IBAN_PATTERN), "bad_format")

@@ -40,7 +40,8 @@ def one_to_one_invoice_clearing(
             pairs, measured = materialize_measured(rule(items).withColumn("outcome", F.lit(name)), rows=F.count("*"))
             cleared, counts[name] = pairs if cleared is None else cleared.union(pairs), measured["rows"]
             both_ends = F.stack(F.lit(2), F.lit(False), "portal_invoice_id", F.lit(True), "invoice_id")
-            items = materialize(items.join(pairs.select(both_ends.alias("in_erp", "id")), ["id", "in_erp"], "left_anti"))
+            paired = pairs.select(both_ends.alias("in_erp", "id"))
+            items = materialize(items.join(paired, ["id", "in_erp"], "left_anti"))
         store.replace(CLEARED, cleared)
         in_erp = F.col("in_erp")
         left_over = items.select(
@@ -55,16 +56,17 @@ def one_to_one_invoice_clearing(
 
 def _items(src: Extract) -> DataFrame:
     """The invoices of both sides in the same columns."""
-    portal = (
-        mapped_invoices(src, "erp_technical_invoice_id", "created_date", submitted_only=True)
-        .join(distinct_claims(src), "portal_invoice_id", "left")
-        .select("portal_invoice_id", "erp_technical_invoice_id", "created_date", "claimed_gross", "currency_id", *MATCH_KEY)
+    in_both = ["currency_id", *MATCH_KEY]
+    claimed = mapped_invoices(src, "erp_technical_invoice_id", "created_date", submitted_only=True).join(
+        distinct_claims(src), "portal_invoice_id", "left"
+    )
+    portal = claimed.select(
+        F.lit(False), "portal_invoice_id", "erp_technical_invoice_id", "created_date", "claimed_gross", *in_both
     )
     erp = with_match_key(current_invoices(src)).select(
-        "invoice_id", "invoice_id", "received_date", "total_amount_incl_tax", "currency_id", *MATCH_KEY
+        F.lit(True), "invoice_id", "invoice_id", "received_date", "total_amount_incl_tax", *in_both
     )
-    names = ["id", "technical_id", "time", "amount", "currency_id", *MATCH_KEY]
-    return portal.toDF(*names).withColumn("in_erp", F.lit(False)).union(erp.toDF(*names).withColumn("in_erp", F.lit(True)))
+    return portal.union(erp).toDF("in_erp", "id", "technical_id", "time", "amount", *in_both)
 
 
 def _paired_in_turn(items: DataFrame, keys: list[str]) -> DataFrame:

@@ -38,10 +38,11 @@ def payment_run_screening(
     and the held payments are published together.
     """
     src, store = checked_extract(spark, source), open_store(spark, output)
+    approved = codes(src, INVOICE_STATUSES, "status_code", *PAYABLE_STATUSES)
     payable = shared(
         current_invoices(src)
         .where(F.col("payment_date").isNull())
-        .transform(lookup_join, codes(src, INVOICE_STATUSES, "status_code", *PAYABLE_STATUSES), "status_code", "left_semi")
+        .transform(lookup_join, approved, "status_code", "left_semi")
         .select(*_PAYMENT, "invoice_id", F.col("total_amount_incl_tax").alias("amount_gross"), "due_date")
     )
     sums = payable.groupBy(*_PAYMENT).agg(
@@ -60,9 +61,9 @@ def payment_run_screening(
         "nothing_owed": F.col("amount_gross") <= 0,
     }
     screened = materialize(
-        lookup_join(sums, _payees(src, scope), "supplier_id", hot=src.hot_keys("erp_invoices", "supplier_id")).select(
-            *sums.drop("is_complete").columns, "freelancer_id", "iban", first_that_applies(reasons, "release").alias("decision")
-        )
+        lookup_join(sums, _payees(src, scope), "supplier_id", hot=src.hot_keys("erp_invoices", "supplier_id"))
+        .withColumn("decision", first_that_applies(reasons, "release"))
+        .select(*sums.drop("is_complete").columns, "freelancer_id", "iban", "decision")
     )
     released = screened.where(F.col("decision") == "release")
     store.notes[RELEASED] = {

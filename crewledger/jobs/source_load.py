@@ -61,7 +61,9 @@ def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
         for name, rows in tables.items()
     ]
     # A cell that counts for nothing keeps the columns of an empty table in the result.
-    listed = [{"table_name": name, "column_name": column, "rows": 0} for name in tables for column in tables[name].columns]
+    listed = [
+        {"table_name": name, "column_name": column, "rows": 0} for name in tables for column in tables[name].columns
+    ]
     return (
         reduce(DataFrame.union, cells)
         .unionByName(spark.createDataFrame(pa.Table.from_pylist(listed)), allowMissingColumns=True)

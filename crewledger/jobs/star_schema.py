@@ -87,8 +87,8 @@ def check_model(store: Store) -> None:
     """Raise unless every key in a dimension or in the facts belongs to exactly one member."""
 
     def keys(table: str, name: str, members: int) -> DataFrame:
-        columns = F.lit(name).alias("dimension"), F.col(DIMENSIONS[name][0]).alias("key"), F.lit(members).alias("members")
-        return store.read(table).select(*columns)
+        key, _ = DIMENSIONS[name]
+        return store.read(table).select(F.lit(name), key, F.lit(members)).toDF("dimension", "key", "members")
 
     mentions = reduce(DataFrame.union, [keys(name, name, 1).union(keys(FACTS, name, 0)) for name in DIMENSIONS])
     broken = mentions.groupBy("dimension", "key").agg(F.sum("members").alias("members")).where("members != 1").first()

@@ -42,7 +42,8 @@ def euro_spend_valuation(
         .withColumnRenamed("total_amount_incl_tax", "amount_gross")
         .transform(with_euros, rates, F.col("received_date"), "booked_eur")
         .transform(with_euros, rates, valued_at, "valued_eur")
-        .withColumns({"is_paid": flag(F.col("is_paid")), "exchange_loss_eur": F.col("valued_eur") - F.col("booked_eur")})
+        .withColumn("is_paid", flag(F.col("is_paid")))
+        .withColumn("exchange_loss_eur", F.col("valued_eur") - F.col("booked_eur"))
         .select("invoice_id", "currency_id", "received_date", "amount_gross", "is_paid", *_VALUES)
     )
     row_count = store.replace(VALUED, valued)

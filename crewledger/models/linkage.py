@@ -49,7 +49,9 @@ def duplicate_person_linkage(spark: SparkSession, source: Source, threshold: flo
     ``score`` adds up its weights, so that the weakest findings can be checked by hand first.
     """
     src = open_extract(spark, source)
-    held = materialize(personal_details(src, [*DETAIL_WEIGHTS, "work_mailbox"]).replace("work_mailbox", "mailbox", "kind"))
+    held = materialize(
+        personal_details(src, [*DETAIL_WEIGHTS, "work_mailbox"]).replace("work_mailbox", "mailbox", "kind")
+    )
     details = materialize(_shared_details(src, held, threshold - max(TRAIT_WEIGHTS.values())))
     members = shared(with_holders(src, details))
     combinations = (

@@ -45,7 +45,9 @@ def linked_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 def personal_details(src: Extract, kinds: Iterable[str]) -> DataFrame:
     """Each distinct ``holder``, ``kind`` and ``value`` in normal form, with the holder's first ``freelancer_id``."""
-    parts = [_DETAILS[kind](src).select("holder", "freelancer_id", "value", F.lit(kind).alias("kind")) for kind in kinds]
+    parts = [
+        _DETAILS[kind](src).select("holder", "freelancer_id", "value", F.lit(kind).alias("kind")) for kind in kinds
+    ]
     return reduce(DataFrame.union, parts).where(all_filled("holder", "value")).distinct()
 
 

@@ -38,8 +38,8 @@ def _may_be_among(wanted: DataFrame, key: str, greatest: str | None) -> Column:
     column, its_type = F.col(key), wanted.schema[key].dataType
     least = wanted.select(key).distinct().orderBy(key).limit(_NAMED_VALUES).select(column.cast("string")).collect()
     values = [F.lit(text).cast(its_type) for (text,) in least]
-    last_named = F.array_max(F.array(*values)).cast(its_type)
-    return reduce(or_, [column == value for value in values], column.between(last_named, F.lit(greatest).cast(its_type)))
+    in_range = column.between(values[-1], F.lit(greatest).cast(its_type)) if values else F.lit(False)
+    return reduce(or_, [column == value for value in values], in_range)
 
 
 def stored_matches(store: Store, name: str, batch: DataFrame, keys: Keys) -> DataFrame:

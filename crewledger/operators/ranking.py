@@ -36,4 +36,5 @@ def sorted_by(rows: DataFrame, keys: Keys) -> DataFrame:
 
     Spark reads the rows once to choose the ranges and again to sort them, so large ones are stored first.
     """
-    return shared(rows).withColumn("_origin", F.spark_partition_id()).orderBy(*key_list(keys), "_origin").drop("_origin")
+    stored = shared(rows).withColumn("_origin", F.spark_partition_id())
+    return stored.orderBy(*key_list(keys), "_origin").drop("_origin")

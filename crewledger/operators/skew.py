@@ -48,8 +48,9 @@ class HotKeys:
     def pinned(self, folder: SharedPath, name: str) -> HotKeys:
         """The keys as they were when this file was first asked for. A stream's state needs salts that never change."""
         if not (folder / name).exists():
-            found = {"schema": self._found.schema.jsonValue(), "keys": self._found.toArrow().to_pylist()} if self else {}
-            folder.create_text(name, json.dumps(found))
+            found = self._found
+            listing = {"schema": found.schema.jsonValue(), "keys": found.toArrow().to_pylist()} if self else {}
+            folder.create_text(name, json.dumps(listing))
         saved, same = json.loads((folder / name).read_text()), HotKeys(self._rows, self._keys)
         same._found = None
         if saved:

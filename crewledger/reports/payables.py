@@ -22,7 +22,6 @@ from crewledger.plans.invoices import (
     current_invoices,
     paid_invoices,
     with_settlement,
-    with_status_flag,
     without_statuses,
 )
 from crewledger.plans.scope import active_profiles

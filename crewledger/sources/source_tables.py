@@ -79,7 +79,9 @@ SOURCE_TABLES: Mapping[str, SourceTable] = {
         last_name="LastName",
         personal_email="PersonalEmail",
     ),
-    "Raw_InternalRecord": _table("internal_records", internal_record_id="InternalRecordID", freelancer_id="FreelancerID"),
+    "Raw_InternalRecord": _table(
+        "internal_records", internal_record_id="InternalRecordID", freelancer_id="FreelancerID"
+    ),
     "Raw_BankInformation_Link": _table(
         "record_links",
         internal_record_id="InternalRecordID",

@@ -25,7 +25,15 @@ from crewledger.plans.invoices import (
 from crewledger.sources.extract import Source, checked_extract
 from crewledger.storage.scratch import materialize, materialize_measured
 from crewledger.storage.store import Store, open_store
-from crewledger.streaming.runner import CHECKPOINTS, UNTIL_CAUGHT_UP, Pace, first_deliveries, follow, interleave, part_of
+from crewledger.streaming.runner import (
+    CHECKPOINTS,
+    UNTIL_CAUGHT_UP,
+    Pace,
+    first_deliveries,
+    follow,
+    interleave,
+    part_of,
+)
 
 MATCHES = "invoice_matches"
 
@@ -102,7 +110,8 @@ def _first_receipts(invoices: DataFrame, erp: DataFrame) -> DataFrame:
         .groupBy(*MATCH_KEY)
         .agg(F.min("receipt").alias("first"), F.min("deadline").alias("first_deadline"))
         .where(F.col("first").isNotNull())
-        .select(*MATCH_KEY, "first.received_date", "first_deadline", (F.col("first.seen") == batch_time).alias("is_new"))
+        .withColumn("is_new", F.col("first.seen") == batch_time)
+        .select(*MATCH_KEY, "first.received_date", "first_deadline", "is_new")
     )
 
 
@@ -116,8 +125,11 @@ def _update_alerts(store: Store, batch: DataFrame) -> None:
     store.notes[CLOCK] = seen["now"]
     receipts, is_due = part_of(batch, "receipts"), deadline < moment(seen["now"])
 
-    unknown = F.lit(None).cast("timestamp_ntz").alias(first_received)
-    arrived = part_of(batch, "invoices").where(is_submitted()).select(_ID, "freelancer_id", *MATCH_KEY, deadline, unknown)
+    arrived = (
+        part_of(batch, "invoices")
+        .where(is_submitted())
+        .select(_ID, "freelancer_id", *MATCH_KEY, deadline, F.lit(None).cast("timestamp_ntz").alias(first_received))
+    )
     late_news = receipts.where(F.col("is_new") & (F.col("first_deadline") < before))
     revisited = rows_matching(store.read_or_empty(ALERTS, arrived), late_news, MATCH_KEY)
     unreceived = materialize(

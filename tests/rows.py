@@ -83,7 +83,9 @@ def on_file(accounts=(), addresses=()):
             "bank_information_id", *[{"system_code": 1} | _without(row, "bank_type_code") for _, row in accounts]
         ),
         "addresses": numbered(
-            "address_id", *[{"city_code": 1, "country_code": 1} | _without(row, "address_type_code") for _, row in addresses]
+            "address_id", *[
+                {"city_code": 1, "country_code": 1} | _without(row, "address_type_code") for _, row in addresses
+            ]
         ),
     }
 

@@ -75,7 +75,9 @@ def test_status_paid_without_a_date_is_a_payment(spark, source):
 
 def test_newcomers_unbilled_month_is_valued_like_everyones(spark, source):
     tables = steady_business(12)
-    tables["portal_log"].append({"log_id": 99, "log_name": "timesheets", "freelancer_id": 2, "created_date": day(11, 5)})
+    tables["portal_log"].append(
+        {"log_id": 99, "log_name": "timesheets", "freelancer_id": 2, "created_date": day(11, 5)}
+    )
     assert totals(spark, source, tables) == {"EUR": [100, 200, 100]}
 
 

@@ -26,7 +26,9 @@ def test_mismatch_counts_the_other_suppliers_that_actively_hold_the_number(spark
 
 
 def test_mapping_is_doubtful_if_it_is_not_the_most_recent_or_is_shared(spark, source):
-    syncs = [(1, 60, None), (1, 50, "2025-01-01"), (2, 70, "2025-01-01"), (2, 71, "2025-01-01"), (2, None, "2025-06-01")]
+    syncs = [
+        (1, 60, None), (1, 50, "2025-01-01"), (2, 70, "2025-01-01"), (2, 71, "2025-01-01"), (2, None, "2025-06-01")
+    ]
     shared = [(3, 80, None), (4, 80, None), (4, 80, None), (None, 71, None)]
     log = [sync(supplier, day, freelancer_id=person) for person, supplier, day in syncs + shared]
     found = suppliers.supplier_mapping_conflicts(spark, source(**ledger([], [], log)))
@@ -79,7 +81,9 @@ def test_technical_id_is_checked_against_number_and_supplier_and_null_never_agre
 
 
 def test_nearest_unclaimed_number_of_the_same_supplier_is_suggested(spark, source):
-    portal = [entered("ab-12"), entered("AB13"), entered("XY7"), entered("XY7", is_draft=1), entered("--"), entered("Q55")]
+    portal = [
+        entered("ab-12"), entered("AB13"), entered("XY7"), entered("XY7", is_draft=1), entered("--"), entered("Q55")
+    ]
     numbers = ["AB1", "AB/12", "AB13", "X7", "XYZ7", "1", "Q"]
     erp = [*[booked(number, key) for key, number in enumerate(numbers, start=1)], booked("Q5", 8, supplier_id=60)]
     found = matching.near_number_matches(spark, source(**ledger(portal, erp)))
@@ -107,6 +111,13 @@ def test_only_paid_positive_bookings_of_one_number_and_amount_are_double_payment
         return billed(invoice_id, gross, supplier_invoice_number=number, payment_date=day)
 
     thrice = [paid(1, "a-1", 10), paid(2, "A1", 10), paid(2, "A1", 10), paid(3, "A/1", 10, "2025-03-01")]
-    others = [paid(4, "A1", 10, None), paid(5, "A1", 11), paid(6, "-", 10), paid(7, "-", 10), paid(8, "C", -1), paid(9, "C", -1)]
+    others = [
+        paid(4, "A1", 10, None),
+        paid(5, "A1", 11),
+        paid(6, "-", 10),
+        paid(7, "-", 10),
+        paid(8, "C", -1),
+        paid(9, "C", -1),
+    ]
     found = duplicates.duplicate_erp_payments(spark, source(**ledger([], thrice + others)))
     assert rows_of(found) == [(50, "A1", "EUR", 10, 3, 1, datetime(2025, 3, 1), 20)]

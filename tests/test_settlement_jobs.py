@@ -43,7 +43,9 @@ def test_claim_gets_the_first_verdict_that_applies_and_a_cent_is_no_difference(s
         claim(7, 12, 10),
     ]
     erp = [billed(2, 99, 99, supplier_invoice_number="N1"), billed(1, 12, 10)]
-    folder = source(**ledger([*[entered("N1")] * 6, entered("n1"), entered("N1", is_draft=1)], erp), portal_claims=claimed * 2)
+    folder = source(
+        **ledger([*[entered("N1")] * 6, entered("n1"), entered("N1", is_draft=1)], erp), portal_claims=claimed * 2
+    )
     for _ in range(2):
         found = claims.claimed_amount_reconciliation(spark, folder, output)
     assert rows_of(found, "portal_invoice_id", "invoice_id", "verdict", "gross_difference") == [
@@ -121,10 +123,17 @@ def test_payment_is_held_for_the_first_reason_or_released_with_its_invoices(spar
     ]
     owed = [(10, "EUR", 7), (10, "EUR", -2), (10, "USD", 0), (10, "CHF", None), (10, None, 1)]
     owed += [(supplier, "EUR", 1) for supplier in (20, 30, 40, 50, None)]
-    erp = [billed(key, row[2], supplier_id=row[0], currency_id=row[1], status_code=APPROVED) for key, row in enumerate(owed)]
+    erp = [
+        billed(key, row[2], supplier_id=row[0], currency_id=row[1], status_code=APPROVED)
+        for key, row in enumerate(owed)
+    ]
     folder = source(
-        **ledger([], [*erp, erp[0] | {"invoice_id": 90, "payment_date": "2025-01-01"}, billed(91, 1, supplier_id=10)], log),
-        **on_file([(1, {"iban": valid}), (2, {"iban": mistyped})], [(person, {"street_line": "1 Lane"}) for person in ready]),
+        **ledger(
+            [], [*erp, erp[0] | {"invoice_id": 90, "payment_date": "2025-01-01"}, billed(91, 1, supplier_id=10)], log
+        ),
+        **on_file(
+            [(1, {"iban": valid}), (2, {"iban": mistyped})], [(person, {"street_line": "1 Lane"}) for person in ready]
+        ),
         worker_profiles=profiles(*[{"freelancer_id": person} for person in (1, 1, 2, 3, 5)]),
         business_units=UNITS,
         lookups=STATUSES + FILE_CODES,
@@ -147,7 +156,9 @@ def test_payment_is_held_for_the_first_reason_or_released_with_its_invoices(spar
 
 
 def test_star_schema_carries_an_amount_once_and_loses_no_invoice(spark, source, output):
-    portal = [entered("N1", invoice_date="2025-01-30 10:00"), entered("N1", invoice_date="2025-02-02"), entered("N2"), {}]
+    portal = [
+        entered("N1", invoice_date="2025-01-30 10:00"), entered("N1", invoice_date="2025-02-02"), entered("N2"), {}
+    ]
     erp = [billed(1, 9), billed(1, 10, status_code=PAID), billed(2, 5, active=0)]
     people = profiles({}, {}, {"freelancer_id": None})
     folder = source(**ledger(portal, erp), worker_profiles=people, business_units=UNITS * 2, lookups=STATUSES * 2)

@@ -53,7 +53,9 @@ def test_hr_differs_beyond_case_and_blanks_and_empty_is_not_null(spark, source):
 
 def test_orphans_are_counted_with_their_repeats_for_all_ten_links(spark, source):
     workers = [{"freelancer_id": 1, "approver_id": approver} for approver in (1, 9, 9, 8, None)]
-    folder = source(hr_workers=workers, worker_profiles=profiles({}, {"business_unit": "eu_fr"}), business_units=UNITS * 2)
+    folder = source(
+        hr_workers=workers, worker_profiles=profiles({}, {"business_unit": "eu_fr"}), business_units=UNITS * 2
+    )
     found = rows_of(integrity.orphan_references(spark, folder))
     assert len(found) == 10
     assert [row for row in found if row[1:] != (0, 0, 0)] == [
@@ -79,7 +81,13 @@ def test_history_needs_exactly_one_active_version_and_that_the_latest(spark, sou
 def test_gaps_and_overlaps_are_measured_against_the_furthest_earlier_end(spark, source):
     versions = profiles(
         *[period(1, "01", "02"), period(1, "02", "02"), period(1, "02", None, is_active=1)],
-        *[period(2, "01", "06"), period(2, "02", "03"), period(2, "04", "05"), period(2, "07", None), period(2, "09", "10")],
+        *[
+            period(2, "01", "06"),
+            period(2, "02", "03"),
+            period(2, "04", "05"),
+            period(2, "07", None),
+            period(2, "09", "10"),
+        ],
         *[period(3, None, None, is_active=1), period(3, "05", "04", is_active=1)],
     )
     found = integrity.profile_version_integrity(spark, source(worker_profiles=versions))
@@ -107,7 +115,12 @@ def test_outlier_is_more_than_three_times_the_median_of_five_or_more(spark, sour
 
 def test_account_is_shared_through_any_enabled_invoicing_link(spark, source):
     accounts = [
-        *[(2, {"iban": "xa 01"}), (2, {"iban": "XA01"}), (3, {"iban": "XA-01", "is_disabled": 0}), (3, {"iban": "XA02"})],
+        *[
+            (2, {"iban": "xa 01"}),
+            (2, {"iban": "XA01"}),
+            (3, {"iban": "XA-01", "is_disabled": 0}),
+            (3, {"iban": "XA02"}),
+        ],
         *[(1, {"iban": "XA01", "is_disabled": 1}), (4, {"iban": "XA02", "bank_type_code": 2})],
         *[(5, {"iban": "-"}), (6, {"iban": " "})],
     ]
@@ -116,10 +129,14 @@ def test_account_is_shared_through_any_enabled_invoicing_link(spark, source):
 
 def test_features_and_what_is_missing_from_them_for_a_payment(spark, source):
     documents = [logged("compliance_docs", 1, category_code=code, is_disabled=0) for code in (5, 20)]
-    doubtful = [logged("terms", 2, is_accepted=0), sync(None, freelancer_id=2), logged("compliance_docs", 2, category_code=5)]
+    doubtful = [
+        logged("terms", 2, is_accepted=0), sync(None, freelancer_id=2), logged("compliance_docs", 2, category_code=5)
+    ]
     log = [sync(50), logged("terms", 1, is_accepted=1), *documents, *doubtful]
     folder = source(
-        **on_file([(1, {"iban": "OLD"}), (1, {"iban": "NEW"}), (2, {"iban": " "})], [(1, {"street_line": "1 Long Street"})]),
+        **on_file(
+            [(1, {"iban": "OLD"}), (1, {"iban": "NEW"}), (2, {"iban": " "})], [(1, {"street_line": "1 Long Street"})]
+        ),
         **ledger([entered("A", freelancer_id=2), entered("B", freelancer_id=2, is_draft=1)], [], log),
         worker_profiles=profiles({}, {"freelancer_id": 2}, {"freelancer_id": 2}, {"freelancer_id": 3, "is_active": 0}),
         business_units=UNITS,
@@ -149,7 +166,9 @@ def test_ignoring_case_and_trailing_blanks_gains_and_loses_records(spark, source
         [(1, {"address_type_code": 2}), (1, {"address_type_code": 2, "city_code": 9})],
     )
     files["record_links"].append(files["record_links"][0] | {"bank_type_code": 2})
-    log = [logged("compliance_docs", 1, category_code=code, is_disabled=off) for code, off in [(5, 0), (6, 0), (6, None)]]
+    log = [
+        logged("compliance_docs", 1, category_code=code, is_disabled=off) for code, off in [(5, 0), (6, 0), (6, None)]
+    ]
     units = [*UNITS, {"business_unit_code": "Eu_Pl", "is_active_entity": 1}]
     folder = source(**files, **ledger([], [], log), worker_profiles=versions, business_units=units, lookups=FILE_CODES)
     assert rows_of(collation_audit(spark, folder)) == [

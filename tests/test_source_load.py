@@ -31,7 +31,9 @@ def as_in_source(name: str) -> pa.Table:
     """A table under the source's names, but in capitals and in reverse order."""
     table = SOURCE_TABLES[name]
     ours = list(reversed(table.columns))
-    return arrow_table(table.target, ROWS.get(name, [])).select(ours).rename_columns([table.columns[c].upper() for c in ours])
+    return arrow_table(table.target, ROWS.get(name, [])).select(ours).rename_columns(
+        [table.columns[c].upper() for c in ours]
+    )
 
 
 def write_sources(folder: Path, **changed: pa.Table | None) -> str:

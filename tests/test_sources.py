@@ -21,7 +21,9 @@ from tests.support import arrow_table, assert_meets_definition, deliver, rows_of
 TO_THE_MICROSECOND = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # The loaders read other files than the source tables, and their own tests give them faulty ones.
-WRITING_JOBS = [name for name, job in JOBS.items() if "output" in inspect.signature(job).parameters and "load" not in name]
+WRITING_JOBS = [
+    name for name, job in JOBS.items() if "output" in inspect.signature(job).parameters and "load" not in name
+]
 
 
 def test_sample_tables_have_the_declared_schemas(spark):

@@ -55,7 +55,9 @@ def test_batch_that_was_published_just_before_a_stop_is_not_applied_again(spark,
     assert_meets_definition(JOBS[name](spark, in_three_files, output), name, in_three_files)
 
 
-@pytest.mark.parametrize("name", ["stream_invoice_matching", "stream_unreceived_invoice_alerts", "stream_daily_activity"])
+@pytest.mark.parametrize(
+    "name", ["stream_invoice_matching", "stream_unreceived_invoice_alerts", "stream_daily_activity"]
+)
 def test_later_batches_meet_large_tables(at_scale, in_three_files, name):
     assert_meets_definition(JOBS[name](at_scale, in_three_files, pace=Pace(max_files=2)), name, in_three_files)
 
