@@ -8,6 +8,7 @@ A fingerprint reads ``block size:signature:signature at twice that size:CRC-32 o
 from __future__ import annotations
 
 import string
+from bisect import bisect_left
 from zlib import crc32
 
 import numpy as np
@@ -22,8 +23,13 @@ from crewledger.llm.words import scrambled
 
 WINDOW_BYTES = 7
 
-# The block size aims at no more pieces than the first number, and is corrected if they fall outside the others.
-TARGET_PIECES, FEWEST_PIECES, MOST_PIECES = 64, 8, 128
+# The block size is the least power of two of which so many cover the text.
+BLOCKS = 64
+
+# A piece is at most so many times shorter or longer than a block. Repetitive text triggers in bursts or not at all.
+SPREAD = 4
+
+MOST_PIECES = BLOCKS * SPREAD
 
 # Signatures that do not have so many different letters in a row in common resemble each other only by chance.
 COMMON_RUN = 3
@@ -55,13 +61,8 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def fingerprint_bytes(content: bytes) -> str:
     rolling = rolling_hashes(content)
-    size = 1 << max((len(content) - 1) // TARGET_PIECES, 0).bit_length()
-    signature = _signature(rolling, size)
-    while len(signature) < FEWEST_PIECES and size > 1:
-        signature = _signature(rolling, size := size // 2)
-    while len(signature) > MOST_PIECES:
-        signature = _signature(rolling, size := size * 2)
-    return f"{size}:{signature}:{_signature(rolling, 2 * size)}:{crc32(content):08x}"
+    size = 1 << max((len(content) - 1) // BLOCKS, 0).bit_length()
+    return f"{size}:{_signature(rolling, size)}:{_signature(rolling, 2 * size)}:{crc32(content):08x}"
 
 
 def rolling_hashes(content: bytes) -> np.ndarray:
@@ -71,9 +72,11 @@ def rolling_hashes(content: bytes) -> np.ndarray:
 
 
 def _signature(rolling: np.ndarray, size: int) -> str:
-    if len(rolling) == 0:
-        return ""
-    starts = np.append(0, np.flatnonzero(rolling[:-1] & (size - 1) == 0) + 1)
+    triggers = [*(np.flatnonzero(rolling & (size - 1) == 0) + 1).tolist(), len(rolling)]
+    starts, start, shortest = [], 0, max(size // SPREAD, 1)
+    while start < len(rolling):
+        starts.append(start)
+        start = min(triggers[bisect_left(triggers, start + shortest, hi=len(triggers) - 1)], start + size * SPREAD)
     return _LETTERS[np.add.reduceat(rolling, starts) >> 58].tobytes().decode()
 
 

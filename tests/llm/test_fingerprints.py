@@ -65,6 +65,12 @@ def test_likeness_equals_a_plain_edit_distance(spark):
     assert likenesses(spark, [(None, pairs[0][0]), (None, None)]) == [None, None]
 
 
+def test_repetitive_text_stays_comparable_with_its_edit(spark):
+    texts = [" ".join(word for word in prose(seed, 12).split() for _ in range(80)) for seed in range(40)]
+    pairs = [(text, text[: -len(text) // 4] + prose(99, 900)[: len(text) // 4]) for text in texts]
+    assert min(likenesses(spark, [tuple(fingerprint_bytes(text.encode()) for text in pair) for pair in pairs])) > 0.1
+
+
 @pytest.mark.parametrize("words", [40, 900, 60_000])
 def test_an_edit_anywhere_leaves_most_of_the_likeness(spark, words):
     text, other = prose(words, words), prose(words + 1, words)
