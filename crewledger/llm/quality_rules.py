@@ -146,4 +146,8 @@ def _prune(thresholds: tuple[Threshold, ...], examples: Examples, is_bad: np.nda
         verdicts = is_bad[rule.covers(examples)]
         return 2 * int(verdicts.sum()) - len(verdicts)
 
-    return max((Rule(thresholds[:length]) for length in range(1, len(thresholds) + 1)), key=worth)
+    def first(count: int) -> Rule:
+        """A later bound on the same side of a signal is tighter, and replaces the earlier one."""
+        return Rule(tuple({(bound.signal, bound.above): bound for bound in thresholds[:count]}.values()))
+
+    return max(map(first, range(1, len(thresholds) + 1)), key=worth)

@@ -51,7 +51,8 @@ def text_statistics(text: Column | str) -> Column:
 def quality_signals(statistics: Column) -> dict[str, Column]:
     """Measures of a text that do not depend on its language, by name. None is null or negative.
 
-    The divisors are padded, so that one odd word does not make a short text look extreme.
+    The divisors are padded, so that one odd word or repeated line does not make a short text look extreme. The
+    vocabulary is measured in logarithms, as the plain share of distinct words falls in any long text.
     """
     words, chars, lines = statistics["n_words"] + 5, statistics["word_chars"] + 25, statistics["n_lines"] + 2
     return {
@@ -63,9 +64,9 @@ def quality_signals(statistics: Column) -> dict[str, Column]:
         "other_marks_per_word": statistics["n_other_marks"] / words,
         "digit_share": statistics["n_digits"] / chars,
         "upper_word_share": statistics["n_upper_words"] / words,
-        "reused_word_share": (statistics["n_words"] - statistics["n_distinct_words"]) / words,
+        "vocabulary_deficit": 1 - F.log(statistics["n_distinct_words"] + 5) / F.log(words),
         "stutter_share": statistics["n_stutter_words"] / words,
-        "repeat_share": statistics["n_repeat_words"] / words,
+        "repeat_share": statistics["n_repeat_words"] / (words + 10 * REPEAT_WINDOW),
         "duplicate_line_share": statistics["n_dup_lines"] / lines,
     }
 

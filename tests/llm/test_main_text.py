@@ -18,7 +18,10 @@ from tests.llm.support import ODD_TEXTS, frame, prose, sample, with_clashes
 from tests.support import rows_of, sample_tables
 
 FIRST, SECOND, OTHER = prose(1, 40), prose(2, 30), prose(3, 90)
-STORY = f"<h1>Head&shy;line</h1><p>{FIRST}<div class='ad-slot'>{OTHER}</div><p>{SECOND} <a href='/x?a>b'>li<b>nk</b></a></p>"
+STORY = (
+    f"<h1>Head&shy;line</h1><p>{FIRST}<div class='ad-slot'>{OTHER}</div>"
+    f"<p>{SECOND} <a href='/x?a>b'>li<b>nk</b></a></p>"
+)
 STORY_TEXT = f"Head\xadline {FIRST} {SECOND} link"
 LINKS = "".join(f"<div><a href='/{number}'>section {number}</a></div>" for number in range(6))
 
@@ -60,7 +63,8 @@ def test_furniture_around_and_inside_the_story_is_left_out(model, page):
 
 
 def test_short_blocks_references_and_white_space(model):
-    page = "<article><p>A</p><ul><li>b&nbsp; &amp;amp;\n\tc<li>&#x64;<br>e</ul><table><tr><td>f<td>&lt;g&gt;</table></article>"
+    table = "<table><tr><td>f<td>&lt;g&gt;</table>"
+    page = f"<article><p>A</p><ul><li>b&nbsp; &amp;amp;\n\tc<li>&#x64;<br>e</ul>{table}</article>"
     assert model.extract(pa.array([page])).to_pylist() == ["A b &amp; c d e f <g>"]
 
 
