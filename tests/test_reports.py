@@ -44,7 +44,8 @@ def test_spend_counts_an_invoice_once_for_its_first_sender(spark, source):
     portal = [entered("N1"), entered("N1", freelancer_id=2), entered("N2", freelancer_id=2)]
     erp = [billed(1, 12, 10), billed(2, None, 5), billed(3, 99, 99)]
     tables = ledger(portal, erp, [sync(50), sync(50, freelancer_id=2)])
-    assert rows_of(payables.spend_rollup(spark, source(**tables, worker_profiles=profiles({}), business_units=UNITS * 2))) == [
+    found = payables.spend_rollup(spark, source(**tables, worker_profiles=profiles({}), business_units=UNITS * 2))
+    assert rows_of(found) == [
         ("EUR", None, "region", None, None, 1, 1, 5, 0),
         ("EUR", None, "region", "Europe", None, 1, 1, 10, 12),
         ("EUR", None, "total", None, None, 2, 2, 15, 12),
@@ -66,7 +67,12 @@ def test_balance_runs_over_the_months_and_may_be_negative(spark, source):
 
 def test_crosswalk_counts_an_invoice_once_in_each_of_its_cells(spark, source):
     portal = [entered("A", status_code=2), entered("B"), entered("C", status_code=2)]
-    erp = [booked("A", 1, status_code=PAID), booked("A", 2, status_code=PAID), booked("A", None, 0), booked("B", 3, status_code=99)]
+    erp = [
+        booked("A", 1, status_code=PAID),
+        booked("A", 2, status_code=PAID),
+        booked("A", None, 0),
+        booked("B", 3, status_code=99),
+    ]
     found = statuses.status_crosswalk(spark, source(**ledger(portal, erp), lookups=STATUSES * 2))
     assert rows_of(found) == [(None, 99, None, 1, 1.0), (2, None, None, 1, 0.5), (2, PAID, "Paid", 1, 0.5)]
 
@@ -84,7 +90,9 @@ def test_reasons_end_at_the_colon_and_ties_share_a_rank(spark, source):
 def test_wait_runs_from_the_first_version_of_a_stay(spark, source):
     steps = [(1, "00:00"), (1, "01:00"), (None, "01:10"), (2, "01:30"), (1, "01:30"), (2, "02:00")]
     erp = [booked("A", 1, status_code=status, valid_from=f"2025-03-30 {time}") for status, time in steps]
-    found = statuses.erp_status_transitions(spark, source(**ledger([], [*erp, booked("A", 1, status_code=9, valid_from=None)])))
+    found = statuses.erp_status_transitions(
+        spark, source(**ledger([], [*erp, booked("A", 1, status_code=9, valid_from=None)]))
+    )
     assert rows_of(found) == [(1, 2, 2, 1, 1.0, 1.5), (2, 1, 1, 1, 0.0, 0.0)]
 
 
@@ -93,7 +101,8 @@ def test_each_month_of_work_and_billing_gets_its_first_finding(spark, source):
     dated = [("A", FEBRUARY), ("A", MARCH), ("B", MARCH), ("A", APRIL), ("A", None)]
     portal = [entered("A", invoice_date=JANUARY, is_draft=1), *[entered(n, invoice_date=day) for n, day in dated]]
     tables = ledger(portal, [booked("A", 1), booked("A", 2), booked("B", 3, active=0)], log)
-    assert rows_of(activity.activity_invoice_months(spark, source(**tables | {"portal_log": tables["portal_log"] * 2}))) == [
+    found = activity.activity_invoice_months(spark, source(**tables | {"portal_log": tables["portal_log"] * 2}))
+    assert rows_of(found) == [
         (1, JANUARY, 1, 0, 0, "not_invoiced"),
         (1, FEBRUARY, 0, 1, 1, "no_activity"),
         (1, MARCH, 1, 2, 1, "missing_in_erp"),
@@ -116,7 +125,9 @@ def test_funnel_counts_a_step_only_after_all_earlier_ones(spark, source):
     done = {1: steps, 2: [*steps[:2], *steps[3:]], 3: steps[:1]}
     log = [logged(step, person, is_accepted=int(person < 3)) for person, some in done.items() for step in some]
     people = profiles(*[{"freelancer_id": person} for person in (1, 1, 2, 3, None)])
-    found = workforce.onboarding_funnel(spark, source(**ledger([], [], log), worker_profiles=people, business_units=UNITS))
+    found = workforce.onboarding_funnel(
+        spark, source(**ledger([], [], log), worker_profiles=people, business_units=UNITS)
+    )
     assert rows_of(found) == [("EU_FR", 3, 2, 2, 1, 1, 1, 1, 1)]
 
 
@@ -129,7 +140,9 @@ def test_sync_before_the_first_request_does_not_answer_it(spark, source):
 
 
 def test_headcount_is_taken_at_the_first_instant_of_each_month(spark, source):
-    spans = [(1, JANUARY, MARCH), (1, FEBRUARY, "2025-02-20"), (2, "2025-01-01 00:01", "2025-03-01 00:01"), (3, None, None)]
+    spans = [
+        (1, JANUARY, MARCH), (1, FEBRUARY, "2025-02-20"), (2, "2025-01-01 00:01", "2025-03-01 00:01"), (3, None, None)
+    ]
     people = profiles(*[dict(zip(("freelancer_id", "active_start_time", "active_end_time"), span)) for span in spans])
     assert rows_of(workforce.monthly_headcount(spark, source(worker_profiles=people))) == [
         (JANUARY, "EU_FR", 1, 1, 0),
