@@ -77,7 +77,7 @@ def fit_ranker(
     preferences: DataFrame,
     reject_share: float | None = None,
     max_pairs: int = MAX_PAIRS,
-    penalty: float = 2e-4,
+    penalty: float = 2e-6,
 ) -> QualityRanker:
     """Learn strengths from at most ``max_pairs`` preferences, and cut off the weakest share of all ``measured`` rows.
 
