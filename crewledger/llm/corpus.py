@@ -37,5 +37,9 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, count: int) -> DataFrame:
-    """At most ``count`` rows in an order that looks random, but depends on nothing except their values."""
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(count)
+    """At most ``count`` rows in an order that looks random, but depends on nothing except their values.
+
+    Only the low end of the hash range is ranked, or every partition would send in ``count`` rows of its own.
+    """
+    draw, share = F.xxhash64(*rows.columns), (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *rows.columns).limit(count)

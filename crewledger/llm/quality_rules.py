@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import all_of
 from crewledger.llm.corpus import bounded_sample
 from crewledger.llm.text_statistics import quality_signals, text_statistics
+from crewledger.storage.scratch import batch_scratch, materialize
 
 # Whatever the labels say, a text fails with fewer words, or with a greater percentage of repeat words.
 MIN_WORDS = 10
@@ -60,8 +61,9 @@ def learn_rules(documents: DataFrame, labels: DataFrame, max_examples: int = 20_
     rows = labelled.withColumn("statistics", text_statistics("text")).select(
         "label", *[signal.alias(name) for name, signal in signals.items()]
     )
-    # Ids may repeat among the documents, so the bound on the labels is not enough.
-    sample = bounded_sample(rows, max_examples).toArrow()
+    with batch_scratch(documents.sparkSession):
+        # Ids may repeat among the documents, so the bound on the labels is not enough.
+        sample = bounded_sample(materialize(rows), max_examples).toArrow()
     return sequential_covering({name: sample[name].to_numpy() for name in signals}, sample["label"].to_numpy() == 0)
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crewledger.llm.corpus import known_labels
+from crewledger.llm.corpus import bounded_sample, known_labels
 from crewledger.llm.jobs import quality_rule_verdicts, quality_scores
 from crewledger.llm.linear_models import logistic, logistic_weights
 from crewledger.llm.quality_ranking import PASS_MARK, fit_ranker, measure, preferences_from_labels
@@ -134,6 +134,12 @@ def test_without_both_labels_nothing_is_learned(spark, known, count):
     assert fit_ranker(measure(docs), preferences_from_labels(known)).keep_good(docs).count() == count
 
 
+def test_sample_is_the_rows_with_the_least_hashes(spark):
+    rows = spark.range(20_000)
+    assert bounded_sample(rows, 50).collect() == rows.orderBy(F.xxhash64("id")).take(50)
+    assert bounded_sample(rows, 30_000).count() == 20_000
+
+
 def test_doubtful_labels_are_left_out(spark):
     given = labels(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (None, 1), (4, 7), (5, 0), (5, None)])
     assert rows_of(known_labels(given, "label")) == [(1, 1), (5, 0)]
