@@ -21,7 +21,7 @@ from crewledger.llm.page_tokens import INLINE_TAGS, LINK_WORDS, WORDS, Page
 from crewledger.llm.ragged import to_list
 from crewledger.llm.tasks import computed, ship_library, slices, whole_text
 
-# Where a token lies with regard to the text that its page declares.
+# Where a token lies: in the text that its page declares, beyond the page's frame, or neither.
 INSIDE, OUTSIDE, UNDECLARED = "inside", "outside", "undeclared"
 
 # The elements that give running text its structure.
@@ -33,21 +33,23 @@ _PRIOR_SIGHTINGS = 20
 # A tag costs between these numbers of words, as it is always or never seen in main text.
 _LEAST_TAG_COST, _GREATEST_TAG_COST = 0.01, 9.0
 
-# Pages can invent tag names without end. Those beyond so many keep the guess.
+# Pages can invent tag and class names without end. Those beyond so many keep the guess.
 _MAX_FEATURES = 10_000
 
-_COUNTS = pa.schema({"name": pa.string(), "zone": pa.string(), "in_main_text": pa.int64(), "seen": pa.int64()})
+_COUNTS = pa.schema({"name": pa.string(), "context": pa.string(), "in_main_text": pa.int64(), "seen": pa.int64()})
 
 
 @dataclass(frozen=True)
 class MainTextModel:
-    """By a token's name and zone, how often it was in the main text and how often it was seen."""
+    """How often a token was in the main text and how often it was seen, by its name and its zone or box."""
 
     sightings: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
 
-    def weight(self, name: str, zone: str) -> float:
-        in_main_text, seen = self.sightings.get((name, zone), (0, 0))
-        share = (in_main_text + _PRIOR_SIGHTINGS * _guessed_share(name, zone)) / (seen + _PRIOR_SIGHTINGS)
+    def weight(self, name: str, zone: str, box: str = "") -> float:
+        share = _guessed_share(name, zone)
+        for context in _contexts(zone, box):
+            in_main_text, seen = self.sightings.get((name, context), (0, 0))
+            share = (in_main_text + _PRIOR_SIGHTINGS * share) / (seen + _PRIOR_SIGHTINGS)
         if name in (WORDS, LINK_WORDS):
             return share
         return max(3 * math.log(share) - _LEAST_TAG_COST, -_GREATEST_TAG_COST)
@@ -65,7 +67,8 @@ class MainTextModel:
         weight, texts = cache(self.weight), []
         for page in map(Page.parse, to_list(pages)):
             tokens = page.tokens
-            start, end = best_stretch([t.count * weight(t.name, _zone(page, i)) for i, t in enumerate(tokens)])
+            scores = [token.count * weight(token.name, _zone(page, at), token.box) for at, token in enumerate(tokens)]
+            start, end = best_stretch(scores)
             while 0 < start < end and tokens[start - 1].text is not None:
                 start -= 1
             while start < end < len(tokens) and tokens[end].text is not None:
@@ -85,13 +88,13 @@ def fit_main_text(pages: DataFrame, max_pages: int = 5_000) -> MainTextModel:
     counts = (
         pages.where(drawn)
         .select(whole_text("html").alias("html"))
-        .mapInArrow(_count_tokens, "name string, zone string, in_main_text bigint, seen bigint")
-        .groupBy("name", "zone")
+        .mapInArrow(_count_tokens, "name string, context string, in_main_text bigint, seen bigint")
+        .groupBy("name", "context")
         .agg(F.sum("in_main_text").alias("in_main_text"), F.sum("seen").alias("seen"))
-        .orderBy(F.desc("seen"), "name", "zone")
+        .orderBy(F.desc("seen"), "name", "context")
         .take(_MAX_FEATURES)
     )
-    return MainTextModel({(row.name, row.zone): (row.in_main_text, row.seen) for row in counts})
+    return MainTextModel({(row.name, row.context): (row.in_main_text, row.seen) for row in counts})
 
 
 def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
@@ -107,14 +110,19 @@ def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
 
 
 def _zone(page: Page, place: int) -> str:
-    return UNDECLARED if page.declared is None else INSIDE if place in page.declared else OUTSIDE
+    return OUTSIDE if place not in page.frame else INSIDE if page.declared else UNDECLARED
+
+
+def _contexts(zone: str, box: str) -> tuple[str, ...]:
+    """From the general to the specific. Where a page declares nothing, its site's class names may still tell."""
+    return (zone, f"box {box}") if box and zone == UNDECLARED else (zone,)
 
 
 def _guessed_share(name: str, zone: str) -> float:
     if zone != UNDECLARED:
         return 1.0 if zone == INSIDE else 0.001
     if name in (LINK_WORDS, "a"):
-        return 0.5
+        return 0.25 if name == LINK_WORDS else 0.6
     return 0.9 if name == WORDS or name in _PROSE_TAGS else 0.1
 
 
@@ -123,8 +131,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         in_main_text, seen = Counter(), Counter()
         for page in map(Page.parse, to_list(pages)):
             for place, token in enumerate(page.tokens if page.declared else ()):
-                for zone in (_zone(page, place), UNDECLARED):
-                    seen[token.name, zone] += token.count
-                    in_main_text[token.name, zone] += token.count * (place in page.declared)
+                for context in (_zone(page, place), *_contexts(UNDECLARED, token.box)):
+                    seen[token.name, context] += token.count
+                    in_main_text[token.name, context] += token.count * (place in page.declared)
         rows = [dict(zip(_COUNTS.names, (*feature, in_main_text[feature], count))) for feature, count in seen.items()]
         yield pa.RecordBatch.from_pylist(rows, _COUNTS)

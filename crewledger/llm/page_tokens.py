@@ -6,7 +6,7 @@ An element that is furniture by its tag, role, class or id, such as a menu or an
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -37,45 +37,93 @@ FURNITURE_NAMES = frozenset(
 # A class such as "has-sidebar" or "tag-social" describes the layout or the subject, and not the element.
 _DESCRIBING_NAMES = frozenset("category has no tag with without".split())
 
+# An element with the headline and this share of the other words holds the story, and not just its introduction.
+_FRAME_SHARE = 0.25
+
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Token(NamedTuple):
-    """``count`` is 1 for a tag and the number of words for a run. ``text`` is ``None`` where a block ends."""
+    """``count`` is 1 for a tag and the number of words for a run. ``text`` is ``None`` where a block ends.
+
+    For a run of words, ``box`` is the class or id of the nearest block around it that has one.
+    """
 
     name: str
     count: int
     text: str | None
+    box: str = ""
 
 
 @dataclass(frozen=True)
 class Page:
-    """``declared`` are the tokens that the page itself marks as its article or main part, if it does."""
+    """``declared`` are the tokens that the page itself marks as its article or main part, if it does.
+
+    ``frame`` are those in which the main text must lie: the declared ones, or else the smallest element that holds
+    the headline and a good part of the words, or else all.
+    """
 
     tokens: list[Token]
     declared: range | None
+    frame: range
 
     @classmethod
     def parse(cls, html: str) -> Page:
-        reader = _Reader()
-        reader.feed(html)
-        reader.close()
-        return cls(reader.tokens, _credible(reader.tokens, reader.articles) or _credible(reader.tokens, reader.mains))
+        reader = _Reader(html)
+        if wrapper := reader.wrapper():
+            reader = _Reader(html, wrapper)
+        tokens, words, headlines = reader.tokens, [0], [0]
+        for token in tokens:
+            words.append(words[-1] + token.count * (token.name == WORDS and headlines[-1] % 2 == 0))
+            headlines.append(headlines[-1] + (token.name == "h1"))
+
+        def merits(span: range) -> tuple[bool, float]:
+            return headlines[span.stop] > headlines[span.start], (
+                words[span.stop] - words[span.start]
+            ) / (words[-1] or 1)
+
+        def credible(spans: list[range]) -> range | None:
+            """The span with the headline, or else with most of the words. Teasers and comments are articles too."""
+            return max((span for span in spans if merits(span) > (False, 0.5)), key=merits, default=None)
+
+        around_headline = (span for span in reader.spans["block"] if merits(span) >= (True, _FRAME_SHARE))
+        frame, main = min(around_headline, key=len, default=range(len(tokens))), credible(reader.spans["main"])
+        declared = credible(reader.spans["article"]) or (main if main and len(main) <= len(frame) else None)
+        return cls(tokens, declared, declared or frame)
+
+
+class _Element(NamedTuple):
+    tag: str
+    kind: str
+    first_token: int
+    box: str
+    position: tuple[int, int]
 
 
 class _Reader(HTMLParser):
     """Tracks the open elements, forgiving end tags that are missing or close nothing."""
 
-    def __init__(self) -> None:
+    def __init__(self, html: str, wrapper: tuple[int, int] | None = None) -> None:
         super().__init__()
         self.tokens: list[Token] = []
-        self.articles: list[range] = []
-        self.mains: list[range] = []
-        self._open: list[tuple[str, int, list[range] | None]] = []
+        self.spans: dict[str, list[range]] = defaultdict(list)
+        self._wrapper = wrapper
+        self._open: list[_Element] = []
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block_depths = [-1]
         self._furniture_depth: int | None = None
+        self._hidden_words: Counter[_Element] = Counter()
+        self._hiding_headlines: set[_Element] = set()
+        self.feed(html)
+        self.close()
+        self._end_from(0)
+
+    def wrapper(self) -> tuple[int, int] | None:
+        """The position of an element that only sounds like furniture, as it has the headline and most words."""
+        total = self._hidden_words.total() + sum(token.count for token in self.tokens if token.name == WORDS)
+        suspects = (element for element in self._hiding_headlines if 2 * self._hidden_words[element] > total)
+        return next((element.position for element in suspects if element.tag != "header"), None)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
@@ -84,22 +132,23 @@ class _Reader(HTMLParser):
             if tag in ("li", "td", "option"):
                 self._end_if_innermost(tag)
         is_main = tag == "main" or attributes.get("role") == "main"
-        if self._furniture_depth is not None:
-            # Some sites wrap the whole page in a form, or leave a menu unclosed.
-            in_form = self._open[self._furniture_depth][0] == "form"
-            if is_main or (in_form and tag == "article"):
-                self._furniture_depth = None
+        if is_main:
+            # A menu before it may have been left unclosed.
+            self._furniture_depth = None
         if self._furniture_depth is None:
-            is_furniture = not is_main and _is_furniture(tag, attributes)
+            is_furniture = not is_main and self.getpos() != self._wrapper and _is_furniture(tag, attributes)
             self._add_tag(FURNITURE if is_furniture else tag, tag)
             if is_furniture and tag not in VOID_TAGS:
                 self._furniture_depth = len(self._open)
-        if tag not in VOID_TAGS:
-            self._depths[tag].append(len(self._open))
-            if tag not in INLINE_TAGS:
-                self._block_depths.append(len(self._open))
-            spans = self.articles if tag == "article" else self.mains if is_main else None
-            self._open.append((tag, len(self.tokens), spans))
+        if tag in VOID_TAGS:
+            return
+        kind, box = "inline", self._box()
+        if tag not in INLINE_TAGS:
+            kind = "article" if tag == "article" else "main" if is_main else "block"
+            box = attributes.get("class") or attributes.get("id") or box
+            self._block_depths.append(len(self._open))
+        self._depths[tag].append(len(self._open))
+        self._open.append(_Element(tag, kind, len(self.tokens), box, self.getpos()))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE_TAGS or tag == "p":
@@ -108,17 +157,22 @@ class _Reader(HTMLParser):
             self._end_from(self._depths[tag][-1])
 
     def handle_data(self, data: str) -> None:
+        count = len(data.split())
         if self._furniture_depth is None or self._is_in_headline():
-            self.tokens.append(Token(LINK_WORDS if self._depths["a"] else WORDS, len(data.split()), data))
+            self.tokens.append(Token(LINK_WORDS if self._depths["a"] else WORDS, count, data, self._box()))
+        if self._furniture_depth is not None and not self.cdata_elem:
+            self._hidden_words[self._open[self._furniture_depth]] += count
+            if self._depths["h1"]:
+                self._hiding_headlines.add(self._open[self._furniture_depth])
 
-    def close(self) -> None:
-        super().close()
-        self._end_from(0)
+    def _box(self) -> str:
+        return self._open[-1].box if self._open else ""
 
     def _is_in_headline(self) -> bool:
         """An article's own header is furniture, except for its headline."""
-        depth, articles = self._furniture_depth, self._depths["article"]
-        return bool(self._depths["h1"] and articles and articles[-1] < depth and self._open[depth][0] == "header")
+        around = (depths[-1] for depths in (self._depths["article"], self._depths["main"]) if depths)
+        headlines = self._depths["h1"]
+        return bool(headlines) and any(depth < self._furniture_depth <= headlines[-1] for depth in around)
 
     def _end_if_innermost(self, tag: str) -> None:
         """End an element unless a block has been opened inside it."""
@@ -127,12 +181,11 @@ class _Reader(HTMLParser):
 
     def _end_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            tag, first, spans = self._open.pop()
+            tag, kind, first_token, *_ = self._open.pop()
             self._depths[tag].pop()
             if tag not in INLINE_TAGS:
                 self._block_depths.pop()
-            if spans is not None:
-                spans.append(range(first, len(self.tokens)))
+                self.spans[kind].append(range(first_token, len(self.tokens)))
             if self._furniture_depth is None:
                 self._add_tag(tag, tag)
             elif self._furniture_depth == len(self._open):
@@ -153,20 +206,3 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     names = " ".join(attributes.get(attribute, "") for attribute in ("role", "class", "id")).split()
     parts_of_names = ({part.lower() for part in _NAME_PARTS.findall(name)} for name in names)
     return any(parts & FURNITURE_NAMES and not parts & _DESCRIBING_NAMES for parts in parts_of_names)
-
-
-def _credible(tokens: list[Token], spans: list[range]) -> range | None:
-    """The span with the headline, or else one with most of the page's words. Teasers are articles too."""
-    if not spans:
-        return None
-    words, headlines = [0], [0]
-    for token in tokens:
-        words.append(words[-1] + token.count * (token.name == WORDS))
-        headlines.append(headlines[-1] + (token.name == "h1"))
-
-    def merits(span: range) -> tuple[bool, int]:
-        return headlines[span.stop] > headlines[span.start], words[span.stop] - words[span.start]
-
-    best = max(spans, key=merits)
-    has_headline, count = merits(best)
-    return best if has_headline or 2 * count > words[-1] else None

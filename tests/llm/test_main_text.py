@@ -55,6 +55,8 @@ def test_the_scan_finds_the_best_of_all_stretches(scores):
         f"<nav>{LINKS}<main>{STORY}<script>'</p>{OTHER}'</script><style>p{{}}</style><!-- <p>{OTHER} --></main>",
         f"<p class='cookie-notice'>{OTHER}<div hidden>{OTHER}</div></b></span>{STORY}<aside><b></p>{OTHER}</aside>",
         f"<div>{STORY}</div><div><article><a href='/next'>Next story</a> soon</article></div>",
+        f"<div class='layout-sidebar-left'><div class=c1>{STORY}</div><div class=c2><p>{OTHER}</p></div></div>",
+        f"<main><div><p>{OTHER}</p></div><table><tr><td>{LINKS}<td>{STORY}<td>{SECOND}</table></main>",
         f"<ARTICLE><header>{STORY.replace('</h1>', '</h1><p>by someone</p></header>')}</ARTICLE>",
     ],
 )
@@ -75,6 +77,13 @@ def test_weights_are_learned_from_the_labelled_pages(spark):
     assert learned.extract(pa.array([verse]))[0].as_py() == " ".join(prose(number, 5) for number in range(8))
 
 
+def test_class_names_are_learned_from_the_labelled_pages(spark):
+    notice, story = f"<div class='x7'>{OTHER}</div>", f"<div class='x8'>{FIRST}</div>"
+    learned = fit_main_text(pages(spark, [f"{notice}<article><h1>Title</h1>{story}</article>"] * 40))
+    assert MainTextModel().extract(pa.array([notice + story])).to_pylist() == [f"{OTHER} {FIRST}"]
+    assert learned.extract(pa.array([notice + story])).to_pylist() == [FIRST]
+
+
 def test_odd_pages_and_empty_tables(spark):
     broken = ["<nav>only a menu</nav>", "<", "<a href='" * 5000, "<div>" * 20_000 + "deep", "<![if x]><?php x ?><p>ok"]
     odd = with_clashes(pages(spark, [*ODD_TEXTS, *broken]), "name", "zone", "text")
