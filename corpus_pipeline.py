@@ -7,6 +7,8 @@ nulls, repeated rows and empty tables.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from crewledger.llm.near_duplicates import drop_near_duplicates
 from crewledger.llm.packing import pack_documents
 from crewledger.llm.quality_ranking import fit_ranker, measure, preferences_from_labels
 from crewledger.llm.toxicity import fit_toxicity
+from crewledger.session import build_session
 from crewledger.storage.scratch import keeping_only, materialize
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return keeping_only(spark, all_stages)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.source).write.parquet(options.output)
