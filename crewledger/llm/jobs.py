@@ -1,7 +1,7 @@
 """The operators applied to the tables of a corpus folder, with checksums in place of bulky results.
 
-The folder holds ``documents``, their ``labels`` and raw ``pages``. Vocabulary files are taken from ``tokenizer_dir``,
-or else from the folder that the environment variable TOKENIZER_DIR names.
+The folder holds ``documents``, their ``labels``, raw ``pages`` and ``conversations``. Vocabulary files are taken from
+``tokenizer_dir``, or else from the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.columns import flag
 from crewledger.llm.byte_bpe import ByteBpe
+from crewledger.llm.chat_windows import chat_windows
 from crewledger.llm.corpus import in_fold, known_labels, read_table, tokenizer_file
+from crewledger.llm.fingerprints import fingerprint
 from crewledger.llm.main_text import fit_main_text
 from crewledger.llm.near_duplicates import duplicate_classes
 from crewledger.llm.packing import pack_documents
@@ -60,6 +62,16 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_classes(read_table(spark, folder, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document a short fingerprint by which edited versions of it can be recognized."""
+    return read_table(spark, folder, "documents").select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
+def conversation_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Format every conversation as windows of 2,048 tokens, with a loss mask on the assistant's texts."""
+    return chat_windows(read_table(spark, folder, "conversations"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return the count and SHA-256 of the ids, and that of the decoded bytes."""
     codec = ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
