@@ -59,7 +59,8 @@ def credit_note_offsets(spark: SparkSession, source: Source) -> DataFrame:
 
     That is the latest one received up to the credit note's own receipt that is neither void nor already cancelled.
     The ``finding`` is ``void`` for a credit note that is itself void, ``no_invoice``, ``refund_due`` if the invoice
-    was paid but the credit note not settled, and else ``offset``.
+    was paid but the credit note not settled, and else ``offset``. Without a date of receipt, the time of the
+    current version stands in.
     """
     src, key = open_extract(spark, source), ["supplier_id", "currency_id", "amount_gross"]
     amount, is_credit = F.col("total_amount_incl_tax"), F.col("is_credit")
@@ -67,6 +68,7 @@ def credit_note_offsets(spark: SparkSession, source: Source) -> DataFrame:
     documents = shared(
         with_settlement(src, current_invoices(src))
         .withColumns({"amount_gross": F.abs(amount), "is_credit": amount < 0})
+        .withColumn("received_date", F.coalesce("received_date", "valid_from"))
         .select(*key, *order, "is_paid", "is_void")
     )
     takes_part = all_filled(*key, "received_date") & ~F.col("is_void")

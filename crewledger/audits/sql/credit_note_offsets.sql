@@ -4,9 +4,11 @@ WITH RECURSIVE queued AS (
     SELECT invoice_id, total_amount_incl_tax < 0 AS is_credit,
            dense_rank() OVER (ORDER BY supplier_id, currency_id, abs(total_amount_incl_tax)) AS queue,
            row_number() OVER (PARTITION BY supplier_id, currency_id, abs(total_amount_incl_tax)
-                              ORDER BY received_date, total_amount_incl_tax DESC, invoice_id) AS turn
+                              ORDER BY coalesce(received_date, valid_from), total_amount_incl_tax DESC,
+                                       invoice_id) AS turn
     FROM settled_invoices
-    WHERE COLUMNS(['supplier_id', 'currency_id', 'total_amount_incl_tax', 'received_date']) IS NOT NULL AND NOT is_void
+    WHERE COLUMNS(['supplier_id', 'currency_id', 'total_amount_incl_tax']) IS NOT NULL
+      AND coalesce(received_date, valid_from) IS NOT NULL AND NOT is_void
 ), walk AS (
     SELECT DISTINCT queue, 0::BIGINT AS turn, []::BIGINT[] AS stack, NULL::BIGINT AS invoice_id, NULL::BIGINT AS top
     FROM queued WHERE is_credit

@@ -43,7 +43,7 @@ def test_credit_note_cancels_the_latest_earlier_one_of_equal_monthly_invoices(sp
         billed(11, -100, received_date="2025-04-02"),
         billed(12, -100, received_date="2025-04-03"),
         billed(13, 100, received_date="2025-05-01"),
-        billed(14, -100),
+        billed(14, -100, valid_from=None),
     ]
     found = credit_note_offsets(spark, source(**ledger([], erp), lookups=STATUSES))
     assert rows_of(found, "credit_note_id", "cancelled_invoice_id", "finding") == [

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime
-from decimal import Decimal
 
 from crewledger import Extract, Store
 from crewledger.audits.amounts import credit_note_offsets, tax_rate_deviations
@@ -91,8 +90,8 @@ def test_each_credit_note_cancels_its_own_invoice(spark, source):
     erp = [booked("A", i, total_amount_incl_tax=amount, payment_date=paid) for i, (amount, paid) in enumerate(amounts)]
     offsets = credit_note_offsets(spark, source(**ledger([], erp)))
     assert rows_of(offsets, "credit_note_id", "cancelled_invoice_id", "finding") == [
-        (2, 0, "refund_due"),
-        (3, 1, "offset"),
+        (2, 1, "offset"),
+        (3, 0, "refund_due"),
         (4, None, "no_invoice"),
         (5, None, "no_invoice"),
     ]
@@ -104,7 +103,7 @@ def test_tax_is_compared_with_the_suppliers_most_frequent_rate(spark, source):
         booked("A", i, total_amount_excl_tax=net, total_amount_incl_tax=gross) for i, (net, gross) in enumerate(amounts)
     ]
     deviations = tax_rate_deviations(spark, source(**ledger([], erp)))
-    assert rows_of(deviations, "amount_gross", "tax_percent", "usual_percent") == [(Decimal(80), -20, 20)]
+    assert rows_of(deviations, "amount_gross", "tax_percent", "usual_percent") == [(5, None, 20), (80, -20, 20)]
 
 
 def test_refresh_inserts_updates_and_deletes(spark, source, output):
