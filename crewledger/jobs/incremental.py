@@ -13,6 +13,7 @@ from crewledger.jobs.publish import RECONCILIATION
 from crewledger.operators.grain import changed_keys
 from crewledger.operators.incremental import rows_matching
 from crewledger.operators.joins import lookup_join
+from crewledger.operators.ranking import sorted_by
 from crewledger.operators.sizing import shared
 from crewledger.plans.invoices import MATCH_KEY, matchable, with_mapped_supplier
 from crewledger.plans.portal import log_rows
@@ -55,12 +56,14 @@ def reconciliation_incremental_refresh(
     """Apply the portal, supplier and ERP rows dated from ``since`` on to the reconciliation, and list what changed.
 
     If ``output`` holds no reconciliation yet, the one of the earlier and undated rows is published first.
+    Finding the rows by date reads each table's times, as Spark cannot skip files by a time without a zone. Where the
+    new rows come as files of their own, give those to ``apply_arrivals``.
     """
     src, store = checked_extract(spark, source), open_store(spark, output)
     is_new = {name: F.col(time) >= moment(since) for name, time in ROW_TIMES.items()}
     if RECONCILIATION not in store:
         earlier = {name: src[name].where(F.col(time).isNull() | ~is_new[name]) for name, time in ROW_TIMES.items()}
-        store.replace(RECONCILIATION, reconciliation_rows(src.with_tables(**earlier)))
+        store.replace(RECONCILIATION, sorted_by(reconciliation_rows(src.with_tables(**earlier)), _KEY))
         store.commit()
     return apply_arrivals(store, src, src.with_tables(**{name: src[name].where(is_new[name]) for name in ROW_TIMES}))
 

@@ -10,9 +10,12 @@ from pathlib import Path
 
 import pytest
 
+from crewledger import Extract, Store
 from crewledger.catalog import JOBS
+from crewledger.jobs.incremental import CHANGES, apply_arrivals
+from crewledger.jobs.publish import invoice_reconciliation
 from tests.rows import LATE, booked, entered, logged, sync
-from tests.support import deliver, write_tables
+from tests.support import deliver, rows_of, write_tables
 
 INVOICES_PER_FILE = 300
 
@@ -49,30 +52,53 @@ def deliver_invoices(folder: Path, numbers: list[int], day: object, repeated: tu
     deliver(folder, "erp_invoices", erp)
 
 
+def deliver_history(folder: Path, files: int) -> str:
+    write_tables(folder, portal_log=[sync(50, log_id=-1)])
+    for file in range(files):
+        numbers = list(range(file * INVOICES_PER_FILE, (file + 1) * INVOICES_PER_FILE))
+        deliver_invoices(folder, numbers, datetime(2024, 1, 1) + timedelta(days=file))
+    return str(folder)
+
+
+def deliver_batch(folder: Path) -> None:
+    """Two new invoices, and a repeat of one of the oldest."""
+    deliver_invoices(folder, [900_001, 900_002], LATE, repeated=(7,))
+
+
+def assert_same_cost_after_tenfold_history(spark, folder: Path, prepare: Callable[[int], Callable[[], object]]) -> None:
+    with ThreadPoolExecutor() as pool:
+        after_short, after_long = pool.map(prepare, (1, 10))
+    assert 0 < rows_read(spark, folder / "long", after_long) <= rows_read(spark, folder / "short", after_short)
+
+
 @pytest.mark.parametrize(
-    ("name", "session"),
-    [
-        ("stream_invoice_intake", "spark"),
-        ("stream_daily_activity", "spark"),
-        ("stream_invoice_matching", "spark"),
-        ("stream_unreceived_invoice_alerts", "spark"),
-        ("reconciliation_incremental_refresh", "at_scale"),
-    ],
+    "name",
+    ["stream_invoice_intake", "stream_daily_activity", "stream_invoice_matching", "stream_unreceived_invoice_alerts"],
 )
-def test_rows_read_for_a_batch_with_an_old_repeat_do_not_grow_with_the_history(request, tmp_path, name, session):
-    spark = request.getfixturevalue(session)
-
+def test_stream_reads_no_more_for_a_batch_after_a_longer_history(spark, tmp_path, name):
     def caught_up(files: int) -> Callable[[], object]:
-        source, output = tmp_path / f"source-{files}", str(tmp_path / f"output-{files}")
-        write_tables(source, portal_log=[sync(50, log_id=-1)])
-        for file in range(files):
-            numbers = list(range(file * INVOICES_PER_FILE, (file + 1) * INVOICES_PER_FILE))
-            deliver_invoices(source, numbers, datetime(2024, 1, 1) + timedelta(days=file))
-        JOBS[name](spark, str(source), output)
-        deliver_invoices(source, [900_001, 900_002], LATE, repeated=(7,))
-        return lambda: JOBS[name](spark, str(source), output)
+        source, output = deliver_history(tmp_path / f"source-{files}", files), str(tmp_path / f"output-{files}")
+        JOBS[name](spark, source, output)
+        deliver_batch(Path(source))
+        return lambda: JOBS[name](spark, source, output)
 
-    with ThreadPoolExecutor() as pool:
-        after_short, after_long = pool.map(caught_up, (1, 10))
-    short, long = rows_read(spark, tmp_path / "short", after_short), rows_read(spark, tmp_path / "long", after_long)
-    assert 0 < long <= short
+    assert_same_cost_after_tenfold_history(spark, tmp_path, caught_up)
+
+
+def test_refresh_reads_no_more_for_a_batch_after_a_longer_history(spark, tmp_path):
+    # As on a cluster, the tables are too large to broadcast, and a longer one has more files and not larger ones.
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2KB")
+    session.conf.set("spark.sql.files.maxRecordsPerFile", INVOICES_PER_FILE)
+    deliver_batch(tmp_path / "arrivals")
+    arrivals = Extract(session, str(tmp_path / "arrivals"))
+
+    def published(files: int) -> Callable[[], object]:
+        source, output = deliver_history(tmp_path / f"source-{files}", files), str(tmp_path / f"output-{files}")
+        invoice_reconciliation(session, source, output)
+        deliver_batch(Path(source))
+        return lambda: apply_arrivals(Store(session, output), Extract(session, source), arrivals)
+
+    assert_same_cost_after_tenfold_history(spark, tmp_path, published)
+    changes = rows_of(Store(spark, str(tmp_path / "output-10")).read(CHANGES))
+    assert changes == [(7, "update", 1, 2), (900_001, "insert", 0, 1), (900_002, "insert", 0, 1)]
