@@ -44,9 +44,9 @@ def label_sentences(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = 512)
         return LabelledSentences()
     sentences, random = _sentences(texts), np.random.default_rng(0)
     words = sentences.words
-    text_of = owners_of(sentences.offsets).astype(np.int32)[words.owners]
+    text_of = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words.offsets[sentences.offsets]))
     counts = _adds_something(sentences)[text_of] & (pc.binary_length(words.vocabulary).to_numpy() > 0)[words.codes]
-    in_toxic, in_harmless = np.flatnonzero(counts & is_toxic[text_of]), np.flatnonzero(counts & ~is_toxic[text_of])
+    in_toxic, in_harmless = (np.flatnonzero(counts & side[text_of]).astype(np.int32) for side in (is_toxic, ~is_toxic))
     if len(in_toxic) == 0 or len(in_harmless) == 0:
         return LabelledSentences()
 
@@ -55,7 +55,8 @@ def label_sentences(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = 512)
 
     def sentence_around(place: int) -> list[str]:
         """The word at a place, and then the other words of its sentence."""
-        start, end = words.offsets[words.owners[place] : words.owners[place] + 2]
+        following = np.searchsorted(words.offsets, place, "right")
+        start, end = words.offsets[following - 1 : following + 1]
         return to_list(words.vocabulary.take(np.roll(words.codes[start:end], start - place)))
 
     evidence = _evidence(words.vocabulary, texts_with_word(in_toxic), texts_with_word(in_harmless))
@@ -95,7 +96,8 @@ def _adds_something(sentences: Sentences) -> np.ndarray:
     """Which texts are mostly not sentences of earlier ones. Copies of a toxic text would make markers of any word."""
     words, text_of, count = sentences.words, owners_of(sentences.offsets), len(sentences.offsets) - 1
     lengths = np.diff(words.offsets)
-    firsts = np.unique(np.add.reduceat(scrambled(words.codes), words.offsets[:-1]), return_index=True)[1]
+    hashes = np.add.reduceat(scrambled(np.arange(len(words.vocabulary)))[words.codes], words.offsets[:-1])
+    firsts = np.unique(hashes, return_index=True)[1]
     return 2 * np.bincount(text_of[firsts], lengths[firsts], count) > np.bincount(text_of, lengths, count)
 
 

@@ -87,6 +87,22 @@ def fit_toxicity(
     ``max_per_label`` distinct whole texts of ``max_bytes_per_label`` together. Null texts count as empty. Without
     words under both labels, the model finds nothing toxic.
     """
+    return fit_sample(*_sample(documents, labels, max_per_label, max_bytes_per_label), landmarks, cost)
+
+
+def fit_sample(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
+    """Train the machine on the texts' sentences, and then the pooling on the texts."""
+    examples = label_sentences(texts, is_toxic, landmarks)
+    if not examples.toxic:
+        return ToxicityModel()
+    machine = _fit_machine(examples, cost)
+    findings = np.vstack([machine.findings(part) for part in slices(texts)])
+    pooling = logistic_weights(findings * np.where(is_toxic, 1, -1)[:, None], penalty=0.1 / len(texts))
+    return ToxicityModel(machine, tuple(pooling.tolist()))
+
+
+def _sample(documents: DataFrame, labels: DataFrame, max_per_label: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """The texts to fit on, and which of them are toxic."""
     drawn = [bounded_sample(labels.where(F.col("label") == label), max_per_label) for label in (0, 1)]
     with batch_scratch(documents.sparkSession):
         examples = materialize(
@@ -97,25 +113,14 @@ def fit_toxicity(
             .withColumns({"draw": F.xxhash64("label", "text"), "size": F.octet_length("text") + 1})
         )
         # Ids may repeat among the documents, so the count is bounded again before the sizes are summed.
-        sizes = examples.where(F.col("size") <= max_bytes_per_label).select("label", "draw", "size")
+        sizes = examples.where(F.col("size") <= max_bytes).select("label", "draw", "size")
         affordable = (
             bounded_sample(sizes, 2 * max_per_label)
             .withColumn("total", F.sum("size").over(Window.partitionBy("label").orderBy("draw")))
-            .where(F.col("total") <= max_bytes_per_label)
+            .where(F.col("total") <= max_bytes)
         )
         sample = examples.join(F.broadcast(affordable), "draw", "left_semi").toArrow().sort_by("draw")
-    return fit_sample(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, landmarks, cost)
-
-
-def fit_sample(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
-    """Train the machine on the texts' sentences, and then the pooling on the texts."""
-    examples = label_sentences(texts, is_toxic, landmarks)
-    if not examples.toxic:
-        return ToxicityModel()
-    machine = _fit_machine(examples, cost)
-    findings = np.vstack([machine.findings(part) for part in slices(texts)])
-    pooling = logistic_weights(findings * np.where(is_toxic, 1, -1)[:, None], penalty=0.1 / len(texts))
-    return ToxicityModel(machine, tuple(pooling.tolist()))
+    return sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
 
 
 def _fit_machine(examples: LabelledSentences, cost: float) -> SentenceMachine:
