@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from crewledger.llm.page_tokens import INLINE_TAGS, LINK_WORDS, WORDS, Page
 from crewledger.llm.ragged import to_list
-from crewledger.llm.tasks import computed, ship_library, slices, whole_text
+from crewledger.llm.tasks import computed, prepare_workers, slices, whole_text
 
 # Where a token lies: in the text that its page declares, beyond the page's frame, or neither.
 INSIDE, OUTSIDE, UNDECLARED = "inside", "outside", "undeclared"
@@ -83,7 +83,7 @@ def fit_main_text(pages: DataFrame, max_pages: int = 5_000) -> MainTextModel:
 
     Pages without a declaration teach nothing. Where there are no others, the model consists of its guesses.
     """
-    ship_library()
+    prepare_workers()
     drawn = F.pmod(F.xxhash64("page_id"), F.lit(max(pages.count(), 1))) < max_pages
     counts = (
         pages.where(drawn)

@@ -204,7 +204,7 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Give each text as ``anchor`` the first text, starting with the pivot, to which similar texts connect it."""
     total, shared = tile["total"].to_numpy(), tile["shared"].to_numpy()
     weights, offsets = from_binary(tile["weights"], np.float32)
-    columns = pa.array(from_binary(tile["shingles"], np.uint64)[0]).dictionary_encode().indices.to_numpy()
+    columns = np.unique(from_binary(tile["shingles"], np.uint64)[0], return_inverse=True)[1]
     lengths, spread = np.diff(offsets), np.zeros(len(columns), np.float32)
 
     def reaches(overlap: np.ndarray, text: int, others: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from crewledger.llm.tasks import ship_library
+from crewledger.llm.tasks import prepare_workers
 from crewledger.llm.token_ids import ID_TYPE, DocumentTokenizer
 from crewledger.operators.sizing import shuffle_partitions
 
@@ -113,7 +113,7 @@ def pack_documents(
     Equal lengths are placed in the order of their ids, so the result does not depend on how the input is divided.
     An empty table gives no pieces, and further columns are ignored.
     """
-    ship_library()
+    prepare_workers()
     pools = max(1, ceil(documents.count() / pool_documents))
     carried = {"ids": F.col("ids")} if carried is None else carried
     pieces = _pieces(documents.select("doc_id", tokenizer.ids("text").alias("ids")), capacity.tokens).select(

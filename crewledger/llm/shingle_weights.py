@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.ragged import from_binary, offsets_of, owners_of, portions, ranges, run_offsets, to_binary, to_list
-from crewledger.llm.tasks import SLICE_BYTES, ship_library
+from crewledger.llm.tasks import SLICE_BYTES, per_worker, prepare_workers
 from crewledger.llm.words import Words, scrambled, window_hashes
 
 # A shingle's bucket stands for the top of its 64-bit hash, so within the bucket the low six bytes tell it apart.
@@ -52,7 +52,7 @@ def map_weighted_shingles(
     Words are lower-cased and split at white space. A text of fewer than ``width`` words is one shingle. A weight is
     the shingle's count in the text times 1 + ln((1 + n_texts) / (1 + the distinct texts that have the shingle)).
     """
-    ship_library()
+    prepare_workers()
 
     def ask(chunk: pa.Table) -> pa.Table:
         return _questions(chunk, width, chunks)
@@ -80,6 +80,8 @@ def map_weighted_shingles(
 
 def _hashed_words(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as 32-bit hashes of its words. Of the copies of a text that a task meets, it passes on one."""
+    # The steps that follow need the room that an earlier operator's words may still take.
+    per_worker.cache_clear()
     seen: set[bytes] = set()
 
     def is_new(digest: bytes) -> bool:
@@ -135,7 +137,7 @@ def _answers(bucket: pa.Table, n_texts: int) -> pa.Table:
     counts, offsets = from_binary(bucket["counts"], np.uint32)
     keys = np.zeros(len(counts), "<u8")
     keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES] = from_binary(bucket["keys"])[0].reshape(-1, _KEY_BYTES)
-    shingle_of = pa.array(keys).dictionary_encode().indices.to_numpy()
+    shingle_of = np.unique(keys, return_inverse=True)[1]
     idf = _idf(np.bincount(shingle_of, counts), n_texts)[shingle_of]
     return bucket.select(["bucket", "asker"]).append_column("idf", to_binary(idf, offsets))
 

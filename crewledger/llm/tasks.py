@@ -22,6 +22,9 @@ from crewledger.storage.scratch import scratch_folder
 # Working arrays take some tens of times the size of their texts, so a batch is worked through in slices.
 SLICE_BYTES = 2**21
 
+# A batch is held several times over on both sides of the pipe, and Spark's own limit is 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 Value = TypeVar("Value")
 
 
@@ -37,7 +40,7 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
 
 def computed(compute: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
     """The column that ``compute`` derives, slice by slice, from a string or binary column without nulls."""
-    ship_library()
+    prepare_workers()
 
     def by_slices(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in slices(batch)])
@@ -76,9 +79,12 @@ class Memo(Generic[Value]):
         return values
 
 
-def ship_library() -> None:
-    """Make this library importable on executors that do not have it installed."""
-    _ship_once(SparkSession.active().sparkContext)
+def prepare_workers() -> None:
+    """Make this library importable on all executors and, unless the session sets their size, keep batches small."""
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_once(spark.sparkContext)
 
 
 @cache

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewledger.llm.patched_blocks import BLOCK, decode_blocks, encode_blocks
 from crewledger.llm.ragged import from_binary, offsets_of, portions, to_binary
-from crewledger.llm.tasks import SLICE_BYTES, ship_library, whole_text
+from crewledger.llm.tasks import SLICE_BYTES, prepare_workers, whole_text
 from crewledger.llm.token_ids import ID_TYPE, DocumentTokenizer
 
 _SEGMENT = pa.schema(
@@ -45,7 +45,7 @@ def write_token_files(documents: DataFrame, tokenizer: DocumentTokenizer, folder
     A null text gives only the end id. Null ids come first. Rows with the same id are all written, in the order
     of a hash of their texts. An empty table gives an empty stream, and further columns are ignored.
     """
-    ship_library()
+    prepare_workers()
     order = ["doc_id", "text_hash", "origin"]
     (
         documents.select(F.col("doc_id").cast("bigint"), "text")
@@ -84,7 +84,7 @@ def _stored_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _placed_segments(spark: SparkSession, folder: str) -> DataFrame:
-    ship_library()
+    prepare_workers()
     # There are as many shards as the writer had shuffle partitions, at most.
     segments = _stored_segments(spark, folder).join(F.broadcast(spark.read.parquet(f"{folder}/shards")), "shard")
     return segments.withColumn("start", F.col("shard_start") + F.col("start_in_shard"))
