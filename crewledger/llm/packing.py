@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from math import ceil
 from typing import Literal
 
@@ -20,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from crewledger.llm.tasks import prepare_workers
 from crewledger.llm.token_ids import ID_TYPE, DocumentTokenizer
@@ -124,13 +122,12 @@ def pack_documents(
         *[column.alias(name) for name, column in carried.items()],
         F.xxhash64("doc_id", "piece", "ids").alias("_draw"),
     )
-    placed = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
     return (
         pieces.withColumn("_pool", F.pmod("_draw", F.lit(pools)).cast("int"))
         .repartitionById(min(pools, shuffle_partitions(documents)), "_pool")
         .sortWithinPartitions("_pool", F.desc("length"), "doc_id", "piece", "_draw")
-        .drop("_draw")
-        .mapInArrow(partial(_place, capacity), StructType([*pieces.drop("_draw").schema, *placed]))
+        .withColumn("_place", _places(capacity, "_pool", "length"))
+        .select(*pieces.drop("_draw").columns, "_place.*")
     )
 
 
@@ -158,19 +155,19 @@ def _pieces(encoded: DataFrame, tokens: int) -> DataFrame:
     )
 
 
-def _place(capacity: Capacity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces stream through in order, so only the room of one pool's open sequences is held."""
-    current, sequences = None, None
-    for batch in batches:
-        sequence_ids, offsets = [], []
-        for pool, length in zip(batch["_pool"].to_pylist(), batch["length"].to_pylist()):
-            if pool != current:
-                current, sequences = pool, OpenSequences(capacity)
-            number, offset = sequences.place(length)
-            sequence_ids.append(pool << 32 | number)
-            offsets.append(offset)
-        yield (
-            batch.drop_columns("_pool")
-            .append_column("sequence_id", pa.array(sequence_ids, pa.int64()))
-            .append_column("offset", pa.array(offsets, pa.int64()))
-        )
+def _places(capacity: Capacity, pool: str, length: str) -> Column:
+    """Only the lengths visit Python. They come in order, so it holds just the open sequences of one pool."""
+
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        current, sequences = None, None
+        for pools, lengths in batches:
+            places = []
+            for number, tokens in zip(pools.to_pylist(), lengths.to_pylist()):
+                if number != current:
+                    current, sequences = number, OpenSequences(capacity)
+                sequence, offset = sequences.place(tokens)
+                places.append({"sequence_id": number << 32 | sequence, "offset": offset})
+            yield pa.array(places)
+
+    # A place depends on the rows before it, so Spark must neither filter nor reorder them first.
+    return F.arrow_udf(place, "sequence_id bigint, offset bigint").asNondeterministic()(pool, length)

@@ -15,18 +15,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crewledger.llm.ragged import from_binary, offsets_of, owners_of, portions, ranges, run_offsets, to_binary, to_list
 from crewledger.llm.tasks import SLICE_BYTES, per_worker, prepare_workers
 from crewledger.llm.words import Words, scrambled, window_hashes
+from crewledger.operators.sizing import shuffle_partitions
 
 # A shingle's bucket stands for the top of its 64-bit hash, so within the bucket the low six bytes tell it apart.
 _KEY_BYTES = 6
 
 _DIGESTS_REMEMBERED = 100_000
 
+# A chunk is several times smaller than a usual shuffle partition.
+_TASKS_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class WeightedShingles:
@@ -66,16 +70,21 @@ def map_weighted_shingles(
         shared = idf < _idf(np.float64(1.5), n_texts)
         return describe(WeightedShingles(digests, owners, hashes, counts.astype(np.float32) * idf, shared))
 
-    # Both readers of the chunks share one shuffle, which Spark reuses.
-    by_chunk = (
+    def dealt_by(rows: DataFrame, number: str) -> GroupedData:
+        """The groups are equally large, and hashing would give some tasks several times as many as others."""
+        tasks = min(chunks, _TASKS_PER_PARTITION * shuffle_partitions(texts))
+        return rows.repartitionById(tasks, number).groupBy(number)
+
+    hashed = (
         texts.select("digest", "text")
         .mapInArrow(partial(_hashed_words, width), "digest binary, words binary")
-        .withColumn("chunk", F.pmod(F.xxhash64("digest"), F.lit(chunks)))
-        .groupBy("chunk")
+        .withColumn("chunk", F.pmod(F.xxhash64("digest"), F.lit(chunks)).cast("int"))
     )
-    questions = by_chunk.applyInArrow(ask, "bucket bigint, asker bigint, keys binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(answer, "bucket bigint, asker bigint, idf binary")
-    return by_chunk.cogroup(answers.groupBy("asker")).applyInArrow(weigh, returns)
+    # Both readers of the chunks share one shuffle, which Spark reuses.
+    by_chunk = dealt_by(hashed, "chunk")
+    questions = by_chunk.applyInArrow(ask, "bucket int, asker int, keys binary, counts binary")
+    answers = dealt_by(questions, "bucket").applyInArrow(answer, "bucket int, asker int, idf binary")
+    return by_chunk.cogroup(dealt_by(answers, "asker")).applyInArrow(weigh, returns)
 
 
 def _hashed_words(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +130,7 @@ def _questions(chunk: pa.Table, width: int, buckets: int) -> pa.Table:
     hashes = _shingles(chunk, width)[2]
     runs = run_offsets(hashes)
     distinct = hashes[runs[:-1]].astype("<u8")
-    bucket_of = ((distinct >> 32) * buckets >> 32).astype(np.int64)
+    bucket_of = ((distinct >> 32) * buckets >> 32).astype(np.int32)
     offsets = run_offsets(bucket_of)
     return pa.table(
         {

@@ -75,6 +75,12 @@ def test_ties_are_placed_alike_however_the_input_is_divided(spark, tokenizer):
     assert_same_rows(one, other)
 
 
+def test_a_filter_on_the_result_does_not_change_the_places(spark, tokenizer):
+    packed = pack_documents(documents(spark, [(n, prose(n, n)) for n in range(60)]), tokenizer, Capacity(256))
+    short = [piece for piece in records(packed) if piece["length"] < 50]
+    assert short and records(packed.where("length < 50")) == short
+
+
 def test_an_empty_table_gives_no_pieces(spark, tokenizer):
     assert pack_documents(documents(spark, []), tokenizer).collect() == []
 
