@@ -43,7 +43,9 @@ def computed(compute: Callable[[pa.Array], pa.Array], values: Column, returns: s
     prepare_workers()
 
     def by_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(batch)])
+        result = pa.concat_arrays([compute(part) for part in slices(batch)])
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(by_slices, returns)(values)
 
@@ -55,19 +57,23 @@ def per_worker(build: Callable[[Hashable], Value], settings: Hashable) -> Value:
 
 
 class Memo(Generic[Value]):
-    """Remembers what a function gave for recent words. It starts afresh when it holds ``capacity`` of them."""
+    """Remembers what a function gave for about ``capacity`` words.
+
+    When it is full it forgets the latest third, as the frequent words of a corpus turn up early.
+    """
 
     # Longer words hardly ever come twice, and would make the size of the memo depend on the data.
     LONGEST_WORD = 40
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Value]], capacity: int = 1_250_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable[Value]], capacity: int = 600_000):
         self._compute = compute
         self._capacity = capacity
         self._known: dict[str, Value] = {}
 
     def __call__(self, vocabulary: pa.Array) -> list[Value]:
         if len(self._known) > self._capacity:
-            self._known.clear()
+            for _ in range(len(self._known) - 2 * self._capacity // 3):
+                self._known.popitem()
         words = to_list(vocabulary)
         values = list(map(self._known.get, words))
         missing = [place for place, value in enumerate(values) if value is None]
