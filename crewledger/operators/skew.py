@@ -6,11 +6,11 @@ import json
 from collections.abc import Callable
 from functools import cached_property
 from math import ceil
+from typing import TypedDict
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from crewledger.functions.columns import Keys, all_of, key_list, or_zero
 from crewledger.operators.sizing import UNKNOWN_BYTES, broadcast_limit, input_bytes, is_large, shuffle_partitions
@@ -24,6 +24,20 @@ PIECES_PER_PARTITION = 8
 
 _PIECES = "_pieces"
 
+# Spark's own formats would cut times to milliseconds.
+_JSON_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
+
+class _Listing(TypedDict):
+    """The type of the keys, and the number of pieces for each. Keys are JSON, as Python cannot hold every date."""
+
+    key_type: dict
+    pieces: dict[str, int]
+
 
 class HotKeys:
     """The keys of ``rows`` that would each fill half a shuffle partition or more. Null counts as a key.
@@ -43,19 +57,14 @@ class HotKeys:
         self._names = [f"_hot_key_{i}" for i in range(len(self._keys))]
 
     def __bool__(self) -> bool:
-        return self._found is not None
+        return self._listing is not None
 
     def pinned(self, folder: SharedPath, name: str) -> HotKeys:
         """The keys as they were when this file was first asked for. A stream's state needs salts that never change."""
         if not (folder / name).exists():
-            found = self._found
-            listing = {"schema": found.schema.jsonValue(), "keys": found.toArrow().to_pylist()} if self else {}
-            folder.create_text(name, json.dumps(listing))
-        saved, same = json.loads((folder / name).read_text()), HotKeys(self._rows, self._keys)
-        same._found = None
-        if saved:
-            keys, schema = pa.Table.from_pylist(saved["keys"]), StructType.fromJson(saved["schema"])
-            same._found = self._rows.sparkSession.createDataFrame(keys, schema)
+            folder.create_text(name, json.dumps(self._listing))
+        same = HotKeys(self._rows, self._keys)
+        same._listing = json.loads((folder / name).read_text())
         return same
 
     def scatter(self, rows: DataFrame, keys: Keys, salt: str) -> DataFrame:
@@ -82,30 +91,38 @@ class HotKeys:
         return rows.join(F.broadcast(self._found), all_of(F.col(key).eqNullSafe(F.col(hot)) for key, hot in pairs), how)
 
     @cached_property
-    def _found(self) -> DataFrame | None:
+    def _found(self) -> DataFrame:
         """Each hot key with the number of pieces to cut it into."""
+        entry = StructType().add("key", StructType.fromJson(self._listing["key_type"])).add(_PIECES, "integer")
+        entries = ",".join(f'{{"key":{key},"{_PIECES}":{count}}}' for key, count in self._listing["pieces"].items())
+        parsed = F.from_json(F.lit(f"[{entries}]"), ArrayType(entry), _JSON_TIMES)
+        return self._rows.sparkSession.range(1, numPartitions=1).select(F.inline(parsed)).select("key.*", _PIECES)
+
+    @cached_property
+    def _listing(self) -> _Listing | None:
         if self._rows.isStreaming or not is_large(self._rows):
             return None
         size, partitions = max(input_bytes(self._rows), 1), shuffle_partitions(self._rows)
         fraction = 1.0 if size == UNKNOWN_BYTES else min(1.0, partitions * SAMPLE_BYTES_PER_PARTITION / size)
         sample = self._through(self._rows.sample(fraction, seed=0)).select(*self._keys).toDF(*self._names)
         heaviest = _total_and_heaviest(sample, 2 * partitions)
-        total, *counts = heaviest["count"].to_pylist() or [0]
+        total, *counts = [row["count"] for row in heaviest] or [0]
         least = max(2, total * 0.5 / partitions)
         pieces = [min(n, ceil(n / total * partitions * PIECES_PER_PARTITION)) for n in counts if n >= least]
         # All the rows of a key that is small enough to broadcast do no harm in one task either.
         if not pieces or counts[0] / total * size <= broadcast_limit(self._rows):
             return None
-        hot = heaviest.slice(1, len(pieces)).select(self._names).append_column(_PIECES, pa.array(pieces, pa.int32()))
-        return self._rows.sparkSession.createDataFrame(hot, sample.schema.toNullable().add(_PIECES, "integer"))
+        hot = {row["key"]: count for row, count in zip(heaviest[1:], pieces)}
+        return _Listing(key_type=sample.schema.jsonValue(), pieces=hot)
 
 
-def _total_and_heaviest(keys: DataFrame, limit: int) -> pa.Table:
-    """A row with the ``count`` of all rows, followed by the most frequent keys with theirs."""
+def _total_and_heaviest(keys: DataFrame, limit: int) -> list[Row]:
+    """A row with the ``count`` of all rows, followed by each of the most frequent ``key`` values with its own."""
     return (
         keys.groupingSets([keys.columns, []], *keys.columns)
         .agg(F.count("*").alias("count"), F.grouping_id().alias("is_total"))
         .orderBy(F.desc("is_total"), F.desc("count"))
         .limit(limit + 1)
-        .toArrow()
+        .select(F.to_json(F.struct(*keys.columns), _JSON_TIMES).alias("key"), "count")
+        .collect()
     )
