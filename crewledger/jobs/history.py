@@ -1,7 +1,8 @@
 """Maintaining history tables from batches of versions, which may arrive late or twice.
 
-A batch touches only the invoices or people that it names: their stored versions are read back, put in order with
-the new ones, and written as one upsert. Tables and progress are committed together, so a stop loses nothing.
+A batch touches only the invoices or people of which it brings a new version: their stored versions are read back,
+put in order with the new ones, and written as one upsert. A version that comes again changes nothing. Tables and
+progress are committed together, so a stop loses nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_filled, differs, flag
 from crewledger.operators.incremental import append_unseen, stored_matches
+from crewledger.operators.joins import lookup_join
 from crewledger.operators.ordered import following, group_sum, ordered_groups, position, previous
+from crewledger.operators.sizing import shared
 from crewledger.operators.skew import HotKeys
 from crewledger.plans.invoices import VERSION_ORDER
 from crewledger.plans.scope import PROFILE_ORDER, TRACKED_ATTRIBUTES
@@ -50,9 +53,11 @@ def merge_erp_versions(store: Store, batch: DataFrame) -> None:
     append_unseen(store, ERP_QUARANTINE, batch.where(F.col("invoice_id").isNull()), "history_key")
     arrived = batch.where(all_filled("invoice_id")).drop("active")
     stored = stored_matches(store, ERP_HISTORY, arrived, "invoice_id")
-    versions = arrived.unionByName(stored.join(arrived, "history_key", "left_anti"))
+    hot = HotKeys(arrived.unionByName(stored), "invoice_id")
+    unseen = shared(arrived.join(stored, "history_key", "left_anti"))
+    reopened = _reopened(stored, unseen, "invoice_id", hot)
     history = (
-        ordered_groups(versions, "invoice_id", VERSION_ORDER, HotKeys(arrived.unionByName(stored), "invoice_id"))
+        ordered_groups(reopened.unionByName(unseen), "invoice_id", VERSION_ORDER, hot)
         .scan(position=position(), next=following("valid_from"))
         .rows()
         .select(
@@ -62,7 +67,7 @@ def merge_erp_versions(store: Store, batch: DataFrame) -> None:
             flag(F.col("next").isNull()).alias("active"),
         )
     )
-    store.upsert(ERP_HISTORY, history, "invoice_id", replaced=stored)
+    store.upsert(ERP_HISTORY, history, "invoice_id", replaced=reopened)
 
 
 def erp_history_merge(
@@ -85,7 +90,9 @@ def merge_profile_versions(store: Store, batch: DataFrame) -> None:
     arrived = batch.where(is_usable).select("freelancer_id", *PROFILE_ORDER, *TRACKED_ATTRIBUTES)
     stored = stored_matches(store, PROFILE_VERSIONS, arrived, "freelancer_id")
     unseen = store.append(PROFILE_VERSIONS, arrived.join(stored, "system_key", "left_anti"))
-    store.upsert(WORKER_DIMENSION, _periods(stored.unionByName(unseen)), "freelancer_id", replaced=stored)
+    hot = HotKeys(stored.unionByName(unseen), "freelancer_id")
+    reopened = _reopened(stored, unseen, "freelancer_id", hot)
+    store.upsert(WORKER_DIMENSION, _periods(reopened.unionByName(unseen), hot), "freelancer_id", replaced=reopened)
 
 
 def profile_history_merge(
@@ -97,10 +104,15 @@ def profile_history_merge(
     return store.read(WORKER_DIMENSION)
 
 
-def _periods(versions: DataFrame) -> DataFrame:
+def _reopened(stored: DataFrame, unseen: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """The stored versions of the keys that have an unseen one."""
+    return lookup_join(stored, unseen.select(key).distinct(), key, "left_semi", hot)
+
+
+def _periods(versions: DataFrame, hot: HotKeys) -> DataFrame:
     """One row per run of consecutive versions that agree in all tracked attributes."""
     return (
-        ordered_groups(versions, "freelancer_id", PROFILE_ORDER, HotKeys(versions, "freelancer_id"))
+        ordered_groups(versions, "freelancer_id", PROFILE_ORDER, hot)
         .scan(position=position(), total=group_sum(F.lit(1)), before=previous(*TRACKED_ATTRIBUTES))
         .where(differs("before", F.struct(*TRACKED_ATTRIBUTES)))
         .scan(next=following("active_start_time", "position"))

@@ -32,6 +32,33 @@ def test_erp_batches_may_overlap_repeat_and_come_in_any_order(spark, messy, outp
     assert rows_of(store.read(history.ERP_QUARANTINE)) == rows_of(versions.where("invoice_id IS NULL"))
 
 
+@pytest.mark.parametrize("session", ["spark", "at_scale"])
+@pytest.mark.parametrize(
+    ("merge", "table", "merged", "columns"),
+    [
+        (history.merge_erp_versions, "erp_invoices", history.ERP_HISTORY, ("history_key", "invoice_id", "valid_from")),
+        (
+            history.merge_profile_versions,
+            "worker_profiles",
+            history.WORKER_DIMENSION,
+            ("system_key", "freelancer_id", "active_start_time"),
+        ),
+    ],
+)
+def test_only_keys_with_a_new_version_are_rewritten(request, source, output, session, merge, table, merged, columns):
+    spark, (version, key, _) = request.getfixturevalue(session), columns
+    rows = [dict(zip(columns, row)) for row in [(1, 7, "2022-01-01"), (2, 8, "2022-01-01"), (3, 8, "2023-01-01")]]
+    store, versions = Store(spark, output), Extract(spark, source(**{table: rows}))[table]
+    merge(store, versions.where(f"{version} <= 2"))
+    merge(store, versions)
+    folders = store.folders(merged)
+    assert set(rows_of(spark.read.parquet(folders[-1]), key)) == {(8,)}
+    assert set(rows_of(store.read(merged), key)) == {(7,), (8,)}
+
+    merge(store, versions)
+    assert store.folders(merged) == folders
+
+
 def test_late_profile_version_splits_a_stored_period(spark, source, output):
     def version(year, unit):
         return {"freelancer_id": 1, "active_start_time": year and f"{year}-01-01", "business_unit": unit}
