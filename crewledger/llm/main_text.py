@@ -58,7 +58,8 @@ class MainTextModel:
         """The text of the best stretch of a whole page, with references decoded and white space as single blanks.
 
         Each row is read alone. A page that is null, empty or all furniture gives an empty text. Of stretches with
-        equal totals the first wins, and a stretch is widened to whole blocks.
+        equal totals the first wins, and a stretch is widened to whole blocks. Broken markup is read leniently, and a
+        reference to no character gives U+FFFD.
         """
         return computed(self.extract, whole_text(html), "string")
 

@@ -34,8 +34,11 @@ FURNITURE_NAMES = frozenset(
     "toolbar topbar widget".split()
 )
 
-# A class such as "has-sidebar" or "tag-social" describes the layout or the subject, and not the element.
-_DESCRIBING_NAMES = frozenset("category has no tag with without".split())
+# A class such as "has-sidebar", "comments-open" or "tag-social" describes the page or its subject, not the element.
+_DESCRIBING_NAMES = frozenset("category closed has no open tag with without".split())
+
+# The elements in which sites wrap a whole page.
+_WRAPPING_TAGS = frozenset(("div", "form"))
 
 # An element with the headline and this share of the other words holds the story, and not just its introduction.
 _FRAME_SHARE = 0.25
@@ -43,6 +46,9 @@ _FRAME_SHARE = 0.25
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Eight digits are beyond any code point already, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Token(NamedTuple):
     """``count`` is 1 for a tag and the number of words for a run. ``text`` is ``None`` where a block ends.
@@ -70,6 +76,7 @@ class Page:
 
     @classmethod
     def parse(cls, html: str) -> Page:
+        html = _LONG_REFERENCE.sub(r"&#\1", html)
         reader = _Reader(html)
         if wrapper := reader.wrapper():
             reader = _Reader(html, wrapper)
@@ -115,15 +122,32 @@ class _Reader(HTMLParser):
         self._furniture_depth: int | None = None
         self._hidden_words: Counter[_Element] = Counter()
         self._hiding_headlines: set[_Element] = set()
+        self._hidden_articles: Counter[_Element] = Counter()
         self.feed(html)
         self.close()
         self._end_from(0)
 
     def wrapper(self) -> tuple[int, int] | None:
-        """The position of an element that only sounds like furniture, as it has the headline and most words."""
+        """The position of an element that only sounds like furniture, as it has most words and the headline.
+
+        On a page that shows neither a headline nor a story elsewhere, a lone article counts as the headline does.
+        """
+        suspects = set(self._hiding_headlines)
+        if not any(self.spans["article"] + self.spans["main"]) and all(token.name != "h1" for token in self.tokens):
+            around_one = (element for element, count in self._hidden_articles.items() if count == 1)
+            suspects.update(filter(_may_wrap_page, around_one))
         total = self._hidden_words.total() + sum(token.count for token in self.tokens if token.name == WORDS)
-        suspects = (element for element in self._hiding_headlines if 2 * self._hidden_words[element] > total)
-        return next((element.position for element in suspects if element.tag != "header"), None)
+        wordy = (element for element in suspects if 2 * self._hidden_words[element] > total)
+        return next((element.position for element in wordy if element.tag != "header"), None)
+
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Read an unknown ``<![...>`` as a comment, as browsers do."""
+        position = self.getpos()
+        try:
+            return super().parse_marked_section(start, report)
+        except AssertionError:
+            self.lineno, self.offset = position
+            return self.parse_bogus_comment(start, report)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
@@ -140,6 +164,8 @@ class _Reader(HTMLParser):
             self._add_tag(FURNITURE if is_furniture else tag, tag)
             if is_furniture and tag not in VOID_TAGS:
                 self._furniture_depth = len(self._open)
+        elif tag == "article" and not _is_furniture(tag, attributes):
+            self._hidden_articles[self._open[self._furniture_depth]] += 1
         if tag in VOID_TAGS:
             return
         kind, box = "inline", self._box()
@@ -196,6 +222,10 @@ class _Reader(HTMLParser):
         self.tokens.append(Token(name, count, "" if tag in INLINE_TAGS else None))
 
 
+def _may_wrap_page(element: _Element) -> bool:
+    return element.tag in _WRAPPING_TAGS and "comment" not in element.box.lower()
+
+
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if tag in FURNITURE_TAGS:
         return True
