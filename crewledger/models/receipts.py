@@ -22,7 +22,7 @@ from crewledger.operators.skew import HotKeys
 from crewledger.plans.invoices import VERSION_ORDER
 from crewledger.session import side_by_side
 from crewledger.sources.extract import Extract
-from crewledger.storage.scratch import materialize
+from crewledger.storage.scratch import materialize, materialize_halves
 from crewledger.storage.store import Store
 
 DEFAULT_CUTOFF = "2025-01-01"
@@ -52,7 +52,7 @@ def past_and_new_receipts(src: Extract, cutoff: str | date) -> tuple[DataFrame,
     def outcome(name: str) -> Column:
         return F.when(is_known, F.col(f"{name}_by_cutoff")).otherwise(F.col(name))
 
-    receipts = materialize(
+    receipts = (
         src["erp_invoices"]
         .where(F.col("invoice_id").isNotNull())
         .groupBy("invoice_id")
@@ -75,7 +75,7 @@ def past_and_new_receipts(src: Extract, cutoff: str | date) -> tuple[DataFrame,
             days_between("received_date", outcome("paid")).alias("actual_days"),
         )
     )
-    return receipts.where("is_past"), receipts.where(~F.col("is_past"))
+    return materialize_halves(receipts, "is_past")
 
 
 @dataclass(frozen=True)

@@ -41,6 +41,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return _written(rows, _step_path(rows.sparkSession), reader)
 
 
+def materialize_halves(rows: DataFrame, flag: str) -> tuple[DataFrame, DataFrame]:
+    """The rows where a column is true and where it is false, computed together but each read without the other."""
+    path = _step_path(rows.sparkSession)
+    rows.write.partitionBy(flag).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.where(stored[flag]), stored.where(~stored[flag])
+
+
 def keeping_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and free everything that it materialized on the way."""
     path = _step_path(spark)
