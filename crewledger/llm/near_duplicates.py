@@ -49,6 +49,10 @@ class Similarity:
 
     With 25 bands of 5 rows, a pair at a similarity of 0.8 shares no bucket once in 20,000 times. ``chunk_bytes`` of
     text are weighed together and ``tile_size`` shingles verified together; neither changes the result.
+
+    The commonest shingle weighs ``idf_floor`` times as much as a unique one. Under plain IDF, which is a floor of 0,
+    a text that is copied often enough weighs nothing beside the edits of its copies. With a half, texts that have
+    8/9 of their shingles in common reach 0.8 however large their family and the corpus are.
     """
 
     threshold: float = 0.8
@@ -57,6 +61,11 @@ class Similarity:
     rows: int = 5
     chunk_bytes: int = 8 * 2**20
     tile_size: int = 250_000
+    idf_floor: float = 0.5
+
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 <= self.idf_floor <= 0.99):
+            raise ValueError(f"{self} needs a threshold above 0 and up to 1, and an IDF floor from 0 to 0.99")
 
 
 def duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -111,6 +120,7 @@ def _text_classes(documents: DataFrame, members: DataFrame, similarity: Similari
         totals["count"],
         max(ceil((totals["size"] or 0) / similarity.chunk_bytes), spark.sparkContext.defaultParallelism),
         similarity.shingle_words,
+        similarity.idf_floor,
         partial(_sketch, similarity),
         _SKETCH,
     )

@@ -48,13 +48,15 @@ def map_weighted_shingles(
     n_texts: int,
     chunks: int,
     width: int,
+    idf_floor: float,
     describe: Callable[[WeightedShingles], pa.Table],
     returns: str,
 ) -> DataFrame:
     """The rows that ``describe`` makes of each chunk of the distinct ``texts``, given as ``digest`` and ``text``.
 
     Words are lower-cased and split at white space. A text of fewer than ``width`` words is one shingle. A weight is
-    the shingle's count in the text times 1 + ln((1 + n_texts) / (1 + the distinct texts that have the shingle)).
+    the shingle's count in the text times its IDF, ln((1 + n_texts) / the distinct texts that have the shingle),
+    scaled to lie between ``idf_floor`` and 1.
     """
     prepare_workers()
 
@@ -62,13 +64,12 @@ def map_weighted_shingles(
         return _questions(chunk, width, chunks)
 
     def answer(bucket: pa.Table) -> pa.Table:
-        return _answers(bucket, n_texts)
+        return _answers(bucket, n_texts, idf_floor)
 
     def weigh(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         digests, owners, hashes, counts = _shingles(chunk, width)
         idf = np.repeat(from_binary(answers.sort_by("bucket")["idf"], np.float32)[0], np.diff(run_offsets(hashes)))
-        shared = idf < _idf(np.float64(1.5), n_texts)
-        return describe(WeightedShingles(digests, owners, hashes, counts.astype(np.float32) * idf, shared))
+        return describe(WeightedShingles(digests, owners, hashes, counts.astype(np.float32) * idf, shared=idf < 1))
 
     def dealt_by(rows: DataFrame, number: str) -> GroupedData:
         """The groups are equally large, and hashing would give some tasks several times as many as others."""
@@ -142,14 +143,14 @@ def _questions(chunk: pa.Table, width: int, buckets: int) -> pa.Table:
     )
 
 
-def _answers(bucket: pa.Table, n_texts: int) -> pa.Table:
+def _answers(bucket: pa.Table, n_texts: int, idf_floor: float) -> pa.Table:
     counts, offsets = from_binary(bucket["counts"], np.uint32)
     keys = np.zeros(len(counts), "<u8")
     keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES] = from_binary(bucket["keys"])[0].reshape(-1, _KEY_BYTES)
     shingle_of = np.unique(keys, return_inverse=True)[1]
-    idf = _idf(np.bincount(shingle_of, counts), n_texts)[shingle_of]
+    idf = _idf(np.bincount(shingle_of, counts), n_texts, idf_floor)[shingle_of]
     return bucket.select(["bucket", "asker"]).append_column("idf", to_binary(idf, offsets))
 
 
-def _idf(frequency: np.ndarray, n_texts: int) -> np.ndarray:
-    return (1 + np.log((1 + n_texts) / (1 + frequency))).astype(np.float32)
+def _idf(frequency: np.ndarray, n_texts: int, floor: float) -> np.ndarray:
+    return (1 - (1 - floor) * np.log(frequency) / np.log(1 + n_texts)).astype(np.float32)

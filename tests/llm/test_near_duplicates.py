@@ -15,7 +15,7 @@ from tests.llm.support import documents, odd_rows, prose, sample, with_clashes
 from tests.support import rows_of, sample_tables
 
 
-def classes_from_all_pairs(rows: list[tuple[int | None, str | None]]) -> Counter:
+def classes_from_all_pairs(rows: list[tuple[int | None, str | None]], idf_floor: float = 0.5) -> Counter:
     """The (doc_id, class_id, class_size) rows, from the exact similarity of any two texts with a common shingle."""
     texts = list({text or "" for _, text in rows})
     words = [text.lower().encode().split() for text in texts]
@@ -24,7 +24,8 @@ def classes_from_all_pairs(rows: list[tuple[int | None, str | None]]) -> Counter
     for number, shingles in enumerate(counts):
         for shingle in shingles:
             holders[shingle].append(number)
-    idf = {shingle: 1 + math.log((1 + len(texts)) / (1 + len(found))) for shingle, found in holders.items()}
+    rarity = {shingle: math.log((1 + len(texts)) / len(found), 1 + len(texts)) for shingle, found in holders.items()}
+    idf = {shingle: idf_floor + (1 - idf_floor) * value for shingle, value in rarity.items()}
     totals = [sum(count * idf[shingle] for shingle, count in shingles.items()) for shingles in counts]
     group = list(range(len(texts)))
     for one, other in {pair for found in holders.values() for pair in combinations(found, 2)}:
@@ -83,6 +84,21 @@ def test_no_link_is_lost_when_cells_are_cut_into_tiles(at_scale, families):
     assert Counter(rows_of(found)) == classes_from_all_pairs(families)
 
 
+def test_a_family_with_a_third_of_all_texts_stays_one_class(spark):
+    family = [prose(1, 200), *[edited(prose(1, 200), 3, seed) for seed in range(99)]]
+    rows = list(enumerate([*family, *[prose(seed, 50) for seed in range(100, 300)]]))
+    docs = documents(spark, rows)
+    assert rows_of(duplicate_classes(docs)) == [(n, 0, 100) if n < 100 else (n, n, 1) for n in range(300)]
+    by_plain_idf = Counter(rows_of(duplicate_classes(docs, Similarity(idf_floor=0))))
+    assert by_plain_idf == classes_from_all_pairs(rows, idf_floor=0) and max(size for *_, size in by_plain_idf) < 50
+
+
+@pytest.mark.parametrize("settings", [{"threshold": 0}, {"threshold": 80}, {"idf_floor": 1}, {"idf_floor": -0.1}])
+def test_settings_out_of_range_are_refused(settings):
+    with pytest.raises(ValueError, match="needs a threshold"):
+        Similarity(**settings)
+
+
 def test_one_whole_row_of_each_class_stays(spark, families):
     docs = with_clashes(documents(spark, families), "digest", "row", "rank")
     kept = drop_near_duplicates(docs)
