@@ -6,7 +6,8 @@
 3. Each bucket's pivot is its text with the least weight of its own. All buckets with the same pivot form a cell, so
    any two texts that share a bucket share a cell, and no pairs are listed.
 4. A task verifies a tile of a cell by exact similarity, pivot first, and returns one link per text. In a cell of
-   several tiles, the texts that did not reach the pivot then visit all the others.
+   several tiles, the texts that did not reach the pivot then visit the others, unless their weights alone already
+   rule out a link.
 5. The classes are the connected components of the links.
 """
 
@@ -172,7 +173,7 @@ def _links(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     def verified(placed: DataFrame) -> DataFrame:
         vectors = sketches.select("digest", "total", "shared", "shingles", "weights")
         tiles = placed.join(vectors, "digest").groupBy("cell", "block", "batch")
-        returns = "cell binary, blocks bigint, digest binary, size bigint, anchor binary"
+        returns = "cell binary, blocks bigint, digest binary, size bigint, total double, shared double, anchor binary"
         return tiles.applyInArrow(lambda tile: _link_tile(tile, similarity.threshold), returns)
 
     cells = _cells(sketches)
@@ -187,15 +188,34 @@ def _links(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     if not found["strays"]:
         return links
 
-    strays = links.where(is_stray).drop("anchor")
-    batches = tiles_for(strays, "batches")
-    hosts = lookup_join(residents, batches, "cell", "inner", hot).withColumn(
-        "batch", F.explode(F.sequence(F.lit(0), F.col("batches") - 1))
-    )
-    visitors = lookup_join(strays, batches, "cell", "inner", hot).withColumns(
-        {"block": F.explode(every_block), "batch": F.pmod(F.xxhash64("digest"), "batches")}
+    strays = links.where(is_stray)
+    # Every text has met the pivot already.
+    hosts = _within_reach(links.where(F.col("digest") != F.col("cell")), strays, similarity.threshold, hot)
+    visitors = _within_reach(strays, hosts, similarity.threshold, hot)
+    grid = tiles_for(hosts, "blocks").join(tiles_for(visitors, "batches"), "cell")
+
+    def placed(texts: DataFrame, **position: Column) -> DataFrame:
+        return lookup_join(texts.drop("total", "shared"), grid, "cell", "inner", hot).withColumns(position)
+
+    draw, every_batch = F.xxhash64("digest"), F.sequence(F.lit(0), F.col("batches") - 1)
+    at_home = placed(hosts, block=F.pmod(draw, "blocks"), batch=F.explode(every_batch))
+    visiting = placed(visitors, block=F.explode(every_block), batch=F.pmod(draw, "batches"))
+    return links.unionByName(verified(at_home.unionByName(visiting)))
+
+
+def _within_reach(texts: DataFrame, partners: DataFrame, threshold: float, hot: HotKeys) -> DataFrame:
+    """The texts whose weights allow a link to one of the partners in their cell.
+
+    Even if all of a text's shared weight lies in another, that one's total must not exceed the text's reach.
+    """
+    total = F.col("total")
+    reach = F.col("shared") * (1 + 1 / (threshold - 2 * _ROUNDING)) - total
+    extremes = partners.groupBy("cell").agg(F.min(total).alias("lightest"), F.max(reach).alias("farthest"))
+    return materialize(
+        lookup_join(texts, extremes, "cell", "inner", hot)
+        .where((F.col("lightest") <= reach) & (total <= F.col("farthest")))
+        .select("cell", "digest", "size", "total", "shared")
     )
-    return links.unionByName(verified(hosts.unionByName(visitors)))
 
 
 def _cells(sketches: DataFrame) -> DataFrame:
@@ -231,11 +251,12 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
         return others[reaches(np.add.reduceat(lesser, offsets_of(lengths[others])[:-1], dtype=float), text, others)]
 
     anchors = np.full(len(tile), -1)
-    for seed in (pc.index(tile["digest"], tile["cell"][0]).as_py(), *range(len(tile))):
+    for seed in np.argsort(pc.not_equal(tile["digest"], tile["cell"]).to_numpy(), kind="stable"):
         if anchors[seed] < 0:
             anchors[seed], waiting = seed, [seed]
             while waiting:
                 reached = similar(waiting.pop(), np.flatnonzero(anchors < 0))
                 anchors[reached] = seed
                 waiting.extend(reached)
-    return tile.select(["cell", "blocks", "digest", "size"]).append_column("anchor", tile["digest"].take(anchors))
+    texts = tile.select(["cell", "blocks", "digest", "size", "total", "shared"])
+    return texts.append_column("anchor", tile["digest"].take(anchors))

@@ -11,6 +11,7 @@ import pytest
 from crewledger.llm.jobs import near_duplicate_classes
 from crewledger.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from crewledger.llm.weighted_minhash import weighted_samples
+from crewledger.operators.components import connected_components
 from tests.llm.support import documents, odd_rows, prose, sample, with_clashes
 from tests.support import rows_of, sample_tables
 
@@ -84,6 +85,25 @@ def test_no_link_is_lost_when_cells_are_cut_into_tiles(at_scale, families):
     assert Counter(rows_of(found)) == classes_from_all_pairs(families)
 
 
+def test_a_family_just_below_the_threshold_costs_no_more_in_many_tiles(spark, monkeypatch):
+    def variant(seed: int) -> str:
+        draw, words = random.Random(seed), prose(1, 200).split()
+        for quarter in range(0, 200, 50):
+            words[quarter + draw.randrange(5, 45)] = f"edit{seed}"
+        return " ".join(words)
+
+    def counting(links, *ends):
+        visits.append(links.count())
+        return connected_components(links, *ends)
+
+    visits, docs = [], documents(spark, enumerate([prose(1, 200), *map(variant, range(150))]))
+    monkeypatch.setattr("crewledger.llm.near_duplicates.connected_components", counting)
+    for similarity in (Similarity(), Similarity(tile_size=3000)):
+        assert rows_of(duplicate_classes(docs, similarity)) == [(n, n, 1) for n in range(151)]
+    in_one_tile, in_many = visits
+    assert 150 <= in_one_tile <= in_many < 1.2 * in_one_tile
+
+
 def test_a_family_with_a_third_of_all_texts_stays_one_class(spark):
     family = [prose(1, 200), *[edited(prose(1, 200), 3, seed) for seed in range(99)]]
     rows = list(enumerate([*family, *[prose(seed, 50) for seed in range(100, 300)]]))
