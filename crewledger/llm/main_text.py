@@ -2,7 +2,8 @@
 
 Words score positive and tags negative, and one pass finds the stretch of a page with the highest total. How much a
 token scores is learned from labelled pages: those that declare their main text with an article or main element.
-Each is learned from twice, with that declaration and as if it had none, so that the weights also serve other pages.
+The scan always covers the whole page. A declaration vouches for the text in it, and the learned weights decide how
+much of the rest belongs to it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from crewledger.llm.page_tokens import INLINE_TAGS, LINK_WORDS, WORDS, Page
 from crewledger.llm.ragged import to_list
 from crewledger.llm.tasks import computed, prepare_workers, slices, whole_text
 
-# Where a token lies: in the text that its page declares, beyond the page's frame, or neither.
+# Where a token lies: in the text that its page declares, beyond the page's focus, or neither.
 INSIDE, OUTSIDE, UNDECLARED = "inside", "outside", "undeclared"
 
 # The elements that give running text its structure.
@@ -33,6 +34,9 @@ _PRIOR_SIGHTINGS = 20
 # A tag costs between these numbers of words, as it is always or never seen in main text.
 _LEAST_TAG_COST, _GREATEST_TAG_COST = 0.01, 9.0
 
+# Beyond the focus, words and tags keep this share of their weight, and stepping out of it costs so many words.
+_OUTSIDE_SHARE, _BORDER_COST = 0.25, 25.0
+
 # Pages can invent tag and class names without end. Those beyond so many keep the guess.
 _MAX_FEATURES = 10_000
 
@@ -41,13 +45,17 @@ _COUNTS = pa.schema({"name": pa.string(), "context": pa.string(), "in_main_text"
 
 @dataclass(frozen=True)
 class MainTextModel:
-    """How often a token was in the main text and how often it was seen, by its name and its zone or box."""
+    """How often a token was in the main text and how often it was seen, by its name alone and with its box."""
 
     sightings: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
 
     def weight(self, name: str, zone: str, box: str = "") -> float:
-        share = _guessed_share(name, zone)
-        for context in _contexts(zone, box):
+        if zone == INSIDE:
+            return 1.0 if name in (WORDS, LINK_WORDS) else -_LEAST_TAG_COST
+        if zone == OUTSIDE:
+            return _OUTSIDE_SHARE * self.weight(name, UNDECLARED, box)
+        share = _guessed_share(name)
+        for context in _contexts(box):
             in_main_text, seen = self.sightings.get((name, context), (0, 0))
             share = (in_main_text + _PRIOR_SIGHTINGS * share) / (seen + _PRIOR_SIGHTINGS)
         if name in (WORDS, LINK_WORDS):
@@ -58,8 +66,8 @@ class MainTextModel:
         """The text of the best stretch of a whole page, with references decoded and white space as single blanks.
 
         Each row is read alone. A page that is null, empty or all furniture gives an empty text. Of stretches with
-        equal totals the first wins, and a stretch is widened to whole blocks. Broken markup is read leniently, and a
-        reference to no character gives U+FFFD.
+        equal totals the first wins, and a stretch is widened to whole blocks. If it misses the page's focus, the best
+        stretch of that is kept too. Broken markup is read leniently, and a reference to no character gives U+FFFD.
         """
         return computed(self.extract, whole_text(html), "string")
 
@@ -69,12 +77,8 @@ class MainTextModel:
         for page in map(Page.parse, to_list(pages)):
             tokens = page.tokens
             scores = [token.count * weight(token.name, _zone(page, at), token.box) for at, token in enumerate(tokens)]
-            start, end = best_stretch(scores)
-            while 0 < start < end and tokens[start - 1].text is not None:
-                start -= 1
-            while start < end < len(tokens) and tokens[end].text is not None:
-                end += 1
-            text = "".join(" " if token.text is None else token.text for token in tokens[start:end])
+            places = sorted({at for stretch in _stretches(page, scores) for at in _whole_blocks(page, *stretch)})
+            text = "".join(" " if tokens[at].text is None else tokens[at].text for at in places)
             texts.append(" ".join(text.split()))
         return pa.array(texts, pa.string())
 
@@ -110,18 +114,42 @@ def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
     return best
 
 
+def _stretches(page: Page, scores: list[float]) -> Iterator[tuple[int, int]]:
+    """The best stretch of a page, and that of its focus where the two lie apart."""
+    focus, charged = page.focus, list(scores)
+    for border in (focus.start - 1, focus.stop):
+        if 0 <= border < len(scores):
+            charged[border] -= _BORDER_COST
+    start, end = best_stretch(charged)
+    yield start, end
+    if end <= focus.start or focus.stop <= start:
+        start, end = best_stretch(scores[focus.start : focus.stop])
+        yield focus.start + start, focus.start + end
+
+
+def _whole_blocks(page: Page, start: int, end: int) -> range:
+    """A stretch widened to whole blocks, with the tag that ends the last one."""
+    tokens = page.tokens
+    while 0 < start < end and tokens[start - 1].text is not None:
+        start -= 1
+    while start < end < len(tokens) and tokens[end - 1].text is not None:
+        end += 1
+    return range(start, end)
+
+
 def _zone(page: Page, place: int) -> str:
-    return OUTSIDE if place not in page.frame else INSIDE if page.declared else UNDECLARED
+    """The start tag of the declared element counts as inside, so that it does not cut off a headline above."""
+    if place not in page.focus:
+        return OUTSIDE
+    return INSIDE if page.declared and place >= page.declared.start - 1 else UNDECLARED
 
 
-def _contexts(zone: str, box: str) -> tuple[str, ...]:
-    """From the general to the specific. Where a page declares nothing, its site's class names may still tell."""
-    return (zone, f"box {box}") if box and zone == UNDECLARED else (zone,)
+def _contexts(box: str) -> tuple[str, ...]:
+    """From the general to the specific. The declaration is the label, so it is no context to learn by."""
+    return (UNDECLARED, f"box {box}") if box else (UNDECLARED,)
 
 
-def _guessed_share(name: str, zone: str) -> float:
-    if zone != UNDECLARED:
-        return 1.0 if zone == INSIDE else 0.001
+def _guessed_share(name: str) -> float:
     if name in (LINK_WORDS, "a"):
         return 0.25 if name == LINK_WORDS else 0.6
     return 0.9 if name == WORDS or name in _PROSE_TAGS else 0.1
@@ -132,7 +160,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         in_main_text, seen = Counter(), Counter()
         for page in map(Page.parse, to_list(pages)):
             for place, token in enumerate(page.tokens if page.declared else ()):
-                for context in (_zone(page, place), *_contexts(UNDECLARED, token.box)):
+                for context in _contexts(token.box):
                     seen[token.name, context] += token.count
                     in_main_text[token.name, context] += token.count * (place in page.declared)
         rows = [dict(zip(_COUNTS.names, (*feature, in_main_text[feature], count))) for feature, count in seen.items()]

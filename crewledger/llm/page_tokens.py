@@ -6,9 +6,11 @@ An element that is furniture by its tag, role, class or id, such as a menu or an
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # The names of the tokens that are not named after an element.
@@ -40,9 +42,6 @@ _DESCRIBING_NAMES = frozenset("category closed has no open tag with without".spl
 # The elements in which sites wrap a whole page.
 _WRAPPING_TAGS = frozenset(("div", "form"))
 
-# An element with the headline and this share of the other words holds the story, and not just its introduction.
-_FRAME_SHARE = 0.25
-
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -66,13 +65,13 @@ class Token(NamedTuple):
 class Page:
     """``declared`` are the tokens that the page itself marks as its article or main part, if it does.
 
-    ``frame`` are those in which the main text must lie: the declared ones, or else the smallest element that holds
-    the headline and a good part of the words, or else all.
+    ``focus`` are those where the main text most likely lies, though it may reach beyond them: the declared ones from
+    their headline on, or else the headline's column of a layout in columns, or else all.
     """
 
     tokens: list[Token]
     declared: range | None
-    frame: range
+    focus: range
 
     @classmethod
     def parse(cls, html: str) -> Page:
@@ -80,24 +79,67 @@ class Page:
         reader = _Reader(html)
         if wrapper := reader.wrapper():
             reader = _Reader(html, wrapper)
-        tokens, words, headlines = reader.tokens, [0], [0]
-        for token in tokens:
-            words.append(words[-1] + token.count * (token.name == WORDS and headlines[-1] % 2 == 0))
-            headlines.append(headlines[-1] + (token.name == "h1"))
+        outline = _Outline(reader)
+        main = outline.main()
+        article, column = outline.article(main), outline.column()
+        declared = article or (None if main and column and len(column) < len(main) else main)
+        focus = outline.from_headline(declared) if declared else column or range(len(reader.tokens))
+        return cls(reader.tokens, declared, focus)
+
+
+class _Outline:
+    """Where a page has its words, headlines and articles. What lies in no article is loose."""
+
+    def __init__(self, reader: _Reader) -> None:
+        self._tokens, self._spans = reader.tokens, reader.spans
+        self._counts = [token.count * (token.name == WORDS) for token in reader.tokens]
+        self._totals = [0, *accumulate(self._counts)]
+        self._headlines = sorted(span.start for span in reader.spans["headline"] if span)
+        self._articles = sorted(filter(None, reader.spans["article"]), key=lambda span: span.start)
+        steps = [0] * len(self._totals)
+        for span in self._articles:
+            steps[span.start] += 1
+            steps[span.stop] -= 1
+        self._is_loose = [depth == 0 for depth in accumulate(steps)]
+        self._loose_headlines = [place for place in self._headlines if self._is_loose[place]]
+
+    def main(self) -> range | None:
+        credible = (span for span in self._spans["main"] if self._has_headline(span) or self._has_most_words(span))
+        return max(credible, key=self._words, default=None)
+
+    def article(self, main: range | None) -> range | None:
+        """The longest article with a headline in or above it, or else one with most of the words.
+
+        Teasers and comments are articles too, so it must outweigh the loose text under a headline or in ``main``.
+        """
+        starts = [span.start for span in self._articles]
+        under_headline = {bisect_left(starts, place) for place in self._loose_headlines}
+        titled = [span for at, span in enumerate(self._articles) if at in under_headline or self._has_headline(span)]
+        rival = main or range(min(self._loose_headlines, default=len(self._tokens)), len(self._tokens))
+        loose_words = sum(self._counts[place] for place in rival if self._is_loose[place])
+        credible = [span for span in titled if self._words(span) > loose_words]
+        return max(credible or filter(self._has_most_words, self._articles), key=self._words, default=None)
+
+    def column(self) -> range | None:
+        """The longest column with a headline, if the row around it has words in other columns."""
+        column = max(filter(self._has_headline, self._spans["column"]), key=self._words, default=None)
+        rows = (row for row in self._spans["row"] if column and row.start < column.start < row.stop)
+        row = min(rows, key=len, default=None)
+        return column if row and self._words(row) > self._words(column) else None
 
-        def merits(span: range) -> tuple[bool, float]:
-            return headlines[span.stop] > headlines[span.start], (
-                words[span.stop] - words[span.start]
-            ) / (words[-1] or 1)
+    def from_headline(self, span: range) -> range:
+        """A span without a headline is widened to the nearest loose one above it."""
+        above = [] if self._has_headline(span) else [place for place in self._loose_headlines if place < span.start]
+        return range(max(above, default=span.start), span.stop)
 
-        def credible(spans: list[range]) -> range | None:
-            """The span with the headline, or else with most of the words. Teasers and comments are articles too."""
-            return max((span for span in spans if merits(span) > (False, 0.5)), key=merits, default=None)
+    def _words(self, span: range) -> int:
+        return self._totals[span.stop] - self._totals[span.start]
 
-        around_headline = (span for span in reader.spans["block"] if merits(span) >= (True, _FRAME_SHARE))
-        frame, main = min(around_headline, key=len, default=range(len(tokens))), credible(reader.spans["main"])
-        declared = credible(reader.spans["article"]) or (main if main and len(main) <= len(frame) else None)
-        return cls(tokens, declared, declared or frame)
+    def _has_most_words(self, span: range) -> bool:
+        return 2 * self._words(span) > self._totals[-1]
+
+    def _has_headline(self, span: range) -> bool:
+        return bisect_left(self._headlines, span.start) < bisect_left(self._headlines, span.stop)
 
 
 class _Element(NamedTuple):
@@ -170,8 +212,8 @@ class _Reader(HTMLParser):
             return
         kind, box = "inline", self._box()
         if tag not in INLINE_TAGS:
-            kind = "article" if tag == "article" else "main" if is_main else "block"
             box = attributes.get("class") or attributes.get("id") or box
+            kind = "article" if tag == "article" else "main" if is_main else self._block_kind(tag, box)
             self._block_depths.append(len(self._open))
         self._depths[tag].append(len(self._open))
         self._open.append(_Element(tag, kind, len(self.tokens), box, self.getpos()))
@@ -194,6 +236,14 @@ class _Reader(HTMLParser):
     def _box(self) -> str:
         return self._open[-1].box if self._open else ""
 
+    def _block_kind(self, tag: str, box: str) -> str:
+        """A table row sets its children side by side, and so does a wrapper that is named after its sidebar."""
+        if tag == "h1":
+            return "headline"
+        if tag == "tr" or (self.getpos() == self._wrapper and "side" in box.lower()):
+            return "row"
+        return "column" if self._open and self._open[-1].kind == "row" else "block"
+
     def _is_in_headline(self) -> bool:
         """An article's own header is furniture, except for its headline."""
         around = (depths[-1] for depths in (self._depths["article"], self._depths["main"]) if depths)

@@ -64,6 +64,37 @@ def test_furniture_around_and_inside_the_story_is_left_out(model, page):
     assert model.extract(pa.array([page])).to_pylist() == [STORY_TEXT]
 
 
+@pytest.mark.parametrize(
+    ("layout", "words"),
+    [
+        ("<main><div><h1>Title</h1><p>{}</p></div><div>{}</div></main>", 70),
+        ("<div><div><h1>Title</h1><p>{}</p></div><div>{}</div></div>", 70),
+        ("<main><article><h1>Title</h1><p>{}</p></article><div>{}</div></main>", 70),
+        ("<h1>Title</h1><p>{}</p><article>{}</article>", 70),
+        ("<article><h1>Title</h1><p>{}</p></article><div>{}</div>", 210),
+        ("<table><tr><td><h1>Title</h1><p>{}</p><td>{}</table>", 210),
+    ],
+)
+def test_a_lead_and_its_body_are_both_kept(model, layout, words):
+    body = [prose(number, 35) for number in range(words // 35)]
+    page = layout.format(SECOND, "".join(f"<p>{paragraph}</p>" for paragraph in body))
+    for weights in (model, MainTextModel()):
+        assert weights.extract(pa.array([page])).to_pylist() == [" ".join(["Title", SECOND, *body])]
+
+
+@pytest.mark.parametrize(
+    "story", ["<h1>Title</h1><article><p>{}</p></article>", "<div><div><h1>Title</h1><p>{}</p></div></div>"]
+)
+def test_a_teaser_with_a_headline_does_not_replace_the_story(model, story):
+    page = story.format(prose(4, 500)) + f"<article><h1>Next</h1><p>{prose(5, 15)}</p></article>"
+    assert model.extract(pa.array([page])).to_pylist() == [f"Title {prose(4, 500)}"]
+
+
+def test_a_short_article_and_long_text_after_it_are_both_kept(model):
+    page = f"<article><h1>Title</h1><p>In brief</p></article><div><p>{prose(4, 500)}</p></div>"
+    assert model.extract(pa.array([page])).to_pylist() == [f"Title In brief {prose(4, 500)}"]
+
+
 def test_short_blocks_references_and_white_space(model):
     table = "<table><tr><td>f<td>&lt;g&gt;</table>"
     page = f"<article><p>A</p><ul><li>b&nbsp; &amp;amp;\n\tc<li>&#x64;<br>e</ul>{table}</article>"
