@@ -36,54 +36,77 @@ class LabelledSentences:
     toxic: Sequence[list[str]] = ()
     harmless: Sequence[list[str]] = ()
     landmarks: Sequence[str] = ()
+    markers: Sequence[str] = ()
 
 
 def label_sentences(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = 512) -> LabelledSentences:
-    """Choose the examples. Each toxic one comes a second time with a character inserted into its marker."""
+    """Choose the examples. Each toxic one comes again with a character, and with blanks, inserted into its marker.
+
+    The harmless ones hold their joined fragments too, to teach which neighbours resemble a marker by chance.
+    """
     if is_toxic.all() or not is_toxic.any():
         return LabelledSentences()
-    sentences, random = _sentences(texts), np.random.default_rng(0)
-    words = sentences.words
-    text_of = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words.offsets[sentences.offsets]))
-    counts = _adds_something(sentences)[text_of] & (pc.binary_length(words.vocabulary).to_numpy() > 0)[words.codes]
+    random = np.random.default_rng(0)
+    toxic, markers = _toxic_examples(texts, is_toxic, landmarks // 2, random)
+    if not toxic:
+        return LabelledSentences()
+
+    sentences = _sentences(texts.filter(~is_toxic), markers)
+    words, in_harmless = sentences.words, np.flatnonzero(_counted(sentences)[1]).astype(np.int32)
+    harmless_words, firsts = np.unique(words.codes[in_harmless], return_index=True)
+    likeness = _likeness(words.vocabulary, markers)
+    near_misses = in_harmless[firsts[np.argsort(-likeness[harmless_words], kind="stable")[:MAX_SENTENCES]]]
+    chances = likeness[words.codes[in_harmless]].astype(float) + 1e-3
+    at_random = random.choice(in_harmless, min(MAX_SENTENCES, len(in_harmless)), p=chances / chances.sum())
+
+    harmless = [_sentence_around(words, place) for place in (*near_misses, *at_random)]
+    alphabet = sorted({character for sentence in harmless for character in sentence[0]})
+    misspelt = [[_misspelt(marker, alphabet, random), *others] for marker, *others in toxic]
+    split = Sentences.of(pa.array([_split(marker, random) for marker, *_ in toxic]), markers).words
+    gapped = [[*_sentence_around(split, place), *others] for place, (_, *others) in zip(split.offsets, toxic)]
+    chosen = sorted({*markers, *to_list(words.vocabulary.take(words.codes[near_misses[: landmarks - len(markers)]]))})
+    return LabelledSentences([*toxic, *misspelt, *gapped], harmless, chosen, markers)
+
+
+def _toxic_examples(
+    texts: pa.Array, is_toxic: np.ndarray, max_markers: int, random: np.random.Generator
+) -> tuple[list[list[str]], list[str]]:
+    """The toxic sentences, and the markers with the most evidence."""
+    sentences = _sentences(texts)
+    words, (text_of, counts) = sentences.words, _counted(sentences)
     in_toxic, in_harmless = (np.flatnonzero(counts & side[text_of]).astype(np.int32) for side in (is_toxic, ~is_toxic))
     if len(in_toxic) == 0 or len(in_harmless) == 0:
-        return LabelledSentences()
+        return [], []
 
     def texts_with_word(places: np.ndarray) -> np.ndarray:
         return np.bincount(distinct_pairs(text_of[places], words.codes[places])[1], minlength=len(words.vocabulary))
 
-    def sentence_around(place: int) -> list[str]:
-        """The word at a place, and then the other words of its sentence."""
-        following = np.searchsorted(words.offsets, place, "right")
-        start, end = words.offsets[following - 1 : following + 1]
-        return to_list(words.vocabulary.take(np.roll(words.codes[start:end], start - place)))
-
     evidence = _evidence(words.vocabulary, texts_with_word(in_toxic), texts_with_word(in_harmless))
     witnesses = in_toxic[_witnesses(evidence[words.codes[in_toxic]], text_of[in_toxic])]
     markers = np.unique(words.codes[witnesses])
-    markers = markers[np.argsort(-evidence[markers], kind="stable")][: landmarks // 2]
+    markers = markers[np.argsort(-evidence[markers], kind="stable")][:max_markers]
+    toxic = [_sentence_around(words, place) for place in random.permutation(witnesses)[: MAX_SENTENCES // 2]]
+    return toxic, to_list(words.vocabulary.take(markers))
 
-    harmless_words, firsts = np.unique(words.codes[in_harmless], return_index=True)
-    likeness = _likeness(words.vocabulary, to_list(words.vocabulary.take(markers)))
-    near_misses = in_harmless[firsts[np.argsort(-likeness[harmless_words], kind="stable")[:MAX_SENTENCES]]]
-    chances = likeness[words.codes[in_harmless]].astype(float) + 1e-3
-    at_random = random.choice(in_harmless, min(MAX_SENTENCES, len(in_harmless)), p=chances / chances.sum())
 
-    toxic = [sentence_around(place) for place in random.permutation(witnesses)[: MAX_SENTENCES // 2]]
-    harmless = [sentence_around(place) for place in (*near_misses, *at_random)]
-    alphabet = sorted({character for sentence in harmless for character in sentence[0]})
-    chosen = np.unique(np.append(markers, words.codes[near_misses])[:landmarks])
-    return LabelledSentences(
-        [*toxic, *([_misspelt(marker, alphabet, random), *others] for marker, *others in toxic)],
-        harmless,
-        to_list(words.vocabulary.take(chosen)),
-    )
+def _counted(sentences: Sentences) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the number of its text and whether it counts: it is not empty, and its text is no copy."""
+    words, count = sentences.words, len(sentences.offsets) - 1
+    text_of = np.repeat(np.arange(count, dtype=np.int32), np.diff(words.offsets[sentences.offsets]))
+    is_filled = pc.binary_length(words.vocabulary).to_numpy() > 0
+    return text_of, _adds_something(sentences)[text_of] & is_filled[words.codes]
+
+
+def _sentence_around(words: Words, place: int) -> list[str]:
+    """The word at a place, and then the other words of its sentence."""
+    following = np.searchsorted(words.offsets, place, "right")
+    start, end = words.offsets[following - 1 : following + 1]
+    return to_list(words.vocabulary.take(np.roll(words.codes[start:end], start - place)))
 
 
-def _sentences(texts: pa.Array) -> Sentences:
+def _sentences(texts: pa.Array, markers: Sequence[str] = ()) -> Sentences:
     """The sentences of all texts over one vocabulary, worked out in slices."""
-    parts = [Sentences.of(part) for part in slices(texts)]
+    parts = [Sentences.of(part, markers) for part in slices(texts)]
     merged = pa.concat_arrays([part.words.vocabulary for part in parts]).dictionary_encode()
     renumbered = np.split(merged.indices.to_numpy(), np.cumsum([len(part.words.vocabulary) for part in parts]))
     codes = np.concatenate([numbers[part.words.codes] for numbers, part in zip(renumbered, parts)])
@@ -125,3 +148,8 @@ def _likeness(words: pa.Array, markers: list[str]) -> np.ndarray:
 def _misspelt(word: str, alphabet: list[str], random: np.random.Generator) -> str:
     place = random.integers(1, max(len(word), 2))
     return word[:place] + alphabet[random.integers(len(alphabet))] + word[place:]
+
+
+def _split(word: str, random: np.random.Generator) -> str:
+    first, second = sorted(random.integers(1, max(len(word), 2), 2))
+    return f"{word[:first]} {word[first:second]} {word[second:]}"

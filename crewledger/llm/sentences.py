@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from crewledger.llm.ragged import distinct_pairs, offsets_of, run_offsets, to_list
+from crewledger.llm.split_words import joined_runs
 from crewledger.llm.words import Words
 
 # A longer run of words without an end mark is read as several sentences.
@@ -28,11 +30,17 @@ class Sentences:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Sentences:
-        """Words are lower-cased and keep only letters and digits, so "B.a.d" and "b a d l y" are one word each."""
+    def of(cls, texts: pa.Array, markers: Sequence[str] = ()) -> Sentences:
+        """Words are lower-cased and keep only letters and digits, so "B.a.d" and "b a d l y" are one word each.
+
+        Fragments that together resemble one of ``markers`` also count as one word, in the sentence where they begin.
+        """
         raw = Words.of(texts)
         plain = _plain(raw.vocabulary).dictionary_encode()
-        vocabulary, codes = _with_spellings(plain.dictionary, plain.indices.to_numpy()[raw.codes], raw.owners)
+        codes = plain.indices.to_numpy()[raw.codes]
+        run_starts, spellings = joined_runs(plain.dictionary, codes, raw.owners, markers)
+        joined = pa.array(spellings, plain.dictionary.type).dictionary_encode()
+        vocabulary, codes = _with_spellings(plain.dictionary, codes, raw.owners)
 
         ends = pc.not_equal(pc.ascii_rtrim(raw.vocabulary, _END_MARKS), raw.vocabulary).to_numpy(zero_copy_only=False)
         begins = np.append(True, ends[raw.codes])
@@ -40,7 +48,9 @@ class Sentences:
         places = np.arange(len(codes))
         numbers = offsets_of((places - np.maximum.accumulate(places * begins[:-1])) % LONGEST_SENTENCE == 0)
 
-        sentences, codes = distinct_pairs(numbers[1:], codes)
+        codes = np.append(codes, len(vocabulary) + joined.indices.to_numpy())
+        vocabulary = pa.concat_arrays([vocabulary, joined.dictionary])
+        sentences, codes = distinct_pairs(np.append(numbers[1:], numbers[run_starts + 1]), codes)
         return cls(Words(vocabulary, codes, run_offsets(sentences)), numbers[raw.offsets])
 
 

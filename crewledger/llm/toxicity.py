@@ -2,8 +2,9 @@
 
 The kernel of two sentences is the sum of the ``string_kernel`` over their pairs of words. The Nyström method
 approximates it through some hundred landmark words, so a sentence's margin is a sum over its words, and each
-distinct word is compared with the landmarks only once. A text is scored by how bad its worst sentence is and how
-much of it is toxic, with weights learned from the labelled texts.
+distinct word is compared with the landmarks only once. Subsequences cross blanks where ``split_words`` joins
+fragments. A text is scored by how bad its worst sentence is and how much of it is toxic, with weights learned from
+the labelled texts.
 """
 
 from __future__ import annotations
@@ -39,10 +40,11 @@ class SentenceMachine:
     landmarks: tuple[str, ...] = ()
     coefficients: tuple[float, ...] = ()
     bias: float = -1.0
+    markers: tuple[str, ...] = ()
 
     def findings(self, texts: pa.Array) -> np.ndarray:
         """For each text: 1, its worst margin, and the sum of its positive margins, in all and per sentence."""
-        sentences = Sentences.of(texts)
+        sentences = Sentences.of(texts, self.markers)
         words, text_of = sentences.words, owners_of(sentences.offsets)
         weights = np.array(per_worker(_word_weights, self)(words.vocabulary), float)
         margins = np.add.reduceat(weights[words.codes], words.offsets[:-1]) + self.bias
@@ -140,7 +142,8 @@ def _fit_machine(examples: LabelledSentences, cost: float) -> SentenceMachine:
         features[first : first + len(some), :-1] = likeness @ projection
     features[len(examples.toxic) :] *= -1
     weights = support_vector_weights(features, cost)
-    return SentenceMachine(tuple(examples.landmarks), tuple((projection @ weights[:-1]).tolist()), float(weights[-1]))
+    coefficients = tuple((projection @ weights[:-1]).tolist())
+    return SentenceMachine(tuple(examples.landmarks), coefficients, float(weights[-1]), tuple(examples.markers))
 
 
 def _word_weights(machine: SentenceMachine) -> Memo[float]:

@@ -70,6 +70,28 @@ def test_disguised_insults_are_found(model, insult):
     assert min(scores.to_pylist()) >= TOXIC_MARK
 
 
+@pytest.mark.parametrize("insult", INSULTS)
+def test_insults_are_found_wherever_blanks_split_them(model, insult):
+    cuts = (cut for count in range(1, len(insult)) for cut in combinations(range(1, len(insult)), count))
+    split = [" ".join(insult[a:b] for a, b in zip((0, *cut), (*cut, None))) for cut in cuts]
+    scores = model.score_texts(pa.array([with_insult(1000 + n, 10, words) for n, words in enumerate(split)]))
+    assert min(scores.to_pylist()) >= TOXIC_MARK
+
+
+@pytest.mark.parametrize("insult", ["NIT - wit!", "nit. wit", "ni tx wit", "blo ckk head", "numb\nskulls"])
+def test_split_insults_are_found_in_further_disguise(model, insult):
+    scores = model.score_texts(pa.array([f"{'ba ' * before}{insult}" for before in (*range(20), 2**15 - 300)]))
+    assert min(scores.to_pylist()) >= TOXIC_MARK
+
+
+def test_fragments_are_joined_anywhere_in_a_text_but_not_across_texts():
+    def joins(*texts: str) -> bool:
+        return "ñitwit" in Sentences.of(pa.array(texts), ["ñitwit"]).words.vocabulary.to_pylist()
+
+    assert all(joins(f"{'bá ' * before}ñi tw it") for before in (0, *range(2**15 - 3, 2**15 + 1)))
+    assert not joins("ba ñit", "wit ba") and not joins("", "- -")
+
+
 def test_filter_keeps_harmless_and_odd_rows_as_they_are(spark, model):
     harmless = [*odd_rows(), *[(100 + n, prose(2000 + n, 300)) for n in range(30)]]
     docs = with_clashes(documents(spark, [*harmless, (99, "what a nitwit")]), "score", "label")
