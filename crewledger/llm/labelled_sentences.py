@@ -20,7 +20,7 @@ from crewledger.llm.string_kernel import SubsequenceKernel
 from crewledger.llm.tasks import slices
 from crewledger.llm.words import Words, scrambled
 
-# The bound on each kind of example: toxic, around the harmless words most like a marker, and harmless at random.
+# The default of ``max_sentences``. An example takes four bytes for each landmark while the machine is trained.
 MAX_SENTENCES = 6_000
 
 # Words that begin with the same so many characters are taken for forms of one word, and share their evidence.
@@ -39,15 +39,18 @@ class LabelledSentences:
     markers: Sequence[str] = ()
 
 
-def label_sentences(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = 512) -> LabelledSentences:
+def label_sentences(
+    texts: pa.Array, is_toxic: np.ndarray, landmarks: int = 512, max_sentences: int = MAX_SENTENCES
+) -> LabelledSentences:
     """Choose the examples. Each toxic one comes again with a character, and with blanks, inserted into its marker.
 
     The harmless ones hold their joined fragments too, to teach which neighbours resemble a marker by chance.
+    ``fit_toxicity`` says how ``max_sentences`` bounds each kind.
     """
     if is_toxic.all() or not is_toxic.any():
         return LabelledSentences()
     random = np.random.default_rng(0)
-    toxic, markers = _toxic_examples(texts, is_toxic, landmarks // 2, random)
+    toxic, markers = _toxic_examples(texts, is_toxic, landmarks // 2, (max_sentences + 1) // 2, random)
     if not toxic:
         return LabelledSentences()
 
@@ -55,9 +58,9 @@ def label_sentences(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = 512)
     words, in_harmless = sentences.words, np.flatnonzero(_counted(sentences)[1]).astype(np.int32)
     harmless_words, firsts = np.unique(words.codes[in_harmless], return_index=True)
     likeness = _likeness(words.vocabulary, markers)
-    near_misses = in_harmless[firsts[np.argsort(-likeness[harmless_words], kind="stable")[:MAX_SENTENCES]]]
+    near_misses = in_harmless[firsts[np.argsort(-likeness[harmless_words], kind="stable")[:max_sentences]]]
     chances = likeness[words.codes[in_harmless]].astype(float) + 1e-3
-    at_random = random.choice(in_harmless, min(MAX_SENTENCES, len(in_harmless)), p=chances / chances.sum())
+    at_random = random.choice(in_harmless, min(max_sentences, len(in_harmless)), p=chances / chances.sum())
 
     harmless = [_sentence_around(words, place) for place in (*near_misses, *at_random)]
     alphabet = sorted({character for sentence in harmless for character in sentence[0]})
@@ -69,7 +72,7 @@ def label_sentences(texts: pa.Array, is_toxic: np.ndarray, landmarks: int = 512)
 
 
 def _toxic_examples(
-    texts: pa.Array, is_toxic: np.ndarray, max_markers: int, random: np.random.Generator
+    texts: pa.Array, is_toxic: np.ndarray, max_markers: int, max_examples: int, random: np.random.Generator
 ) -> tuple[list[list[str]], list[str]]:
     """The toxic sentences, and the markers with the most evidence."""
     sentences = _sentences(texts)
@@ -85,7 +88,7 @@ def _toxic_examples(
     witnesses = in_toxic[_witnesses(evidence[words.codes[in_toxic]], text_of[in_toxic])]
     markers = np.unique(words.codes[witnesses])
     markers = markers[np.argsort(-evidence[markers], kind="stable")][:max_markers]
-    toxic = [_sentence_around(words, place) for place in random.permutation(witnesses)[: MAX_SENTENCES // 2]]
+    toxic = [_sentence_around(words, place) for place in random.permutation(witnesses)[:max_examples]]
     return toxic, to_list(words.vocabulary.take(markers))
 
 

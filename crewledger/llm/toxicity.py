@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.llm.corpus import bounded_sample
-from crewledger.llm.labelled_sentences import LabelledSentences, label_sentences
+from crewledger.llm.labelled_sentences import MAX_SENTENCES, LabelledSentences, label_sentences
 from crewledger.llm.linear_models import logistic, logistic_weights, support_vector_weights
 from crewledger.llm.ragged import offsets_of, owners_of
 from crewledger.llm.sentences import Sentences
@@ -82,19 +82,26 @@ def fit_toxicity(
     max_bytes_per_label: int = 16 * 2**20,
     landmarks: int = 512,
     cost: float = 10.0,
+    max_sentences: int = MAX_SENTENCES,
 ) -> ToxicityModel:
     """Fit on the ``text`` of the documents in ``known_labels``, where label 1 is toxic.
 
     A labelled text may be one sentence or many; see ``labelled_sentences``. Of each label, the fit takes at most
     ``max_per_label`` distinct whole texts of ``max_bytes_per_label`` together. Null texts count as empty. Without
     words under both labels, the model finds nothing toxic.
+
+    All these texts choose the markers and train the pooling. Of their sentences, the machine trains on at most half
+    of ``max_sentences`` toxic ones, each with two disguised twins, on ``max_sentences`` around the harmless words
+    most like a marker, and on as many harmless ones drawn at random. Raise it together with the bounds on the texts.
     """
-    return fit_sample(*_sample(documents, labels, max_per_label, max_bytes_per_label), landmarks, cost)
+    return fit_sample(*_sample(documents, labels, max_per_label, max_bytes_per_label), landmarks, cost, max_sentences)
 
 
-def fit_sample(texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float) -> ToxicityModel:
+def fit_sample(
+    texts: pa.Array, is_toxic: np.ndarray, landmarks: int, cost: float, max_sentences: int = MAX_SENTENCES
+) -> ToxicityModel:
     """Train the machine on the texts' sentences, and then the pooling on the texts."""
-    examples = label_sentences(texts, is_toxic, landmarks)
+    examples = label_sentences(texts, is_toxic, landmarks, max_sentences)
     if not examples.toxic:
         return ToxicityModel()
     machine = _fit_machine(examples, cost)

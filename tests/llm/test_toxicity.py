@@ -6,12 +6,14 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from crewledger.llm import toxicity
 from crewledger.llm.corpus import in_fold
 from crewledger.llm.jobs import quality_scores, toxicity_scores
 from crewledger.llm.sentences import Sentences
@@ -116,6 +118,16 @@ def test_copies_of_a_toxic_document_do_not_taint_its_other_words(spark):
     assert [s >= TOXIC_MARK for s in model.score_texts(pa.array([story, copies[0][1]])).tolist()] == [False, True]
 
 
+@pytest.mark.parametrize(("bound", "toxic"), [(100, 50), (7_000, 3_200)])
+def test_the_number_of_training_sentences_follows_its_parameter(spark, bound, toxic):
+    rows = [(n, with_insult(n, 8, "nitwit") if n % 2 else prose(n, 8)) for n in range(6_400)]
+    known = labels(spark, [(n, n % 2) for n, _ in rows])
+    with patch.object(toxicity, "_fit_machine", wraps=toxicity._fit_machine) as fit:
+        fit_toxicity(documents(spark, rows), known, landmarks=16, max_sentences=bound)
+    examples = fit.call_args.args[0]
+    assert 0.98 * toxic <= len(examples.toxic) / 3 <= toxic and bound < len(examples.harmless) <= 2 * bound
+
+
 @pytest.mark.parametrize("known", [[], [(4, 1)], [(4, 0)], [(0, 1), (1, 0)], [(2, 1), (4, 0)]])
 def test_without_words_under_both_labels_nothing_is_toxic(spark, known):
     docs = documents(spark, odd_rows()[:6])
