@@ -115,6 +115,20 @@ def test_class_names_are_learned_from_the_labelled_pages(spark):
     assert learned.extract(pa.array([notice + story])).to_pylist() == [FIRST]
 
 
+def test_learned_weights_also_decide_on_pages_that_declare_an_article(spark):
+    body, notice = (f"<p class='{name}'>{prose(4, 300)}</p>" for name in ("x8", "x7"))
+    learned = fit_main_text(pages(spark, [f"<article><h1>Title</h1>{body}</article>{notice}"] * 40))
+    lead = f"<article><h1>Title</h1><p>{FIRST}</p></article>"
+    texts = learned.extract(pa.array([lead + body, lead + notice])).to_pylist()
+    assert texts == [f"Title {FIRST} {prose(4, 300)}", f"Title {FIRST}"]
+
+
+def test_the_scan_finds_the_same_articles_without_their_declaration(model):
+    declared = [row["html"] for row in sample("pages")]
+    hidden = [page.replace("article>", "div>") for page in declared]
+    assert model.extract(pa.array(hidden)) == model.extract(pa.array(declared))
+
+
 def test_odd_pages_and_empty_tables(spark):
     broken = ["<nav>only a menu</nav>", "<", "<a href='" * 5000, "<div>" * 20_000 + "deep", "<![if x]><?php x ?><p>ok"]
     odd = with_clashes(pages(spark, [*ODD_TEXTS, *broken]), "name", "zone", "text")
