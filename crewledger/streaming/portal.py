@@ -60,7 +60,7 @@ def stream_daily_activity(
     )
     # Distinct counts cannot be added up, but counts of the entries and visits not seen before can.
     counts = (
-        first_deliveries(sightings, sightings.columns)
+        first_deliveries(sightings, sightings.columns, packed_by="log_day")
         .groupBy(*_DAY)
         .agg(
             F.count_if(kind != "visit").alias("entries"),

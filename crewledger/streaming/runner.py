@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import Keys, key_list
 from crewledger.storage.scratch import batch_scratch
 from crewledger.storage.store import Store, empty_table, open_store
+from crewledger.streaming.packed import first_ids
 
 CHECKPOINTS = "_checkpoints"
 
@@ -71,13 +72,18 @@ def follow(
     return store.read(table)
 
 
-def first_deliveries(stream: DataFrame, keys: Keys) -> DataFrame:
+def first_deliveries(stream: DataFrame, keys: Keys, packed_by: Keys = ()) -> DataFrame:
     """Pass on each key once, however often and late it comes. Rows with the same key must be copies.
 
     Spark does not thin out a stream's copies before it shuffles them. So those from each input partition first meet
     in a task of their own, and a row that makes up much of a batch does not fill a single one.
+
+    That takes two state rows per key. Rows of nothing but keys, the last an integer id that is never null, take a few
+    bytes each if they are ``packed_by`` some of the other keys, such as a day.
     """
     keys = key_list(keys)
+    if packed_by:
+        return first_ids(stream, keys, key_list(packed_by))
     thinned = stream.withColumn("_origin", F.spark_partition_id()).dropDuplicates([*keys, "_origin"])
     return thinned.drop("_origin").dropDuplicates(keys)
 
